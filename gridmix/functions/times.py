@@ -46,13 +46,8 @@ def parse_zoned_instant(text: Column) -> Column:
 def format_feed_time(instant: Column) -> Column:
     """An instant as the generation feed writes it: UTC, to the second, ending in ``Z``."""
     second = F.pmod(F.unix_seconds(instant), DAY)
-    return F.format_string(
-        "%sT%02d:%02d:%02dZ",
-        utc_date(instant).cast("string"),
-        F.floor(second / HOUR),
-        F.floor(second % HOUR / MINUTE),
-        second % MINUTE,
-    )
+    clock = [F.floor(second / HOUR), F.floor(second % HOUR / MINUTE), second % MINUTE]
+    return F.concat(utc_date(instant).cast("string"), F.format_string("T%02d:%02d:%02dZ", *clock))
 
 
 def period_number(instant: Column | str, seconds: int) -> Column:

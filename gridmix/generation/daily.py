@@ -10,23 +10,15 @@ from pyspark.sql import functions as F
 
 from gridmix.functions.times import DAY, parse_date, utc_date, utc_midnight
 from gridmix.generation.fuels import domestic_only, only_fuels, with_fuel_names
-from gridmix.generation.shares import generation_shares, snapshot_totals
+from gridmix.generation.shares import Snapshots, snapshot_totals
 from gridmix.operators.columns import keep_valid
-from gridmix.operators.quantiles import largest_group, with_quantile_inputs
+from gridmix.operators.quantiles import with_quantile_inputs
 from gridmix.operators.runs import find_runs
 
 LOW_WIND_SHARE = 0.1
 
 _DAY_AND_FUEL = ("settlement_date", "fuel_group", "fuel_name")
-_SHARE_OF = {
-    "all": "percentage_of_total_generation",
-    "domestic": "percentage_of_domestic_generation",
-}
-
-
-def _with_median_inputs(rows: DataFrame, readings: DataFrame, **columns: str) -> DataFrame:
-    bound = largest_group(readings, ["settlement_date", "fuel_type"])
-    return with_quantile_inputs(rows, _DAY_AND_FUEL, columns, [0.5], bound)
+_MEDIAN_OUTPUT = {"for_median_generation": "generation"}
 
 
 def _output_statistics() -> list[Column]:
@@ -37,24 +29,17 @@ def _output_statistics() -> list[Column]:
     ]
 
 
-def daily_stats(
-    readings: DataFrame, fuels: DataFrame, basis: str = "domestic", names: Sequence[str] = ()
-) -> DataFrame:
+def daily_stats(snapshots: Snapshots, names: Sequence[str] = ()) -> DataFrame:
     """Minimum, exact median and maximum of each domestic fuel's output and share per day.
 
-    ``basis`` says what the shares are of: ``domestic`` generation, or ``all`` supply including
-    links and pumped storage. ``names`` narrows the result to some fuels, but not the totals.
+    ``names`` narrows the result to some fuels, but not the totals that they are shares of.
     """
-    if basis not in _SHARE_OF:
-        raise ValueError(f"basis must be one of {sorted(_SHARE_OF)}, not {basis!r}")
-    share = _SHARE_OF[basis]
-    named = with_fuel_names(readings, domestic_only(fuels) if basis == "domestic" else fuels)
-    rows = generation_shares(named).dropna(subset="settlement_date")
+    share = "percentage_of_total_generation"
+    rows = snapshots.shares().dropna(subset="settlement_date")
     if names:
         rows = only_fuels(rows, *names)
-    rows = _with_median_inputs(
-        rows, readings, for_median_generation="generation", for_median_share=share
-    )
+    inputs = _MEDIAN_OUTPUT | {"for_median_share": share}
+    rows = with_quantile_inputs(rows, _DAY_AND_FUEL, inputs, [0.5], snapshots.day_sizes())
     return rows.groupBy(*_DAY_AND_FUEL).agg(
         *_output_statistics(),
         F.min(share).alias("min_percentage_of_total_generation"),
@@ -67,7 +52,7 @@ def daily_stats(
 def daily_output(readings: DataFrame, fuels: DataFrame) -> DataFrame:
     """The output columns of ``daily_stats`` alone, which need no snapshot totals."""
     named = with_fuel_names(readings, fuels)
-    rows = _with_median_inputs(named, readings, for_median_generation="generation")
+    rows = with_quantile_inputs(named, _DAY_AND_FUEL, _MEDIAN_OUTPUT, [0.5])
     days = rows.groupBy(*_DAY_AND_FUEL).agg(*_output_statistics())
     return keep_valid(days, settlement_date=parse_date(F.col("settlement_date")))
 

@@ -15,10 +15,10 @@ from gridmix.generation.daily import LOW_WIND_SHARE
 from gridmix.generation.fuels import WIND, domestic_only, is_interconnector, is_wind, only_fuels
 from gridmix.generation.fuels import with_fuel_names
 from gridmix.generation.stores import CurrentReadingStore, DailyStatsStore
-from gridmix.sources.feed import accepted_readings, split_feed
-from gridmix.sources.tables import read_payloads, read_readings, read_table
+from gridmix.sources import feed
+from gridmix.sources.tables import files_fingerprint, read_payloads, read_readings, read_table
 from gridmix.storage.report import Report
-from gridmix.storage.workspace import new_folder
+from gridmix.storage.workspace import checkpointed, new_folder
 
 
 def _current_domestic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +35,9 @@ def generation_mix(
     up to 1. Refused responses and readings with an invalid settlement date are reported.
     """
     report = report or Report()
-    refused, readings = split_feed(read_payloads(spark, data_dir, "feed_responses"))
-    report.refuse("refused_responses", refused)
-    named = with_fuel_names(readings, read_table(spark, data_dir, "fuel_types"))
+    decoded = checkpointed(feed.decode_feed(read_payloads(spark, data_dir, "feed_responses")))
+    report.refuse("refused_responses", feed.refused_responses(decoded))
+    named = with_fuel_names(feed.feed_readings(decoded), read_table(spark, data_dir, "fuel_types"))
     report.set_aside("invalid_dates", domestic_only(named).where(shares.has_invalid_date()))
     return shares.shares_within_responses(named)
 
@@ -55,11 +55,10 @@ def generation_mix_lookback(
     Both bounds are included and must have a time zone. Readings with an invalid settlement date
     are left out and reported; those with none at all stay.
     """
-    readings, fuels = read_readings(spark, data_dir)
-    recent = shares.published_between(readings, start, end)
-    invalid = shares.undated_readings(recent.dropna(subset="settlement_date"), fuels)
+    snapshots = shares.Snapshots(*read_readings(spark, data_dir), "all", (start, end))
+    invalid = snapshots.undated().dropna(subset="settlement_date")
     (report or Report()).set_aside("invalid_dates", invalid)
-    return shares.generation_shares(with_fuel_names(recent, fuels))
+    return snapshots.shares()
 
 
 def daily_fuel_stats(
@@ -69,9 +68,9 @@ def daily_fuel_stats(
 
     Readings that belong to no day are reported.
     """
-    readings, fuels = read_readings(spark, data_dir)
-    (report or Report()).set_aside("undated_readings", shares.undated_readings(readings, fuels))
-    return daily.daily_stats(readings, fuels, basis)
+    snapshots = shares.Snapshots(*read_readings(spark, data_dir), basis)
+    (report or Report()).set_aside("undated_readings", snapshots.undated())
+    return daily.daily_stats(snapshots)
 
 
 def daily_supply_stats(
@@ -243,7 +242,8 @@ def generation_upsert(
     readings, fuels = read_readings(spark, data_dir)
     store = CurrentReadingStore(spark, folder or new_folder(spark, "current-readings"))
     store.merge(readings, fuels, label="stored-feed")
-    store.merge(accepted_readings(read_payloads(spark, data_dir, "feed_responses")), fuels)
+    decoded = feed.decode_feed(read_payloads(spark, data_dir, "feed_responses"))
+    store.merge(feed.feed_readings(decoded), fuels)
     return store.read()
 
 
@@ -261,6 +261,7 @@ def daily_stats_refresh(
     readings, fuels = read_readings(spark, data_dir)
     early = parse_feed_time(F.col("publish_time")) < require_instant(cutover, "cutover")
     store = DailyStatsStore(spark, folder or new_folder(spark, "daily-stats"))
-    store.apply("before-cutover", readings.where(early), fuels)
-    store.apply("from-cutover", readings.where(~early.eqNullSafe(True)), fuels)
+    first, second = readings.where(early), readings.where(~early.eqNullSafe(True))
+    store.refresh("before-cutover", first, first, fuels)
+    store.refresh(f"from-cutover-{files_fingerprint(readings)}", second, readings, fuels)
     return store.read()

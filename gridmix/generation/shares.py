@@ -14,9 +14,11 @@ from gridmix.functions.numbers import total
 from gridmix.functions.times import format_feed_time, parse_date, parse_feed_time, require_instant
 from gridmix.generation.fuels import domestic_only, is_domestic, is_wind, with_fuel_names
 from gridmix.operators.columns import computed_once
-from gridmix.operators.joins import attach
+from gridmix.operators.joins import attach_totals
+from gridmix.storage.workspace import checkpointed
 
 SNAPSHOT = ("publish_time", "start_time", "settlement_date", "settlement_period")
+BASES = ("all", "domestic")
 
 
 def has_invalid_date() -> Column:
@@ -25,13 +27,11 @@ def has_invalid_date() -> Column:
     return text.isNotNull() & parse_date(text).isNull()
 
 
-def published_between(readings: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """Keep the readings published from ``start`` to ``end``, which must both have a time zone."""
-    first, last = F.lit(require_instant(start, "start")), F.lit(require_instant(end, "end"))
-    text = F.col("publish_time")
-    # Valid times sort as text, and a condition on the text itself reaches the Parquet reader.
-    nearby = text.between(format_feed_time(first), format_feed_time(last))
-    return readings.where(nearby & parse_feed_time(text).between(first, last))
+def _totals() -> list[Column]:
+    return [
+        total("generation").alias("total_generation"),
+        total(F.when(is_domestic(), F.col("generation"))).alias("domestic_generation"),
+    ]
 
 
 def snapshot_totals(named: DataFrame) -> DataFrame:
@@ -39,8 +39,7 @@ def snapshot_totals(named: DataFrame) -> DataFrame:
     wind = F.when(is_wind(), F.col("generation"))
     return named.groupBy(*SNAPSHOT).agg(
         F.count("*").alias("reading_count"),
-        total("generation").alias("total_generation"),
-        total(F.when(is_domestic(), F.col("generation"))).alias("domestic_generation"),
+        *_totals(),
         F.sum(wind).alias("wind_generation"),
         F.count_if(is_wind()).alias("wind_readings"),
         F.min(wind).alias("lowest_wind"),
@@ -62,41 +61,71 @@ def _share_columns(basis: str) -> tuple[str, Column]:
     return f"{basis}_generation", share.alias(f"percentage_of_{basis}_generation")
 
 
-def _with_day(rows: DataFrame) -> DataFrame:
-    dated = computed_once(rows, _day=parse_date(F.col("settlement_date")))
-    return dated.where(F.col("_day").isNotNull() | F.col("settlement_date").isNull())
-
-
-def generation_shares(named: DataFrame) -> DataFrame:
-    """The domestic readings, each with its share of all supply and of domestic generation.
-
-    ``settlement_date`` becomes a date, and rows in which it is invalid text are left out.
-    """
-    totals = _with_day(snapshot_totals(named))
-    return (
-        attach(domestic_only(named), totals, SNAPSHOT)
-        .withColumn("settlement_date", F.col("_day"))
-        .select(*named.columns, *_share_columns("total"), *_share_columns("domestic"))
-    )
-
-
 def shares_within_responses(named: DataFrame) -> DataFrame:
     """The domestic readings, each with its share of all supply in its own response.
 
-    Dates are treated as in ``generation_shares``.
+    ``settlement_date`` becomes a date, and rows in which it is invalid text are left out.
     """
     # A window is safe here, because no group is larger than the one body that it came from.
     snapshot = Window.partitionBy("response_id", *SNAPSHOT)
-    supply = F.coalesce(F.sum("generation").over(snapshot), F.lit(0))
     return (
-        _with_day(domestic_only(named.withColumn("total_generation", supply)))
-        .withColumn("settlement_date", F.col("_day"))
+        named.withColumn("total_generation", F.zeroifnull(F.sum("generation").over(snapshot)))
+        .where(is_domestic() & ~has_invalid_date())
+        .withColumn("settlement_date", parse_date(F.col("settlement_date")))
         .select(*named.columns, *_share_columns("total"))
     )
 
 
-def undated_readings(readings: DataFrame, fuels: DataFrame) -> DataFrame:
-    """How many domestic readings of each fuel carry each null or invalid settlement date."""
-    counts = readings.groupBy("settlement_date", "fuel_type").agg(F.count("*").alias("row_count"))
-    dated = computed_once(counts, _day=parse_date(F.col("settlement_date")))
-    return with_fuel_names(dated.where(F.isnull("_day")).drop("_day"), domestic_only(fuels))
+class Snapshots:
+    """Readings and the totals of their snapshots, which are computed once, when this is made.
+
+    ``basis`` says what counts in ``total_generation``: ``all`` supply, or ``domestic`` generation
+    without links and pumped storage. ``published`` is a first and last publish time to keep, both
+    of which must have a time zone.
+    """
+
+    def __init__(
+        self,
+        readings: DataFrame,
+        fuels: DataFrame,
+        basis: str = "domestic",
+        published: tuple[datetime, datetime] | None = None,
+    ):
+        if basis not in BASES:
+            raise ValueError(f"basis must be one of {BASES}, not {basis!r}")
+        in_range = F.lit(True)
+        if published is not None:
+            first, last = (F.lit(require_instant(bound, "a publish bound")) for bound in published)
+            text = F.col("publish_time")
+            # Valid times sort as text, so the range reaches the Parquet reader. Whether a time is
+            # valid is asked only once per snapshot.
+            readings = readings.where(text.between(format_feed_time(first), format_feed_time(last)))
+            in_range = parse_feed_time(text).between(first, last)
+
+        self._named = with_fuel_names(readings, fuels if basis == "all" else domestic_only(fuels))
+        totals = self._named.groupBy(*SNAPSHOT).agg(
+            F.count_if(is_domestic()).alias("row_count"), *_totals()
+        )
+        totals = computed_once(totals, day=parse_date(F.col("settlement_date")), in_range=in_range)
+        self._totals = checkpointed(totals.where(F.col("in_range") & (F.col("row_count") > 0)))
+
+    def shares(self) -> DataFrame:
+        """The domestic readings, each with its share of the total and of domestic generation.
+
+        ``settlement_date`` becomes a date, and rows in which it is invalid text are left out.
+        """
+        return (
+            attach_totals(domestic_only(self._named), self._totals, SNAPSHOT, "row_count")
+            .where(F.col("day").isNotNull() | F.col("settlement_date").isNull())
+            .withColumn("settlement_date", F.col("day"))
+            .select(*self._named.columns, *_share_columns("total"), *_share_columns("domestic"))
+        )
+
+    def day_sizes(self) -> DataFrame:
+        """The ``count`` of domestic readings on each valid settlement date."""
+        days = self._totals.dropna(subset="day").groupBy(F.col("day").alias("settlement_date"))
+        return days.agg(F.sum("row_count").alias("count"))
+
+    def undated(self) -> DataFrame:
+        """The snapshots without a valid settlement date, and their number of domestic readings."""
+        return self._totals.where(F.isnull("day")).select(*SNAPSHOT, "row_count")

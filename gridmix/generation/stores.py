@@ -7,8 +7,9 @@ from gridmix.functions.times import parse_date, utc_date
 from gridmix.generation.current import current_readings
 from gridmix.generation.daily import daily_stats
 from gridmix.generation.fuels import domestic_only, with_fuel_names
-from gridmix.sources.feed import READING_COLUMNS
-from gridmix.storage.table import Table, by_day
+from gridmix.generation.shares import Snapshots
+from gridmix.operators.columns import keep_valid
+from gridmix.storage.table import Table, by_day, day_slice
 
 _READING = ("start_time", "fuel_type")
 _VALUE = ("publish_time", "generation")
@@ -49,27 +50,32 @@ class CurrentReadingStore:
 
 
 class DailyStatsStore:
-    """Daily fuel statistics, and the readings that are needed to work a day out again.
+    """Daily fuel statistics, each row marked with the delivery that it was computed for.
 
     Exact medians cannot be merged, so a day that gains a reading is recomputed from all it has.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        day = by_day(F.col("settlement_date").try_cast("date"))
-        self.readings = Table(spark, f"{folder}/readings", slice_by=day)
-        self.stats = Table(spark, f"{folder}/stats", slice_by=day)
-
-    def apply(self, delivery: str, readings: DataFrame, fuels: DataFrame) -> None:
-        """Add a named delivery and replace the days it touches. A known name changes nothing."""
-        dated = parse_date(F.col("settlement_date")).isNotNull()
-        usable = with_fuel_names(readings, domestic_only(fuels)).where(dated)
-        self.readings.append(usable.select(*READING_COLUMNS), delivery)
-        if delivery not in self.stats.labels:
-            days = self.readings.slices_from(delivery)
-            stats = daily_stats(self.readings.read(days), fuels)
-            self.stats.replace(days, stats.withColumn("delivery", F.lit(delivery)), delivery)
+        self.table = Table(spark, folder, slice_by=by_day("settlement_date"))
+
+    def refresh(
+        self, delivery: str, arrived: DataFrame, readings: DataFrame, fuels: DataFrame
+    ) -> None:
+        """Replace the days that a delivery touches. A delivery applied before changes nothing.
+
+        ``arrived`` is the delivery, and ``readings`` is everything so far, the delivery included.
+        """
+        if delivery in self.table.labels:
+            return
+        dates = with_fuel_names(arrived, domestic_only(fuels)).select("settlement_date").distinct()
+        days = keep_valid(dates, settlement_date=parse_date(F.col("settlement_date")))
+        touched = [row.settlement_date for row in days.collect()]
+        on_those_days = F.col("settlement_date").isin([day.isoformat() for day in touched])
+        stats = daily_stats(Snapshots(readings.where(on_those_days), fuels))
+        slices = [day_slice(day) for day in touched]
+        self.table.replace(slices, stats.withColumn("delivery", F.lit(delivery)), delivery)
 
     def read(self) -> DataFrame:
         """The statistics, with ``refreshed`` set on the days that the last delivery touched."""
-        refreshed = F.col("delivery") == self.stats.labels[-1]
-        return self.stats.read().withColumn("refreshed", refreshed).drop("delivery")
+        refreshed = F.col("delivery") == self.table.labels[-1]
+        return self.table.read().withColumn("refreshed", refreshed).drop("delivery")

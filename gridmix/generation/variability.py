@@ -7,7 +7,7 @@ from gridmix.functions.times import DAY, HOUR, MINUTE, plus_seconds, utc_date
 from gridmix.generation.current import balance_by_time
 from gridmix.generation.daily import LOW_WIND_SHARE
 from gridmix.generation.fuels import is_wind
-from gridmix.operators.quantiles import largest_group, with_quantile_inputs
+from gridmix.operators.quantiles import with_quantile_inputs
 from gridmix.operators.runs import find_runs
 from gridmix.operators.timeline import as_of_join, trailing_sums
 from gridmix.storage.workspace import checkpointed
@@ -65,10 +65,9 @@ def duration_curves(current: DataFrame) -> DataFrame:
     times = checkpointed(wind_shares(current).select(year, "wind_mw", "wind_share"))
     fractions = [(100 - percent) / 100 for percent in range(101)]
     inputs = {"for_mw": "wind_mw", "for_share": "wind_share"}
-    bound = largest_group(times, ["utc_year"])
     at = F.lit(fractions)
     curves = (
-        with_quantile_inputs(times, ["utc_year"], inputs, fractions, bound)
+        with_quantile_inputs(times, ["utc_year"], inputs, fractions)
         .groupBy("utc_year")
         .agg(
             F.count("*").alias("time_count"),

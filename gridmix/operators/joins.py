@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 100_000
 
+# A group is hot if it has more rows than this, and more than one part in BROADCAST_ROWS of them all.
+HOT_GROUP_ROWS = 100_000
+
 
 def broadcast_if_small(lookup: DataFrame, row_count: int | None = None) -> DataFrame:
     """Mark a narrow table for broadcast if it has few rows; otherwise leave the join to Spark.
@@ -33,3 +36,20 @@ def attach(
     theirs = {key: f"_their_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(their)) for key, their in theirs.items()]
     return rows.join(summary.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
+
+
+def attach_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """``attach`` for checkpointed totals that count their group's rows in the column ``size``.
+
+    The rows of hot groups are not shuffled at all. Their totals are broadcast to them instead, and
+    by the definition of hot there cannot be more of those than may be broadcast.
+    """
+    groups, all_rows, largest = totals.agg(F.count("*"), F.sum(size), F.max(size)).first()
+    if groups <= BROADCAST_ROWS:
+        return attach(rows, F.broadcast(totals), keys)
+    hot_above = max(HOT_GROUP_ROWS, all_rows // BROADCAST_ROWS)
+    if largest <= hot_above:
+        return attach(rows, totals, keys)
+    hot = F.broadcast(totals.where(F.col(size) > hot_above))
+    ordinary = attach(rows, hot, keys, "anti")
+    return attach(rows, hot, keys).union(attach(ordinary, totals, keys))

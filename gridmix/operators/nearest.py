@@ -93,14 +93,15 @@ def nearest_point(places: DataFrame, points: DataFrame, key: str) -> DataFrame:
 
     to_point = _squared_length("point_{axis} - {axis}")
     to_box = _squared_length("greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0)")
-    candidates = places.withColumns(
-        _unit_vector("") | {"cell": _cell(0), "best": F.lit(float("inf"))}
-    )
-    parent_level = 0
+    start = _unit_vector("") | {"cell": _cell(0), "best": F.lit(float("inf"))}
+    # While the cells can be broadcast, this is the only shuffle, and it moves one row per place.
+    candidates, parent_level = places.repartition(key).withColumns(start), 0
     for level, cell_count in levels.items():
+        cells = broadcast_if_small(_cells(spots, level, parent_level), cell_count)
         candidates = (
-            candidates.join(broadcast_if_small(_cells(spots, level, parent_level), cell_count), "cell")
-            .select(*carried, *_AXES, "child", to_box.alias("box"), F.least("best", to_point).alias("best"))
+            candidates.join(cells, "cell")
+            .withColumns({"box": to_box, "best": F.least("best", to_point)})
+            .select(*carried, *_AXES, "child", "box", "best")
             .where(F.col("box") <= F.col("best"))
             .withColumn("best", F.min("best").over(Window.partitionBy(key)))
             .where(F.col("box") <= F.col("best"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmix.operators.components import component_roots, follow_roots
-from gridmix.operators.joins import attach
+from gridmix.operators.joins import attach_totals
 from gridmix.storage.workspace import checkpointed
 
 # A cell's side over the linking distance: just under one over the square root of two.
@@ -96,8 +96,11 @@ def with_linked_groups(
     """
     placed = points.withColumns({"_x": F.col(x), "_y": F.col(y)})
     placed = placed.withColumn("cell", _box_key(distance * _CELL_SIDE))
-    spots = checkpointed(placed.groupBy("cell", "_x", "_y").agg(F.min(key).alias("node")))
-    cells = spots.groupBy("cell").agg(F.min("node").alias("node"), _bounds().alias("bounds"))
+    members = [F.min("node").alias("node"), F.sum("size").alias("size")]
+    singles = placed.select("cell", "_x", "_y", F.col(key).alias("node"), F.lit(1).alias("size"))
+    spots = checkpointed(singles.groupBy("cell", "_x", "_y").agg(*members))
+    cells = spots.groupBy("cell").agg(*members, _bounds().alias("bounds"))
     roots = component_roots(_linked_cells(cells, spots, distance))
-    groups = follow_roots(cells.select("cell", F.col("node").alias(group)), group, roots)
-    return attach(placed, groups, ["cell"]).select(*points.columns, group)
+    groups = follow_roots(cells.drop("bounds"), "node", roots).toDF("cell", group, "_size")
+    grouped = attach_totals(placed, checkpointed(groups), ["cell"], "_size")
+    return grouped.select(*points.columns, group)

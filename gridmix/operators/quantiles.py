@@ -14,15 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmix.operators.joins import attach
+from gridmix.operators.joins import attach, broadcast_if_small
+from gridmix.storage.workspace import checkpointed
 
 # Groups of up to this many rows go to ``percentile`` as they are.
-PLAIN_GROUP_ROWS = 500_000
-
-
-def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
-    """The number of rows under the most frequent key."""
-    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+PLAIN_GROUP_ROWS = 1_000_000
 
 
 def _bracket_edges(fractions: Sequence[float], margin: float) -> list[float]:
@@ -48,26 +44,37 @@ def with_quantile_inputs(
     keys: Sequence[str],
     columns: dict[str, str],
     fractions: Sequence[float],
-    group_bound: int,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Add stand-in columns that have the same exact quantiles per key but few distinct values.
 
-    ``columns`` maps each new column to the one it stands for. ``group_bound`` is an upper bound on
-    the rows of one key; if it is small, the new columns are plain copies and cost nothing.
+    ``columns`` maps each new column to the one it stands for. In small groups they are plain
+    copies. ``sizes`` saves counting the rows: it has some of the keys, and under ``count`` at least
+    the number of rows that have those values.
     """
-    if group_bound <= PLAIN_GROUP_ROWS:
+    if sizes is None:
+        sizes = rows.groupBy(*keys).count()
+    large = checkpointed(sizes.where(F.col("count") > PLAIN_GROUP_ROWS))
+    if large.isEmpty():
         return rows.withColumns({new: F.col(old) for new, old in columns.items()})
 
-    accuracy = min(math.isqrt(group_bound * len(fractions)), PLAIN_GROUP_ROWS)
+    largest, large_rows = large.agg(F.max("count"), F.sum("count")).first()
+    most_groups = large_rows // PLAIN_GROUP_ROWS
+    accuracy = min(math.isqrt(largest * len(fractions)), PLAIN_GROUP_ROWS)
     # One part for the sketch's error, and two for the neighbouring ranks that are interpolated.
     edges = F.lit(_bracket_edges(fractions, margin=3 / accuracy))
-    edge_columns = {new: f"_edges_{new}" for new in columns}
-    sketches = [
-        F.when(F.count(old) > PLAIN_GROUP_ROWS, F.percentile_approx(old, edges, accuracy)).alias(
-            edge_columns[new]
+    sketches = {
+        f"_edges_{old}": F.when(
+            F.count(old) > PLAIN_GROUP_ROWS, F.percentile_approx(old, edges, accuracy)
         )
-        for new, old in columns.items()
-    ]
-    brackets = rows.groupBy(*keys).agg(*sketches).dropna("all", subset=list(edge_columns.values()))
-    snapped = {new: _snapped(F.col(old), F.col(edge_columns[new])) for new, old in columns.items()}
-    return attach(rows, brackets, keys, "left").withColumns(snapped).drop(*edge_columns.values())
+        for old in columns.values()
+    }
+    brackets = (
+        attach(rows, broadcast_if_small(large, most_groups), large.drop("count").columns, "semi")
+        .groupBy(*keys)
+        .agg(*[sketch.alias(name) for name, sketch in sketches.items()])
+        .dropna("all", subset=list(sketches))
+    )
+    snapped = {new: _snapped(F.col(old), F.col(f"_edges_{old}")) for new, old in columns.items()}
+    bracketed = attach(rows, broadcast_if_small(brackets, most_groups), keys, "left")
+    return bracketed.withColumns(snapped).drop(*sketches)

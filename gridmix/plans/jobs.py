@@ -9,7 +9,7 @@ from gridmix.functions.national_grid import with_lat_lon
 from gridmix.generation.current import hourly_levels
 from gridmix.generation.daily import LOW_WIND_SHARE, is_low, wind_peaks
 from gridmix.generation.fuels import WIND, only_fuels
-from gridmix.generation.shares import published_between, undated_readings
+from gridmix.generation.shares import Snapshots
 from gridmix.plans import wind_capacity, wind_weather
 from gridmix.plans.lake import Lake
 from gridmix.sites.clusters import CLUSTER_COUNT
@@ -40,11 +40,10 @@ def wind_vs_capacity(
     Capacity is known up to ``as_of``; ``None`` is today. ``start`` and ``end``, given together,
     narrow the readings to a publish range. Readings that belong to no day are reported.
     """
-    readings, fuels = read_readings(spark, data_dir)
-    if start or end:
-        readings = published_between(readings, start, end)
-    (report or Report()).set_aside("undated_readings", undated_readings(readings, fuels))
-    return wind_capacity.daily_wind(readings, fuels, read_wind_sites(spark, data_dir), as_of)
+    published = (start, end) if start or end else None
+    snapshots = Snapshots(*read_readings(spark, data_dir), published=published)
+    (report or Report()).set_aside("undated_readings", snapshots.undated())
+    return wind_capacity.daily_wind(snapshots, read_wind_sites(spark, data_dir), as_of)
 
 
 def lake_refresh(

@@ -15,16 +15,16 @@ from pyspark.sql import functions as F
 
 from gridmix.functions.times import day_or_today, parse_date, parse_feed_time
 from gridmix.generation.daily import daily_stats
+from gridmix.generation.shares import Snapshots
 from gridmix.operators.parallel import in_parallel
 from gridmix.operators.ranking import latest
 from gridmix.plans.wind_capacity import wind_view
 from gridmix.sites.capacity import installed_capacity
 from gridmix.sites.register import keep_wind_sites
-from gridmix.sources import workbooks
-from gridmix.sources.feed import split_feed
+from gridmix.sources import feed, workbooks
 from gridmix.sources.tables import across_all_cores
 from gridmix.storage.table import Table
-from gridmix.storage.workspace import checkpointed
+from gridmix.storage.workspace import cached
 
 _RANGE = ("publish_from", "publish_to")
 
@@ -64,24 +64,25 @@ class Lake:
     def _refresh_generation(self, responses: DataFrame, fuels: DataFrame) -> None:
         _land(self.responses, responses, "response_id")
         for batch in self.responses.labels[len(self.readings.labels) :]:
-            rejects, readings = split_feed(across_all_cores(self.responses.read(label=batch)))
-            self.refused_responses.append(rejects, batch)
-            self.readings.append(_with_typed_columns(readings), batch)
+            landed = across_all_cores(self.responses.read(label=batch))
+            with cached(feed.decode_feed(landed)) as decoded:
+                self.refused_responses.append(feed.refused_responses(decoded), batch)
+                self.readings.append(_with_typed_columns(feed.feed_readings(decoded)), batch)
 
         fuel_digest = fuels.agg(F.hex(F.bit_xor(F.xxhash64(*fuels.columns)))).first()[0]
         _rebuild(
             self.daily_stats,
             f"{self.readings.labels[-1]}-fuels-{fuel_digest}",
-            lambda: daily_stats(self._newest_readings(), fuels),
+            lambda: daily_stats(Snapshots(self._newest_readings(), fuels)),
         )
 
     def _refresh_capacity(self, files: DataFrame, as_of: date) -> None:
         _land(self.workbooks, files, "workbook_id")
         for batch in self.workbooks.labels[len(self.records.labels) :]:
             landed = across_all_cores(self.workbooks.read(label=batch))
-            decoded = checkpointed(workbooks.decode_workbooks(landed))
-            self.refused_workbooks.append(workbooks.refused_workbooks(decoded), batch)
-            self.records.append(workbooks.register_records(decoded), batch)
+            with cached(workbooks.decode_workbooks(landed)) as decoded:
+                self.refused_workbooks.append(workbooks.refused_workbooks(decoded), batch)
+                self.records.append(workbooks.register_records(decoded), batch)
 
         def curve() -> DataFrame:
             register = workbooks.latest_extract(self.records.read(), self.workbooks.read())

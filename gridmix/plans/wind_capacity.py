@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridmix.functions.times import utc_date
 from gridmix.generation.daily import daily_stats
 from gridmix.generation.fuels import WIND, is_wind
+from gridmix.generation.shares import Snapshots
 from gridmix.sites.capacity import CUMULATIVE_CAPACITY, installed_capacity
 
 
@@ -27,11 +28,9 @@ def wind_view(stats: DataFrame, curve: DataFrame) -> DataFrame:
     )
 
 
-def daily_wind(
-    readings: DataFrame, fuels: DataFrame, sites: DataFrame, as_of: date | None = None
-) -> DataFrame:
-    """``wind_view`` straight from readings and wind sites, with capacity known up to ``as_of``."""
-    return wind_view(daily_stats(readings, fuels, names=[WIND]), installed_capacity(sites, as_of))
+def daily_wind(snapshots: Snapshots, sites: DataFrame, as_of: date | None = None) -> DataFrame:
+    """``wind_view`` straight from snapshots and wind sites, with capacity known up to ``as_of``."""
+    return wind_view(daily_stats(snapshots, [WIND]), installed_capacity(sites, as_of))
 
 
 def load_factors(levels: DataFrame, curve: DataFrame) -> DataFrame:

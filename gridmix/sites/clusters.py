@@ -50,6 +50,8 @@ def _fit(points: DataFrame, cluster_count: int, seed: int, max_iterations: int)
         seed=seed,
         maxIter=max_iterations,
         initSteps=4,
+        # The default solver fails when there are fewer distinct points than clusters.
+        solver="row",
         weightCol="weight",
         predictionCol="cluster",
     )

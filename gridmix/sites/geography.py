@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmix.operators.columns import require_columns
-from gridmix.operators.joins import attach
+from gridmix.operators.joins import attach_totals
 from gridmix.operators.proximity import with_linked_groups
+from gridmix.storage.workspace import checkpointed
 
 
 def centroid(located: DataFrame) -> DataFrame:
@@ -68,4 +69,5 @@ def complexes(sites: DataFrame, link_metres: float = 500) -> DataFrame:
         F.sum("installed_capacity_mw").alias("complex_capacity_mw"),
         F.min("date_operational").alias("first_operational"),
     )
-    return attach(grouped.select("ref_id", "complex_id"), totals, ["complex_id"])
+    members = grouped.select("ref_id", "complex_id")
+    return attach_totals(members, checkpointed(totals), ["complex_id"], "complex_sites")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from gridmix.functions.numbers import total
 from gridmix.functions.text import name_key
 from gridmix.operators.columns import require_columns
-from gridmix.operators.joins import attach
+from gridmix.operators.joins import attach_totals
 from gridmix.sources.tables import REGISTER_COLUMNS, REGISTER_FIELDS, read_register
+from gridmix.storage.workspace import checkpointed
 
 
 def from_published_headers(sheet: DataFrame) -> DataFrame:
@@ -113,6 +114,6 @@ def duplicates(sites: DataFrame) -> DataFrame:
     )
     is_kept = F.col("ref_id") == F.col("kept_ref_id")
     excess = F.when(is_kept, 0.0).otherwise(F.col("installed_capacity_mw"))
-    return attach(keyed, groups, identity).select(
+    return attach_totals(keyed, checkpointed(groups), identity, "group_size").select(
         "ref_id", "name_key", "kept_ref_id", "group_size", excess.alias("double_counted_mw")
     )

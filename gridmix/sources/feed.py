@@ -10,7 +10,6 @@ from gridmix.functions.strict_json import is_json, is_text_or_absent, parse_whol
 from gridmix.functions.times import parse_date, parse_feed_time
 from gridmix.operators.columns import computed_once
 from gridmix.sources.verdicts import OK, if_accepted, refused, was_downloaded
-from gridmix.storage.workspace import staged
 
 # The fields of a reading: their name in the feed, column name and type.
 READING_FIELDS = (
@@ -60,34 +59,25 @@ def screen_feed(responses: DataFrame) -> DataFrame:
     )
 
 
-def unpack_readings(screened: DataFrame, *carried: str, outer: bool = False) -> DataFrame:
-    """One row per reading of the accepted responses, as delivered, with its ``item_index``.
+def decode_feed(responses: DataFrame) -> DataFrame:
+    """One row per reading as delivered, and one for each response that gives none.
 
-    ``carried`` names response columns to keep. With ``outer``, a response that gives no reading
-    keeps one row, in which ``item_index`` is null.
+    Take the two kinds of row apart with ``feed_readings`` and ``refused_responses``.
     """
-    explode = F.posexplode_outer if outer else F.posexplode
-    item = F.col("item")
-    return screened.select(
-        *carried, explode(if_accepted(F.col("items"))).alias("item_index", "item")
-    ).select(
-        *carried,
-        "item_index",
-        *[item[field].cast(data_type).alias(name) for field, name, data_type in READING_FIELDS],
-    )
+    about = [name for name in responses.columns if name != "body"] + ["verdict"]
+    items = F.posexplode_outer(if_accepted(F.col("items"))).alias("item_index", "item")
+    fields = [F.col("item")[field].cast(kind).alias(name) for field, name, kind in READING_FIELDS]
+    return screen_feed(responses).select(*about, items).select(*about, "item_index", *fields)
 
 
-def accepted_readings(responses: DataFrame) -> DataFrame:
-    """The readings of all usable responses, in the shape of the stored feed."""
-    return unpack_readings(screen_feed(responses)).select(*READING_COLUMNS)
+def feed_readings(decoded: DataFrame) -> DataFrame:
+    """The readings of the accepted responses, each with its place in its response."""
+    return decoded.dropna(subset="item_index").select("response_id", "item_index", *READING_COLUMNS)
 
 
-def split_feed(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse responses once, into the refused ones with their verdicts and the others' readings."""
-    about = [name for name in responses.columns if name != "body"] + ["verdict"]
-    rows = staged(unpack_readings(screen_feed(responses), *about, outer=True), "feed")
-    readings = rows.dropna(subset="item_index").select("response_id", "item_index", *READING_COLUMNS)
-    return refused(rows).select(*about), readings
+def refused_responses(decoded: DataFrame) -> DataFrame:
+    """The responses that cannot be used, with their ``verdict``."""
+    return refused(decoded).drop("item_index", *READING_COLUMNS)
 
 
 def with_typed_times(readings: DataFrame) -> DataFrame:

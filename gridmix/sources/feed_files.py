@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmix.sources.feed import split_feed, with_typed_times
+from gridmix.sources.feed import decode_feed, feed_readings, refused_responses, with_typed_times
 from gridmix.sources.verdicts import HTTP_OK, was_downloaded
 from gridmix.storage.files import write_files
 from gridmix.storage.table import Table
+from gridmix.storage.workspace import cached
 
 
 def export_feed_files(responses: DataFrame, folder: str) -> int:
@@ -41,7 +42,9 @@ class FeedArchive:
             loaded = self.readings.read().select("response_id").distinct()
             files = files.join(loaded, "response_id", "anti")
         unnamed = F.col("response_id").isNull()
-        refused, readings = split_feed(files.withColumn("body", F.when(~unnamed, F.col("body"))))
         verdict = F.when(unnamed, "bad_name").otherwise(F.col("verdict")).alias("verdict")
-        self.refused_files.append_new(refused.select("file_name", "response_id", verdict))
-        self.readings.append(with_typed_times(readings.drop("item_index")))
+        files = files.withColumn("body", F.when(~unnamed, F.col("body")))
+        with cached(decode_feed(files)) as decoded:
+            refused = refused_responses(decoded).select("file_name", "response_id", verdict)
+            self.refused_files.append_new(refused)
+            self.readings.append(with_typed_times(feed_readings(decoded).drop("item_index")))

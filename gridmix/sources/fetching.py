@@ -2,11 +2,11 @@
 
 import http.client
 import itertools
-import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from time import sleep
 
 import pyarrow as pa
 
@@ -33,7 +33,7 @@ _BODIES_PER_BATCH = 64
 def http_source(request: dict, attempt: int, credential: str | None) -> Answer:
     """GET the request's ``url``, pausing for longer before each further attempt."""
     if attempt > 1:
-        time.sleep(min(2 ** (attempt - 2), _TIMEOUT_SECONDS))
+        sleep(min(2 ** (attempt - 2), _TIMEOUT_SECONDS))
     call = urllib.request.Request(request["url"])
     if credential is not None:
         call.add_unredirected_header("Authorization", credential)

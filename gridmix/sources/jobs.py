@@ -13,7 +13,7 @@ from gridmix.sources.feed_files import FeedArchive, export_feed_files, read_feed
 from gridmix.sources.fetching import Service
 from gridmix.sources.live import Endpoints, download_all
 from gridmix.sources.tables import read_payloads, read_table
-from gridmix.sources.verdicts import OK, refused
+from gridmix.sources.verdicts import refused, without_accepted_bodies
 from gridmix.storage.report import Report
 from gridmix.storage.workspace import checkpointed, new_folder
 
@@ -30,8 +30,7 @@ def _requests_and_points(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def _quarantined(verdicts: DataFrame, report: Report | None) -> DataFrame:
     """Set the refused responses aside with their bodies, in the same pass that judges them."""
-    kept_body = F.when(F.col("verdict") != OK, F.col("body"))
-    verdicts = checkpointed(verdicts.withColumn("body", kept_body))
+    verdicts = checkpointed(without_accepted_bodies(verdicts))
     (report or Report()).refuse("quarantine", refused(verdicts))
     return verdicts
 
@@ -152,7 +151,7 @@ def weather_response_validation(
 
     def judged(feed: str, table: str, metrics: weather.Metrics) -> DataFrame:
         screened = weather.screen_weather(read_payloads(spark, data_dir, table), metrics)
-        return weather.with_weather_verdicts(screened, metrics).withColumn("feed", F.lit(feed))
+        return screened.drop("hours").withColumn("feed", F.lit(feed))
 
     history = judged("history", "weather_responses", weather.HISTORY_METRICS)
     forecast = judged("forecast", "forecast_responses", weather.FORECAST_METRICS)

@@ -1,5 +1,7 @@
 """The input tables, each stored as ``<name>.parquet`` in one folder, and their declared schemas."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 # The register columns that are kept: their header in the published workbook, name and type.
@@ -84,7 +86,17 @@ def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return across_all_cores(read_table(spark, data_dir, name))
 
 
+def files_fingerprint(table: DataFrame) -> str:
+    """A short name for a table's present set of files, which changes when a file is added."""
+    return hashlib.sha256("\n".join(sorted(table.inputFiles())).encode()).hexdigest()[:16]
+
+
 def across_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread out a scan that would leave most cores idle. A large one is not shuffled."""
+    """Deal out a scan by its first column if it has too few splits to keep every core busy.
+
+    Decoding a body costs far more than moving it. A large scan is left as it is.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    if scan.rdd.getNumPartitions() >= 2 * cores:
+        return scan
+    return scan.repartition(cores, scan.columns[0])

@@ -22,6 +22,11 @@ def refused(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("verdict") != OK)
 
 
+def without_accepted_bodies(screened: DataFrame) -> DataFrame:
+    """Blank the bodies that have been parsed, before screened rows are kept for several readers."""
+    return screened.withColumn("body", F.when(F.col("verdict") != OK, F.col("body")))
+
+
 def if_accepted(value: Column) -> Column:
     """A value that is null on refused rows."""
     return F.when(F.col("verdict") == OK, value)

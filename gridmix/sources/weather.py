@@ -12,8 +12,6 @@ from gridmix.functions.strict_json import is_json, is_number_or_null, parse_whol
 from gridmix.functions.times import HOUR, instant_or_now, parse_weather_time
 from gridmix.operators.columns import computed_once
 from gridmix.sources.verdicts import OK, if_accepted, refused, was_downloaded
-from gridmix.storage.report import Report
-from gridmix.storage.workspace import checkpointed
 
 # The metrics that are asked for, by their name at the service and their column name.
 HISTORY_METRICS = {
@@ -36,90 +34,76 @@ PROVIDER = "sg"
 Metrics = Mapping[str, str]
 
 
-def _usable_hours(body: Column, metrics: Metrics) -> Column:
-    """The body's hours as typed structs, with null in the place of each hour that is unusable."""
-    fields = ", ".join(f"{metric}: struct<{PROVIDER}: variant>" for metric in metrics)
-    hours = parse_whole(body, f"struct<hours: array<struct<time: string, {fields}>>>")["hours"]
+def _parse_hours(body: Column, metrics: Metrics) -> Column:
+    """The body's hours, each with its ``time`` and a map of providers per metric, or null."""
+    fields = ", ".join(f"{metric}: map<string, double>" for metric in metrics)
+    regular = parse_whole(body, f"struct<hours: array<struct<time: string, {fields}>>>")["hours"]
 
-    def typed(hour: Column) -> Column:
-        values = {name: hour[metric][PROVIDER] for metric, name in metrics.items()}
-        return F.when(
-            reduce(operator.and_, map(is_number_or_null, values.values())),
-            F.struct(
-                parse_weather_time(hour["time"]).alias("hour_time"),
-                *[value.try_cast("double").alias(name) for name, value in values.items()],
-            ),
-        )
+    def salvaged(hour: Column) -> Column:
+        def providers(metric: str) -> Column:
+            value = F.try_variant_get(hour, f"$.{metric}.{PROVIDER}", "variant")
+            only_ours = F.create_map(F.lit(PROVIDER), value.try_cast("double"))
+            return F.when(is_number_or_null(value), only_ours).alias(metric)
 
-    return F.transform(hours, typed)
+        time = F.try_variant_get(hour, "$.time", "string").alias("time")
+        return F.struct(time, *map(providers, metrics))
 
+    # A value of the wrong type may belong to a provider that does not matter. The few bodies that
+    # have one are read again, more slowly, field by field.
+    irregular = parse_whole(body, "struct<hours: array<variant>>")["hours"]
+    return F.coalesce(regular, F.transform(irregular, salvaged))
 
-def _has_bad_time(hour: Column) -> Column:
-    return parse_weather_time(F.try_variant_get(hour, "$.time", "string")).isNull()
 
+def _always_given(*metrics: str) -> Column:
+    def has_all(hour: Column) -> Column:
+        return reduce(operator.and_, [F.map_contains_key(hour[name], PROVIDER) for name in metrics])
 
-def _lacks(hours: Column, metric: str) -> Column:
-    path = f"$.{metric}.{PROVIDER}"
-    return F.exists(hours, lambda it: ~is_number_or_null(F.try_variant_get(it, path, "variant")))
+    return F.forall("hours", has_all).eqNullSafe(True)
 
 
 def screen_weather(responses: DataFrame, metrics: Metrics) -> DataFrame:
-    """Add each response's parsed ``hours``, which are null unless every one of them is usable."""
-    complete = was_downloaded() & F.forall("hours", lambda hour: hour["hour_time"].isNotNull())
-    parsed = computed_once(responses, hours=_usable_hours(F.col("body"), metrics))
-    return parsed.withColumn("hours", F.when(complete, F.col("hours")))
-
-
-def with_weather_verdicts(screened: DataFrame, metrics: Metrics) -> DataFrame:
-    """Put ``verdict``, the first missing ``metric`` and ``hour_count`` in the place of ``hours``.
+    """Add each response's ``verdict``, first missing ``metric``, ``hour_count`` and ``hours``.
 
     The verdict is ``ok``, or the first of ``bad_status``, ``bad_json``, ``no_hours``, ``bad_time``
-    and ``missing_metric`` that applies. Only refused bodies are read again, to say why.
+    and ``missing_metric`` that applies. One bad hour is enough. A value of null is not a fault.
     """
-    body, usable, loose = F.col("body"), F.col("hours").isNotNull(), F.col("_loose_hours")
+    body = F.col("body")
     verdict = (
-        F.when(usable, OK)
-        .when(~was_downloaded(), "bad_status")
-        .when(~is_json(body), "bad_json")
-        .when(loose.isNull(), "no_hours")
-        .when(F.exists(loose, _has_bad_time), "bad_time")
+        F.when(~was_downloaded(), "bad_status")
+        .when(F.isnull("hours"), F.when(is_json(body), "no_hours").otherwise("bad_json"))
+        .when(F.exists("hours", lambda hour: F.isnull(parse_weather_time(hour["time"]))), "bad_time")
+        .when(_always_given(*metrics), OK)
         .otherwise("missing_metric")
     )
-    first_missing = F.coalesce(*[F.when(_lacks(loose, metric), metric) for metric in metrics])
-    any_hours = parse_whole(body, "struct<hours: array<variant>>")["hours"]
+    first_missing = F.coalesce(*[F.when(~_always_given(metric), metric) for metric in metrics])
+    details = {
+        "metric": F.when(F.col("verdict") == "missing_metric", first_missing),
+        "hour_count": if_accepted(F.size("hours").cast("long")),
+    }
     return (
-        screened.transform(computed_once, _loose_hours=F.when(~usable, any_hours))
+        responses.transform(computed_once, hours=_parse_hours(body, metrics))
         .transform(computed_once, verdict=verdict)
-        .withColumn("metric", F.when(F.col("verdict") == "missing_metric", first_missing))
-        .withColumn("hour_count", if_accepted(F.size("hours").cast("long")))
-        .drop("hours", "_loose_hours")
+        .withColumns(details)
     )
 
 
-def refused_weather(screened: DataFrame, metrics: Metrics) -> DataFrame:
+def refused_weather(screened: DataFrame) -> DataFrame:
     """The refused responses, unchanged, with their ``verdict`` and missing ``metric``."""
-    return refused(with_weather_verdicts(screened, metrics)).drop("hour_count")
+    return refused(screened).drop("hours", "hour_count")
 
 
-def unpack_hours(screened: DataFrame) -> DataFrame:
+def unpack_hours(screened: DataFrame, metrics: Metrics) -> DataFrame:
     """One row per hour of the accepted responses, with a column for each metric."""
-    place = ["point_id", "latitude", "longitude", "fetched_at"]
+    place, hour = ["point_id", "latitude", "longitude", "fetched_at"], F.col("hour")
     return screened.select(
-        "response_id", *place, F.posexplode("hours").alias("hour_index", "hour")
-    ).select("response_id", "hour_index", *place, "hour.*")
-
-
-def screened_once(responses: DataFrame, metrics: Metrics) -> DataFrame:
-    """``screen_weather`` for several readers: parsed now, and with only the refused bodies kept."""
-    screened = screen_weather(responses, metrics)
-    return checkpointed(screened.withColumn("body", F.when(F.isnull("hours"), F.col("body"))))
-
-
-def checked_hours(responses: DataFrame, metrics: Metrics, report: Report) -> DataFrame:
-    """The hours of all usable responses. The others are reported."""
-    screened = screened_once(responses, metrics)
-    report.refuse("refused_responses", refused_weather(screened, metrics))
-    return unpack_hours(screened)
+        "response_id", *place, F.posexplode(if_accepted(F.col("hours"))).alias("hour_index", "hour")
+    ).select(
+        "response_id",
+        "hour_index",
+        *place,
+        hour["time"].cast("timestamp_ltz").alias("hour_time"),
+        *[hour[metric][PROVIDER].alias(name) for metric, name in metrics.items()],
+    )
 
 
 def with_ingest_time(hours: DataFrame, now: datetime | None = None) -> DataFrame:
@@ -136,9 +120,10 @@ def with_lead_hours(hours: DataFrame) -> DataFrame:
 
 def observed_hours(responses: DataFrame) -> DataFrame:
     """The hours of all usable responses about past weather, repeats and revisions included."""
-    return unpack_hours(screen_weather(responses, HISTORY_METRICS))
+    return unpack_hours(screen_weather(responses, HISTORY_METRICS), HISTORY_METRICS)
 
 
 def forecast_hours(responses: DataFrame) -> DataFrame:
     """The hours of all usable forecast responses, with their lead times."""
-    return with_lead_hours(unpack_hours(screen_weather(responses, FORECAST_METRICS)))
+    screened = screen_weather(responses, FORECAST_METRICS)
+    return with_lead_hours(unpack_hours(screened, FORECAST_METRICS))

@@ -12,6 +12,7 @@ Nothing is ever changed or removed. A table has one writer at a time.
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from datetime import date
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,8 +21,9 @@ from pyspark.sql.types import StructType
 
 from gridmix.operators.joins import attach
 from gridmix.storage.folder import Folder
+from gridmix.storage.workspace import cached
 
-HASH_SLICES = 1024
+HASH_SLICES = 256
 
 _SLICE = "_slice"
 _WRITE = "write"
@@ -32,11 +34,32 @@ def by_day(day: Column | str) -> Column:
     return F.unix_date(day)
 
 
+def day_slice(day: date) -> int:
+    """The slice that ``by_day`` gives a day."""
+    return (day - date(1970, 1, 1)).days
+
+
 def by_hash(key: Column | str) -> Column:
     """A fixed number of slices, for keys that have no useful order or may be malformed."""
     return F.pmod(F.xxhash64(key), HASH_SLICES).cast("int")
 
 
+def _narrowed(writes: list[dict], keep: Callable[[int], bool]) -> list[dict]:
+    """The writes with only some of their slices. One that loses any is no longer ``whole``."""
+    narrowed = []
+    for write in writes:
+        slices = list(filter(keep, write["slices"]))
+        if slices:
+            whole = write["whole"] and slices == write["slices"]
+            narrowed.append(write | {"slices": slices, "whole": whole})
+    return narrowed
+
+
+def _in_slices(writes: list[dict]) -> str:
+    numbers = sorted({number for write in writes for number in write["slices"]})
+    return f"{_SLICE} IN ({', '.join(map(str, numbers))})"
+
+
 class Table:
     """A stored table, as of the moment it was opened plus the writes made through this object.
 
@@ -74,9 +97,11 @@ class Table:
         """Whether the newest write carries this label."""
         return self.labels[-1:] == [label]
 
-    def folders(self) -> list[str]:
-        """The data folders in use. Any other under ``data/`` is superseded or was left unfinished."""
-        return [self._folder(write["id"]) for write in self._writes]
+    def unused_folders(self) -> list[str]:
+        """Data folders that are superseded or unfinished, and can go once nobody is using them."""
+        used = {self._folder(write["id"]) for write in self._writes}
+        names = Folder(self._spark, f"{self.path}/data").names("*")
+        return sorted({f"{self.path}/data/{name}" for name in names} - used)
 
     def slices_of(self, rows: DataFrame) -> list[int]:
         """The slices that some rows fall in: at most one per calendar day, or ``HASH_SLICES``."""
@@ -90,14 +115,10 @@ class Table:
         """The current rows: all of them, or those of some slices or of one labelled write."""
         if not self.exists():
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        wanted = {}
-        for write in self._writes:
-            numbers = set(write["slices"])
-            if slices is not None:
-                numbers.intersection_update(slices)
-            if numbers and label in (None, write["label"]):
-                wanted[write["id"]] = numbers
-        return self._scan(wanted)
+        writes = [write for write in self._writes if label in (None, write["label"])]
+        if slices is not None:
+            writes = _narrowed(writes, set(slices).__contains__)
+        return self._scan([write for write in writes if write["slices"]])
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows."""
@@ -122,13 +143,11 @@ class Table:
             self._write(rows, label, [])
 
     def replace(self, slices: Collection[int], rows: DataFrame, label: str = "") -> None:
-        """Put rows in the place of some slices, and leave all other slices as they were written."""
+        """Put rows in the place of the slices they lie in, and leave all others as written."""
         if not self._has(label):
-            kept = [
-                write | {"slices": sorted(set(write["slices"]).difference(slices))}
-                for write in self._writes
-            ]
-            self._write(rows, label, [write for write in kept if write["slices"]])
+            replaced = set(slices)
+            kept = _narrowed(self._writes, lambda number: number not in replaced)
+            self._write(rows, label, kept, sorted(replaced))
 
     def merge(
         self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str = ""
@@ -142,13 +161,9 @@ class Table:
         if not self.exists():
             self.append(updates, label)
             return
-        updates.persist()
-        try:
+        with cached(updates):
             touched = self.slices_of(updates)
-            stored = self.read(touched)
-            self.replace(touched, combine(stored.unionByName(updates)), label)
-        finally:
-            updates.unpersist()
+            self.replace(touched, combine(self.read(touched).unionByName(updates)), label)
 
     def _has(self, label: str) -> bool:
         return bool(label) and label in self.labels
@@ -156,45 +171,38 @@ class Table:
     def _folder(self, write_id: str) -> str:
         return f"{self.path}/data/{_WRITE}={write_id}"
 
-    def _scan(self, slices_by_write: dict[str, set[int]]) -> DataFrame:
+    def _scan(self, writes: list[dict]) -> DataFrame:
         schema = StructType.fromJson(self._schema)
-        if not slices_by_write:
+        if not writes:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self._spark.range(0).select(*nulls)
-
-        def among(numbers: set[int]) -> str:
-            return f"{_SLICE} IN ({', '.join(map(str, sorted(numbers)))})"
-
         stored = StructType([*schema]).add(_SLICE, "integer").add(_WRITE, "string")
-        current = " ".join(
-            f"WHEN '{write}' THEN {among(numbers)}" for write, numbers in slices_by_write.items()
-        )
-        return (
-            self._spark.read.schema(stored)
-            .option("basePath", f"{self.path}/data")
-            .parquet(*map(self._folder, slices_by_write))
-            .where(among(set().union(*slices_by_write.values())))
-            .where(f"CASE {_WRITE} {current} END")
-            .select(*schema.names)
-        )
-
-    def _write(self, rows: DataFrame, label: str, kept: list[dict]) -> None:
-        write_id = uuid.uuid4().hex
-        folder = self._folder(write_id)
+        reader = self._spark.read.schema(stored).option("basePath", f"{self.path}/data")
+        rows = reader.parquet(*[self._folder(write["id"]) for write in writes])
+        partly = [write for write in writes if not write["whole"]]
+        if partly:
+            # The first condition lets the reader skip row groups; the second is the exact one.
+            cases = " ".join(f"WHEN '{write['id']}' THEN {_in_slices([write])}" for write in partly)
+            rows = rows.where(_in_slices(writes)).where(f"CASE {_WRITE} {cases} ELSE true END")
+        return rows.select(*schema.names)
+
+    def _write(
+        self, rows: DataFrame, label: str, kept: list[dict], slices: list[int] | None = None
+    ) -> None:
+        write = {"id": uuid.uuid4().hex, "label": label, "whole": True}
+        folder = self._folder(write["id"])
         if self._slice_by is None:
-            layout, stored = self._partition_by, rows.withColumn(_SLICE, F.lit(0))
+            stored, layout, slices = rows.withColumn(_SLICE, F.lit(0)), self._partition_by, [0]
         else:
-            layout, stored = [*self._partition_by, _SLICE], rows.withColumn(_SLICE, self._slice_by)
+            stored, layout = rows.withColumn(_SLICE, self._slice_by), [*self._partition_by, _SLICE]
         if layout:
             # Unlike a repartition, a rebalance spreads one oversized day over many tasks.
             stored = stored.hint("rebalance", *layout).sortWithinPartitions(*layout)
         stored.write.partitionBy(*self._partition_by).parquet(folder)
-
-        slices = [0]
-        if self._slice_by is not None:
+        if slices is None:
             written = self._spark.read.schema(f"{_SLICE} int").parquet(folder)
             slices = sorted(written.agg(F.collect_set(_SLICE)).first()[0])
-        self._publish(rows.schema, [*kept, {"id": write_id, "label": label, "slices": slices}])
+        self._publish(rows.schema, [*kept, write | {"slices": slices}])
 
     def _publish(self, schema: StructType, writes: list[dict]) -> None:
         number, label = f"{len(self.labels) + 1:08d}", writes[-1]["label"]

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,9 +37,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like ``checkpointed``, but as Parquet, for large results whose readers each want a part."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Share rows between the actions of one block. Lineage is kept, and nothing is left behind."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -11,8 +11,9 @@ from gridmix.generation.fuels import domestic_only, with_fuel_names
 from gridmix.generation.shares import SNAPSHOT, combine_snapshot_totals, snapshot_totals
 from gridmix.operators.columns import keep_valid
 from gridmix.operators.ranking import latest
-from gridmix.sources.feed import READING_COLUMNS, split_feed
+from gridmix.sources import feed
 from gridmix.storage.table import by_day, by_hash
+from gridmix.storage.workspace import cached
 from gridmix.streaming.base import LiveView
 
 
@@ -25,9 +26,10 @@ class DistinctReadings(LiveView):
         self.refused = self._table("refused_responses")
 
     def apply(self, delivery: DataFrame, label: str) -> None:
-        refused, readings = split_feed(delivery)
-        self.refused.append(refused, label)
-        self.readings.append_new(readings.select(*READING_COLUMNS).distinct(), label=label)
+        with cached(feed.decode_feed(delivery)) as decoded:
+            self.refused.append(feed.refused_responses(decoded), label)
+            readings = feed.feed_readings(decoded).select(*feed.READING_COLUMNS)
+            self.readings.append_new(readings.distinct(), label=label)
 
     def read(self) -> DataFrame:
         return self.readings.read()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridmix.sites.register import is_wind_site, zero_missing_capacity
 from gridmix.sites.stores import newest_records
 from gridmix.storage.table import by_hash
-from gridmix.storage.workspace import checkpointed
+from gridmix.storage.workspace import cached
 from gridmix.streaming.base import LiveView
 
 _BASE = "base-register"
@@ -52,13 +52,14 @@ class RegionalCapacity(LiveView):
         self.totals.append(_by_region(base), _BASE)
 
     def apply(self, delivery: DataFrame, label: str) -> None:
-        changes = checkpointed(newest_records(_contributions(delivery)))
-        before = self.records.read(self.records.slices_of(changes)).join(changes, "ref_id", "semi")
-        after = newest_records(before.unionByName(changes))
-        moves = self.totals.read().union(_signed(after)).union(_signed(before, taken_back=True))
-        # The totals are written first, because they need the records as they were.
-        self.totals.overwrite(_by_region(moves), label)
-        self.records.merge(changes, newest_records, label)
+        with cached(newest_records(_contributions(delivery))) as changes:
+            nearby = self.records.read(self.records.slices_of(changes))
+            before = nearby.join(changes, "ref_id", "semi")
+            after = newest_records(before.unionByName(changes))
+            moves = _signed(after).union(_signed(before, taken_back=True))
+            # The totals are written first, because they need the records as they were.
+            self.totals.overwrite(_by_region(self.totals.read().union(moves)), label)
+            self.records.merge(changes, newest_records, label)
 
     def read(self) -> DataFrame:
         return self.totals.read().withColumn("capacity_mw", F.col("capacity_mw").cast("double"))

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from gridmix.functions.times import HOUR, utc_date
 from gridmix.operators.runs import find_runs
 from gridmix.sources import weather
+from gridmix.sources.verdicts import without_accepted_bodies
 from gridmix.storage.table import by_day, by_hash
+from gridmix.storage.workspace import cached
 from gridmix.streaming.base import LiveView
 from gridmix.weather.observations import POINT_HOUR, HourlyWeatherStore
 
@@ -27,10 +29,13 @@ class LatestForecast(LiveView):
         self.forecasts = HourlyWeatherStore(spark, f"{folder}/forecasts")
         self.refused = self._table("refused_responses")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return without_accepted_bodies(weather.screen_weather(stream, weather.FORECAST_METRICS))
+
     def apply(self, delivery: DataFrame, label: str) -> None:
-        screened = weather.screened_once(delivery, weather.FORECAST_METRICS)
-        self.refused.append(weather.refused_weather(screened, weather.FORECAST_METRICS), label)
-        self.forecasts.merge(weather.unpack_hours(screened), label)
+        with cached(delivery):
+            self.refused.append(weather.refused_weather(delivery), label)
+            self.forecasts.merge(weather.unpack_hours(delivery, weather.FORECAST_METRICS), label)
 
     def read(self) -> DataFrame:
         return self.forecasts.read()

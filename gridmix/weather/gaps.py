@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridmix.functions.numbers import total
 from gridmix.functions.times import DAY, HOUR, period_number, plus_seconds
 from gridmix.operators.timeline import as_of_join
 
@@ -42,7 +43,8 @@ def missing_stretches(wanted: DataFrame, hours: DataFrame) -> DataFrame:
     """
     start, end, hour = F.col("start"), F.col("end"), F.col("hour_time")
     on_the_hour = hours.where(F.unix_seconds(hour) % HOUR == 0)
-    steps = _steps(wanted.where(start <= end), start, end, "wanted").unionByName(
+    ranges = wanted.where(start <= end).dropna(subset="point_id")
+    steps = _steps(ranges, start, end, "wanted").unionByName(
         _steps(on_the_hour, hour, hour, "held"), allowMissingColumns=True
     )
     in_order = Window.partitionBy("point_id").orderBy("hour")
@@ -50,9 +52,8 @@ def missing_stretches(wanted: DataFrame, hours: DataFrame) -> DataFrame:
     is_missing = (F.sum("wanted").over(so_far) > 0) & (F.sum("held").over(so_far) == 0)
     seconds = F.unix_seconds("next_change") - F.unix_seconds("hour")
     return (
-        steps.fillna(0)
-        .groupBy("point_id", "hour")
-        .agg(F.sum("wanted").alias("wanted"), F.sum("held").alias("held"))
+        steps.groupBy("point_id", "hour")
+        .agg(total("wanted").alias("wanted"), total("held").alias("held"))
         .withColumn("missing", is_missing)
         .withColumn("changes", F.col("missing") != F.lag("missing", 1, False).over(in_order))
         .where("changes")

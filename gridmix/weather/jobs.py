@@ -13,6 +13,7 @@ from gridmix.functions.times import require_instant
 from gridmix.sources import weather
 from gridmix.sources.planning import history_ranges
 from gridmix.sources.tables import read_payloads, read_table
+from gridmix.sources.verdicts import without_accepted_bodies
 from gridmix.storage.report import Report
 from gridmix.storage.workspace import checkpointed, new_folder
 from gridmix.weather import gaps, summaries
@@ -20,6 +21,12 @@ from gridmix.weather.observations import POINT_HOUR, HourlyWeatherStore, read_ob
 from gridmix.weather.weibull import weibull_by_point
 
 
+def _checked_hours(responses: DataFrame, metrics: weather.Metrics, report: Report) -> DataFrame:
+    screened = checkpointed(without_accepted_bodies(weather.screen_weather(responses, metrics)))
+    report.refuse("refused_responses", weather.refused_weather(screened))
+    return weather.unpack_hours(screened, metrics)
+
+
 def weather_history(
     spark: SparkSession,
     data_dir: str,
@@ -32,7 +39,7 @@ def weather_history(
     One bad hour refuses its whole response, which is reported with the metric that it lacks.
     """
     responses = read_payloads(spark, data_dir, "weather_responses")
-    hours = weather.checked_hours(responses, weather.HISTORY_METRICS, report or Report())
+    hours = _checked_hours(responses, weather.HISTORY_METRICS, report or Report())
     return weather.with_ingest_time(hours, now)
 
 
@@ -44,7 +51,7 @@ def weather_forecast(
     One bad hour refuses its whole response, which is reported with the metric that it lacks.
     """
     responses = read_payloads(spark, data_dir, "forecast_responses")
-    hours = weather.checked_hours(responses, weather.FORECAST_METRICS, report or Report())
+    hours = _checked_hours(responses, weather.FORECAST_METRICS, report or Report())
     return weather.with_lead_hours(hours)
 
 
