@@ -52,3 +52,8 @@ def assert_rows(actual: list[tuple], expected: list[tuple]) -> None:
 def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     assert actual.columns == expected.schema.names, f"{actual.columns} != {expected.schema.names}"
     assert_rows(rows(actual), rows(expected))
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan as text. After an action it shows what adaptive execution made of it."""
+    return result._jdf.queryExecution().executedPlan().toString()

@@ -1,10 +1,13 @@
+import itertools
 import os
 import time
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from gridmix.session import build_session
+from gridmix.storage.table import Table
 
 # Collected timestamps are shown in the Python process's own zone.
 os.environ["TZ"] = "UTC"
@@ -48,6 +51,30 @@ def large_data(data_root) -> str:
     return str(data_root / "sf0.1")
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@pytest.fixture
+def stop_at_write(monkeypatch):
+    """A block that must be stopped at its nth table write, after the data but before it counts."""
+
+    @contextmanager
+    def block(number: int):
+        publish, writes = Table._publish, itertools.count(1)
+
+        def failing(table, *arguments):
+            if next(writes) >= number:
+                raise Stopped("stopped on purpose")
+            publish(table, *arguments)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+            patch.setattr(Table, "_publish", failing)
+            yield
+
+    return block
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
