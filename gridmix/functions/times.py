@@ -15,11 +15,11 @@ DAY = 24 * HOUR
 SETTLEMENT_ZONE = "Europe/London"
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_DATE_TIME = _DATE + r"T\d\d:\d\d:\d\d"
+_DATE_TIME = _DATE + r"T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
 
 def _parse(text: Column, form: str, data_type: str) -> Column:
-    # The cast rejects impossible days and hours, but alone it would forgive padding and gaps.
+    # The cast rejects impossible days, but alone it would forgive padding and gaps.
     return F.when(text.rlike(rf"\A{form}\z"), text.try_cast(data_type))
 
 
@@ -33,6 +33,11 @@ def parse_feed_time(text: Column) -> Column:
     return _parse(text, _DATE_TIME + "Z", "timestamp_ltz")
 
 
+def is_feed_time(text: Column) -> Column:
+    """Whether ``parse_feed_time`` would give an instant, at half the cost. Never null."""
+    return _parse(text, _DATE_TIME + "Z", "date").isNotNull()
+
+
 def parse_weather_time(text: Column) -> Column:
     """The instant written exactly like ``2025-01-28T09:00:00+00:00``, or null."""
     return _parse(text, _DATE_TIME + r"\+00:00", "timestamp_ltz")

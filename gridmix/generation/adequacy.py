@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridmix.functions.numbers import positive_part
-from gridmix.functions.times import utc_date, utc_month
+from gridmix.functions.times import HOUR, period_number, utc_date, utc_month
 from gridmix.generation.current import balance_by_time, wind_hours
 
 # A gap smaller than this is rounding error rather than a shortfall.
@@ -15,23 +15,44 @@ _NEGLIGIBLE_MW = 1e-6
 
 def at_peak_demand(current: DataFrame) -> DataFrame:
     """Wind's part in each UTC day's moment of highest supply, the earliest if several tie."""
-    moment = F.struct("supply_mw", -F.unix_seconds("start_time"), "start_time", "wind_mw")
+    earlier_wins = -F.unix_seconds("start_time")
+    moment = F.struct("supply_mw", earlier_wins, "start_time", "wind_mw")
     return (
         balance_by_time(current)
         .groupBy(utc_date("start_time").alias("peak_date"))
         .agg(F.max(moment).alias("peak"))
-        .select(
-            "peak_date", F.col("peak.start_time").alias("peak_time"), "peak.supply_mw", "peak.wind_mw"
-        )
+        .select("peak_date", "peak.start_time", "peak.supply_mw", "peak.wind_mw")
+        .withColumnRenamed("start_time", "peak_time")
         .withColumn("residual_mw", F.col("supply_mw") - F.col("wind_mw"))
         .withColumn("wind_share", F.try_divide("wind_mw", "supply_mw"))
     )
 
 
+def seasonal_profile(levels: DataFrame) -> DataFrame:
+    """Mean wind and supply, and the lowest wind, per UTC month of the year and hour of the day."""
+    return (
+        wind_hours(levels)
+        .groupBy(
+            F.month(utc_date("hour_start")).alias("month_of_year"),
+            F.pmod(period_number("hour_start", HOUR), 24).cast("int").alias("hour_of_day"),
+        )
+        .agg(
+            F.count("*").alias("hour_count"),
+            F.min("wind_mw").alias("min_wind_mw"),
+            F.avg("wind_mw").alias("mean_wind_mw"),
+            F.avg("supply_mw").alias("mean_supply_mw"),
+        )
+        .withColumn("wind_share", F.try_divide("mean_wind_mw", "mean_supply_mw"))
+    )
+
+
 def _hourly_gaps(levels: DataFrame, multiples: Sequence[int]) -> DataFrame:
-    scaled = wind_hours(levels).withColumn("wind_multiple", F.explode(F.lit(sorted(set(multiples)))))
     gap = F.col("supply_mw") - F.col("wind_multiple") * F.col("wind_mw")
-    return scaled.select("wind_multiple", "hour_start", gap.alias("gap"))
+    return (
+        wind_hours(levels)
+        .withColumn("wind_multiple", F.explode(F.lit(sorted(set(multiples)))))
+        .select("wind_multiple", "hour_start", gap.alias("gap"))
+    )
 
 
 def shortfall(levels: DataFrame, multiples: Sequence[int]) -> DataFrame:
@@ -57,7 +78,7 @@ def storage_need(levels: DataFrame, multiples: Sequence[int]) -> DataFrame:
     Between two such hours it is a plain running sum. The windows hold one row per hour.
     """
 
-    def so_far(*keys: str, order: str = "hour_start"):
+    def so_far(*keys: str, order: str = "hour_start") -> WindowSpec:
         window = Window.partitionBy("wind_multiple", *keys).orderBy(order)
         return window.rowsBetween(Window.unboundedPreceding, 0)
 

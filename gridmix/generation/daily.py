@@ -58,7 +58,7 @@ def daily_output(readings: DataFrame, fuels: DataFrame) -> DataFrame:
 
 
 def peaks_of_snapshots(totals: DataFrame) -> DataFrame:
-    """Reduce ``snapshot_totals`` to each day's ``wind_readings``, ``peak_share`` and peak output."""
+    """Reduce ``snapshot_totals`` to each day's count of wind readings, peak share and output."""
     # Under a negative total it is the lowest reading that has the highest share.
     best_share = F.greatest(
         F.try_divide("highest_wind", "domestic_generation"),

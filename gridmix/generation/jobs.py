@@ -7,13 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmix import study
-from gridmix.functions.times import HOUR, parse_feed_time, require_instant
-from gridmix.generation import adequacy, charts, daily, energy, estimates, quality, shares
-from gridmix.generation import variability
+from gridmix.functions.times import HOUR, format_feed_time, is_feed_time, require_instant
+from gridmix.generation import (
+    adequacy,
+    charts,
+    daily,
+    energy,
+    estimates,
+    quality,
+    shares,
+    variability,
+)
 from gridmix.generation.current import current_readings, hourly_levels
 from gridmix.generation.daily import LOW_WIND_SHARE
-from gridmix.generation.fuels import WIND, domestic_only, is_interconnector, is_wind, only_fuels
-from gridmix.generation.fuels import with_fuel_names
+from gridmix.generation.fuels import (
+    WIND,
+    domestic_only,
+    is_interconnector,
+    is_wind,
+    only_fuels,
+    with_fuel_names,
+)
 from gridmix.generation.stores import CurrentReadingStore, DailyStatsStore
 from gridmix.sources import feed
 from gridmix.sources.tables import files_fingerprint, read_payloads, read_readings, read_table
@@ -182,6 +196,11 @@ def wind_at_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return adequacy.at_peak_demand(current_readings(*read_readings(spark, data_dir)))
 
 
+def wind_seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical wind and demand by month of the year and hour of the day, to show when they meet."""
+    return adequacy.seasonal_profile(hourly_levels(*read_readings(spark, data_dir)))
+
+
 def wind_only_shortfall(
     spark: SparkSession, data_dir: str, *, multiples: Sequence[int] = (1, 2, 3, 5, 10)
 ) -> DataFrame:
@@ -221,6 +240,16 @@ def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.outages(*read_readings(spark, data_dir))
 
 
+def feed_backfill_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls that would fill the feed's outages: at most one per UTC day, for all fuels."""
+    return quality.refetch_calls(feed_gaps(spark, data_dir))
+
+
+def reading_spikes(spark: SparkSession, data_dir: str, *, jump_mw: int = 3000) -> DataFrame:
+    """Single readings that leap away from both neighbours, and would pass for a day's record."""
+    return quality.spikes(current_readings(*read_readings(spark, data_dir)), jump_mw)
+
+
 def settlement_calendar_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings whose settlement day or half hour does not fit their time on British clocks."""
     return quality.misfiled_readings(read_table(spark, data_dir, "fuel_readings"))
@@ -259,9 +288,10 @@ def daily_stats_refresh(
     Readings published before ``cutover`` are the first delivery, and all others the second.
     """
     readings, fuels = read_readings(spark, data_dir)
-    early = parse_feed_time(F.col("publish_time")) < require_instant(cutover, "cutover")
+    published, limit = F.col("publish_time"), F.lit(require_instant(cutover, "cutover"))
+    early = (published < format_feed_time(limit)) & is_feed_time(published)
     store = DailyStatsStore(spark, folder or new_folder(spark, "daily-stats"))
-    first, second = readings.where(early), readings.where(~early.eqNullSafe(True))
+    first, second = readings.where(early), readings.where(~early)
     store.refresh("before-cutover", first, first, fuels)
     store.refresh(f"from-cutover-{files_fingerprint(readings)}", second, readings, fuels)
     return store.read()

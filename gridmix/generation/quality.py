@@ -1,5 +1,7 @@
 """Checks on the stored feed: what is malformed, missing, misfiled or restated."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,18 +13,23 @@ from gridmix.generation.slots import FuelSlots
 from gridmix.operators.columns import keep_valid
 from gridmix.operators.joins import attach
 from gridmix.operators.runs import find_runs
+from gridmix.operators.timeline import with_neighbours
 from gridmix.sources.feed import READING_COLUMNS
+from gridmix.sources.planning import as_feed_calls, cut_at_midnights
+
+# How long after its start time a reading is normally published.
+PUBLISH_DELAY = 5 * times.MINUTE
 
 
 def profile_by_code(readings: DataFrame, fuels: DataFrame) -> DataFrame:
     """Per fuel code, known or not, how many rows are repeated, empty, negative or badly dated."""
     generation = F.col("generation")
-    start, publish = (times.parse_feed_time(F.col(name)) for name in ("start_time", "publish_time"))
+    timed = times.is_feed_time(F.col("start_time")) & times.is_feed_time(F.col("publish_time"))
     faults = {
         "null_generation_rows": generation.isNull(),
         "negative_rows": generation < 0,
         "bad_date_rows": times.parse_date(F.col("settlement_date")).isNull(),
-        "bad_time_rows": start.isNull() | publish.isNull(),
+        "bad_time_rows": ~timed,
     }
     codes = (
         readings.groupBy(*READING_COLUMNS)
@@ -43,7 +50,7 @@ def faulty_snapshots(readings: DataFrame, fuels: DataFrame) -> DataFrame:
     slots = FuelSlots(fuels)
     counts = F.col("counts")
 
-    def codes_where(condition) -> Column:
+    def codes_where(condition: Callable[[Column], Column]) -> Column:
         return F.array_join(F.filter(slots.codes, lambda _, slot: condition(counts[slot])), ",")
 
     return (
@@ -79,6 +86,38 @@ def outages(readings: DataFrame, fuels: DataFrame, longer_than: int = times.HOUR
     )
 
 
+def refetch_calls(gaps: DataFrame) -> DataFrame:
+    """One call to the feed per UTC day, spanning all that ``outages`` found missing on that day."""
+    ranges = gaps.select(
+        "fuel_type",
+        times.plus_seconds("last_before", PUBLISH_DELAY + 1).alias("start"),
+        times.plus_seconds("first_after", PUBLISH_DELAY - 1).alias("end"),
+    )
+    days = cut_at_midnights(ranges).groupBy(times.utc_date("start").alias("publish_date"))
+    merged = days.agg(
+        F.count_distinct("fuel_type").alias("fuel_count"),
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+    )
+    return as_feed_calls(merged)
+
+
+def spikes(current: DataFrame, jump_mw: int) -> DataFrame:
+    """Readings over ``jump_mw`` above both neighbours within the hour, or that far below both."""
+    series = current.select("fuel_name", "start_time", "generation")
+    flanked = with_neighbours(
+        series, "start_time", "generation", tolerance=times.HOUR, keys=["fuel_name"]
+    )
+    low, high = F.least("before", "after"), F.greatest("before", "after")
+    excess = F.col("generation") - F.greatest(low, F.least(high, "generation"))
+    return (
+        flanked.dropna(subset=["before", "after"])
+        .withColumn("excess_mw", excess)
+        .where(F.abs("excess_mw") > jump_mw)
+        .withColumnsRenamed({"before": "generation_before", "after": "generation_after"})
+    )
+
+
 def misfiled_readings(readings: DataFrame) -> DataFrame:
     """Start times that were filed under another settlement day or half hour than their own."""
     filing = ["start_time", "settlement_date", "settlement_period"]

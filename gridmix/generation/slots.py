@@ -45,7 +45,10 @@ class FuelSlots:
         return readings.withColumn("_slot", slot).groupBy(*keys).agg(*arrays)
 
     def unpack(self, packed: DataFrame, values: str, *alongside: str) -> DataFrame:
-        """One row per non-null slot of the array ``values``, with the fuel's code, group and name."""
+        """One row per non-null slot of the array ``values``, with that fuel's code and names.
+
+        The arrays named by ``alongside`` give their element of the same slot.
+        """
         kept = [name for name in packed.columns if name != values]
         arrays = self._labels | {name: F.col(name) for name in alongside}
         return (

@@ -35,7 +35,7 @@ def ramps(current: DataFrame, span: int = HOUR, slack: int = 30 * MINUTE) -> Dat
 
 
 def trailing_share(current: DataFrame, seconds: int = DAY) -> DataFrame:
-    """Wind's share of domestic generation over a trailing span, at each time with a wind reading."""
+    """Wind's share of domestic generation over a trailing span, at each wind reading."""
     times = balance_by_time(current).dropna(subset="wind_mw")
     terms = {"time_count": F.lit(1), "wind_sum": times.wind_mw, "domestic_sum": times.domestic_mw}
     sums = trailing_sums(times.withColumns(terms), "start_time", list(terms), seconds)

@@ -28,7 +28,9 @@ def site_capacity_imputation(
     sites = site_capacity.with_split(read_register(spark, data_dir).where(is_wind_site()))
     estimated = site_capacity.with_estimates(sites)
     (report or Report()).note("scores", site_capacity.scores(estimated))
-    return estimated.select("ref_id", "data_split", "installed_capacity_mw", "estimated_capacity_mw")
+    return estimated.select(
+        "ref_id", "data_split", "installed_capacity_mw", "estimated_capacity_mw"
+    )
 
 
 def wind_output_model(
@@ -45,7 +47,7 @@ def wind_output_model(
     readings, fuels = read_readings(spark, data_dir)
     levels = hourly_levels(readings, only_fuels(fuels, WIND))
     hours = hours_with_weather(levels, read_observations(spark, data_dir))
-    hours = hold_out_latest_days(hours.select("hour_start", "mean_wind_speed", "wind_mw"), utc_date("hour_start"))
+    hours = hold_out_latest_days(hours, utc_date("hour_start"))
 
     model = wind_output.fit_output_model(part(hours, TRAIN))
     model.save(model_folder or new_folder(spark, "wind-output-model"))

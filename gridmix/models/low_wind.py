@@ -31,13 +31,16 @@ def day_ahead_wind(forecasts: DataFrame) -> DataFrame:
 def fit_low_wind_model(training: DataFrame) -> PipelineModel:
     """Learn ``is_low`` from the columns of ``day_ahead_wind``.
 
-    Without days of both kinds there is nothing to tell apart, and the model is a smoothed base rate.
+    Without days of both kinds there is nothing to tell apart, and it gives a smoothed base rate.
     """
     days, low_days = training.agg(F.count("*"), F.count_if("is_low")).first()
     if low_days in (0, days):
         return PipelineModel([adding(low_probability=f"{(low_days + 1) / (days + 2)}D")])
     features = ["forecast_wind_speed", "forecast_peak_speed"]
-    stages = [VectorAssembler(inputCols=features, outputCol="features"), LogisticRegression(regParam=0.02)]
+    stages = [
+        VectorAssembler(inputCols=features, outputCol="features"),
+        LogisticRegression(regParam=0.02),
+    ]
     return Pipeline(stages=stages).fit(training.withColumn("label", F.col("is_low").cast("double")))
 
 
@@ -68,4 +71,4 @@ def scores(scored: DataFrame) -> DataFrame:
         return F.try_divide(wins, low * other).alias(rank)
 
     ranked = part(scored, TEST).withColumns(ranks)
-    return ranked.agg(F.count("*").alias("test_days"), low.alias("low_test_days"), *map(area, ranks))
+    return ranked.agg(F.count("*").alias("test_days"), low.alias("low_days"), *map(area, ranks))

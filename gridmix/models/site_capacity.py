@@ -34,7 +34,8 @@ def with_split(sites: DataFrame) -> DataFrame:
 
 
 def _features() -> Column:
-    size, count, height = map(F.ln, ("turbine_capacity_mw", "number_of_turbines", "turbine_height_m"))
+    size, count = F.ln("turbine_capacity_mw"), F.ln("number_of_turbines")
+    height = F.ln("turbine_height_m")
     hints = [height, height.isNull(), is_offshore(), (F.year("date_operational") - 2010) / 10]
     terms = []
     for has_size, has_count in itertools.product((True, False), repeat=2):
@@ -52,7 +53,8 @@ def with_estimates(sites: DataFrame) -> DataFrame:
     if training.isEmpty():
         estimate = F.lit(None if part(sites, TRAIN).isEmpty() else 0.0).cast("double")
     else:
-        featured = LinearRegression(regParam=1e-6, solver="normal").fit(training).transform(featured)
+        model = LinearRegression(regParam=1e-6, solver="normal").fit(training)
+        featured = model.transform(featured)
         estimate = F.exp(F.least("prediction", F.lit(math.log(_LARGEST_ESTIMATE_MW))))
     return featured.select(*sites.columns, estimate.alias("estimated_capacity_mw"))
 

@@ -38,9 +38,8 @@ def fit_output_model(training: DataFrame) -> PipelineModel:
 def scores(predicted: DataFrame) -> DataFrame:
     """One row: the test error of the model, and of a straight line fitted to the training hours."""
     speed = F.col("mean_wind_speed")
-    slope, mean_speed, mean_mw = (
-        part(predicted, TRAIN).agg(F.regr_slope("wind_mw", speed), F.avg(speed), F.avg("wind_mw")).first()
-    )
+    line = [F.regr_slope("wind_mw", speed), F.avg(speed), F.avg("wind_mw")]
+    slope, mean_speed, mean_mw = part(predicted, TRAIN).agg(*line).first()
 
     def error(estimate: Column) -> Column:
         return F.sqrt(F.avg(F.pow(estimate - F.col("wind_mw"), 2)))

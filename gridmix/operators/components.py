@@ -15,7 +15,7 @@ from gridmix.storage.workspace import checkpointed
 
 ship_with_tasks(__name__)
 
-TILE_CELLS = 256
+_TILE_CELLS = 256
 _TILE_GROWTH = 16
 _POSITIONS = ("from_i", "from_j", "to_i", "to_j")
 
@@ -41,20 +41,22 @@ def follow_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)
 
 
-def component_roots(edges: DataFrame, tile_cells: int = TILE_CELLS) -> DataFrame:
+def component_roots(edges: DataFrame) -> DataFrame:
     """Map ``node`` to ``root``, the lowest node of its component. Roots themselves have no row.
 
     An edge has ``from_node`` and ``to_node``, and their cells ``from_i``, ``from_j``, ``to_i`` and
     ``to_j``.
     """
     inside = (F.col("from_i") == F.col("to_i")) & (F.col("from_j") == F.col("to_j"))
-    roots, width = None, tile_cells
+    roots, width = None, _TILE_CELLS
     while roots is None or not edges.isEmpty():
         # Dividing towards zero lets the tiles on the two sides of an axis become one in the end.
         edges = edges.withColumns({name: F.expr(f"{name} div {width}") for name in _POSITIONS})
         tiles = edges.where(inside).groupBy("from_i", "from_j")
         found = checkpointed(tiles.applyInArrow(_solve_tile, "node bigint, root bigint"))
         roots = found if roots is None else follow_roots(roots, "root", found).unionByName(found)
-        crossing = follow_roots(follow_roots(edges.where(~inside), "from_node", found), "to_node", found)
+        crossing = edges.where(~inside)
+        for end in ("from_node", "to_node"):
+            crossing = follow_roots(crossing, end, found)
         edges, width = checkpointed(crossing.distinct()), _TILE_GROWTH
     return roots

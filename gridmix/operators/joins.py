@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridmix.storage.workspace import checkpointed
+
 BROADCAST_ROWS = 100_000
 
-# A group is hot if it has more rows than this, and more than one part in BROADCAST_ROWS of them all.
+# A group is hot if it has more rows than this, and over one part in BROADCAST_ROWS of all rows.
 HOT_GROUP_ROWS = 100_000
 
 
@@ -53,3 +55,15 @@ def attach_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], size:
     hot = F.broadcast(totals.where(F.col(size) > hot_above))
     ordinary = attach(rows, hot, keys, "anti")
     return attach(rows, hot, keys).union(attach(ordinary, totals, keys))
+
+
+def only_new(rows: DataFrame, held: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is not among those ``held``, for rows that are costly to shuffle.
+
+    Only the keys are compared. If few are new, they are broadcast to pick out their rows.
+    """
+    new_keys = checkpointed(rows.select(key).subtract(held.select(key).distinct()))
+    count = new_keys.count()
+    if count == 0:
+        return rows.limit(0)
+    return attach(rows, broadcast_if_small(new_keys, count), [key], "semi")

@@ -94,8 +94,10 @@ def nearest_point(places: DataFrame, points: DataFrame, key: str) -> DataFrame:
     to_point = _squared_length("point_{axis} - {axis}")
     to_box = _squared_length("greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0)")
     start = _unit_vector("") | {"cell": _cell(0), "best": F.lit(float("inf"))}
-    # While the cells can be broadcast, this is the only shuffle, and it moves one row per place.
-    candidates, parent_level = places.repartition(key).withColumns(start), 0
+    # While the cells can be broadcast, this is the only shuffle. Its size is fixed because it moves
+    # few bytes for the work that follows, and adaptive execution would merge its partitions.
+    tasks = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    candidates, parent_level = places.repartition(tasks, key).withColumns(start), 0
     for level, cell_count in levels.items():
         cells = broadcast_if_small(_cells(spots, level, parent_level), cell_count)
         candidates = (

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run the actions in the caller's job group, wait for all, and return their results in order."""
+    """Run the actions in the caller's job group, wait for all, and return their results."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [run.result() for run in runs]

@@ -34,37 +34,50 @@ def _box_key(side: float) -> Column:
 
 
 def _bounds() -> Column:
-    return F.expr("struct(count(*) n, min(_x) x0, max(_x) x1, min(_y) y0, max(_y) y1)")
+    """The number of distinct positions in a box, and the smallest rectangle around them."""
+    return F.expr("struct(count(*) n, min(_x) min_x, max(_x) max_x, min(_y) min_y, max(_y) max_y)")
 
 
 def _within(offset: str, distance: float) -> Column:
-    return F.expr(" + ".join(f"pow({offset.format(axis)}, 2)" for axis in "xy")) <= distance**2
+    """Whether a vector, given as SQL for its offset along ``{axis}``, is short enough."""
+    squared_length = " + ".join(f"pow({offset.format(axis=axis)}, 2)" for axis in "xy")
+    return F.expr(squared_length) <= distance**2
 
 
 def _may_link(distance: float) -> Column:
-    return _within("greatest(a.{0}0 - b.{0}1, b.{0}0 - a.{0}1, 0)", distance)
+    """Whether the closest sides of the bounds ``a`` and ``b`` are within the distance."""
+    gap = "greatest(a.min_{axis} - b.max_{axis}, b.min_{axis} - a.max_{axis}, 0)"
+    return _within(gap, distance)
 
 
 def _must_link(distance: float) -> Column:
-    return _within("greatest(a.{0}1 - b.{0}0, b.{0}1 - a.{0}0)", distance)
+    """Whether even their farthest corners are."""
+    span = "greatest(a.max_{axis} - b.min_{axis}, b.max_{axis} - a.min_{axis})"
+    return _within(span, distance)
 
 
 def _neighbouring_cells(cells: DataFrame) -> DataFrame:
-    steps = ", ".join(f"struct(cell.i + {i} AS i, cell.j + {j} AS j)" for i, j in _NEIGHBOURS)
-    near = cells.selectExpr("node from_node", "cell a_box", "bounds a", f"explode(array({steps})) b_box")
-    return near.join(cells.selectExpr("node to_node", "cell b_box", "bounds b"), "b_box").selectExpr(
-        "*", "a_box.i from_i", "a_box.j from_j", "b_box.i to_i", "b_box.j to_j"
-    )
+    """Pairs of occupied cells within reach: the edge they would be, and a box at each end."""
+
+    def as_end(edge_end: str, end: str) -> DataFrame:
+        names = [f"{edge_end}_node", f"{edge_end}_i", f"{edge_end}_j", f"{end}_box", end]
+        return cells.select("node", "cell.i", "cell.j", "cell", "bounds").toDF(*names)
+
+    steps = ", ".join(f"struct(from_i + {i} AS i, from_j + {j} AS j)" for i, j in _NEIGHBOURS)
+    reaching = as_end("from", "a").withColumn("b_box", F.explode(F.expr(f"array({steps})")))
+    return reaching.join(as_end("to", "b"), "b_box")
 
 
 def _compare_points(pairs: DataFrame, spots: DataFrame, side: float, distance: float) -> DataFrame:
+    """The pairs of boxes in which two points really are within the distance."""
     boxed = spots.select(_box_key(side), "_x", "_y")
     for end in "ab":
         pairs = pairs.join(boxed.toDF(f"{end}_box", f"{end}_x", f"{end}_y"), f"{end}_box")
-    return pairs.where(_within("a_{0} - b_{0}", distance))
+    return pairs.where(_within("a_{axis} - b_{axis}", distance))
 
 
 def _cut_boxes(pairs: DataFrame, spots: DataFrame, side: float) -> DataFrame:
+    """Put the occupied parts of both boxes in the place of the boxes."""
     parts = spots.groupBy(_box_key(side), _box_key(side / _CUTS)).agg(_bounds())
     for end in "ab":
         whole = pairs.drop(end).withColumnRenamed(f"{end}_box", "whole")

@@ -1,6 +1,6 @@
-"""Looking back along a time series.
+"""Looking along a time series.
 
-Both operators cut time into blocks and copy what a block needs from the one before it. Each block
+These operators cut time into blocks and copy what a block needs from those beside it. Each block
 is then one linear scan, however dense the series is and whatever its cadence.
 """
 
@@ -55,6 +55,26 @@ def as_of_join(
     )
 
 
+def with_neighbours(
+    rows: DataFrame, time: str, value: str, *, tolerance: int, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``value`` of the rows just ``before`` and ``after``, if within ``tolerance`` seconds."""
+    block = max(DAY, tolerance)
+    reach = [period_number(plus_seconds(time, step), block) for step in (-tolerance, tolerance)]
+    order = Window.partitionBy(*keys, "_block").orderBy(time)
+
+    def neighbour(offset: int) -> Column:
+        apart = F.abs(F.unix_seconds(F.lead(time, offset).over(order)) - F.unix_seconds(time))
+        return F.when(apart <= tolerance, F.lead(value, offset).over(order))
+
+    return (
+        rows.withColumn("_block", F.explode(F.sequence(*reach)))
+        .withColumns({"before": neighbour(-1), "after": neighbour(1)})
+        .where(F.col("_block") == period_number(time, block))
+        .drop("_block")
+    )
+
+
 def trailing_sums(rows: DataFrame, time: str, columns: Sequence[str], seconds: int) -> DataFrame:
     """Sum whole-number columns over the ``seconds`` up to and including each row's time.
 

@@ -47,7 +47,11 @@ def wind_vs_capacity(
 
 
 def lake_refresh(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None, as_of: date | None = study.AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    as_of: date | None = study.AS_OF,
 ) -> DataFrame:
     """Carry the raw downloads through the lake at ``folder``, and return its daily wind view.
 

@@ -1,7 +1,7 @@
 """The whole analysis as a lake of three layers, each stage of which can be stopped and resumed.
 
 * ``bronze`` holds the downloads unchanged, in the batches in which they arrived.
-* ``silver`` holds their typed readings and records, and ``quarantine`` lists the downloads that
+* ``silver`` holds their typed readings and records, and ``quarantine`` the downloads that
   cannot be used, with the reason. Each batch is decoded once.
 * ``gold`` holds the daily statistics, the capacity curve and the wind view. Each is rebuilt only
   when something that it depends on has changed.
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gridmix.functions.times import day_or_today, parse_date, parse_feed_time
 from gridmix.generation.daily import daily_stats
 from gridmix.generation.shares import Snapshots
+from gridmix.operators.joins import broadcast_if_small, only_new
 from gridmix.operators.parallel import in_parallel
 from gridmix.operators.ranking import latest
 from gridmix.plans.wind_capacity import wind_view
@@ -24,7 +25,7 @@ from gridmix.sites.register import keep_wind_sites
 from gridmix.sources import feed, workbooks
 from gridmix.sources.tables import across_all_cores
 from gridmix.storage.table import Table
-from gridmix.storage.workspace import cached
+from gridmix.storage.workspace import cached, checkpointed
 
 _RANGE = ("publish_from", "publish_to")
 
@@ -81,7 +82,9 @@ class Lake:
         for batch in self.workbooks.labels[len(self.records.labels) :]:
             landed = across_all_cores(self.workbooks.read(label=batch))
             with cached(workbooks.decode_workbooks(landed)) as decoded:
-                self.refused_workbooks.append(workbooks.refused_workbooks(decoded), batch)
+                refused = broadcast_if_small(workbooks.refused_workbooks(decoded))
+                bodies = self.workbooks.read(label=batch).select("workbook_id", "body")
+                self.refused_workbooks.append(refused.join(bodies, "workbook_id"), batch)
                 self.records.append(workbooks.register_records(decoded), batch)
 
         def curve() -> DataFrame:
@@ -95,13 +98,14 @@ class Lake:
         calls = self.responses.read().select("response_id", *_RANGE, "fetched_at")
         usable = calls.join(self.refused_responses.read(), "response_id", "anti")
         newest = latest(usable, _RANGE, ["fetched_at", "response_id"])
-        return self.readings.read().join(newest, "response_id", "semi")
+        superseded = checkpointed(usable.select("response_id").join(newest, "response_id", "anti"))
+        return self.readings.read().join(broadcast_if_small(superseded), "response_id", "anti")
 
 
 def _land(bronze: Table, downloads: DataFrame, key: str) -> None:
     """Store the downloads that are not held yet as the next batch."""
     if bronze.exists():
-        downloads = downloads.join(bronze.read(), key, "anti")
+        downloads = only_new(downloads, bronze.read(), key)
         if downloads.isEmpty():
             return
     bronze.append(downloads, f"batch-{len(bronze.labels) + 1}")

@@ -49,7 +49,7 @@ def weather_on_days(days: DataFrame, observations: DataFrame) -> DataFrame:
 
 
 def fleet_wind_speed(located: DataFrame, points: DataFrame, observations: DataFrame) -> DataFrame:
-    """Hourly wind speed, weighting each point by the capacity then running that is nearest to it."""
+    """Hourly wind speed, weighting each point by the capacity built nearest to it by then."""
     sites = located.select(
         "ref_id", "date_operational", "installed_capacity_mw", "latitude", "longitude"
     )
@@ -62,11 +62,11 @@ def fleet_wind_speed(located: DataFrame, points: DataFrame, observations: DataFr
 
     # A point has at most one row per day of additions and one per observed hour. The frame takes in
     # rows of equal time, so capacity added on a day already counts at its midnight.
-    weight = F.zeroifnull(F.sum("added_mw").over(Window.partitionBy("point_id").orderBy("hour_time")))
+    so_far = Window.partitionBy("point_id").orderBy("hour_time")
     weighted = F.try_divide(F.sum(F.col("weight") * F.col("wind_speed")), F.sum("weight"))
     return (
         speeds.unionByName(additions, allowMissingColumns=True)
-        .withColumn("weight", weight)
+        .withColumn("weight", F.zeroifnull(F.sum("added_mw").over(so_far)))
         .dropna(subset="wind_speed")
         .groupBy("hour_time")
         .agg(
@@ -80,12 +80,12 @@ def fleet_wind_speed(located: DataFrame, points: DataFrame, observations: DataFr
 
 def monthly_weather_calls(centres: DataFrame, readings: DataFrame) -> DataFrame:
     """One call for past weather per cluster centre and UTC month that the readings cover."""
-    starts = keep_valid(
-        readings.select("start_time").distinct(), start_time=times.parse_feed_time(F.col("start_time"))
-    )
-    months = starts.agg(F.collect_set(times.utc_month("start_time"))).scalar()
+    texts = readings.select("start_time").distinct()
+    starts = keep_valid(texts, start_time=times.parse_feed_time(F.col("start_time")))
+    months = starts.agg(F.collect_set(times.utc_month("start_time"))).first()[0]
+    each_month = F.explode(F.lit(months).cast("array<date>"))
     last_hour = times.midnight_epoch(F.add_months("month_start", 1)) - times.HOUR
-    return centres.withColumn("months", months).withColumn("month_start", F.explode("months")).select(
+    return centres.withColumn("month_start", each_month).select(
         "cluster",
         "month_start",
         "latitude",

@@ -29,9 +29,10 @@ def installed_capacity(sites: DataFrame, as_of: date | None = None) -> DataFrame
     by_date = Window.orderBy("calendar_date")
     running = F.sum("added_mw").over(by_date.rowsBetween(Window.unboundedPreceding, 0))
     holds_until = F.coalesce(F.date_sub(F.lead("calendar_date").over(by_date), 1), last_day)
+    days_held = F.sequence("calendar_date", holds_until)
     return (
         daily_additions(sites.where(F.col("date_operational") <= last_day))
-        .withColumns({CUMULATIVE_CAPACITY: running, "days": F.sequence("calendar_date", holds_until)})
+        .select(running.alias(CUMULATIVE_CAPACITY), days_held.alias("days"))
         .select(F.explode("days").alias("calendar_date"), CUMULATIVE_CAPACITY)
     )
 
@@ -75,8 +76,8 @@ def by_place(sites: DataFrame) -> DataFrame:
         "capacity_mw": capacity,
         "offshore_mw": F.when(is_offshore(), capacity),
     }
-    counties = sites.groupBy(*places).agg(*[F.sum(term).alias(name) for name, term in terms.items()])
     sums = [total(name).alias(name) for name in terms]
+    counties = sites.withColumns(terms).groupBy(*places).agg(*sums)
     detail = (
         F.when(F.grouping("county") == 0, "county")
         .when(F.grouping("region") == 0, "region")

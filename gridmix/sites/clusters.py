@@ -89,10 +89,10 @@ class SiteClusters:
 
     def save(self, folder: str) -> None:
         """Write the scaling, the technology codes and the centres to a new folder."""
-        codes = self.space.technology_codes
+        codes, scaling = self.space.technology_codes, json.dumps(self.space.scaling)
         codes.write.parquet(f"{folder}/technology_codes")
         self.kmeans.save(f"{folder}/centres")
-        Folder(codes.sparkSession, folder).publish_text("scaling.json", json.dumps(self.space.scaling))
+        Folder(codes.sparkSession, folder).publish_text("scaling.json", scaling)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SiteClusters":

@@ -17,7 +17,7 @@ def centroid(located: DataFrame) -> DataFrame:
 
 
 def map_points(located: DataFrame, category: str = "technology_type") -> DataFrame:
-    """What a map needs of each site, coloured by the column ``category``, and where to centre it."""
+    """What a map needs of each site, coloured by the column ``category``, and the map's centre."""
     require_columns(located, [category], "the site table")
     centre = centroid(located).first().asDict()
     return located.select(
@@ -60,9 +60,14 @@ def density_grid(sites: DataFrame, square_metres: float = 10_000) -> DataFrame:
 
 
 def complexes(sites: DataFrame, link_metres: float = 500) -> DataFrame:
-    """Group sites that are chained together by short distances, and give each its group's totals."""
+    """Group sites that are chained by short distances, and give each its group's totals."""
     grouped = with_linked_groups(
-        sites, key="ref_id", x="x_coordinate", y="y_coordinate", distance=link_metres, group="complex_id"
+        sites,
+        key="ref_id",
+        x="x_coordinate",
+        y="y_coordinate",
+        distance=link_metres,
+        group="complex_id",
     )
     totals = grouped.groupBy("complex_id").agg(
         F.count("*").alias("complex_sites"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridmix import study
 from gridmix.functions.national_grid import with_lat_lon
 from gridmix.operators.nearest import nearest_point
-from gridmix.sites import capacity, clusters, geography, register
+from gridmix.sites import capacity, clusters, geography, history, register
 from gridmix.sites.clusters import CLUSTER_COUNT, SiteClusters
 from gridmix.sites.features import FeatureSpace
 from gridmix.sites.register import read_wind_sites
@@ -193,3 +193,12 @@ def register_status_history(
     base = None if store.periods.exists() else read_register(spark, data_dir)
     store.apply(read_table(spark, data_dir, "register_changes"), base)
     return store.read()
+
+
+def register_status_transitions(
+    spark: SparkSession, data_dir: str, *, base_date: date = study.AS_OF
+) -> DataFrame:
+    """How projects move through planning: what each extract saw approved, built or given up."""
+    changes = read_table(spark, data_dir, "register_changes")
+    versions = history.record_versions(changes, read_register(spark, data_dir), base_date)
+    return history.status_transitions(versions)

@@ -3,16 +3,16 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmix.operators.ranking import latest
+from gridmix.sites.history import record_versions, status_periods
 from gridmix.sites.register import register_columns
 from gridmix.sources.tables import REGISTER_COLUMNS
 from gridmix.storage.table import Table, by_hash
 
 _BASE = "base-register"
-_TRACKED = ("development_status", "installed_capacity_mw")
 
 # A record without an extract date is from the base register, and older than any change.
 newest_records = partial(latest, keys=["ref_id"], order=["extract_date"])
@@ -39,22 +39,6 @@ class RegisterStore:
         return self.table.read()
 
 
-def status_periods(versions: DataFrame) -> DataFrame:
-    """Cut each record's versions, one per extract, into periods of equal status and capacity."""
-    in_order = Window.partitionBy("ref_id").orderBy("extract_date")
-    state = F.struct(*_TRACKED)
-    return (
-        versions.withColumn("opens", ~state.eqNullSafe(F.lag(state).over(in_order)))
-        .where("opens")
-        .select(
-            "ref_id",
-            F.col("extract_date").alias("valid_from"),
-            F.lead("extract_date").over(in_order).alias("valid_to"),
-            *_TRACKED,
-        )
-    )
-
-
 class StatusHistoryStore:
     """The periods for which each record had a status and capacity.
 
@@ -64,15 +48,12 @@ class StatusHistoryStore:
     def __init__(self, spark: SparkSession, folder: str, base_date: date):
         self.versions = Table(spark, f"{folder}/versions", slice_by=by_hash("ref_id"))
         self.periods = Table(spark, f"{folder}/periods", slice_by=by_hash("ref_id"))
-        self._base_date = F.lit(base_date)
+        self._base_date = base_date
 
     def apply(self, changes: DataFrame, register: DataFrame | None = None) -> None:
         """Add the changes dated after the base register, and that register if it is given."""
-        columns = ["ref_id", "extract_date", *_TRACKED]
-        arrived = changes.where(F.col("extract_date") > self._base_date).select(*columns)
-        if register is not None:
-            arrived = arrived.union(register.withColumn("extract_date", self._base_date).select(*columns))
-        self.versions.append_new(arrived.distinct(), ["ref_id", "extract_date"])
+        arrived = record_versions(changes, register, self._base_date)
+        self.versions.append_new(arrived, ["ref_id", "extract_date"])
         touched = self.versions.slices_of(arrived)
         self.periods.replace(touched, status_periods(self.versions.read(touched)))
 

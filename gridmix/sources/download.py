@@ -18,6 +18,9 @@ from gridmix.storage.workspace import checkpointed
 
 WAVE_SIZE = 100_000
 
+# Each wave scans the pending requests, so beyond this many the waves grow instead.
+_MAX_WAVES = 100
+
 
 def fetch(requests: DataFrame, service: Service) -> DataFrame:
     """Add ``attempt_count``, the last ``http_status`` and the binary ``body`` to each request.
@@ -39,14 +42,16 @@ def ingest(
     """Fetch the requests that have no stored payload yet, and return the outcome of every request.
 
     All of a request's columns together identify it. Calls are stored in the table at ``folder`` in
-    waves of about ``wave_size``, so a stop loses one wave at most. A ``report`` is told of failures.
+    waves of about ``wave_size``, so a stop loses one wave at most. Failures go to ``report``.
     """
     store, keys = Table(requests.sparkSession, folder), requests.columns
     wanted = pending = requests.distinct()
     if store.exists():
         pending = attach(wanted, store.read().where(was_downloaded()).select(*keys), keys, "anti")
     pending = checkpointed(pending)
-    waves = max(math.ceil(pending.count() / wave_size), 0 if store.exists() else 1)
+    waves = min(math.ceil(pending.count() / wave_size), _MAX_WAVES)
+    if not store.exists():
+        waves = max(waves, 1)
     for wave in range(waves):
         calls = fetch(pending.where(F.pmod(F.xxhash64(*keys), waves) == wave), service)
         store.append(_with_receipt(calls, keys))

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from gridmix.functions.strict_json import is_json, is_text_or_absent, parse_whole
 from gridmix.functions.times import parse_date, parse_feed_time
 from gridmix.operators.columns import computed_once
-from gridmix.sources.verdicts import OK, if_accepted, refused, was_downloaded
+from gridmix.sources.verdicts import (
+    OK,
+    if_accepted,
+    refused,
+    was_downloaded,
+    without_accepted_bodies,
+)
 
 # The fields of a reading: their name in the feed, column name and type.
 READING_FIELDS = (
@@ -64,10 +70,11 @@ def decode_feed(responses: DataFrame) -> DataFrame:
 
     Take the two kinds of row apart with ``feed_readings`` and ``refused_responses``.
     """
-    about = [name for name in responses.columns if name != "body"] + ["verdict"]
+    about = [*responses.columns, "verdict"]
     items = F.posexplode_outer(if_accepted(F.col("items"))).alias("item_index", "item")
     fields = [F.col("item")[field].cast(kind).alias(name) for field, name, kind in READING_FIELDS]
-    return screen_feed(responses).select(*about, items).select(*about, "item_index", *fields)
+    screened = without_accepted_bodies(screen_feed(responses))
+    return screened.select(*about, items).select(*about, "item_index", *fields)
 
 
 def feed_readings(decoded: DataFrame) -> DataFrame:
@@ -76,7 +83,7 @@ def feed_readings(decoded: DataFrame) -> DataFrame:
 
 
 def refused_responses(decoded: DataFrame) -> DataFrame:
-    """The responses that cannot be used, with their ``verdict``."""
+    """The responses that cannot be used, unchanged, with their ``verdict``."""
     return refused(decoded).drop("item_index", *READING_COLUMNS)
 
 

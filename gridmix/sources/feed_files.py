@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridmix.operators.joins import only_new
 from gridmix.sources.feed import decode_feed, feed_readings, refused_responses, with_typed_times
 from gridmix.sources.verdicts import HTTP_OK, was_downloaded
 from gridmix.storage.files import write_files
@@ -18,14 +19,13 @@ def export_feed_files(responses: DataFrame, folder: str) -> int:
 
 
 def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Present a folder of feed files as a table of responses."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
+    """Present a folder of feed files as rows of ``file_name``, ``response_id`` and ``body``."""
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.json")
     name = F.col("_metadata.file_name")
     return files.select(
         name.alias("file_name"),
         F.regexp_extract(name, r"\A(-?\d+)\.json\z", 1).try_cast("bigint").alias("response_id"),
-        F.lit(HTTP_OK).alias("http_status"),
-        F.col("value").alias("body"),
+        F.col("content").cast("string").alias("body"),
     )
 
 
@@ -39,12 +39,12 @@ class FeedArchive:
     def load(self, files: DataFrame) -> None:
         """Add the readings of the files not loaded before. A refused file may be mended later."""
         if self.readings.exists():
-            loaded = self.readings.read().select("response_id").distinct()
-            files = files.join(loaded, "response_id", "anti")
-        unnamed = F.col("response_id").isNull()
-        verdict = F.when(unnamed, "bad_name").otherwise(F.col("verdict")).alias("verdict")
-        files = files.withColumn("body", F.when(~unnamed, F.col("body")))
-        with cached(decode_feed(files)) as decoded:
-            refused = refused_responses(decoded).select("file_name", "response_id", verdict)
-            self.refused_files.append_new(refused)
+            files = only_new(files, self.readings.read(), "response_id")
+        # Readings could not be traced to a file that has no id, so it is treated as not delivered.
+        named = F.col("response_id").isNotNull()
+        verdict = F.when(named, F.col("verdict")).otherwise("bad_name").alias("verdict")
+        responses = files.withColumn("http_status", F.when(named, HTTP_OK))
+        with cached(decode_feed(responses)) as decoded:
+            refused = refused_responses(decoded).select("file_name", "response_id", verdict, "body")
+            self.refused_files.append_new(refused, ["file_name", "verdict"])
             self.readings.append(with_typed_times(feed_readings(decoded).drop("item_index")))

@@ -32,26 +32,36 @@ def _split(bounded: DataFrame, fault: Column, requests: DataFrame) -> tuple[Data
     return bounded.where(fault.isNull()), refused
 
 
-def plan_generation_requests(requests: DataFrame) -> RequestPlan:
-    """Cut each wanted publish range at UTC midnights into calls that neither overlap nor skip."""
-    bounds = [times.parse_zoned_instant(F.col(name)) for name in ("start_text", "end_text")]
-    ranges, refused = _split(_with_bounds(requests, "generation", *bounds), _bounds_fault(), requests)
-    days = F.sequence(times.period_number("start", times.DAY), times.period_number("end", times.DAY))
-    midnight = F.timestamp_seconds(F.col("day") * times.DAY)
-    first = F.greatest("start", midnight)
-    last = F.least("end", times.plus_seconds(midnight, times.DAY - 1))
+def cut_at_midnights(ranges: DataFrame) -> DataFrame:
+    """Cut inclusive ranges from ``start`` to ``end`` into one per UTC day, by ``slice_index``."""
+    days = F.sequence(*[times.period_number(bound, times.DAY) for bound in ("start", "end")])
+    midnight = F.timestamp_seconds(F.col("_day") * times.DAY)
+    within_day = {
+        "start": F.greatest("start", midnight),
+        "end": F.least("end", times.plus_seconds(midnight, times.DAY - 1)),
+    }
+    cut = ranges.select("*", F.posexplode(days).alias("slice_index", "_day"))
+    return cut.withColumns(within_day).drop("_day")
+
+
+def as_feed_calls(ranges: DataFrame) -> DataFrame:
+    """Put ``start`` and ``end`` in the feed's own words, as two bounds and a query string."""
     query = "publishDateTimeFrom=%s&publishDateTimeTo=%s"
-    calls = (
-        ranges.select("request_id", "start", "end", F.posexplode(days).alias("slice_index", "day"))
-        .select(
-            "request_id",
-            "slice_index",
-            times.format_feed_time(first).alias("publish_from"),
-            times.format_feed_time(last).alias("publish_to"),
-        )
+    return (
+        ranges.withColumn("publish_from", times.format_feed_time(F.col("start")))
+        .withColumn("publish_to", times.format_feed_time(F.col("end")))
         .withColumn("query_string", F.format_string(query, "publish_from", "publish_to"))
+        .drop("start", "end")
     )
-    return RequestPlan(calls, refused)
+
+
+def plan_generation_requests(requests: DataFrame) -> RequestPlan:
+    """Cut each wanted publish range at UTC midnights into calls that neither overlap nor skip."""
+    bounds = [times.parse_zoned_instant(F.col(name)) for name in ("start_text", "end_text")]
+    bounded = _with_bounds(requests, "generation", *bounds)
+    ranges, refused = _split(bounded, _bounds_fault(), requests)
+    slices = cut_at_midnights(ranges.select("request_id", "start", "end"))
+    return RequestPlan(as_feed_calls(slices), refused)
 
 
 def metric_list(metrics: Metrics) -> Column:
@@ -84,7 +94,7 @@ def _plan_forecasts(
 
 
 def history_ranges(requests: DataFrame) -> DataFrame:
-    """Requests for past weather with ``start`` and ``end``, the midnights that begin their dates."""
+    """The requests for past weather, with their dates as UTC midnights ``start`` and ``end``."""
     days = [times.parse_date(F.col(name)) for name in ("start_text", "end_text")]
     return _with_bounds(requests, "history", *map(times.utc_midnight, days))
 

@@ -68,10 +68,11 @@ def screen_weather(responses: DataFrame, metrics: Metrics) -> DataFrame:
     and ``missing_metric`` that applies. One bad hour is enough. A value of null is not a fault.
     """
     body = F.col("body")
+    has_bad_time = F.exists("hours", lambda hour: parse_weather_time(hour["time"]).isNull())
     verdict = (
         F.when(~was_downloaded(), "bad_status")
         .when(F.isnull("hours"), F.when(is_json(body), "no_hours").otherwise("bad_json"))
-        .when(F.exists("hours", lambda hour: F.isnull(parse_weather_time(hour["time"]))), "bad_time")
+        .when(has_bad_time, "bad_time")
         .when(_always_given(*metrics), OK)
         .otherwise("missing_metric")
     )

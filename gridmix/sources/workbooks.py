@@ -59,8 +59,8 @@ def decode_workbooks(workbooks: DataFrame) -> DataFrame:
     Take the two kinds of row apart with ``workbook_verdicts`` and ``register_records``.
     """
     carried = workbooks.select(*WORKBOOK_COLUMNS, "http_status")
-    bodies = workbooks.select(*carried.columns, F.when(was_downloaded(), F.col("body")).alias("body"))
-    decoded = bodies.mapInArrow(
+    body = F.when(was_downloaded(), F.col("body")).alias("body")
+    decoded = workbooks.select(*carried.columns, body).mapInArrow(
         partial(xlsx.decode_batches, sheet=REGISTER_SHEET, headers=REGISTER_HEADERS),
         StructType([*carried.schema, *from_arrow_schema(xlsx.DECODED)]),
     )
@@ -69,8 +69,11 @@ def decode_workbooks(workbooks: DataFrame) -> DataFrame:
 
 
 def workbook_verdicts(decoded: DataFrame) -> DataFrame:
-    """One row per workbook: ``ok``, ``bad_status``, ``unreadable``, ``no_sheet`` or
-    ``missing_column``, with the first missing header or the number of records."""
+    """One row per workbook, with its first missing header or its number of records.
+
+    The verdict is ``ok``, or the first of ``bad_status``, ``unreadable``, ``no_sheet`` and
+    ``missing_column`` that applies.
+    """
     return decoded.where(F.col("sheet_row").isNull()).select(
         *WORKBOOK_COLUMNS, "http_status", "verdict", "missing_header", "record_count"
     )

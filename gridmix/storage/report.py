@@ -43,8 +43,8 @@ class Report:
         """Record whole downloads or requests that cannot be used. If strict, fail on any."""
         count = self.set_aside(name, rows)
         if count and self.strict:
-            examples = "; ".join(str(row.asDict()) for row in self[name].drop("body").take(_EXAMPLES))
-            raise RefusedInput(f"{name}: {count} listed in {self.folder}/{name}, such as {examples}")
+            examples = [row.asDict() for row in self[name].drop("body").take(_EXAMPLES)]
+            raise RefusedInput(f"{name}: {count} listed in {self.folder}, such as {examples}")
 
     def note(self, name: str, figures: DataFrame) -> None:
         """Record a one-row summary, such as a model's test error."""

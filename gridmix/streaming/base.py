@@ -37,7 +37,7 @@ def replay(
 ) -> DataFrame:
     """Stream a stored input table in about that many deliveries.
 
-    A table of many files is read where it lies. A single file is first cut into pieces in ``folder``.
+    A folder of files is read where it lies. A single file is first cut into pieces in ``folder``.
     """
     rows, inbox = read_table(spark, data_dir, table), table_path(data_dir, table)
     if Folder(spark, inbox).is_file():

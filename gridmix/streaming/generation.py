@@ -99,7 +99,8 @@ class RollingGeneration(LiveView):
     def prepare(self, stream: DataFrame) -> DataFrame:
         named = with_fuel_names(stream.dropna(subset="generation"), self.fuels)
         timed = keep_valid(named, start_time=parse_feed_time(F.col("start_time")))
-        figures = timed.groupBy(F.window("start_time", "60 minutes", "30 minutes"), "fuel_name").agg(
+        window = F.window("start_time", "60 minutes", "30 minutes")
+        figures = timed.groupBy(window, "fuel_name").agg(
             F.count("*").alias("reading_count"),
             F.min("generation").alias("min_generation"),
             F.avg("generation").alias("mean_generation"),

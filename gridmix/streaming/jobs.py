@@ -41,7 +41,11 @@ def stream_rolling_generation(
 
 
 def stream_low_wind_days(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None, threshold: float = LOW_WIND_SHARE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    threshold: float = LOW_WIND_SHARE,
 ) -> DataFrame:
     """Keep a low-wind flag for each day, which late readings can raise or withdraw."""
     fuels = read_table(spark, data_dir, "fuel_types")

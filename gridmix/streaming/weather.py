@@ -133,9 +133,10 @@ class ForecastMisses(LiveView):
 
         # A pair is found with the delivery that brings its later half, and so exactly once.
         speeds = self.speeds.read(self.speeds.slices_from(label))
-        new, forecast = F.col("delivery") == label, F.col("lead_hours").isNotNull()
-        by_new_forecasts = find_misses(speeds.where(forecast & new), speeds.where(~forecast))
-        by_new_observations = find_misses(speeds.where(forecast & ~new), speeds.where(~forecast & new))
+        forecasts, observed = speeds.dropna(subset="lead_hours"), speeds.where("lead_hours IS NULL")
+        new = F.col("delivery") == label
+        by_new_forecasts = find_misses(forecasts.where(new), observed)
+        by_new_observations = find_misses(forecasts.where(~new), observed.where(new))
         self.misses.append(by_new_forecasts.union(by_new_observations), label)
 
     def read(self) -> DataFrame:

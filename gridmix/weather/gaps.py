@@ -26,7 +26,8 @@ def filled_days(observations: DataFrame, max_age_hours: int = 6) -> DataFrame:
         tolerance=max_age_hours * HOUR,
         keys=["point_id"],
     )
-    return filled.withColumn("carried", (F.col("source_time") < F.col("hour_time")).eqNullSafe(True))
+    carried = F.coalesce(F.col("source_time") < F.col("hour_time"), F.lit(False))
+    return filled.withColumn("carried", carried)
 
 
 def _steps(spans: DataFrame, first: Column, last: Column, counter: str) -> DataFrame:

@@ -45,7 +45,7 @@ class HourlyWeatherStore:
         self.table = Table(spark, folder, slice_by=by_day(utc_date("hour_time")))
 
     def merge(self, hours: DataFrame, label: str = "") -> None:
-        """Take in more hours. How they are split into deliveries, and in what order, is no matter."""
+        """Take in more hours. The order and size of the deliveries do not affect the result."""
         self.table.merge(newest_hours(hours), newest_hours, label)
 
     def read(self) -> DataFrame:

@@ -47,7 +47,9 @@ def rose(observations: DataFrame) -> DataFrame:
     )
 
 
-def forecast_errors(forecasts: DataFrame, observations: DataFrame, band_hours: int = 6) -> DataFrame:
+def forecast_errors(
+    forecasts: DataFrame, observations: DataFrame, band_hours: int = 6
+) -> DataFrame:
     """Bias and spread of forecast wind against observed wind, per band of lead time."""
     observed = observations.dropna(subset="wind_speed").select(
         *POINT_HOUR,

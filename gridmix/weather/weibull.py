@@ -1,4 +1,8 @@
-"""Maximum-likelihood Weibull fits of wind speed, the usual measure of a wind resource."""
+"""Maximum-likelihood Weibull fits of wind speed, the usual measure of a wind resource.
+
+The likelihood depends only on each speed's *deficit*, the logarithm of the point's top speed over
+it. Spark reduces the deficits to a histogram per point, and a task solves for the fit from that.
+"""
 
 import numpy as np
 import pyarrow as pa
@@ -6,12 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from gridmix.functions.numbers import varies
+from gridmix.operators.joins import attach
 from gridmix.operators.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 MIN_HOURS = 24
 
+# Deficits share a bin only if they agree to one part in this many. All possible deficits then fit
+# in under a million bins, and standing for a bin by its mean moves the fit by less than 1e-9.
+_BIN_FINENESS = 20_000
+
+_MAX_STEPS = 200
+_TOLERANCE = 1e-13
 _FIT = pa.schema(
     [
         ("point_id", pa.int64()),
@@ -21,45 +33,50 @@ _FIT = pa.schema(
         ("weibull_scale", pa.float64()),
     ]
 )
-_MAX_STEPS = 200
-_TOLERANCE = 1e-13
 
 
-def fit_weibull(speeds: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
-    """The shape and scale for positive speeds, not all equal, that were seen ``counts`` times.
+def fit_weibull(deficits: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
+    """The shape, and the scale as a fraction of the top speed, from a histogram of deficits.
 
     The shape is the one root of an increasing function. Newton's method finds it, falling back on
     bisection whenever a step would leave the interval known to hold it.
     """
-    logs = np.log(speeds / speeds.max())
-    mean_log = np.average(logs, weights=counts)
-    shape, low, high = -1 / mean_log, 0.0, np.inf
+    mean_deficit = np.average(deficits, weights=counts)
+    shape, low, high = 1 / mean_deficit, 0.0, np.inf
     for _ in range(_MAX_STEPS):
-        weights = counts * np.exp(shape * logs)
-        centre = weights @ logs / weights.sum()
-        excess = centre - mean_log - 1 / shape
-        step = excess / (weights @ (logs - centre) ** 2 / weights.sum() + shape**-2)
+        weights = counts * np.exp(-shape * deficits)
+        centre = weights @ deficits / weights.sum()
+        spread = weights @ (deficits - centre) ** 2 / weights.sum()
+        excess = mean_deficit - centre - 1 / shape
+        step = excess / (spread + shape**-2)
         if abs(step) <= _TOLERANCE * shape:
             break
         low, high = (low, shape) if excess > 0 else (shape, high)
         shape = shape - step if low < shape - step < high else (low + high) / 2
-    return float(shape), float(speeds.max() * (weights.sum() / counts.sum()) ** (1 / shape))
+    return float(shape), float((weights.sum() / counts.sum()) ** (1 / shape))
 
 
 def _fit_point(histogram: pa.Table) -> pa.Table:
-    speeds, counts = histogram["wind_speed"].to_numpy(), histogram["count"].to_numpy()
-    if len(speeds) < 2 or counts.sum() < MIN_HOURS:
-        return _FIT.empty_table()
-    mean = np.average(speeds, weights=counts)
-    values = (histogram["point_id"][0], counts.sum(), mean, *fit_weibull(speeds, counts))
-    return pa.table([[value] for value in values], schema=_FIT)
+    (point,) = histogram.slice(0, 1).to_pylist()
+    shape, scale = fit_weibull(histogram["deficit"].to_numpy(), histogram["count"].to_numpy())
+    fit = {"weibull_shape": shape, "weibull_scale": scale * point["top_speed"]}
+    return pa.Table.from_pylist([point | fit], _FIT)
 
 
 def weibull_by_point(observations: DataFrame) -> DataFrame:
-    """Fit each point that has ``MIN_HOURS`` positive speeds, not all of them equal.
-
-    A task sees only a point's histogram. Speeds come in hundredths of a metre per second, so that
-    is a few thousand rows however long the point was watched.
-    """
-    histograms = observations.where(F.col("wind_speed") > 0).groupBy("point_id", "wind_speed").count()
-    return histograms.groupBy("point_id").applyInArrow(_fit_point, from_arrow_schema(_FIT))
+    """Fit each point that has ``MIN_HOURS`` positive speeds, not all of them equal."""
+    speeds = observations.where(F.col("wind_speed") > 0).select("point_id", "wind_speed")
+    points = speeds.groupBy("point_id").agg(
+        F.count("*").alias("hour_count"),
+        F.avg("wind_speed").alias("mean_wind_speed"),
+        F.when(varies("wind_speed"), F.max("wind_speed")).alias("top_speed"),
+    )
+    fitted = points.where(F.col("hour_count") >= MIN_HOURS).dropna(subset="top_speed")
+    return (
+        attach(speeds, fitted, ["point_id"])
+        .withColumn("deficit", F.ln(F.col("top_speed") / F.col("wind_speed")))
+        .groupBy(*points.columns, F.floor(F.ln("deficit") * _BIN_FINENESS).alias("bin"))
+        .agg(F.avg("deficit").alias("deficit"), F.count("*").alias("count"))
+        .groupBy("point_id")
+        .applyInArrow(_fit_point, from_arrow_schema(_FIT))
+    )

@@ -51,7 +51,7 @@ def _readings(rng: random.Random) -> list[dict]:
                         key[name] = rng.choice(bad)
                 codes = rng.sample((*_CODES, "wind", "WIND ", "", None), rng.randint(1, 12))
                 for code in codes:
-                    mw = rng.choice((None, 0, 0, -100, 10, 100, 100, 900, rng.randint(-50, 999)))
+                    mw = rng.choice((None, 0, 0, -100, 10, 100, 100, 900, rng.randint(-50, 9999)))
                     rows += [key | {"fuel_type": code, "generation": mw}] * rng.choice((1, 1, 1, 3))
                 if calm:
                     rows.append(key | {"fuel_type": "COAL", "generation": 50000})
@@ -66,14 +66,17 @@ def _feed_responses(rng: random.Random, stored: list[dict]) -> list[dict]:
     bodies += [None, "", "[]", "[{}]", "{}", "[null]", "[] []", bodies[0][:-9]]
     bodies += ['[{"generation": 1.0}]', '[{"fuelType": 7}]', '[{"settlementPeriod": 2147483648}]']
     statuses = (200,) * 8 + (206, None)
-    return [feed_response(n, body, http_status=rng.choice(statuses)) for n, body in enumerate(bodies)]
+    return [
+        feed_response(number, body, http_status=rng.choice(statuses))
+        for number, body in enumerate(bodies)
+    ]
 
 
 def _record(rng: random.Random, ref_id: int) -> dict:
     return site(
         ref_id,
-        operator=rng.choice((None, " ", "ÄB", "äb ", "ab", *"cdefghijklmnop")),
-        site_name=rng.choice((None, "", " ", "Éa Hill", " éa hill ", "Ea Hill", "\tEa")),
+        operator=rng.choice((None, " ", "ÄB", "äb\xa0", "ab", *"cdefghijklmnop")),
+        site_name=rng.choice((None, "", "\xa0", "Éa Hill", " éa hill\xa0", "Ea Hill", "\tEa")),
         technology_type=rng.choice(
             ("Wind Onshore",) * 6 + ("Wind Offshore", "Wind Offshore ", "wind", " Wind", None)
         ),
@@ -121,8 +124,8 @@ def _weather(rng: random.Random) -> list[dict]:
             hours.append(rng.choice((7, None, *(hour(start) | fault for fault in faults))))
         ahead = timedelta(seconds=rng.choice((-40, 0, 0, 1, 21600, 40 * 3600)))
         row = weather_response(number, hours, point_id=rng.randint(0, 2), fetched_at=start - ahead)
-        damage = ({"http_status": None}, {"body": None}, {"body": "[]"}, {"body": row["body"] + "}"})
-        rows.append(row | rng.choice(damage + ({},) * 30))
+        damage = [{"body": text} for text in (None, "[]", row["body"] + "}")]
+        rows.append(row | rng.choice([{"http_status": None}, *damage] + [{}] * 30))
     return rows
 
 
@@ -133,7 +136,8 @@ def _requests(rng: random.Random) -> list[dict]:
         anchor = at(rng.choice(_ANCHORS))
 
         def bound(later: int) -> str | None:
-            instant = anchor + timedelta(hours=rng.choice((0, 3, later)), seconds=rng.choice((0, -1)))
+            offset = timedelta(hours=rng.choice((0, 3, later)), seconds=rng.choice((0, -1)))
+            instant = anchor + offset
             if rng.random() < 0.1:
                 return rng.choice(BAD_TIMES + BAD_DATES)
             if kind == "history":

@@ -21,14 +21,17 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def _plain_values(column: pa.ChunkedArray) -> list:
+    if pa.types.is_timestamp(column.type):
+        column = column.cast(pa.timestamp("us"))
+    return column.to_pylist()
+
+
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """A result's rows in a fixed order, nulls last, with instants as plain UTC times."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     table = table.select(columns) if columns else table
-    values = [
-        (column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column).to_pylist()
-        for column in table.columns
-    ]
+    values = [_plain_values(column) for column in table.columns]
     exact_first = sorted(range(len(values)), key=lambda i: pa.types.is_floating(table[i].type))
 
     def order(row: tuple) -> list:

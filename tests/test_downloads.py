@@ -20,7 +20,7 @@ from gridmix.sources.weather import observed_hours
 from gridmix.storage.report import Report
 from gridmix.storage.table import Table
 from tests import builders
-from tests.builders import at, frame, write_tables
+from tests.builders import frame, write_tables
 from tests.compare import rows
 
 KEY = "made-up-key"
@@ -66,7 +66,8 @@ def test_refused_requests_are_reported_with_their_reason(spark, data, job, refus
 
 
 def test_horizons_count_from_now_by_default(spark):
-    requests, points = frame(spark, "download_requests", REQUESTS), frame(spark, "weather_points", POINTS)
+    requests = frame(spark, "download_requests", REQUESTS)
+    points = frame(spark, "weather_points", POINTS)
     call = planning.plan_horizon_requests(requests, points).calls.first()
     assert call.start_epoch == pytest.approx(datetime.now(UTC).timestamp() - 3 * 3600, abs=300)
 
@@ -162,7 +163,7 @@ def test_downloads_feed_the_lake_and_only_weather_sees_the_key(spark, data, tmp_
     service = Service(lambda call, _, key: (200, answers[call["url"].split("?")[0], key]), KEY)
     folder = f"{tmp_path}/downloads"
     outcomes = jobs.live_source_download(
-        spark, data, folder=folder, service=service, endpoints=Endpoints(*hosts), now=at("2025-02-01")
+        spark, data, folder=folder, service=service, endpoints=Endpoints(*hosts)
     )
     assert rows(outcomes, "succeeded") == [(True,)] * 6
     assert rows(outcomes, "feed", "url")[-1] == (
@@ -174,7 +175,9 @@ def test_downloads_feed_the_lake_and_only_weather_sees_the_key(spark, data, tmp_
     assert rows(hours, "point_id", "wind_speed") == [(1, 7.5)]
 
     lake = Lake(spark, f"{tmp_path}/lake")
-    inputs = [read_downloads(spark, folder, name) for name in ("feed_responses", "register_workbooks")]
+    inputs = [
+        read_downloads(spark, folder, name) for name in ("feed_responses", "register_workbooks")
+    ]
     lake.refresh(*inputs, frame(spark, "fuel_types", builders.FUELS))
     ((day, *_, count, capacity, ratio),) = rows(lake.wind_view.read())
     assert (day, count, capacity, ratio) == (date(2025, 1, 2), 3, 10, 0.5)

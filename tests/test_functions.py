@@ -37,7 +37,9 @@ def test_weather_times_must_be_written_in_utc(spark):
 
 def test_zoned_instants_are_written_back_in_utc(spark):
     texts = ["2025-01-01T00:30:00+01:00", "1969-12-31T20:29:59-03:30", "2025-01-01T00:30:00+25:00"]
-    written = evaluate(spark, lambda it: times.format_feed_time(times.parse_zoned_instant(it)), texts)
+    written = evaluate(
+        spark, lambda it: times.format_feed_time(times.parse_zoned_instant(it)), texts
+    )
     assert written == ["2024-12-31T23:30:00Z", "1969-12-31T23:59:59Z", None]
 
 
@@ -55,14 +57,16 @@ def test_settlement_periods_follow_british_clocks(spark):
     assert list(zip(days, periods)) == list(expected.values())
 
 
-@pytest.mark.parametrize("value", ["2025-01-01T00:00:00Z", date(2025, 1, 1), datetime(2025, 1, 1), 90])
+@pytest.mark.parametrize(
+    "value", ["2025-01-01T00:00:00Z", date(2025, 1, 1), datetime(2025, 1, 1), 90]
+)
 def test_an_instant_needs_a_time_zone(value):
     with pytest.raises(ValueError, match="start must be a datetime with a time zone"):
         times.require_instant(value, "start")
 
 
 def test_name_keys_ignore_case_and_padding_only(spark):
-    names = ["  ÉA  Hill ", "\tEa", "  ", None]
+    names = ["\xa0 ÉA  Hill ", "\tEa", " \xa0", None]
     assert evaluate(spark, name_key, names) == ["éa  hill", "\tea", None, None]
 
 

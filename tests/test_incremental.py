@@ -59,7 +59,8 @@ def test_a_merge_says_what_it_did_to_each_reading(spark, fuels, tmp_path):
         return rows(store.read(), "fuel_type", "generation", "merge_action")
 
     merge(*snapshot("2024-01-01", CCGT=5, COAL=5, OIL=5))
-    later = snapshot("2024-01-01", CCGT=6, COAL=4, WIND=1) + snapshot("2024-01-01", "2024-01-02", OIL=0)
+    later = snapshot("2024-01-01", CCGT=6, COAL=4, WIND=1)
+    later += snapshot("2024-01-01", published="2024-01-02", OIL=0)
     assert merge(*later) == [
         ("CCGT", 6, "updated"),
         ("COAL", 5, "kept"),
@@ -96,7 +97,8 @@ def test_extracts_may_arrive_late_and_twice(spark, tmp_path):
         register.merge(extract(spark, month, status))
         history.apply(extract(spark, month, status))
 
-    assert rows(register.read(), "development_status", "extract_date") == [("Planned", date(2025, 4, 28))]
+    newest = rows(register.read(), "development_status", "extract_date")
+    assert newest == [("Planned", date(2025, 4, 28))]
     assert rows(history.read(), "valid_from", "valid_to", "development_status") == [
         (date(2025, 1, 31), date(2025, 3, 28), "Planned"),
         (date(2025, 3, 28), date(2025, 4, 28), None),
@@ -118,7 +120,8 @@ def expected_wind_view(spark, data_dir: str, folder):
         FROM feed_responses JOIN ({DEFINITIONS["feed_response_validation"]}) USING (response_id)
         WHERE verdict = 'ok'
         QUALIFY row_number() OVER (
-            PARTITION BY publish_from, publish_to ORDER BY fetched_at DESC, response_id DESC) = 1""",
+            PARTITION BY publish_from, publish_to ORDER BY fetched_at DESC, response_id DESC
+        ) = 1""",
         data_dir,
     )
     records = register_workbook_scan(spark, data_dir).where(F.col("extract_date") == "2025-01-31")

@@ -37,8 +37,8 @@ def test_capacity_estimates_beat_the_plain_rule(spark, large_data):
 
 def test_capacity_is_learned_from_training_rows_alone(spark, tmp_path):
     training = [
-        site(n, installed_capacity_mw=n * (n % 3 + 1), turbine_capacity_mw=n % 3 + 1, number_of_turbines=n)
-        for n in range(20)
+        site(n, installed_capacity_mw=n * size, turbine_capacity_mw=size, number_of_turbines=n)
+        for n, size in enumerate([1, 2, 3, 2] * 5)
     ]
     unknown = site(20, installed_capacity_mw=None, turbine_capacity_mw=4.0, number_of_turbines=5)
 

@@ -69,7 +69,8 @@ def test_trailing_sums_cover_a_half_open_span(spark, values, span):
         (second, sum(value for other, value in values.items() if 0 <= second - other < span))
         for second in sorted(values)
     ]
-    assert rows(in_seconds(trailing_sums(timed(spark, values), "time", ["value"], span))) == expected
+    sums = trailing_sums(timed(spark, values), "time", ["value"], span)
+    assert rows(in_seconds(sums)) == expected
 
 
 @pytest.mark.parametrize("fractions", [[0.5], [percent / 100 for percent in range(101)]])

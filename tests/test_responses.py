@@ -6,9 +6,19 @@ import pytest
 
 from gridmix.generation.jobs import generation_mix
 from gridmix.sources import jobs
+from gridmix.sources.feed_files import FeedArchive
 from gridmix.storage.report import RefusedInput, Report
 from gridmix.weather.jobs import weather_forecast, weather_history
-from tests.builders import at, feed_body, feed_response, hour, plain, snapshot, weather_response, write_tables
+from tests.builders import (
+    at,
+    feed_body,
+    feed_response,
+    hour,
+    plain,
+    snapshot,
+    weather_response,
+    write_tables,
+)
 from tests.compare import physical_plan, rows
 
 FEED_VERDICTS = {
@@ -134,8 +144,11 @@ def test_feed_files_load_once_and_by_day(spark, tmp_path):
         return jobs.generation_feed_load(spark, "", inbox=str(inbox), folder=str(archive))
 
     assert rows(load()) == rows(load()) and load().count() == 1
-    refused = jobs.FeedArchive(spark, str(archive)).refused_files.read()
-    assert rows(refused) == [("2.json", 2, "bad_json"), ("notes.json", None, "bad_name")]
+    refused = FeedArchive(spark, str(archive)).refused_files.read()
+    assert rows(refused) == [
+        ("2.json", 2, "bad_json", second[:-1]),
+        ("notes.json", None, "bad_name", second),
+    ]
 
     (inbox / "2.json").write_text(second)
     one_day = load().where("settlement_date = DATE '2025-01-02'")

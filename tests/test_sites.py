@@ -86,7 +86,9 @@ def test_the_map_can_be_coloured_by_cluster(spark, small_data):
 
 def test_every_stored_record_is_converted(spark, medium_data):
     found = jobs.grid_to_lat_lon(spark, medium_data).toPandas()
-    expected = brute_force.grid_to_degrees(found.x_coordinate.to_numpy(), found.y_coordinate.to_numpy())
+    expected = brute_force.grid_to_degrees(
+        found.x_coordinate.to_numpy(), found.y_coordinate.to_numpy()
+    )
     degrees = found[["latitude", "longitude"]].to_numpy().T
     assert np.allclose(degrees, expected, rtol=0, atol=1e-6, equal_nan=True)
     assert len(found) == spark.read.parquet(f"{medium_data}/site_register.parquet").count()

@@ -83,7 +83,9 @@ def test_files_are_never_written_over(spark, tmp_path):
 def session_on(master: str, settings: dict) -> SimpleNamespace:
     chosen = []
     context = SimpleNamespace(
-        master=master, getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append
+        master=master,
+        getCheckpointDir=lambda: next(iter(chosen), None),
+        setCheckpointDir=chosen.append,
     )
     return SimpleNamespace(sparkContext=context, conf=settings)
 

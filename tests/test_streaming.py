@@ -1,6 +1,7 @@
 """Streaming jobs end at their batch definition, however they are fed and wherever they stop."""
 
 import random
+from datetime import date
 
 import pytest
 
@@ -9,7 +10,6 @@ from gridmix.streaming import jobs
 from gridmix.streaming.base import read_inbox
 from gridmix.streaming.generation import DistinctReadings
 from gridmix.streaming.weather import CalmSpells, LatestForecast
-from tests import builders
 from tests.awkward import awkward_tables
 from tests.builders import deliver, hour, site, snapshot, weather_response, write_tables
 from tests.compare import assert_same, rows, run_sql
@@ -57,7 +57,7 @@ def test_a_late_reading_raises_and_withdraws_the_low_wind_flag(spark, tmp_path):
 
 def test_a_region_that_loses_its_last_site_disappears(spark, tmp_path):
     data = write_tables(tmp_path / "data", site_register=[site(1, region="Fens"), site(2)])
-    moved = site(1, installed_capacity_mw=0.1, extract_date=builders.at("2025-03-31").date())
+    moved = site(1, installed_capacity_mw=0.1, extract_date=date(2025, 3, 31))
     deliver(data, "register_changes", [moved])
     assert rows(jobs.stream_register_capacity(spark, data)) == [(None, 2, 10.1)]
 
@@ -91,5 +91,6 @@ def test_refused_responses_are_kept_over_several_deliveries(
     refused = view(spark, str(tmp_path)).refused
     verdicts = catalog.sql_definitions()[validation]
     expected = run_sql(f"FROM ({verdicts}) WHERE verdict <> 'ok' AND {feed}", medium_data)
-    assert rows(refused.read(), "response_id", "verdict") == rows(expected, "response_id", "verdict")
+    columns = ("response_id", "verdict")
+    assert rows(refused.read(), *columns) == rows(expected, *columns)
     assert len(refused.labels) == 3

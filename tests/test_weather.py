@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 
 from gridmix.weather import jobs
 from gridmix.weather.observations import read_observations
-from gridmix.weather.weibull import fit_weibull
-from tests.builders import at, hour, plain, weather_response, write_tables
+from gridmix.weather.weibull import fit_weibull, weibull_by_point
+from tests.builders import at, frame, hour, plain, weather_response, write_tables
 from tests.compare import rows
 
 
@@ -49,9 +49,16 @@ def assert_likelihood_is_level(speeds: np.ndarray, shape: float, scale: float) -
 @given(st.dictionaries(st.integers(1, 9000), st.integers(1, 5000), min_size=2, max_size=30))
 def test_the_fit_maximises_the_likelihood(histogram):
     speeds, counts = np.array(list(histogram)) / 100, np.array(list(histogram.values()))
-    shape, scale = fit_weibull(speeds, counts)
-    assert_likelihood_is_level(np.repeat(speeds, counts), shape, scale)
-    assert fit_weibull(2 * speeds, counts) == pytest.approx((shape, 2 * scale))
+    shape, scale = fit_weibull(np.log(speeds.max() / speeds), counts)
+    assert_likelihood_is_level(np.repeat(speeds, counts), shape, scale * speeds.max())
+
+
+def test_a_point_with_very_many_different_speeds_is_fitted_as_closely(spark):
+    speeds = 8 * np.random.default_rng(0).weibull(2.2, 300_000)
+    table = [(factor, factor * speed) for factor in (1, 2) for speed in speeds]
+    single, double = rows(weibull_by_point(frame(spark, "point_id long, wind_speed double", table)))
+    assert_likelihood_is_level(speeds, *single[3:])
+    assert double[3:] == pytest.approx((single[3], 2 * single[4]), rel=1e-12)
 
 
 def test_every_stored_point_with_enough_wind_is_fitted(spark, medium_data):

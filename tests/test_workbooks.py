@@ -30,7 +30,7 @@ def test_records_survive_a_round_trip_whatever_the_column_order(spark, tmp_path,
     sheet += [[None] * 20 + row[::-1] + [-1] for row in body]
     found = rows(scan(spark, tmp_path, workbook(sheet, shared=shared)), "sheet_row", *REGISTER_COLUMNS)
     expected = [
-        (number, *[None if record.get(name) == "" else record.get(name) for name in REGISTER_COLUMNS])
+        (number, *[None if value == "" else value for value in map(record.get, REGISTER_COLUMNS)])
         for number, record in enumerate(records, start=4)
     ]
     assert found == expected
@@ -65,8 +65,8 @@ def test_cells_that_do_not_fit_their_column_are_null(spark, tmp_path):
 
 @pytest.fixture(scope="module")
 def mixed(spark, tmp_path_factory) -> str:
-    sites = [site(None, x_coordinate=1000.0 * n) for n in range(3)] + [site(4, technology_type="Tidal")]
-    good = workbook(sheet_rows(*sites))
+    sites = [site(None, x_coordinate=1000.0 * n) for n in range(3)]
+    good = workbook(sheet_rows(*sites, site(4, technology_type="Tidal")))
     lacking = [[name.replace("Region", "region").replace("County", "") for name in sheet_rows()[0]]]
     files = [
         workbook_row(0, good),
