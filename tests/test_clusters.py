@@ -22,7 +22,9 @@ def assert_good_clustering(points: np.ndarray, labels: np.ndarray, count: int) -
     assert set(used) <= set(range(count)) and len(used) >= 0.9 * count
     nearest = used[brute_force.squared_distances(points, means).argmin(axis=1)]
     assert (nearest == labels).mean() >= 0.99
-    typical = brute_force.within_squares(points, brute_force.converged_kmeans(points, count, seed=0))
+    typical = brute_force.within_squares(
+        points, brute_force.converged_kmeans(points, count, seed=0)
+    )
     assert brute_force.within_squares(points, labels) <= 1.25 * typical
 
 
@@ -61,7 +63,9 @@ def test_clusters_are_settled_and_tight(features, labels):
 def test_labels_do_not_depend_on_row_order_or_partitioning(spark, large_data, labels, settings):
     settings({"spark.sql.shuffle.partitions": "3"})
     shuffled = jobs.wind_sites(spark, large_data).repartition(13, "site_name")
-    assert np.array_equal(np.array(rows(with_clusters(shuffled), "ref_id", "cluster"))[:, 1], labels)
+    assert np.array_equal(
+        np.array(rows(with_clusters(shuffled), "ref_id", "cluster"))[:, 1], labels
+    )
 
 
 def test_centres_are_plain_means_in_degrees(spark, large_data, sites, labels):

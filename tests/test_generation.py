@@ -41,7 +41,9 @@ def data(spark, tmp_path_factory) -> str:
 def test_the_wind_view_is_in_date_order_and_reports_undated_readings(spark, data):
     report = Report(strict=True)
     view = wind_vs_capacity(spark, data, as_of=date(2024, 1, 4), report=report)
-    figures = view.select("settlement_date", "median_generation", f"max_{SHARE}", *view.columns[-2:])
+    figures = view.select(
+        "settlement_date", "median_generation", f"max_{SHARE}", *view.columns[-2:]
+    )
     expected = [
         (date(2023, 12, 30), 300, 1.0, None, None),
         (date(2024, 1, 1), 250, 4 / 9, 500, 0.8),
@@ -94,7 +96,12 @@ def test_unlisted_fuels_stack_on_top_by_name(spark, tmp_path):
     readings = snapshot("2024-01-01", A=1, WIND=2, NUCLEAR=4, **{"B'": 1})
     data = write_tables(tmp_path, fuel_types=fuels, fuel_readings=readings)
     bands = rows(jobs.stacked_generation_mix(spark, data), "stack_rank", "fuel_name", "band_high")
-    assert bands == [(1, "Nuclear", 0.5), (10, "Wind", 0.75), (11, "Solar", 0.875), (11, "Tidal", 1)]
+    assert bands == [
+        (1, "Nuclear", 0.5),
+        (10, "Wind", 0.75),
+        (11, "Solar", 0.875),
+        (11, "Tidal", 1),
+    ]
 
 
 def test_storage_need_follows_the_deficit_hour_by_hour(spark, tmp_path):
@@ -107,7 +114,9 @@ def test_storage_need_follows_the_deficit_hour_by_hour(spark, tmp_path):
 
 def test_a_restated_reading_counts_each_change_across_days(spark, tmp_path):
     values = {"01T01": 5, "01T23": 6, "02T00": 6, "02T01": 7, "02T02": None, "09T00": 5}
-    readings = [snapshot("2024-01-01", f"2024-01-{time}", WIND=mw, OIL=1) for time, mw in values.items()]
+    readings = [
+        snapshot("2024-01-01", f"2024-01-{time}", WIND=mw, OIL=1) for time, mw in values.items()
+    ]
     found = jobs.reading_revisions(spark, write_tables(tmp_path, fuel_readings=sum(readings, [])))
     assert rows(found) == [(plain("2024-01-01"), "WIND", 5, 3, 5, 5, (8 * 24 - 1) * 3600)]
 

@@ -125,7 +125,9 @@ def expected_wind_view(spark, data_dir: str, folder):
         data_dir,
     )
     records = register_workbook_scan(spark, data_dir).where(F.col("extract_date") == "2025-01-31")
-    picked = write_tables(folder, fuel_readings=rows(newest), site_register=records.toArrow().to_pylist())
+    picked = write_tables(
+        folder, fuel_readings=rows(newest), site_register=records.toArrow().to_pylist()
+    )
     return run_sql(DEFINITIONS["wind_vs_capacity"], picked)
 
 
@@ -150,7 +152,10 @@ def test_the_lake_resumes_without_redoing_a_stage(spark, medium_data, tmp_path,
 def test_a_new_download_supersedes_its_range_and_leaves_the_register_alone(spark, tmp_path):
     def response(number: int, wind: int | str) -> dict:
         body = builders.feed_body(snapshot("2025-01-02", WIND=wind))
-        return feed_response(0, body) | {"response_id": number, "fetched_at": at(f"202{number}-01-01")}
+        return feed_response(0, body) | {
+            "response_id": number,
+            "fetched_at": at(f"202{number}-01-01"),
+        }
 
     data, folder = write_tables(tmp_path / "data"), tmp_path / "lake"
     register = builders.workbook_row(1, builders.workbook(builders.sheet_rows(site(1))))

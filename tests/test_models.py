@@ -51,7 +51,10 @@ def test_capacity_is_learned_from_training_rows_alone(spark, tmp_path):
     first = estimates("first", training, 1.0)
     assert first[20] == (20, "missing", pytest.approx(20, rel=1e-3))
     assert estimates("second", training, 900.0) == first
-    assert estimates("only zero", training[:1], 1.0)[1:] == [(20, "missing", 0.0), (21, "test", 0.0)]
+    assert estimates("only zero", training[:1], 1.0)[1:] == [
+        (20, "missing", 0.0),
+        (21, "test", 0.0),
+    ]
     assert estimates("untrained", [], 1.0) == [(20, "missing", None), (21, "test", None)]
 
 
@@ -78,22 +81,29 @@ def area_under_roc(score: np.ndarray, positive: np.ndarray) -> float:
 
 def test_the_low_wind_model_keeps_up_with_speed_alone(spark, large_data, tmp_path):
     report, saved = Report(), f"{tmp_path}/model"
-    table, train, test = splits(jobs.low_wind_day_model(spark, large_data, model_folder=saved, report=report))
+    table, train, test = splits(
+        jobs.low_wind_day_model(spark, large_data, model_folder=saved, report=report)
+    )
 
     low = test.is_low.to_numpy()
-    areas = [area_under_roc(it.to_numpy(), low) for it in (test.low_probability, -test.forecast_wind_speed)]
+    rankings = (test.low_probability, -test.forecast_wind_speed)
+    areas = [area_under_roc(ranking.to_numpy(), low) for ranking in rankings]
     assert areas[0] > areas[1] - 0.05 and table.low_probability.between(0, 1).all()
     assert train.settlement_date.max() < test.settlement_date.min()
     assert tuple(report["scores"].first()) == pytest.approx((len(test), low.sum(), *areas))
 
-    days = frame(spark, "forecast_wind_speed double, forecast_peak_speed double", [(1, 2), (15, 20)])
+    days = frame(
+        spark, "forecast_wind_speed double, forecast_peak_speed double", [(1, 2), (15, 20)]
+    )
     calm, stormy = rows(low_wind.with_low_probability(days, PipelineModel.load(saved)))
     assert calm[-1] > 0.5 > stormy[-1]
 
 
 def daily_tables(folder, wind_by_day: list[int]) -> str:
     noons = [at("2025-01-02T12:00") + timedelta(days=n) for n in range(len(wind_by_day))]
-    readings = [snapshot(noon.isoformat(), WIND=mw, CCGT=900) for noon, mw in zip(noons, wind_by_day)]
+    readings = [
+        snapshot(noon.isoformat(), WIND=mw, CCGT=900) for noon, mw in zip(noons, wind_by_day)
+    ]
     weather = [weather_response(1, [hour(noon, 2.0 * n) for n, noon in enumerate(noons)])]
     too_late = weather_response(2, [hour(noons[0], 30.0)], fetched_at=at("2025-01-02"))
     return write_tables(
@@ -108,7 +118,9 @@ def daily_tables(folder, wind_by_day: list[int]) -> str:
 def test_test_labels_change_no_prediction(spark, tmp_path, job):
     first = rows(job(spark, daily_tables(tmp_path / "a", [10, 50, 400, 900, 1, 1])))
     second = rows(job(spark, daily_tables(tmp_path / "b", [10, 50, 400, 900, 999, 999])))
-    assert [row[1:3] for row in first] == [("train" if n < 4 else "test", 2.0 * n) for n in range(6)]
+    assert [row[1:3] for row in first] == [
+        ("train" if n < 4 else "test", 2.0 * n) for n in range(6)
+    ]
     assert [row[-1] for row in first] == pytest.approx([row[-1] for row in second])
 
 

@@ -21,7 +21,9 @@ from tests.compare import physical_plan, rows
 few_examples = hypothesis_settings(max_examples=10, deadline=None, derandomize=True, database=None)
 
 # Instants on and next to block edges, to both sides of 1970.
-seconds = st.builds(lambda step, nudge: step * 6 * HOUR + nudge, st.integers(-6, 10), st.integers(-1, 1))
+seconds = st.builds(
+    lambda step, nudge: step * 6 * HOUR + nudge, st.integers(-6, 10), st.integers(-1, 1)
+)
 series = st.dictionaries(seconds, st.integers(-1, 1), min_size=5, max_size=40)
 
 
@@ -31,7 +33,9 @@ def timed(spark, values: dict[int, int], time="time", value="value"):
 
 
 def in_seconds(result):
-    return result.withColumns({name: F.unix_seconds(name) for name, kind in result.dtypes if kind == "timestamp"})
+    return result.withColumns(
+        {name: F.unix_seconds(name) for name, kind in result.dtypes if kind == "timestamp"}
+    )
 
 
 @few_examples
@@ -86,7 +90,9 @@ def test_large_groups_keep_their_quantiles_with_few_distinct_values(spark, monke
     values = [(key, value) for key, group in groups.items() for value in [*group, None]]
     table = frame(spark, "key string, value double", values).repartition(7)
     thinned = quantiles.with_quantile_inputs(table, ["key"], {"stand_in": "value"}, fractions)
-    summary = thinned.groupBy("key").agg(F.percentile("stand_in", fractions), F.count_distinct("stand_in"))
+    summary = thinned.groupBy("key").agg(
+        F.percentile("stand_in", fractions), F.count_distinct("stand_in")
+    )
 
     results = {key: figures for key, *figures in summary.collect()}
     for key, group in groups.items():

@@ -40,9 +40,13 @@ POINT_SETS = {
 @pytest.mark.parametrize("name", POINT_SETS)
 def test_nearest_point_is_exact(spark, name):
     extremes = [(90.0, 0.0), (-90.0, 0.0), (0.0, -180.0), (0.0, 180.0)]
-    places = numbered(scatter(5, 200, *GLOBE) + scatter(6, 200, *BRITAIN) + scatter(7, 50, *YARD) + extremes)
+    places = numbered(
+        scatter(5, 200, *GLOBE) + scatter(6, 200, *BRITAIN) + scatter(7, 50, *YARD) + extremes
+    )
     points = numbered(POINT_SETS[name])
-    found = nearest_point(frame(spark, PLACES, places), frame(spark, "weather_points", points), "place_id")
+    found = nearest_point(
+        frame(spark, PLACES, places), frame(spark, "weather_points", points), "place_id"
+    )
     assert_rows(rows(found), brute_force.nearest(places, points))
     assert "NestedLoop" not in physical_plan(found) and "Cartesian" not in physical_plan(found)
 
@@ -107,7 +111,9 @@ def test_stored_sites_form_complexes(spark, medium_data, sites):
     assert_rows(rows(jobs.wind_farm_complexes(spark, medium_data)), list(expected))
 
 
-def test_wind_speed_is_weighted_by_the_capacity_built_by_then(spark, medium_data, sites, nearest_points):
+def test_wind_speed_is_weighted_by_the_capacity_built_by_then(
+    spark, medium_data, sites, nearest_points
+):
     built, hours = {}, {}
     details = rows(sites, "ref_id", "date_operational", "installed_capacity_mw")
     for (_, point, _), (_, day, capacity) in zip(nearest_points, details):
@@ -120,5 +126,7 @@ def test_wind_speed_is_weighted_by_the_capacity_built_by_then(spark, medium_data
     expected = []
     for time, terms in hours.items():
         count, speeds, weights, weighted = map(sum, zip(*terms))
-        expected.append((time, count, speeds / count, weights, weighted / weights if weights else None))
+        expected.append(
+            (time, count, speeds / count, weights, weighted / weights if weights else None)
+        )
     assert_rows(rows(capacity_weighted_wind_speed(spark, medium_data)), expected)

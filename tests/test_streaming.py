@@ -65,7 +65,9 @@ def test_a_region_that_loses_its_last_site_disappears(spark, tmp_path):
 def test_a_running_query_joins_two_spells_when_the_hour_between_arrives(spark, tmp_path):
     deliver(tmp_path, "weather_responses", [])
     view, lengths = CalmSpells(spark, f"{tmp_path}/view"), []
-    query = view.start(read_inbox(spark, f"{tmp_path}/weather_responses.parquet", "weather_responses"))
+    query = view.start(
+        read_inbox(spark, f"{tmp_path}/weather_responses.parquet", "weather_responses")
+    )
     try:
         for times in (["01T22", "01T23", "02T01"], ["02T00"]):
             calm = weather_response(1, [hour(f"2025-01-{time}", 1.0) for time in times])
@@ -81,7 +83,12 @@ def test_a_running_query_joins_two_spells_when_the_hour_between_arrives(spark, t
     ("job", "view", "validation", "feed"),
     [
         (jobs.stream_feed_ingest, DistinctReadings, "feed_response_validation", "true"),
-        (jobs.stream_latest_forecast, LatestForecast, "weather_response_validation", "feed = 'forecast'"),
+        (
+            jobs.stream_latest_forecast,
+            LatestForecast,
+            "weather_response_validation",
+            "feed = 'forecast'",
+        ),
     ],
 )
 def test_refused_responses_are_kept_over_several_deliveries(

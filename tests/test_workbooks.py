@@ -28,7 +28,9 @@ def test_records_survive_a_round_trip_whatever_the_column_order(spark, tmp_path,
     header, *body = sheet_rows(*records)
     sheet = [["Extra"] * 20 + header[::-1] + ["Ref ID"], [], ["only a note"]]
     sheet += [[None] * 20 + row[::-1] + [-1] for row in body]
-    found = rows(scan(spark, tmp_path, workbook(sheet, shared=shared)), "sheet_row", *REGISTER_COLUMNS)
+    found = rows(
+        scan(spark, tmp_path, workbook(sheet, shared=shared)), "sheet_row", *REGISTER_COLUMNS
+    )
     expected = [
         (number, *[None if value == "" else value for value in map(record.get, REGISTER_COLUMNS)])
         for number, record in enumerate(records, start=4)
@@ -37,7 +39,9 @@ def test_records_survive_a_round_trip_whatever_the_column_order(spark, tmp_path,
 
 
 def test_cells_that_do_not_fit_their_column_are_null(spark, tmp_path):
-    runs = RawCell('t="inlineStr"><is><r><t>A &amp;</t></r><r><t> B</t></r><rPh><t>x</t></rPh></is>')
+    runs = RawCell(
+        't="inlineStr"><is><r><t>A &amp;</t></r><r><t> B</t></r><rPh><t>x</t></rPh></is>'
+    )
     cases = [
         ("ref_id", 2**53 + 1, 2**53 + 1),
         ("ref_id", "12.0", 12),
@@ -151,7 +155,9 @@ def test_stored_workbooks_agree_with_a_second_reader(spark, large_data):
     verdicts = jobs.register_workbook_validation(spark, large_data)
     counts = Counter(dict(rows(verdicts.where("verdict = 'ok'"), "workbook_id", "record_count")))
     bodies = rows(read_table(spark, large_data, "register_workbooks"), "workbook_id", "body")
-    expected = [(key, *row) for key, body in bodies if key in counts for row in stored_records(body)]
+    expected = [
+        (key, *row) for key, body in bodies if key in counts for row in stored_records(body)
+    ]
     found = jobs.register_workbook_scan(spark, large_data)
     assert_rows(rows(found, "workbook_id", "sheet_row", *REGISTER_COLUMNS), expected)
     assert Counter(row[0] for row in expected) == counts and len(counts) > 0.9 * len(bodies)
