@@ -1,7 +1,6 @@
 """K-means clusters of wind sites, so that a few weather points can stand for the whole fleet."""
 
 import json
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -21,7 +20,8 @@ CLUSTER_COUNT = 80
 SEED = 0
 MAX_ITERATIONS = 40
 
-_POINTS_PER_TASK = 25_000
+_POINTS_PER_TASK = 100_000
+_MIN_TASKS = 8
 
 
 def _vector() -> Column:
@@ -38,7 +38,7 @@ def _training_points(featured: DataFrame, site_count: int) -> DataFrame:
     return (
         featured.groupBy(*identity, "latitude_z", "longitude_z")
         .agg(F.count("*").alias("weight"))
-        .repartition(math.ceil(site_count / _POINTS_PER_TASK), *identity)
+        .repartition(max(site_count // _POINTS_PER_TASK, _MIN_TASKS), *identity)
         .sortWithinPartitions(*identity)
         .select(_vector().alias("features"), "weight")
     )

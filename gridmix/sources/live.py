@@ -57,11 +57,9 @@ def weather_calls(planned: DataFrame, endpoints: Endpoints) -> DataFrame:
 
 def register_call(spark: SparkSession, endpoints: Endpoints) -> DataFrame:
     """The one request for an extract of the register."""
-    return spark.range(1).select(
-        F.lit(endpoints.register).alias("url"),
-        F.lit(endpoints.register.rpartition("/")[2]).alias("source_file"),
-        F.lit(endpoints.register_extract_date).alias("extract_date"),
-    )
+    url = endpoints.register
+    call = (url, url.rpartition("/")[2], endpoints.register_extract_date)
+    return spark.createDataFrame([call], "url string, source_file string, extract_date date")
 
 
 def download_all(

@@ -40,6 +40,7 @@ _DAMAGE = (
     ValueError,
 )
 _ROWS_PER_BATCH = 10_000
+_LAST_ROW = 2**20
 
 Cells = dict[int, tuple[str, bool]]
 
@@ -63,7 +64,7 @@ def _locate(archive: zipfile.ZipFile, sheet: str) -> tuple[str | None, list[str]
     for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship"):
         part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
         parts[link.attrib["Id"]] = part
-        if link.get("Type", "").endswith("/sharedStrings"):
+        if link.get("Type", "").endswith("/sharedStrings") and part in archive.namelist():
             strings = [_joined_runs(item) for item in _elements(archive, part, "si")]
     for entry in _elements(archive, "xl/workbook.xml", "sheet"):
         if entry.get("name") == sheet:
@@ -72,9 +73,9 @@ def _locate(archive: zipfile.ZipFile, sheet: str) -> tuple[str | None, list[str]
     return None, strings
 
 
-def _column_number(reference: str) -> int:
+def _column_number(address: str) -> int:
     number = 0
-    for letter in reference.rstrip("0123456789"):
+    for letter in address.rstrip("0123456789"):
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 
@@ -84,6 +85,8 @@ def _rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[t
     row_number = 0
     for row in _elements(archive, part, "row"):
         row_number, column, cells = int(row.get("r", row_number + 1)), 0, {}
+        if not HEADER_ROW <= row_number <= _LAST_ROW:
+            raise ValueError(f"a sheet cannot have a row {row_number}")
         for cell in row:
             column = _column_number(cell.get("r", "")) or column + 1
             kind, text = cell.get("t", "n"), cell.findtext("{*}v")

@@ -11,7 +11,7 @@ Nothing is ever changed or removed. A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 from urllib.parse import quote, unquote
 
@@ -55,9 +55,8 @@ def _narrowed(writes: list[dict], keep: Callable[[int], bool]) -> list[dict]:
     return narrowed
 
 
-def _in_slices(writes: list[dict]) -> str:
-    numbers = sorted({number for write in writes for number in write["slices"]})
-    return f"{_SLICE} IN ({', '.join(map(str, numbers))})"
+def _in_slices(numbers: Iterable[int]) -> str:
+    return f"{_SLICE} IN ({', '.join(map(str, sorted(set(numbers)))) or 'NULL'})"
 
 
 class Table:
@@ -143,7 +142,7 @@ class Table:
             self._write(rows, label, [])
 
     def replace(self, slices: Collection[int], rows: DataFrame, label: str = "") -> None:
-        """Put rows in the place of the slices they lie in, and leave all others as written."""
+        """Replace some slices by the rows that lie in them, and leave all others as written."""
         if not self._has(label):
             replaced = set(slices)
             kept = _narrowed(self._writes, lambda number: number not in replaced)
@@ -182,8 +181,9 @@ class Table:
         partly = [write for write in writes if not write["whole"]]
         if partly:
             # The first condition lets the reader skip row groups; the second is the exact one.
-            cases = " ".join(f"WHEN '{write['id']}' THEN {_in_slices([write])}" for write in partly)
-            rows = rows.where(_in_slices(writes)).where(f"CASE {_WRITE} {cases} ELSE true END")
+            anywhere = _in_slices(number for write in writes for number in write["slices"])
+            cases = [f"WHEN '{write['id']}' THEN {_in_slices(write['slices'])}" for write in partly]
+            rows = rows.where(anywhere).where(f"CASE {_WRITE} {' '.join(cases)} ELSE true END")
         return rows.select(*schema.names)
 
     def _write(
@@ -195,6 +195,8 @@ class Table:
             stored, layout, slices = rows.withColumn(_SLICE, F.lit(0)), self._partition_by, [0]
         else:
             stored, layout = rows.withColumn(_SLICE, self._slice_by), [*self._partition_by, _SLICE]
+        if slices is not None:
+            stored = stored.where(_in_slices(slices))
         if layout:
             # Unlike a repartition, a rebalance spreads one oversized day over many tasks.
             stored = stored.hint("rebalance", *layout).sortWithinPartitions(*layout)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from gridmix.sites.register import is_wind_site, zero_missing_capacity
 from gridmix.sites.stores import newest_records
-from gridmix.storage.table import by_hash
 from gridmix.storage.workspace import cached
 from gridmix.streaming.base import LiveView
 
@@ -38,28 +37,30 @@ def _by_region(rows: DataFrame) -> DataFrame:
 
 
 class RegionalCapacity(LiveView):
-    """From register changes, the wind sites and capacity of each region."""
+    """From register changes, the wind sites and capacity of each region.
+
+    A narrow log of the records' versions tells what a changed record added before.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.records = self._table("records", by_hash("ref_id"))
+        self.versions = self._table("versions")
         self.totals = self._table("totals")
 
     def start_from(self, register: DataFrame) -> None:
         """Store the base register and its totals, unless that has been done."""
         base = _contributions(register.withColumn("extract_date", F.lit(None).cast("date")))
-        self.records.append(base, _BASE)
+        self.versions.append(base, _BASE)
         self.totals.append(_by_region(base), _BASE)
 
     def apply(self, delivery: DataFrame, label: str) -> None:
         with cached(newest_records(_contributions(delivery))) as changes:
-            nearby = self.records.read(self.records.slices_of(changes))
-            before = nearby.join(changes, "ref_id", "semi")
+            before = newest_records(self.versions.read().join(changes, "ref_id", "semi"))
             after = newest_records(before.unionByName(changes))
             moves = _signed(after).union(_signed(before, taken_back=True))
-            # The totals are written first, because they need the records as they were.
+            # The totals are written first, because they need the log as it was.
             self.totals.overwrite(_by_region(self.totals.read().union(moves)), label)
-            self.records.merge(changes, newest_records, label)
+            self.versions.append(changes, label)
 
     def read(self) -> DataFrame:
         return self.totals.read().withColumn("capacity_mw", F.col("capacity_mw").cast("double"))

@@ -7,7 +7,7 @@ from gridmix.functions.times import HOUR, utc_date
 from gridmix.operators.runs import find_runs
 from gridmix.sources import weather
 from gridmix.sources.verdicts import without_accepted_bodies
-from gridmix.storage.table import by_day, by_hash
+from gridmix.storage.table import by_day
 from gridmix.storage.workspace import cached
 from gridmix.streaming.base import LiveView
 from gridmix.weather.observations import POINT_HOUR, HourlyWeatherStore
@@ -51,8 +51,8 @@ class CalmSpells(LiveView):
     def __init__(self, spark: SparkSession, folder: str, calm_below: float = CUT_IN_SPEED):
         super().__init__(spark, folder)
         self.calm_below = calm_below
-        self.calm_hours = self._table("calm_hours", by_hash("point_id"))
-        self.spells = self._table("spells", by_hash("point_id"))
+        self.calm_hours = self._table("calm_hours", by_day(utc_date("hour_time")))
+        self.spells = self._table("spells", by_day(utc_date("first_hour")))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         calm = weather.observed_hours(stream).where(F.col("wind_speed") < self.calm_below)
@@ -60,20 +60,33 @@ class CalmSpells(LiveView):
 
     def apply(self, delivery: DataFrame, label: str) -> None:
         self.calm_hours.merge(_lowest_speeds(delivery), _lowest_speeds, label)
-        touched = self.calm_hours.slices_from(label)
+        first_days, needed_days = self._days_to_redo(set(self.calm_hours.slices_from(label)))
         runs = find_runs(
-            self.calm_hours.read(touched),
+            self.calm_hours.read(needed_days),
             "hour_time",
             keys=["point_id"],
             max_step=HOUR,
             measures={"wind_speed": F.min},
         )
         spells = runs.toDF("point_id", "first_hour", "last_hour", "hour_count", "min_wind_speed")
-        self.spells.replace(touched, spells, label)
+        self.spells.replace(first_days, spells, label)
 
     def read(self) -> DataFrame:
         return self.spells.read()
 
+    def _days_to_redo(self, touched: set[int]) -> tuple[set[int], set[int]]:
+        """The days on which a spell that may change begins, and the days that such spells need."""
+        reach = {}
+        if self.spells.exists():
+            first, last = by_day(utc_date("first_hour")), by_day(utc_date("last_hour"))
+            reach = dict(self.spells.read().groupBy(first).agg(F.max(last)).collect())
+        # A new hour can join a spell that begins the day after, or one that ends the day before.
+        first_days = touched | {day + 1 for day in touched}
+        first_days |= {day for day in reach if not touched.isdisjoint(range(day, reach[day] + 2))}
+        # The day before tells whether an hour really is the first of its spell.
+        spans = [range(day - 1, reach.get(day, day) + 1) for day in first_days]
+        return first_days, set().union(*spans)
+
 
 def reported_speeds(forecast_responses: DataFrame, weather_responses: DataFrame) -> DataFrame:
     """The hours of both kinds of response as one table. Observed hours have no ``lead_hours``."""

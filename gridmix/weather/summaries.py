@@ -18,7 +18,10 @@ _CANCELLED = 1e-6
 
 
 def daily_weather(observations: DataFrame) -> DataFrame:
-    """Each point's weather per UTC day. Directions are averaged as vectors, weighted by speed."""
+    """Each point's weather per UTC day. Directions are averaged as vectors, weighted by speed.
+
+    However often a point was fetched, a day has one observation per hour for the median to hold.
+    """
     speed, direction = F.col("wind_speed"), F.radians("wind_direction")
     east, north = F.sum(speed * F.sin(direction)), F.sum(speed * F.cos(direction))
     bearing = F.round(F.pmod(F.degrees(F.atan2(east, north)), 360), 3) % 360

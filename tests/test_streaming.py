@@ -1,7 +1,7 @@
 """Streaming jobs end at their batch definition, however they are fed and wherever they stop."""
 
 import random
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -11,7 +11,7 @@ from gridmix.streaming.base import read_inbox
 from gridmix.streaming.generation import DistinctReadings
 from gridmix.streaming.weather import CalmSpells, LatestForecast
 from tests.awkward import awkward_tables
-from tests.builders import deliver, hour, site, snapshot, weather_response, write_tables
+from tests.builders import at, deliver, hour, site, snapshot, weather_response, write_tables
 from tests.compare import assert_same, rows, run_sql
 
 STREAMS = [name for name in catalog.jobs() if name.startswith("stream_")]
@@ -62,6 +62,26 @@ def test_a_region_that_loses_its_last_site_disappears(spark, tmp_path):
     assert rows(jobs.stream_register_capacity(spark, data)) == [(None, 2, 10.1)]
 
 
+def test_long_spells_are_mended_from_the_few_days_that_a_delivery_touches(spark, tmp_path):
+    # Hours from the first midnight. Later deliveries close the gaps at and next to midnights.
+    deliveries = [
+        [*range(5, 72), *range(73, 119), *range(120, 200), *range(230, 300)],
+        [119],
+        [72],
+        [400],
+        [200, 229],
+    ]
+    data, folder = str(tmp_path / "data"), f"{tmp_path}/view"
+    for number, offsets in enumerate(deliveries):
+        hours = [hour(at("2025-01-01") + timedelta(hours=it), 3 - number / 2) for it in offsets]
+        deliver(data, "weather_responses", [weather_response(number, hours)])
+        deliver(data, "forecast_responses", [])
+        spells = jobs.stream_calm_spells(spark, data, folder=folder)
+        assert_same(spells, run_sql(catalog.sql_definitions()["stream_calm_spells"], data))
+    written_by_fourth = CalmSpells(spark, folder).spells.read(label="delivery-3")
+    assert rows(written_by_fourth, "hour_count") == [(1,)]
+
+
 def test_a_running_query_joins_two_spells_when_the_hour_between_arrives(spark, tmp_path):
     deliver(tmp_path, "weather_responses", [])
     view, lengths = CalmSpells(spark, f"{tmp_path}/view"), []

@@ -1,6 +1,7 @@
 """Register workbooks. The damaged files are made up for these tests."""
 
 import io
+import random
 import zipfile
 from collections import Counter
 from datetime import date, timedelta
@@ -67,6 +68,18 @@ def test_cells_that_do_not_fit_their_column_are_null(spark, tmp_path):
     assert [row[name] for row, (name, _, _) in zip(found, cases)] == [it for _, _, it in cases]
 
 
+def test_no_damage_to_one_file_stops_the_others(spark, tmp_path):
+    rng, whole, files = random.Random(0), workbook(sheet_rows(site(1))), []
+    for number in range(5000):
+        damaged = bytearray(whole)
+        for _ in range(rng.randint(1, 3)):
+            damaged[rng.randrange(len(whole))] = rng.choice((0, 12, 14, 255, rng.randrange(256)))
+        files.append(workbook_row(number, bytes(damaged)))
+    data = write_tables(tmp_path, register_workbooks=files)
+    verdicts = Counter(rows(jobs.register_workbook_validation(spark, data), "verdict"))
+    assert verdicts.total() == 5000 and set(verdicts) == {("ok",), ("unreadable",)}
+
+
 @pytest.fixture(scope="module")
 def mixed(spark, tmp_path_factory) -> str:
     sites = [site(None, x_coordinate=1000.0 * n) for n in range(3)]
