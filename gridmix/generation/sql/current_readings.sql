@@ -4,4 +4,5 @@ SELECT started AS start_time, published AS publish_time, fuel_type, fuel_group,
     generation
 FROM named_readings
 WHERE started IS NOT NULL AND published IS NOT NULL AND generation IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY started, fuel_type ORDER BY published DESC, generation DESC) = 1
+QUALIFY row_number()
+    OVER (PARTITION BY started, fuel_type ORDER BY published DESC, generation DESC) = 1

@@ -7,7 +7,8 @@ WITH missed AS (
 )
 SELECT midnight::DATE AS publish_date, count(DISTINCT fuel_type) AS fuel_count,
     strftime(greatest(min(earliest), midnight), '%Y-%m-%dT%H:%M:%SZ') AS publish_from,
-    strftime(least(max(latest), midnight + INTERVAL 86399 SECOND), '%Y-%m-%dT%H:%M:%SZ') AS publish_to,
+    strftime(least(max(latest), midnight + INTERVAL 86399 SECOND), '%Y-%m-%dT%H:%M:%SZ')
+        AS publish_to,
     'publishDateTimeFrom=' || publish_from || '&publishDateTimeTo=' || publish_to AS query_string
 FROM missed
 GROUP BY midnight

@@ -1,6 +1,7 @@
 -- uses: hourly_levels
 SELECT *,
-    energy_mwh / nullif(max(energy_mwh) FILTER (detail = 'month') OVER (PARTITION BY month_start), 0)
+    energy_mwh / nullif(max(energy_mwh) FILTER (detail = 'month')
+        OVER (PARTITION BY month_start), 0)
         AS share_of_month
 FROM (
     SELECT date_trunc('month', hour_start)::DATE AS month_start,

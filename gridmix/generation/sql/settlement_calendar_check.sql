@@ -7,8 +7,9 @@ WITH filings AS (
     GROUP BY started, settlement_date, day, settlement_period
 )
 SELECT started AS start_time, settlement_date, settlement_period, expected_date,
-    floor((epoch(started) - epoch(timezone('Europe/London', expected_date::TIMESTAMP))) / 1800)::INT + 1
-        AS expected_period,
+    1 + floor(
+        (epoch(started) - epoch(timezone('Europe/London', expected_date::TIMESTAMP))) / 1800
+    )::INT AS expected_period,
     row_count
 FROM filings
 WHERE day IS DISTINCT FROM expected_date OR settlement_period IS DISTINCT FROM expected_period

@@ -5,7 +5,8 @@ FROM (
     SELECT * FROM named_readings
     WHERE COLUMNS(['day', 'started', 'published', 'settlement_period', 'generation']) IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY day, settlement_period, started, fuel_type ORDER BY published DESC, generation DESC
+        PARTITION BY day, settlement_period, started, fuel_type ORDER BY published DESC,
+            generation DESC
     ) = 1
 )
 GROUP BY day, settlement_period, fuel_name

@@ -7,7 +7,8 @@ WITH years AS (
     WHERE wind_mw IS NOT NULL AND domestic_mw > 0
     GROUP BY utc_year
 ), places AS (
-    SELECT *, (time_count - 1) * step // 100 + 1 AS place, least(place + 1, time_count) AS next_place,
+    SELECT *, (time_count - 1) * step // 100 + 1 AS place,
+        least(place + 1, time_count) AS next_place,
         (time_count - 1) * step % 100 / 100 AS beyond
     FROM years, generate_series(0, 100) AS steps(step)
 )

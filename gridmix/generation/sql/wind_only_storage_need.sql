@@ -6,12 +6,14 @@ WITH balances AS (
     FROM wind_hours, unnest([3, 5, 10]) AS multiples(wind_multiple)
 ), deficits AS (
     SELECT *,
-        (balance - least(min(balance) OVER (PARTITION BY wind_multiple ORDER BY hour_start), 0))::DOUBLE
+        (balance - least(min(balance)
+            OVER (PARTITION BY wind_multiple ORDER BY hour_start), 0))::DOUBLE
             AS deficit
     FROM balances
 )
 SELECT wind_multiple, hour_start::DATE AS deficit_date, max(deficit) AS peak_deficit_mwh,
     arg_max(deficit, hour_start) AS closing_deficit_mwh,
-    max(peak_deficit_mwh) OVER (PARTITION BY wind_multiple ORDER BY deficit_date) AS storage_needed_mwh
+    max(peak_deficit_mwh)
+        OVER (PARTITION BY wind_multiple ORDER BY deficit_date) AS storage_needed_mwh
 FROM deficits
 GROUP BY wind_multiple, deficit_date

@@ -1,4 +1,4 @@
-"""Holding rows out of training, so that a model is judged on what it has not seen."""
+"""Holding rows out of training, so that a model is tested on what it has not seen."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

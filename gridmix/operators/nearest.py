@@ -55,6 +55,8 @@ def _plan_descent(spots: DataFrame) -> tuple[dict[int, int], int]:
         .agg(F.count("*"), F.max("count"))
         .collect()
     )
+    # Begin at the last level with few cells, pass over levels that split nothing, and stop once
+    # every cell has few points.
     visited: dict[int, int] = {}
     for level, cells, fullest in sorted(levels):
         if cells <= _FAN_OUT:

@@ -86,6 +86,7 @@ def _cut_boxes(pairs: DataFrame, spots: DataFrame, side: float) -> DataFrame:
 
 
 def _linked_cells(cells: DataFrame, spots: DataFrame, distance: float) -> DataFrame:
+    """One edge for each two cells that have points within the distance of each other."""
     sure = _must_link(distance)
     sparse = F.col("a.n") <= _DIRECT_PAIRS / F.col("b.n")
     pairs, side, links = _neighbouring_cells(cells), distance * _CELL_SIDE, []
@@ -109,6 +110,7 @@ def with_linked_groups(
     """
     placed = points.withColumns({"_x": F.col(x), "_y": F.col(y)})
     placed = placed.withColumn("cell", _box_key(distance * _CELL_SIDE))
+    # Points collapse to distinct spots, and spots to cells. Each is named by its lowest key.
     members = [F.min("node").alias("node"), F.sum("size").alias("size")]
     singles = placed.select("cell", "_x", "_y", F.col(key).alias("node"), F.lit(1).alias("size"))
     spots = checkpointed(singles.groupBy("cell", "_x", "_y").agg(*members))

@@ -11,7 +11,7 @@ and sorting with limited storage*, 1980).
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmix.operators.joins import attach, broadcast_if_small
@@ -33,10 +33,18 @@ def _bracket_edges(fractions: Sequence[float], margin: float) -> list[float]:
     return edges
 
 
-def _snapped(value: Column, edges: Column) -> Column:
-    passed = F.size(F.filter(edges, lambda edge: edge <= value))
+def _snap(rows: DataFrame, new: str, old: str, edge_count: int) -> DataFrame:
+    """Copy a column, moving each value that lies outside its row's brackets onto an edge."""
+    value, edges, passed = F.col(old), F.col(f"_edges_{old}"), F.col("_passed")
+    # A binary search for the number of edges at or below the value, which is odd inside a bracket.
+    rows = rows.withColumn("_passed", F.lit(0))
+    for power in reversed(range(edge_count.bit_length())):
+        further = passed + 2**power
+        reached = F.get(edges, further - 1) <= value
+        rows = rows.withColumn("_passed", F.when(reached, further).otherwise(passed))
     outside = value.isNotNull() & edges.isNotNull() & (passed % 2 == 0)
-    return F.when(outside, F.element_at(edges, F.greatest(passed, F.lit(1)))).otherwise(value)
+    snapped = F.when(outside, F.get(edges, F.greatest(passed - 1, F.lit(0)))).otherwise(value)
+    return rows.withColumn(new, snapped).drop("_passed")
 
 
 def with_quantile_inputs(
@@ -62,7 +70,7 @@ def with_quantile_inputs(
     most_groups = large_rows // PLAIN_GROUP_ROWS
     accuracy = min(math.isqrt(largest * len(fractions)), PLAIN_GROUP_ROWS)
     # One part for the sketch's error, and two for the neighbouring ranks that are interpolated.
-    edges = F.lit(_bracket_edges(fractions, margin=3 / accuracy))
+    edges = _bracket_edges(fractions, margin=3 / accuracy)
     sketches = {
         f"_edges_{old}": F.when(
             F.count(old) > PLAIN_GROUP_ROWS, F.percentile_approx(old, edges, accuracy)
@@ -75,6 +83,7 @@ def with_quantile_inputs(
         .agg(*[sketch.alias(name) for name, sketch in sketches.items()])
         .dropna("all", subset=list(sketches))
     )
-    snapped = {new: _snapped(F.col(old), F.col(f"_edges_{old}")) for new, old in columns.items()}
-    bracketed = attach(rows, broadcast_if_small(brackets, most_groups), keys, "left")
-    return bracketed.withColumns(snapped).drop(*sketches)
+    rows = attach(rows, broadcast_if_small(brackets, most_groups), keys, "left")
+    for new, old in columns.items():
+        rows = _snap(rows, new, old, len(edges))
+    return rows.drop(*sketches)

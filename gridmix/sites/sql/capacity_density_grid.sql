@@ -1,6 +1,7 @@
 -- uses: running_sites
 WITH squares AS (
-    SELECT floor(x_coordinate / 10000)::BIGINT AS cell_x, floor(y_coordinate / 10000)::BIGINT AS cell_y,
+    SELECT floor(x_coordinate / 10000)::BIGINT AS cell_x,
+        floor(y_coordinate / 10000)::BIGINT AS cell_y,
         count(*) AS site_count, sum(installed_capacity_mw) AS capacity_mw,
         first(ref_id ORDER BY installed_capacity_mw DESC, ref_id) AS largest_ref_id
     FROM running_sites

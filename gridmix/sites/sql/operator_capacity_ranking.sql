@@ -1,6 +1,7 @@
 -- uses: running_sites
 SELECT country,
-    (row_number() OVER (PARTITION BY country ORDER BY round(capacity_mw, 3) DESC, operator_key))::INT
+    (row_number()
+        OVER (PARTITION BY country ORDER BY round(capacity_mw, 3) DESC, operator_key))::INT
         AS operator_rank,
     operator_key, site_count, capacity_mw, country_share
 FROM (

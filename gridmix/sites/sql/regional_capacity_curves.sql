@@ -7,7 +7,8 @@ WITH months AS (
     GROUP BY region, technology_type
 )
 SELECT m.region, m.technology_type, month_end,
-    coalesce(sum(installed_capacity_mw) FILTER (last_day(date_operational) = month_end), 0) AS added_mw,
+    coalesce(sum(installed_capacity_mw) FILTER (last_day(date_operational) = month_end), 0)
+        AS added_mw,
     count(*) AS site_count, sum(installed_capacity_mw) AS cumulative_installed_capacity_mw
 FROM months AS m
 JOIN running_sites AS s ON s.region IS NOT DISTINCT FROM m.region

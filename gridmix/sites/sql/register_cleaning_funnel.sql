@@ -1,4 +1,5 @@
-SELECT stage, outcome, count(ref_id) AS record_count, coalesce(sum(installed_capacity_mw), 0) AS capacity_mw
+SELECT stage, outcome, count(ref_id) AS record_count,
+    coalesce(sum(installed_capacity_mw), 0) AS capacity_mw
 FROM (
     VALUES (1, 'not_operational'), (2, 'not_wind'), (3, 'no_coordinates'), (4, 'no_date'),
         (5, 'kept_zero_filled'), (6, 'kept')

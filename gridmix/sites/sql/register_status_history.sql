@@ -12,6 +12,7 @@ WITH versions AS (
         OR development_status IS DISTINCT FROM lag(development_status) OVER in_order
         OR installed_capacity_mw IS DISTINCT FROM lag(installed_capacity_mw) OVER in_order
 )
-SELECT ref_id, valid_from, lead(valid_from) OVER (PARTITION BY ref_id ORDER BY valid_from) AS valid_to,
+SELECT ref_id, valid_from,
+    lead(valid_from) OVER (PARTITION BY ref_id ORDER BY valid_from) AS valid_to,
     development_status, installed_capacity_mw
 FROM openings

@@ -27,7 +27,7 @@ OUTCOME = pa.schema(
 )
 
 _TIMEOUT_SECONDS = 60
-_BODIES_PER_BATCH = 64
+_BYTES_PER_BATCH = 16 * 2**20
 
 
 def http_source(request: dict, attempt: int, credential: str | None) -> Answer:
@@ -62,13 +62,17 @@ class Service:
     def fetch_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add the columns of ``OUTCOME`` to requests. A failed call keeps no body."""
         for batch in batches:
-            for start in range(0, len(batch), _BODIES_PER_BATCH):
-                requests = batch.slice(start, _BODIES_PER_BATCH)
-                outcomes = [self._fetch(request) for request in requests.to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    requests.columns + pa.RecordBatch.from_pylist(outcomes, OUTCOME).columns,
-                    requests.schema.names + OUTCOME.names,
-                )
+            outcomes, size = [], 0
+            for done, request in enumerate(batch.to_pylist(), start=1):
+                outcomes.append(self._fetch(request))
+                size += len(outcomes[-1].get("body") or b"")
+                if size >= _BYTES_PER_BATCH or done == len(batch):
+                    requests = batch.slice(done - len(outcomes), len(outcomes))
+                    yield pa.RecordBatch.from_arrays(
+                        requests.columns + pa.RecordBatch.from_pylist(outcomes, OUTCOME).columns,
+                        requests.schema.names + OUTCOME.names,
+                    )
+                    outcomes, size = [], 0
 
     def _fetch(self, request: dict) -> dict:
         outcome = {"attempt_count": 0}

@@ -29,7 +29,7 @@ def _requests_and_points(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def _quarantined(verdicts: DataFrame, report: Report | None) -> DataFrame:
-    """Set the refused responses aside with their bodies, in the same pass that judges them."""
+    """Set the refused responses aside with their bodies, in the same pass that checks them."""
     verdicts = checkpointed(without_accepted_bodies(verdicts))
     (report or Report()).refuse("quarantine", refused(verdicts))
     return verdicts
@@ -149,12 +149,12 @@ def weather_response_validation(
 ) -> DataFrame:
     """A verdict on every past and forecast weather response. Refused ones are quarantined whole."""
 
-    def judged(feed: str, table: str, metrics: weather.Metrics) -> DataFrame:
+    def checked(feed: str, table: str, metrics: weather.Metrics) -> DataFrame:
         screened = weather.screen_weather(read_payloads(spark, data_dir, table), metrics)
         return screened.drop("hours").withColumn("feed", F.lit(feed))
 
-    history = judged("history", "weather_responses", weather.HISTORY_METRICS)
-    forecast = judged("forecast", "forecast_responses", weather.FORECAST_METRICS)
+    history = checked("history", "weather_responses", weather.HISTORY_METRICS)
+    forecast = checked("forecast", "forecast_responses", weather.FORECAST_METRICS)
     verdicts = _quarantined(history.unionByName(forecast), report)
     return verdicts.select("feed", "response_id", "verdict", "metric", "hour_count")
 

@@ -11,7 +11,8 @@ WITH checks AS (
             OR json_type(item, '$.generation') NOT IN ('BIGINT', 'UBIGINT', 'NULL')
             OR ((item ->> 'settlementPeriod') IS NOT NULL
                 AND try_cast(item ->> 'settlementPeriod' AS INT) IS NULL)
-            OR ((item ->> 'generation') IS NOT NULL AND try_cast(item ->> 'generation' AS BIGINT) IS NULL)
+            OR ((item ->> 'generation') IS NOT NULL
+                AND try_cast(item ->> 'generation' AS BIGINT) IS NULL)
         ) AS has_bad_type
     FROM feed_items
     GROUP BY response_id

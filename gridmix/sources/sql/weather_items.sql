@@ -4,7 +4,8 @@ SELECT *,
     CASE WHEN regexp_full_match(item ->> 'time', '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\+00:00')
          THEN try_strptime(item ->> 'time', '%Y-%m-%dT%H:%M:%S+00:00') END AS hour_time,
     list_position([
-        coalesce(json_type(item, '$.' || name || '.sg') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'NULL'), false)
+        coalesce(json_type(item, '$.' || name || '.sg'), 'ABSENT')
+            IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'NULL')
         FOR name IN metrics
     ], false) AS first_lacking
 FROM (

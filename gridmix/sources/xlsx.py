@@ -45,15 +45,21 @@ _LAST_ROW = 2**20
 Cells = dict[int, tuple[str, bool]]
 
 
+def _namespace(element: ElementTree.Element) -> str:
+    return element.tag[: element.tag.find("}") + 1]
+
+
 def _joined_runs(element: ElementTree.Element) -> str:
-    pieces = element.findall("{*}t") + element.findall("{*}r/{*}t")
-    return "".join(piece.text or "" for piece in pieces)
+    space = _namespace(element)
+    pieces = [element, *element.findall(space + "r")]
+    return "".join(piece.findtext(space + "t", "") for piece in pieces)
 
 
 def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+    ending = "}" + tag
     with archive.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if element.tag.rpartition("}")[2] == tag:
+            if element.tag.endswith(ending) or element.tag == tag:
                 yield element
                 element.clear()
 
@@ -84,14 +90,15 @@ def _rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[t
     """Each row's number and non-empty cells. Rows and cells without an address follow the last."""
     row_number = 0
     for row in _elements(archive, part, "row"):
-        row_number, column, cells = int(row.get("r", row_number + 1)), 0, {}
+        row_number = int(row.get("r", row_number + 1))
         if not HEADER_ROW <= row_number <= _LAST_ROW:
             raise ValueError(f"a sheet cannot have a row {row_number}")
+        space, column, cells = _namespace(row), 0, {}
         for cell in row:
             column = _column_number(cell.get("r", "")) or column + 1
-            kind, text = cell.get("t", "n"), cell.findtext("{*}v")
+            kind, text = cell.get("t", "n"), cell.findtext(space + "v")
             if kind == "inlineStr":
-                text = "".join(map(_joined_runs, cell.findall("{*}is")))
+                text = "".join(map(_joined_runs, cell.findall(space + "is")))
             elif kind == "s" and text:
                 text = strings[int(text)]
             elif kind == "b" and text:

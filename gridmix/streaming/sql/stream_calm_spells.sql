@@ -9,7 +9,8 @@ WITH calm AS (
 SELECT point_id, min(hour_time) AS first_hour, max(hour_time) AS last_hour, count(*) AS hour_count,
     min(lowest) AS min_wind_speed
 FROM (
-    SELECT *, count(*) FILTER (step > INTERVAL 1 HOUR) OVER (PARTITION BY point_id ORDER BY hour_time) AS spell
+    SELECT *, count(*) FILTER (step > INTERVAL 1 HOUR)
+        OVER (PARTITION BY point_id ORDER BY hour_time) AS spell
     FROM calm
 )
 GROUP BY point_id, spell

@@ -1,6 +1,7 @@
 -- uses: observations
 WITH grid AS (
-    SELECT DISTINCT point_id, hour_time::DATE + to_hours(unnest(range(24))) AS hour_time FROM observations
+    SELECT DISTINCT point_id, hour_time::DATE + to_hours(unnest(range(24))) AS hour_time
+    FROM observations
 )
 SELECT grid.point_id, grid.hour_time, arg_max(seen.wind_speed, seen.hour_time) AS wind_speed,
     max(seen.hour_time) AS source_time, coalesce(source_time < grid.hour_time, false) AS carried

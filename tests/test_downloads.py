@@ -9,6 +9,7 @@ import uuid
 from datetime import UTC, date, datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from gridmix.plans.lake import Lake
@@ -122,6 +123,13 @@ def test_a_stopped_download_keeps_its_finished_waves(spark, tmp_path, stop_at_wr
     assert outcomes.where("succeeded").count() == Table(spark, store).read().count() == 30
 
 
+def test_large_bodies_leave_a_task_in_small_batches():
+    service = Service(lambda request, attempt, key: (200, bytes([request["n"]]) * 9 * 2**20))
+    batches = list(service.fetch_batches(iter([pa.record_batch({"n": range(5)})])))
+    assert [len(batch) for batch in batches] == [2, 2, 1]
+    assert all(row["body"][0] == row["n"] for batch in batches for row in batch.to_pylist())
+
+
 def test_a_failing_source_does_not_give_the_key_away(spark, tmp_path):
     def careless(request: dict, attempt: int, credential: str | None):
         raise ValueError(f"cannot use {credential}")

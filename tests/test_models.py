@@ -1,4 +1,4 @@
-"""The models, judged on held-out rows against the simple rules that they must keep up with."""
+"""The models, scored on held-out rows against the simple rules that they must keep up with."""
 
 from datetime import date, timedelta
 
