@@ -39,7 +39,7 @@ def daily_stats(snapshots: Snapshots, names: Sequence[str] = ()) -> DataFrame:
     if names:
         rows = only_fuels(rows, *names)
     inputs = _MEDIAN_OUTPUT | {"for_median_share": share}
-    rows = with_quantile_inputs(rows, _DAY_AND_FUEL, inputs, [0.5], snapshots.day_sizes())
+    rows = with_quantile_inputs(rows, _DAY_AND_FUEL, inputs, [0.5], snapshots.most_in_a_day())
     return rows.groupBy(*_DAY_AND_FUEL).agg(
         *_output_statistics(),
         F.min(share).alias("min_percentage_of_total_generation"),

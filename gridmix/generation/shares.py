@@ -121,10 +121,11 @@ class Snapshots:
             .select(*self._named.columns, *_share_columns("total"), *_share_columns("domestic"))
         )
 
-    def day_sizes(self) -> DataFrame:
-        """The ``count`` of domestic readings on each valid settlement date."""
-        days = self._totals.dropna(subset="day").groupBy(F.col("day").alias("settlement_date"))
-        return days.agg(F.sum("row_count").alias("count"))
+    def most_in_a_day(self) -> int:
+        """The largest number of domestic readings on one valid settlement date."""
+        dated = self._totals.dropna(subset="day")
+        days = dated.groupBy("day").agg(F.sum("row_count").alias("rows"))
+        return days.agg(F.max("rows")).first()[0] or 0
 
     def undated(self) -> DataFrame:
         """The snapshots without a valid settlement date, and their number of domestic readings."""

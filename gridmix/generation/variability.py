@@ -62,7 +62,7 @@ def lulls(
 def duration_curves(current: DataFrame) -> DataFrame:
     """Per UTC year, the exact wind output and share reached for 0 to 100 percent of the time."""
     year = F.year(utc_date("start_time")).alias("utc_year")
-    times = checkpointed(wind_shares(current).select(year, "wind_mw", "wind_share"))
+    times = wind_shares(current).select(year, "wind_mw", "wind_share")
     fractions = [(100 - percent) / 100 for percent in range(101)]
     inputs = {"for_mw": "wind_mw", "for_share": "wind_share"}
     at = F.lit(fractions)

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from gridmix.operators.joins import attach, broadcast_if_small
 from gridmix.storage.workspace import checkpointed
 
-# Groups of up to this many rows go to ``percentile`` as they are.
-PLAIN_GROUP_ROWS = 1_000_000
+# Groups of up to this many rows go to ``percentile`` as they are, which takes under a second each.
+PLAIN_GROUP_ROWS = 100_000
 
 
 def _bracket_edges(fractions: Sequence[float], margin: float) -> list[float]:
@@ -52,22 +52,24 @@ def with_quantile_inputs(
     keys: Sequence[str],
     columns: dict[str, str],
     fractions: Sequence[float],
-    sizes: DataFrame | None = None,
+    most_rows: int | None = None,
 ) -> DataFrame:
     """Add stand-in columns that have the same exact quantiles per key but few distinct values.
 
-    ``columns`` maps each new column to the one it stands for. In small groups they are plain
-    copies. ``sizes`` saves counting the rows: it has some of the keys, and under ``count`` at least
-    the number of rows that have those values.
+    ``columns`` maps each new column to the one it stands for, and only those and the keys are kept.
+    In small groups the stand-ins are plain copies. If ``most_rows``, a known bound on the size of a
+    group, says that all are small, nothing needs to be computed.
     """
-    if sizes is None:
-        sizes = rows.groupBy(*keys).count()
-    large = checkpointed(sizes.where(F.col("count") > PLAIN_GROUP_ROWS))
+    rows = rows.select(*keys, *columns.values())
+    copies = {new: F.col(old) for new, old in columns.items()}
+    if most_rows is not None and most_rows <= PLAIN_GROUP_ROWS:
+        return rows.withColumns(copies)
+    rows = checkpointed(rows)
+    large = checkpointed(rows.groupBy(*keys).count().where(F.col("count") > PLAIN_GROUP_ROWS))
     if large.isEmpty():
-        return rows.withColumns({new: F.col(old) for new, old in columns.items()})
+        return rows.withColumns(copies)
 
-    largest, large_rows = large.agg(F.max("count"), F.sum("count")).first()
-    most_groups = large_rows // PLAIN_GROUP_ROWS
+    large_groups, largest = large.agg(F.count("*"), F.max("count")).first()
     accuracy = min(math.isqrt(largest * len(fractions)), PLAIN_GROUP_ROWS)
     # One part for the sketch's error, and two for the neighbouring ranks that are interpolated.
     edges = _bracket_edges(fractions, margin=3 / accuracy)
@@ -78,12 +80,11 @@ def with_quantile_inputs(
         for old in columns.values()
     }
     brackets = (
-        attach(rows, broadcast_if_small(large, most_groups), large.drop("count").columns, "semi")
+        attach(rows, broadcast_if_small(large, large_groups), keys, "semi")
         .groupBy(*keys)
         .agg(*[sketch.alias(name) for name, sketch in sketches.items()])
-        .dropna("all", subset=list(sketches))
     )
-    rows = attach(rows, broadcast_if_small(brackets, most_groups), keys, "left")
+    rows = attach(rows, broadcast_if_small(brackets, large_groups), keys, "left")
     for new, old in columns.items():
         rows = _snap(rows, new, old, len(edges))
     return rows.drop(*sketches)
