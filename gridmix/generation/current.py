@@ -2,17 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from gridmix.functions.times import parse_feed_time, utc_hour
+from gridmix.functions.times import parse_date, parse_feed_time, utc_hour
 from gridmix.generation.fuels import is_domestic, is_wind
 from gridmix.generation.slots import FuelSlots
 from gridmix.operators.columns import keep_valid
 
 
 def packed_versions(readings: DataFrame, slots: FuelSlots, within: Sequence[str] = ()) -> DataFrame:
-    """One row per valid start and publish time. Where a fuel's rows conflict, the highest wins."""
+    """One row per valid start and publish time. Where a fuel's rows conflict, the highest wins.
+
+    ``within`` names further columns whose values keep readings apart.
+    """
     times = ("start_time", "publish_time")
     versions = slots.pack(readings, [*within, *times], generation="max(generation)")
     return keep_valid(versions, **{name: parse_feed_time(F.col(name)) for name in times})
@@ -30,27 +33,36 @@ def _packed_current(readings: DataFrame, slots: FuelSlots, within: Sequence[str]
     )
 
 
-def current_readings(
-    readings: DataFrame, fuels: DataFrame, within: Sequence[str] = ()
-) -> DataFrame:
+def current_readings(readings: DataFrame, fuels: DataFrame) -> DataFrame:
     """The last published value of each known fuel at each start time, the highest on a tie.
 
     Readings without a value or with a malformed time take no part. Both times become instants.
-    ``within`` names further columns whose values keep readings apart.
     """
     slots = FuelSlots(fuels)
-    return slots.unpack(_packed_current(readings, slots, within), "generation", "publish_time")
+    return slots.unpack(_packed_current(readings, slots), "generation", "publish_time")
+
+
+def _levels(spans: GroupedData, slots: FuelSlots) -> DataFrame:
+    means = spans.agg(
+        slots.each("avg(generation[{slot}])").alias("level"),
+        slots.each("count(generation[{slot}])").alias("reading_count"),
+    )
+    return slots.unpack(means, "level", "reading_count")
 
 
 def hourly_levels(readings: DataFrame, fuels: DataFrame) -> DataFrame:
     """Each fuel's ``level`` per ``hour_start``: its mean MW, which is also the hour's MWh."""
     slots = FuelSlots(fuels)
-    hours = (
-        _packed_current(readings, slots)
-        .groupBy(utc_hour("start_time").alias("hour_start"))
-        .agg(slots.each("avg(generation[{slot}])").alias("level"))
-    )
-    return slots.unpack(hours, "level")
+    hour = utc_hour("start_time").alias("hour_start")
+    return _levels(_packed_current(readings, slots).groupBy(hour), slots)
+
+
+def period_levels(readings: DataFrame, fuels: DataFrame) -> DataFrame:
+    """Each fuel's ``level`` per settlement date and period, as the feed filed its readings."""
+    slots, period = FuelSlots(fuels), ["settlement_date", "settlement_period"]
+    current = _packed_current(readings.dropna(subset=period), slots, within=period)
+    dated = keep_valid(current, settlement_date=parse_date(F.col("settlement_date")))
+    return _levels(dated.groupBy(*period), slots)
 
 
 def _balance(rows: DataFrame, time: str, value: str) -> DataFrame:

@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmix.functions.numbers import positive_part, varies
-from gridmix.functions.times import parse_date, utc_date, utc_month
-from gridmix.generation.current import current_readings
+from gridmix.functions.times import utc_date, utc_month
 from gridmix.generation.fuels import domestic_only, is_interconnector, is_wind
-from gridmix.operators.columns import keep_valid
 from gridmix.operators.ranking import top_ranked
 
 # The fuel names that have a column of their own in the hourly matrix.
@@ -25,16 +23,16 @@ MATRIX_COLUMNS = {
 }
 
 
-def period_energy(readings: DataFrame, fuels: DataFrame) -> DataFrame:
-    """Mean output and energy per fuel in each settlement half hour, as the feed filed it."""
-    period = ["settlement_date", "settlement_period"]
-    means = (
-        current_readings(readings.dropna(subset=period), fuels, within=period)
-        .groupBy(*period, "fuel_name")
-        .agg(F.count("*").alias("reading_count"), F.avg("generation").alias("mean_mw"))
+def period_energy(levels: DataFrame) -> DataFrame:
+    """Mean output and energy per fuel, from its level in each settlement half hour."""
+    return levels.select(
+        "settlement_date",
+        "settlement_period",
+        "fuel_name",
+        "reading_count",
+        F.col("level").alias("mean_mw"),
+        (F.col("level") / 2).alias("energy_mwh"),
     )
-    dated = keep_valid(means, settlement_date=parse_date(F.col("settlement_date")))
-    return dated.select(*means.columns, (F.col("mean_mw") / 2).alias("energy_mwh"))
 
 
 def fuel_matrix(levels: DataFrame) -> DataFrame:

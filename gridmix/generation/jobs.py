@@ -18,7 +18,7 @@ from gridmix.generation import (
     shares,
     variability,
 )
-from gridmix.generation.current import current_readings, hourly_levels
+from gridmix.generation.current import current_readings, hourly_levels, period_levels
 from gridmix.generation.daily import LOW_WIND_SHARE
 from gridmix.generation.fuels import (
     WIND,
@@ -135,7 +135,7 @@ def fuel_stat_series(
 
 def settlement_period_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fuel's energy per settlement half hour, the unit in which electricity is traded."""
-    return energy.period_energy(*read_readings(spark, data_dir))
+    return energy.period_energy(period_levels(*read_readings(spark, data_dir)))
 
 
 def hourly_fuel_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,6 +292,7 @@ def daily_stats_refresh(
     early = (published < format_feed_time(limit)) & is_feed_time(published)
     store = DailyStatsStore(spark, folder or new_folder(spark, "daily-stats"))
     first, second = readings.where(early), readings.where(~early)
-    store.refresh("before-cutover", first, first, fuels)
-    store.refresh(f"from-cutover-{files_fingerprint(readings)}", second, readings, fuels)
+    split = f"{cutover.isoformat()}-of-{files_fingerprint(readings)}"
+    store.refresh(f"before-{split}", first, first, fuels)
+    store.refresh(f"from-{split}", second, readings, fuels)
     return store.read()
