@@ -13,7 +13,7 @@ from gridmix.functions.times import DAY, HOUR
 from gridmix.operators import joins, quantiles
 from gridmix.operators.ranking import latest, top_ranked
 from gridmix.operators.runs import find_runs
-from gridmix.operators.timeline import as_of_join, trailing_sums
+from gridmix.operators.timeline import as_of_join, trailing_sums, with_neighbours
 from gridmix.storage.workspace import checkpointed
 from tests.builders import frame
 from tests.compare import physical_plan, rows
@@ -77,6 +77,18 @@ def test_trailing_sums_cover_a_half_open_span(spark, values, span):
     assert rows(in_seconds(sums)) == expected
 
 
+@few_examples
+@given(values=series, tolerance=st.sampled_from([1, 6 * HOUR, 30 * HOUR]))
+def test_neighbours_are_found_across_blocks(spark, values, tolerance):
+    expected = []
+    for second, value in sorted(values.items()):
+        before = max((it for it in values if 0 < second - it <= tolerance), default=None)
+        after = min((it for it in values if 0 < it - second <= tolerance), default=None)
+        expected.append((second, value, values.get(before), values.get(after)))
+    flanked = with_neighbours(timed(spark, values), "time", "value", tolerance=tolerance)
+    assert rows(in_seconds(flanked)) == expected
+
+
 @pytest.mark.parametrize("fractions", [[0.5], [percent / 100 for percent in range(101)]])
 def test_large_groups_keep_their_quantiles_with_few_distinct_values(spark, monkeypatch, fractions):
     monkeypatch.setattr(quantiles, "PLAIN_GROUP_ROWS", 5000)
@@ -145,6 +157,13 @@ def test_only_small_lookups_are_broadcast(spark, settings, monkeypatch):
     assert is_broadcast(10) and not is_broadcast(11)
 
 
+@pytest.mark.parametrize("held", [0, 25, 30])
+def test_new_rows_are_found_whether_they_are_many_few_or_none(spark, monkeypatch, held):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    new = joins.only_new(spark.range(30), spark.range(held), "id")
+    assert rows(new) == [(key,) for key in range(held, 30)]
+
+
 def test_the_latest_row_wins_whole(spark):
     versions = [(1, None, "base"), (1, 2, None), (1, 1, "old"), (None, None, "alone")]
     table = frame(spark, "key int, version int, value string", versions)

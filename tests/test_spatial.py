@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from gridmix.operators import joins
 from gridmix.operators.nearest import nearest_point
 from gridmix.operators.proximity import with_linked_groups
 from gridmix.plans.jobs import capacity_weighted_wind_speed
@@ -51,6 +52,17 @@ def test_nearest_point_is_exact(spark, name):
     assert "NestedLoop" not in physical_plan(found) and "Cartesian" not in physical_plan(found)
 
 
+def test_nearest_point_needs_no_broadcast(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    places, points = numbered(scatter(8, 300, *BRITAIN)), numbered(scatter(9, 3000, *BRITAIN))
+    found = nearest_point(
+        frame(spark, PLACES, places), frame(spark, "weather_points", points), "place_id"
+    )
+    assert_rows(rows(found), brute_force.nearest(places, points))
+    assert "Broadcast" not in physical_plan(found)
+
+
 def test_places_stay_when_there_are_no_points(spark):
     places, points = frame(spark, PLACES, [(1, 50.0, 0.0)]), frame(spark, "weather_points", [])
     assert rows(nearest_point(places, points, "place_id")) == [(1, None, None)]
