@@ -32,7 +32,7 @@ def _training_points(featured: DataFrame, site_count: int) -> DataFrame:
     """Each distinct feature vector once, weighted by its number of sites.
 
     MLlib draws its first centres partition by partition. Laying the points out by their values
-    alone makes the clusters independent of the input's order and of the cluster's size.
+    alone makes the clusters independent of the input's order and of the number of executors.
     """
     identity = ["latitude", "longitude", "technology_type_int"]
     return (

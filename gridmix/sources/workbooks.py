@@ -1,6 +1,8 @@
 """The planning register as it is published: XLSX workbooks, decoded in parallel."""
 
+import re
 from functools import partial
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from gridmix.functions.times import parse_date
 from gridmix.sources import xlsx
 from gridmix.sources.tables import REGISTER_FIELDS, REGISTER_HEADERS, read_payloads
 from gridmix.sources.verdicts import HTTP_OK, refused, was_downloaded
+from gridmix.storage.folder import Folder
 from gridmix.storage.report import Report
 from gridmix.storage.workspace import checkpointed
 
@@ -29,8 +32,9 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     is the first date in that path, as in ``2025-01-31/north.xlsx``.
     """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True)
-    root = folder.rpartition(":")[2].strip("/")
-    source_file = F.substring_index("path", f"/{root}/", -1)
+    root = unquote(urlsplit(Folder(spark, folder).uri).path).rstrip("/")
+    below_root = rf"\A[^/]*(?://[^/]*)?{re.escape(root)}/(.*)"
+    source_file = F.regexp_extract("path", below_root, 1)
     return files.select(
         F.xxhash64(source_file).alias("workbook_id"),
         source_file.alias("source_file"),

@@ -124,12 +124,13 @@ def test_sites_come_from_the_newest_extract_and_the_rest_is_reported(spark, mixe
         wind_sites_from_workbooks(spark, mixed)
 
 
-def test_a_folder_of_files_reads_like_the_table(spark, tmp_path):
+@pytest.mark.parametrize("spelling", ["{}", "file://{}/", "{}/../in box"])
+def test_a_folder_of_files_reads_like_the_table(spark, tmp_path, spelling):
     inbox = tmp_path / "in box"
     for name in ("2025-01-31/north office.xlsx", "loose.xlsx"):
         (inbox / name).parent.mkdir(parents=True, exist_ok=True)
         (inbox / name).write_bytes(workbook(sheet_rows(site(7))))
-    found = jobs.register_workbook_scan(spark, "", inbox=str(inbox))
+    found = jobs.register_workbook_scan(spark, "", inbox=spelling.format(inbox))
     assert rows(found, "source_file", "extract_date", "ref_id") == [
         ("2025-01-31/north office.xlsx", date(2025, 1, 31), 7),
         ("loose.xlsx", None, 7),
