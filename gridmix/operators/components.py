@@ -20,7 +20,7 @@ _TILE_GROWTH = 16
 _POSITIONS = ("from_i", "from_j", "to_i", "to_j")
 
 
-def _solve_tile(edges: pa.Table) -> pa.Table:
+def lowest_connected(edges: pa.Table) -> pa.Table:
     """The lowest connected node of every node that is not itself the lowest."""
     ends = np.concatenate([edges["from_node"].to_numpy(), edges["to_node"].to_numpy()])
     nodes, positions = np.unique(ends, return_inverse=True)
@@ -53,7 +53,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
         # Dividing towards zero lets the tiles on the two sides of an axis become one in the end.
         edges = edges.withColumns({name: F.expr(f"{name} div {width}") for name in _POSITIONS})
         tiles = edges.where(inside).groupBy("from_i", "from_j")
-        found = checkpointed(tiles.applyInArrow(_solve_tile, "node bigint, root bigint"))
+        found = checkpointed(tiles.applyInArrow(lowest_connected, "node bigint, root bigint"))
         roots = found if roots is None else follow_roots(roots, "root", found).unionByName(found)
         crossing = edges.where(~inside)
         for end in ("from_node", "to_node"):

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmix.storage.workspace import checkpointed
@@ -57,6 +57,36 @@ def attach_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], size:
     return attach(rows, hot, keys).union(attach(ordinary, totals, keys))
 
 
+def salted_join(
+    rows: DataFrame,
+    others: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column,
+    counted: DataFrame | None = None,
+    rows_per_task: int = HOT_GROUP_ROWS,
+) -> DataFrame:
+    """An inner join that deals the ``rows`` of a hot key across tasks, by a hash of ``spread_by``.
+
+    Each of those tasks gets its own copy of the key's ``others``, which suits partners that are
+    too large to broadcast. Keys are counted in ``counted``, if that is cheaper to read than
+    ``rows``. By the definition of hot, the hot keys are few enough to broadcast.
+    """
+    counted = rows if counted is None else counted
+    most = max(rows_per_task, counted.count() // BROADCAST_ROWS + 1)
+    ways = counted.groupBy(*keys).agg(F.ceil(F.count("*") / most).alias("_ways"))
+    hot = checkpointed(ways.where(F.col("_ways") > 1))
+    if hot.isEmpty():
+        return rows.join(others, list(keys))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        side = side.join(F.broadcast(hot), list(keys), "left").fillna({"_ways": 1})
+        return side.withColumn("_salt", salt).drop("_ways")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), F.col("_ways")))
+    copied = salted(others, F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
+    return dealt.join(copied, [*keys, "_salt"]).drop("_salt")
+
+
 def only_new(rows: DataFrame, held: DataFrame, key: str) -> DataFrame:
     """The rows whose key is not among those ``held``, for rows that are costly to shuffle.
 

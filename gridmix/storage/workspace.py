@@ -37,6 +37,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write rows as Parquet in the shared folder and read them back, cutting their lineage.
+
+    Unlike a checkpoint, the copy is compressed and lets later steps prune columns and rows.
+    """
+    path = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share rows between the actions of one block. Lineage is kept, and nothing is left behind."""

@@ -17,7 +17,7 @@ pickle.load(sys.stdin.buffer)
 
 def test_task_helpers_load_where_the_package_is_not_installed():
     helpers = [
-        components._solve_tile,
+        components.lowest_connected,
         fetching.Service().fetch_batches,
         files._write_batches,
         weibull._fit_point,
