@@ -1,0 +1,32 @@
+"""Giving every row the aggregates of its group, when most groups are tiny and a few are huge."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from gridmix.operators.joins import BROADCAST_ROWS
+from gridmix.storage.workspace import checkpointed
+
+WINDOW_ROWS = 1024
+
+_SAMPLED_PART = 64
+
+
+def with_group_figures(
+    rows: DataFrame, key: str, sample_by: str, figures: dict[str, Column]
+) -> DataFrame:
+    """Add aggregates over all rows with the same ``key``, which must not be null.
+
+    Ordinary keys take one shuffle and a window. A sample, drawn by a hash of ``sample_by``, finds
+    the keys with over ``WINDOW_ROWS`` rows or so. Their rows stay where they are, and their exact
+    figures are added up on the map side and broadcast. The sample decides only who goes which way.
+    """
+    sample = rows.where(F.pmod(F.xxhash64(sample_by), _SAMPLED_PART) == 0)
+    sizes = sample.groupBy(key).count().where(F.col("count") * _SAMPLED_PART > WINDOW_ROWS)
+    hot = checkpointed(sizes.orderBy(F.desc("count"), key).limit(BROADCAST_ROWS).select(key))
+    windowed = {name: figure.over(Window.partitionBy(key)) for name, figure in figures.items()}
+    if hot.isEmpty():
+        return rows.withColumns(windowed)
+    crowds = rows.join(F.broadcast(hot), key, "semi").groupBy(key)
+    totals = crowds.agg(*[figure.alias(name) for name, figure in figures.items()])
+    ordinary = rows.join(F.broadcast(hot), key, "anti").withColumns(windowed)
+    return ordinary.unionByName(rows.join(F.broadcast(totals), key))

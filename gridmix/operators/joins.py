@@ -57,34 +57,38 @@ def attach_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], size:
     return attach(rows, hot, keys).union(attach(ordinary, totals, keys))
 
 
-def salted_join(
-    rows: DataFrame,
-    others: DataFrame,
-    keys: Sequence[str],
-    spread_by: Column,
-    counted: DataFrame | None = None,
-    rows_per_task: int = HOT_GROUP_ROWS,
-) -> DataFrame:
-    """An inner join that deals the ``rows`` of a hot key across tasks, by a hash of ``spread_by``.
+class HotKeys:
+    """The keys that have more than ``rows_per_task`` of some rows, for joins that split them.
 
-    Each of those tasks gets its own copy of the key's ``others``, which suits partners that are
-    too large to broadcast. Keys are counted in ``counted``, if that is cheaper to read than
-    ``rows``. By the definition of hot, the hot keys are few enough to broadcast.
+    The limit is raised for a large table, so that the hot keys are always few enough to broadcast.
     """
-    counted = rows if counted is None else counted
-    most = max(rows_per_task, counted.count() // BROADCAST_ROWS + 1)
-    ways = counted.groupBy(*keys).agg(F.ceil(F.count("*") / most).alias("_ways"))
-    hot = checkpointed(ways.where(F.col("_ways") > 1))
-    if hot.isEmpty():
-        return rows.join(others, list(keys))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        side = side.join(F.broadcast(hot), list(keys), "left").fillna({"_ways": 1})
-        return side.withColumn("_salt", salt).drop("_ways")
 
-    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), F.col("_ways")))
-    copied = salted(others, F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
-    return dealt.join(copied, [*keys, "_salt"]).drop("_salt")
+    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_task: int = HOT_GROUP_ROWS):
+        self._keys = list(keys)
+        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+        large = checkpointed(sizes.where(F.col("_rows") > rows_per_task))
+        held = large.agg(F.sum("_rows")).first()[0]
+        most = max(rows_per_task, (held or 0) // BROADCAST_ROWS)
+        ways = large.select(*keys, F.ceil(F.col("_rows") / most).alias("_ways"))
+        self._ways = F.broadcast(ways.where(F.col("_ways") > 1)) if held else None
+
+    def join(
+        self, rows: DataFrame, others: DataFrame, on: Sequence[str], spread_by: Column
+    ) -> DataFrame:
+        """An inner join that deals a hot key's ``rows`` across tasks, by a hash of ``spread_by``.
+
+        Each of those tasks gets its own copy of the key's ``others``, which suits partners that
+        are too many or too large to broadcast. ``on`` includes the keys.
+        """
+        if self._ways is None:
+            return rows.join(others, list(on))
+        dealt = self._salted(rows, F.pmod(F.xxhash64(spread_by), F.col("_ways")))
+        copied = self._salted(others, F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
+        return dealt.join(copied, [*on, "_salt"]).drop("_salt")
+
+    def _salted(self, side: DataFrame, salt: Column) -> DataFrame:
+        side = side.join(self._ways, self._keys, "left").fillna({"_ways": 1})
+        return side.withColumn("_salt", salt).drop("_ways")
 
 
 def only_new(rows: DataFrame, held: DataFrame, key: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,13 +37,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
+def stored(rows: DataFrame, purpose: str, split_by: Sequence[str] = ()) -> DataFrame:
     """Write rows as Parquet in the shared folder and read them back, cutting their lineage.
 
-    Unlike a checkpoint, the copy is compressed and lets later steps prune columns and rows.
+    Unlike a checkpoint, the copy lets later steps prune columns and rows. Each value of the
+    ``split_by`` columns gets files of its own, and those columns come last.
     """
     path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*split_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

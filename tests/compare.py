@@ -1,11 +1,13 @@
 """Comparing results, with each other and with their definitions in SQL."""
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridmix.sources.tables import SCHEMAS, table_path
 
@@ -60,3 +62,8 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
 def physical_plan(result: DataFrame) -> str:
     """The plan as text. After an action it shows what adaptive execution made of it."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_task(result: DataFrame) -> int:
+    """The most rows of a result that come out of one task."""
+    return max(Counter(rows(result.withColumn("task", F.spark_partition_id()), "task")).values())

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from gridmix.functions.times import DAY, HOUR
 from gridmix.operators import joins, quantiles
+from gridmix.operators.groups import with_group_figures
 from gridmix.operators.ranking import latest, top_ranked
 from gridmix.operators.runs import find_runs
 from gridmix.operators.timeline import as_of_join, trailing_sums, with_neighbours
 from gridmix.storage.workspace import checkpointed
 from tests.builders import frame
-from tests.compare import physical_plan, rows
+from tests.compare import largest_task, physical_plan, rows
 
 few_examples = hypothesis_settings(max_examples=10, deadline=None, derandomize=True, database=None)
 
@@ -146,6 +147,14 @@ def test_hot_groups_get_their_totals_without_meeting_in_one_task(spark, settings
     assert max(count for _, count in rows(per_task)) < 15_000
 
 
+def test_group_figures_are_exact_while_a_hot_key_stays_spread(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    table = skewed_rows(spark).fillna(-1)
+    found = with_group_figures(table, "key", "id", {"count": F.count("*")})
+    assert rows(found) == rows(table.join(table.groupBy("key").count(), "key"))
+    assert largest_task(found) < 15_000
+
+
 def test_only_small_lookups_are_broadcast(spark, settings, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
