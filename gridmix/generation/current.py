@@ -23,13 +23,9 @@ def packed_versions(readings: DataFrame, slots: FuelSlots, within: Sequence[str]
 
 def _packed_current(readings: DataFrame, slots: FuelSlots, within: Sequence[str] = ()) -> DataFrame:
     has_value = " FILTER (WHERE generation[{slot}] IS NOT NULL)"
-    return (
-        packed_versions(readings, slots, within)
-        .groupBy(*within, "start_time")
-        .agg(
-            slots.each("max(publish_time)" + has_value).alias("publish_time"),
-            slots.each("max_by(generation[{slot}], publish_time)" + has_value).alias("generation"),
-        )
+    return slots.group(packed_versions(readings, slots, within), *within, "start_time").agg(
+        slots.each("max(publish_time)" + has_value).alias("publish_time"),
+        slots.each("max_by(generation[{slot}], publish_time)" + has_value).alias("generation"),
     )
 
 
@@ -54,7 +50,7 @@ def hourly_levels(readings: DataFrame, fuels: DataFrame) -> DataFrame:
     """Each fuel's ``level`` per ``hour_start``: its mean MW, which is also the hour's MWh."""
     slots = FuelSlots(fuels)
     hour = utc_hour("start_time").alias("hour_start")
-    return _levels(_packed_current(readings, slots).groupBy(hour), slots)
+    return _levels(slots.group(_packed_current(readings, slots), hour), slots)
 
 
 def period_levels(readings: DataFrame, fuels: DataFrame) -> DataFrame:
@@ -62,7 +58,7 @@ def period_levels(readings: DataFrame, fuels: DataFrame) -> DataFrame:
     slots, period = FuelSlots(fuels), ["settlement_date", "settlement_period"]
     current = _packed_current(readings.dropna(subset=period), slots, within=period)
     dated = keep_valid(current, settlement_date=parse_date(F.col("settlement_date")))
-    return _levels(dated.groupBy(*period), slots)
+    return _levels(slots.group(dated, *period), slots)
 
 
 def _balance(rows: DataFrame, time: str, value: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Checks on the stored feed: what is malformed, missing, misfiled or restated."""
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,15 +52,23 @@ def faulty_snapshots(readings: DataFrame, fuels: DataFrame) -> DataFrame:
     counts = F.col("counts")
 
     def codes_where(condition: Callable[[Column], Column]) -> Column:
-        return F.array_join(F.filter(slots.codes, lambda _, slot: condition(counts[slot])), ",")
+        codes = F.filter(slots.codes, lambda _, slot: condition(counts[slot]))
+        return F.sort_array(F.flatten(F.collect_list(codes)))
 
+    # A single row of the result can name every code, so the whole list has to fit in a row anyway.
+    known = fuels.agg(F.sort_array(F.collect_list("fuel_type"))).scalar()
     return (
-        slots.pack(readings, SNAPSHOT, counts="count(generation)")
-        .where((F.array_min(counts) == 0) | (F.array_max(counts) > 1))
+        slots.pack(readings, SNAPSHOT, all_keys=True, counts="count(generation)")
+        .groupBy(*SNAPSHOT)
+        .agg(
+            codes_where(lambda count: count > 0).alias("present"),
+            codes_where(lambda count: count > 1).alias("repeated"),
+        )
+        .where((F.size("present") < F.size(known)) | (F.size("repeated") > 0))
         .select(
             *SNAPSHOT,
-            codes_where(lambda count: count == 0).alias("missing_fuels"),
-            codes_where(lambda count: count > 1).alias("repeated_fuels"),
+            F.array_join(F.array_except(known, "present"), ",").alias("missing_fuels"),
+            F.array_join("repeated", ",").alias("repeated_fuels"),
         )
     )
 
@@ -72,7 +81,7 @@ def outages(readings: DataFrame, fuels: DataFrame, longer_than: int = times.HOUR
 
     # No such gap fits inside a block of that length, so a block is reduced to its two ends.
     has_value = " FILTER (WHERE counts[{slot}] > 0)"
-    blocks = seen.groupBy(times.period_number("start_time", longer_than).alias("block")).agg(
+    blocks = slots.group(seen, times.period_number("start_time", longer_than).alias("block")).agg(
         slots.each("min(start_time)" + has_value).alias("first_after"),
         slots.each("max(start_time)" + has_value).alias("last_seen"),
     )
@@ -86,6 +95,11 @@ def outages(readings: DataFrame, fuels: DataFrame, longer_than: int = times.HOUR
     )
 
 
+def lies_between(start: datetime, end: datetime) -> Column:
+    """Whether the readings on both sides of one of the ``outages`` are within a range."""
+    return (F.col("last_before") >= start) & (F.col("first_after") <= end)
+
+
 def refetch_calls(gaps: DataFrame) -> DataFrame:
     """One call to the feed per UTC day, spanning all that ``outages`` found missing on that day."""
     ranges = gaps.select(
@@ -141,11 +155,12 @@ def revisions(readings: DataFrame, fuels: DataFrame) -> DataFrame:
     slots = FuelSlots(fuels)
     versions = packed_versions(readings, slots)
     restated = (
-        versions.groupBy("start_time")
+        slots.group(versions, "start_time")
         .agg(slots.each("min(generation[{slot}]) < max(generation[{slot}])").alias("restated"))
         .where(F.array_contains("restated", True))
     )
-    history = slots.unpack(attach(versions, restated, ["start_time"]), "generation", "restated")
+    marked = attach(versions, restated, restated.drop("restated").columns)
+    history = slots.unpack(marked, "generation", "restated")
     reading = ["start_time", "fuel_type"]
     steady = find_runs(history.where("restated"), "publish_time", keys=reading, same=["generation"])
     delay = F.unix_seconds(F.max("last_time")) - F.unix_seconds(F.min("first_time"))

@@ -6,43 +6,69 @@ during the map-side aggregation leaves a twentieth of the rows to shuffle and of
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-MAX_FUELS = 500
+from gridmix.operators.joins import broadcast_if_small
+
+# With more fuels than this, packed rows would be wide and mostly empty.
+PACKED_FUELS = 32
+
 _FUEL_COLUMNS = ("fuel_type", "fuel_group", "fuel_name")
 
 
 class FuelSlots:
-    """Gives each row of a fuel table a slot, in the order of the codes."""
+    """Gives each row of a fuel table a slot, in the order of the codes.
+
+    A table that is too long to pack is joined instead, and each fuel has packed rows of its own,
+    with a single slot. Results are the same either way.
+    """
 
     def __init__(self, fuels: DataFrame):
-        rows = sorted(fuels.select(*_FUEL_COLUMNS).take(MAX_FUELS + 1))
-        if len(rows) > MAX_FUELS:
-            raise ValueError(f"a fuel table cannot have more than {MAX_FUELS} codes")
-        self._count = len(rows)
-        self._labels = {
-            name: F.lit([row[name] for row in rows]).cast("array<string>") for name in _FUEL_COLUMNS
-        }
+        self._fuels = fuels.select(*_FUEL_COLUMNS)
+        rows = sorted(self._fuels.take(PACKED_FUELS + 1))
+        if len(rows) <= PACKED_FUELS:
+            self._listed, self._keys = [row.fuel_type for row in rows], ()
+            labels = {name: F.lit([row[name] for row in rows]) for name in _FUEL_COLUMNS}
+        else:
+            self._listed, self._keys = [], _FUEL_COLUMNS
+            labels = {name: F.array(name) for name in _FUEL_COLUMNS}
+        self._labels = {name: label.cast("array<string>") for name, label in labels.items()}
 
     @property
     def codes(self) -> Column:
-        """The fuel codes, slot by slot."""
+        """The fuel codes of a packed row, slot by slot."""
         return self._labels["fuel_type"]
 
     def each(self, template: str) -> Column:
         """An array that holds a SQL expression for every slot, which it refers to as ``{slot}``."""
-        slots = range(max(self._count, 1))
+        slots = range(max(len(self._listed), 1))
         return F.expr(f"array({', '.join(template.format(slot=slot) for slot in slots)})")
 
-    def pack(self, readings: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
-        """One row per key, in which each SQL aggregate has become an array over the fuels."""
-        slot = F.array_position(self.codes, F.col("fuel_type")) - 1
+    def group(self, packed: DataFrame, *keys: Column | str) -> GroupedData:
+        """Group packed rows so that a slot means the same fuel throughout a group."""
+        return packed.groupBy(*keys, *self._keys)
+
+    def pack(
+        self, readings: DataFrame, keys: Sequence[str], all_keys: bool = False, **aggregates: str
+    ) -> DataFrame:
+        """Packed rows per key, in which each SQL aggregate has become an array over the fuels.
+
+        Readings of other fuels are left in the scan, unless ``all_keys`` asks for the keys that
+        have no other readings too.
+        """
+        if self._keys:
+            how = "left" if all_keys else "inner"
+            readings = readings.join(broadcast_if_small(self._fuels), "fuel_type", how)
+            slot = F.when(F.col("fuel_name").isNotNull(), 0)
+        else:
+            readings = readings.where(F.col("fuel_type").isin(self._listed) | all_keys)
+            slot = F.array_position(self.codes, F.col("fuel_type")) - 1
         arrays = [
             self.each(aggregate + " FILTER (WHERE _slot = {slot})").alias(name)
             for name, aggregate in aggregates.items()
         ]
-        return readings.withColumn("_slot", slot).groupBy(*keys).agg(*arrays)
+        return self.group(readings.withColumn("_slot", slot), *keys).agg(*arrays)
 
     def unpack(self, packed: DataFrame, values: str, *alongside: str) -> DataFrame:
         """One row per non-null slot of the array ``values``, with that fuel's code and names.
@@ -51,9 +77,10 @@ class FuelSlots:
         """
         kept = [name for name in packed.columns if name != values]
         arrays = self._labels | {name: F.col(name) for name in alongside}
+        ordered = [*[name for name in kept if name not in self._keys], values, *_FUEL_COLUMNS]
         return (
             packed.select(*kept, F.posexplode(values).alias("_slot", values))
             .where(F.col(values).isNotNull())
             .withColumns({name: F.get(array, "_slot") for name, array in arrays.items()})
-            .drop("_slot")
+            .select(*ordered)
         )
