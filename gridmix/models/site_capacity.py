@@ -6,7 +6,7 @@ height, year and being offshore stand in for it.
 """
 
 import itertools
-import math
+import sys
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gridmix.functions.numbers import total
 from gridmix.models.holdout import TEST, TRAIN, part
+from gridmix.operators.quantiles import with_quantile_inputs
 from gridmix.sites.register import is_offshore
 
 MISSING = "missing"
@@ -22,9 +23,6 @@ MISSING = "missing"
 # Sites that began to run in the first days of a month are held out: about a fifth, of every age.
 _LAST_TEST_DAY = 6
 
-# No estimate exceeds this, whatever a mistyped turbine size implies.
-_LARGEST_ESTIMATE_MW = 1e6
-
 
 def with_split(sites: DataFrame) -> DataFrame:
     """Add ``data_split``: ``missing`` without a capacity, otherwise ``test`` or ``train``."""
@@ -55,7 +53,7 @@ def with_estimates(sites: DataFrame) -> DataFrame:
     else:
         model = LinearRegression(regParam=1e-6, solver="normal").fit(training)
         featured = model.transform(featured)
-        estimate = F.exp(F.least("prediction", F.lit(math.log(_LARGEST_ESTIMATE_MW))))
+        estimate = F.least(F.exp("prediction"), F.lit(sys.float_info.max))
     return featured.select(*sites.columns, estimate.alias("estimated_capacity_mw"))
 
 
@@ -65,7 +63,9 @@ def scores(estimated: DataFrame) -> DataFrame:
     The plain rule is turbine size times count, or else the median capacity in training.
     """
     actual, split = F.col("installed_capacity_mw"), F.col("data_split")
-    median = part(estimated, TRAIN).agg(F.percentile_approx(actual, 0.5)).first()[0]
+    inputs = {"for_median": "installed_capacity_mw"}
+    training = with_quantile_inputs(part(estimated, TRAIN), ["data_split"], inputs, [0.5])
+    median = training.agg(F.median("for_median")).first()[0]
     rule = F.coalesce(F.col("turbine_capacity_mw") * F.col("number_of_turbines"), F.lit(median))
     estimate = F.col("estimated_capacity_mw")
     return estimated.agg(

@@ -1,6 +1,7 @@
 """K-means clusters of wind sites, so that a few weather points can stand for the whole fleet."""
 
 import json
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -18,12 +19,16 @@ from gridmix.storage.workspace import checkpointed
 
 CLUSTER_COUNT = 80
 SEED = 0
-MAX_ITERATIONS = 40
+MAX_ITERATIONS = 1000
 
 _POINTS_PER_TASK = 100_000
 _MIN_TASKS = 8
 
 
+class NotConverged(UserWarning):
+    """K-means was stopped by its iteration limit while its centres may still have been moving."""
+
+
 def _vector() -> Column:
     return array_to_vector(F.array(*FEATURES))
 
@@ -55,7 +60,11 @@ def _fit(points: DataFrame, cluster_count: int, seed: int, max_iterations: int)
         weightCol="weight",
         predictionCol="cluster",
     )
-    return kmeans.fit(points)
+    model = kmeans.fit(points)
+    if model.summary.numIter >= max_iterations:
+        message = f"{cluster_count} clusters used up all {max_iterations} iterations"
+        warnings.warn(f"{message}; raise max_iterations", NotConverged, stacklevel=2)
+    return model
 
 
 @dataclass(frozen=True)
@@ -73,7 +82,10 @@ class SiteClusters:
         seed: int = SEED,
         max_iterations: int = MAX_ITERATIONS,
     ) -> "SiteClusters":
-        """Cluster sites that have a latitude, a longitude and a technology."""
+        """Cluster sites that have a latitude, a longitude and a technology.
+
+        The fit runs until its centres stop moving, and warns if ``max_iterations`` ends it first.
+        """
         site_count = located.count()
         if site_count < cluster_count:
             raise ValueError(f"cannot form {cluster_count} clusters from {site_count} wind sites")
@@ -102,10 +114,12 @@ class SiteClusters:
         return cls(space, KMeansModel.load(f"{folder}/centres"))
 
 
-def with_clusters(located: DataFrame, cluster_count: int = CLUSTER_COUNT) -> DataFrame:
+def with_clusters(
+    located: DataFrame, cluster_count: int = CLUSTER_COUNT, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Cluster the sites and label each with its technology code and cluster."""
     located = checkpointed(located)
-    return SiteClusters.fit(located, cluster_count).assign(located)
+    return SiteClusters.fit(located, cluster_count, max_iterations=max_iterations).assign(located)
 
 
 def centres(labelled: DataFrame) -> DataFrame:
@@ -117,7 +131,9 @@ def centres(labelled: DataFrame) -> DataFrame:
     )
 
 
-def sweep(located: DataFrame, cluster_counts: Sequence[int]) -> DataFrame:
+def sweep(
+    located: DataFrame, cluster_counts: Sequence[int], max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Label the sites at each cluster count they suffice for, with that clustering's spread."""
     located = checkpointed(located)
     site_count = located.count()
@@ -125,7 +141,7 @@ def sweep(located: DataFrame, cluster_counts: Sequence[int]) -> DataFrame:
     counts = sorted({count for count in cluster_counts if count <= site_count})
 
     labelled, labels = featured.withColumn("features", _vector()), []
-    for count, model in zip(counts, _fit_each(featured, site_count, counts)):
+    for count, model in zip(counts, _fit_each(featured, site_count, counts, max_iterations)):
         labelled = model.transform(labelled).withColumnRenamed("cluster", f"of_{count}")
         labels += [F.lit(count), F.col(f"of_{count}")]
     by_count = F.explode(F.create_map(*labels).cast("map<int, int>"))
@@ -141,9 +157,11 @@ def sweep(located: DataFrame, cluster_counts: Sequence[int]) -> DataFrame:
     return joined.select("cluster_count", "ref_id", "cluster", "within_squares")
 
 
-def _fit_each(featured: DataFrame, site_count: int, counts: list[int]) -> list[KMeansModel]:
+def _fit_each(
+    featured: DataFrame, site_count: int, counts: list[int], max_iterations: int
+) -> list[KMeansModel]:
     if not counts:
         return []
     points = checkpointed(_training_points(featured, site_count))
-    fits = [partial(_fit, points, count, SEED, MAX_ITERATIONS) for count in counts]
+    fits = [partial(_fit, points, count, SEED, max_iterations) for count in counts]
     return in_parallel(featured.sparkSession, *fits)

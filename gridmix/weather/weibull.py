@@ -39,7 +39,8 @@ def fit_weibull(deficits: np.ndarray, counts: np.ndarray) -> tuple[float, float]
     """The shape, and the scale as a fraction of the top speed, from a histogram of deficits.
 
     The shape is the one root of an increasing function. Newton's method finds it, falling back on
-    bisection whenever a step would leave the interval known to hold it.
+    bisection whenever a step would leave the interval known to hold it. A fit that does not
+    converge is an error.
     """
     mean_deficit = np.average(deficits, weights=counts)
     shape, low, high = 1 / mean_deficit, 0.0, np.inf
@@ -49,10 +50,12 @@ def fit_weibull(deficits: np.ndarray, counts: np.ndarray) -> tuple[float, float]
         spread = weights @ (deficits - centre) ** 2 / weights.sum()
         excess = mean_deficit - centre - 1 / shape
         step = excess / (spread + shape**-2)
-        if abs(step) <= _TOLERANCE * shape:
+        if min(abs(step), high - low) <= _TOLERANCE * shape:
             break
         low, high = (low, shape) if excess > 0 else (shape, high)
         shape = shape - step if low < shape - step < high else (low + high) / 2
+    else:
+        raise ArithmeticError(f"the Weibull shape is still between {low} and {high}")
     return float(shape), float((weights.sum() / counts.sum()) ** (1 / shape))
 
 

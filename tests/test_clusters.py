@@ -6,12 +6,15 @@ import pytest
 
 from gridmix.plans.jobs import cluster_weather_request_plan
 from gridmix.sites import jobs
-from gridmix.sites.clusters import SiteClusters, with_clusters
+from gridmix.sites.clusters import NotConverged, SiteClusters, with_clusters
 from gridmix.sites.features import FEATURES
 from tests import brute_force
 from tests.builders import at, site, snapshot, write_tables
 from tests.compare import assert_rows, rows
 
+# Every fit here has to stop by itself.
+pytestmark = pytest.mark.filterwarnings("error::gridmix.sites.clusters.NotConverged")
+
 
 def standardised(positions: np.ndarray) -> np.ndarray:
     return (positions - positions.mean(axis=0)) / positions.std(axis=0)
@@ -56,6 +59,11 @@ def test_sites_at_one_position_score_zero(spark, tmp_path):
     assert_rows(rows(found, "ref_id", *FEATURES), [(n, 0.0, 0.0, 3 - n) for n in range(4)])
 
 
+def test_reaching_the_iteration_limit_is_reported(spark, small_data):
+    with pytest.warns(NotConverged, match="all 1 iterations"):
+        jobs.site_clusters(spark, small_data, cluster_count=20, max_iterations=1)
+
+
 def test_clusters_are_settled_and_tight(features, labels):
     assert_good_clustering(features, labels, 80)
 
