@@ -1,14 +1,24 @@
 """Stored tables that follow the generation feed delivery by delivery, one day at a time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmix.functions.times import parse_date, utc_date
+from gridmix.functions.times import (
+    format_feed_time,
+    is_feed_time,
+    parse_date,
+    require_instant,
+    utc_date,
+)
 from gridmix.generation.current import current_readings
 from gridmix.generation.daily import daily_stats
 from gridmix.generation.fuels import domestic_only, with_fuel_names
-from gridmix.generation.shares import Snapshots
+from gridmix.generation.shares import Snapshots, on_days
 from gridmix.operators.columns import keep_valid
+from gridmix.sources.tables import SCHEMAS
+from gridmix.storage.files import file_edition, fingerprint, list_files
 from gridmix.storage.table import Table, by_day, day_slice
 
 _READING = ("start_time", "fuel_type")
@@ -32,7 +42,7 @@ class CurrentReadingStore:
 
     def merge(self, readings: DataFrame, fuels: DataFrame, label: str = "") -> None:
         """Take in new and restated readings. Their order does not matter, and nothing is lost."""
-        number = F.lit(len(self.table.labels) + 1)
+        number = F.lit(self.table.version + 1)
         updates = current_readings(readings, fuels).select(
             *_READING, *_VALUE, number.alias("changed_in"), number.alias("inserted_in")
         )
@@ -40,7 +50,7 @@ class CurrentReadingStore:
 
     def read(self) -> DataFrame:
         """The readings, each with what the last merge did to it as ``merge_action``."""
-        number = len(self.table.labels)
+        number = self.table.version
         action = (
             F.when(F.col("inserted_in") == number, "inserted")
             .when(F.col("changed_in") == number, "updated")
@@ -49,14 +59,29 @@ class CurrentReadingStore:
         return self.table.read().select(*_READING, *_VALUE, action.alias("merge_action"))
 
 
+def _published_before(cutover: datetime) -> Column:
+    published, limit = F.col("publish_time"), F.lit(require_instant(cutover, "cutover"))
+    return (published < format_feed_time(limit)) & is_feed_time(published)
+
+
+def _days_by(readings: DataFrame, fuels: DataFrame, *keys: str) -> DataFrame:
+    """Each valid settlement ``day`` that has a domestic reading, once per value of the keys."""
+    dates = with_fuel_names(readings, domestic_only(fuels)).select(*keys, "settlement_date")
+    days = keep_valid(dates.distinct(), day=parse_date(F.col("settlement_date")))
+    return days.select(*keys, "day")
+
+
 class DailyStatsStore:
     """Daily fuel statistics, each row marked with the delivery that it was computed for.
 
     Exact medians cannot be merged, so a day that gains a reading is recomputed from all it has.
+    ``sources`` lists the input files that have been taken in, with the days that each one holds.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
         self.table = Table(spark, folder, slice_by=by_day("settlement_date"))
+        self.sources = Table(spark, f"{folder}/sources")
 
     def refresh(
         self, delivery: str, arrived: DataFrame, readings: DataFrame, fuels: DataFrame
@@ -65,13 +90,51 @@ class DailyStatsStore:
 
         ``arrived`` is the delivery, and ``readings`` is everything so far, the delivery included.
         """
+        self._redo(delivery, _days_by(arrived, fuels), readings, fuels)
+
+    def follow(self, path: str, fuels: DataFrame, cutover: datetime | None = None) -> None:
+        """Redo the days of the files of readings at ``path`` that are new, changed or gone.
+
+        With a ``cutover``, an empty store first takes only what was published before it.
+        """
+        scan = self._spark.read.schema(SCHEMAS["fuel_readings"]).parquet(path)
+        readings, files = scan.select("*", file_edition()), list_files(self._spark, path)
+        state = fingerprint(files)
+        if self.sources.is_at(state) and self.table.is_at(f"files-{self.sources.version}"):
+            return
+        self._record(files, state, readings, fuels)
+
+        first = f"before-cutover-of-{state}"
+        early = F.lit(False) if cutover is None else _published_before(cutover)
+        if cutover is not None and not self.table.exists():
+            self.refresh(first, scan.where(early), scan.where(early), fuels)
+        if self.table.is_at(first):
+            touched = _days_by(scan.where(~early), fuels)
+        else:
+            touched = self.sources.read().where("pending")
+        self._redo(f"files-{self.sources.version}", touched, scan, fuels)
+
+    def _record(self, files: DataFrame, state: str, readings: DataFrame, fuels: DataFrame) -> None:
+        """List the files' days, as ``pending`` until the statistics reflect their change."""
+        known = files.limit(0).selectExpr("file", "date(NULL) AS day", "true AS pending")
+        if self.sources.exists():
+            applied = self.table.is_at(f"files-{self.sources.version}")
+            known = self.sources.read().where(F.col("file").isNotNull() | F.lit(not applied))
+            known = known.withColumn("pending", F.col("pending") & F.lit(not applied))
+        gone = known.join(files, "file", "anti").select("day", F.lit(True).alias("pending"))
+        new = files.join(known, "file", "anti")
+        # These paths are a part of the listing that Spark holds anyway, and prune it to them.
+        paths = [row.file.file_path for row in new.collect()]
+        days = _days_by(readings.where(F.col("file.file_path").isin(paths)), fuels, "file")
+        added = new.join(days, "file", "left").withColumn("pending", F.lit(True))
+        listed = known.join(files, "file", "semi").unionByName(added)
+        self.sources.overwrite(listed.unionByName(gone, allowMissingColumns=True), state)
+
+    def _redo(self, delivery: str, days: DataFrame, readings: DataFrame, fuels: DataFrame) -> None:
         if delivery in self.table.labels:
             return
-        dates = with_fuel_names(arrived, domestic_only(fuels)).select("settlement_date").distinct()
-        days = keep_valid(dates, settlement_date=parse_date(F.col("settlement_date")))
-        touched = [row.settlement_date for row in days.collect()]
-        on_those_days = F.col("settlement_date").isin([day.isoformat() for day in touched])
-        stats = daily_stats(Snapshots(readings.where(on_those_days), fuels))
+        touched = days.agg(F.collect_set("day")).first()[0]
+        stats = daily_stats(Snapshots(readings.where(on_days(touched)), fuels))
         slices = [day_slice(day) for day in touched]
         self.table.replace(slices, stats.withColumn("delivery", F.lit(delivery)), delivery)
 

@@ -3,14 +3,15 @@
 * ``bronze`` holds the downloads unchanged, in the batches in which they arrived.
 * ``silver`` holds their typed readings and records, and ``quarantine`` the downloads that
   cannot be used, with the reason. Each batch is decoded once.
-* ``gold`` holds the daily statistics, the capacity curve and the wind view. Each is rebuilt only
-  when something that it depends on has changed.
+* ``gold`` holds the daily statistics, the capacity curve and the wind view. Statistics are redone
+  only for the days of new and superseded responses. The other two have one row per day, and are
+  rebuilt when something that they depend on has changed.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmix.functions.times import day_or_today, parse_date, parse_feed_time
@@ -24,7 +25,9 @@ from gridmix.sites.capacity import installed_capacity
 from gridmix.sites.register import keep_wind_sites
 from gridmix.sources import feed, workbooks
 from gridmix.sources.tables import across_all_cores
-from gridmix.storage.table import Table
+from gridmix.sources.verdicts import accepted
+from gridmix.storage.files import fingerprint
+from gridmix.storage.table import Table, by_date_text, by_day
 from gridmix.storage.workspace import cached, checkpointed
 
 _RANGE = ("publish_from", "publish_to")
@@ -34,16 +37,17 @@ class Lake:
     """The tables under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        def table(name: str) -> Table:
-            return Table(spark, f"{folder}/{name}")
+        def table(name: str, slice_by: Column | None = None) -> Table:
+            return Table(spark, f"{folder}/{name}", slice_by)
 
         self.responses = table("bronze/feed_responses")
         self.workbooks = table("bronze/register_workbooks")
-        self.readings = table("silver/readings")
+        self.readings = table("silver/readings", by_date_text("settlement_date"))
+        self.response_days = table("silver/response_days")
         self.records = table("silver/register_records")
         self.refused_responses = table("quarantine/feed_responses")
         self.refused_workbooks = table("quarantine/register_workbooks")
-        self.daily_stats = table("gold/daily_fuel_stats")
+        self.daily_stats = table("gold/daily_fuel_stats", by_day("settlement_date"))
         self.capacity_curve = table("gold/capacity_curve")
         self.wind_view = table("gold/wind_vs_capacity")
 
@@ -63,29 +67,40 @@ class Lake:
         )
 
     def _refresh_generation(self, responses: DataFrame, fuels: DataFrame) -> None:
-        _land(self.responses, responses, "response_id")
-        for batch in self.responses.labels[len(self.readings.labels) :]:
-            landed = across_all_cores(self.responses.read(label=batch))
-            with cached(feed.decode_feed(landed)) as decoded:
-                self.refused_responses.append(feed.refused_responses(decoded), batch)
-                self.readings.append(_with_typed_columns(feed.feed_readings(decoded)), batch)
-
-        fuel_digest = fuels.agg(F.hex(F.bit_xor(F.xxhash64(*fuels.columns)))).first()[0]
-        _rebuild(
-            self.daily_stats,
-            f"{self.readings.labels[-1]}-fuels-{fuel_digest}",
-            lambda: daily_stats(Snapshots(self._newest_readings(), fuels)),
-        )
+        for batch in _batches(self.responses, responses, "response_id"):
+            if not self.readings.is_at(batch):
+                landed = across_all_cores(self.responses.read(label=batch))
+                with cached(feed.decode_feed(landed)) as decoded:
+                    self.refused_responses.append(feed.refused_responses(decoded), batch)
+                    self.response_days.append(_days_of_responses(decoded), batch)
+                    self.readings.append(_with_typed_columns(feed.feed_readings(decoded)), batch)
+            self._refresh_statistics(batch, fuels)
+
+    def _refresh_statistics(self, batch: str, fuels: DataFrame) -> None:
+        edition = f"-fuels-{fingerprint(fuels)}"
+        if self.daily_stats.is_at(batch + edition):
+            return
+        usable = self.response_days.read()
+        if self.daily_stats.exists() and self.daily_stats.labels[-1].endswith(edition):
+            ranges = self.response_days.read(label=batch).select(*_RANGE).distinct()
+            days = usable.join(ranges, list(_RANGE), "semi").select(F.explode("days").alias("day"))
+            touched = days.agg(F.collect_set(by_day("day"))).first()[0]
+            readings = _without_superseded(self.readings.read(touched), usable)
+            stats = daily_stats(Snapshots(readings, fuels))
+            self.daily_stats.replace(touched, stats, batch + edition)
+        else:
+            readings = _without_superseded(self.readings.read(), usable)
+            self.daily_stats.overwrite(daily_stats(Snapshots(readings, fuels)), batch + edition)
 
     def _refresh_capacity(self, files: DataFrame, as_of: date) -> None:
-        _land(self.workbooks, files, "workbook_id")
-        for batch in self.workbooks.labels[len(self.records.labels) :]:
-            landed = across_all_cores(self.workbooks.read(label=batch))
-            with cached(workbooks.decode_workbooks(landed)) as decoded:
-                refused = broadcast_if_small(workbooks.refused_workbooks(decoded))
-                bodies = self.workbooks.read(label=batch).select("workbook_id", "body")
-                self.refused_workbooks.append(refused.join(bodies, "workbook_id"), batch)
-                self.records.append(workbooks.register_records(decoded), batch)
+        for batch in _batches(self.workbooks, files, "workbook_id"):
+            if not self.records.is_at(batch):
+                landed = across_all_cores(self.workbooks.read(label=batch))
+                with cached(workbooks.decode_workbooks(landed)) as decoded:
+                    refused = broadcast_if_small(workbooks.refused_workbooks(decoded))
+                    bodies = self.workbooks.read(label=batch).select("workbook_id", "body")
+                    self.refused_workbooks.append(refused.join(bodies, "workbook_id"), batch)
+                    self.records.append(workbooks.register_records(decoded), batch)
 
         def curve() -> DataFrame:
             register = workbooks.latest_extract(self.records.read(), self.workbooks.read())
@@ -93,22 +108,29 @@ class Lake:
 
         _rebuild(self.capacity_curve, f"{self.records.labels[-1]}-as-of-{as_of}", curve)
 
-    def _newest_readings(self) -> DataFrame:
-        """The readings of the last usable response for each publish range."""
-        calls = self.responses.read().select("response_id", *_RANGE, "fetched_at")
-        usable = calls.join(self.refused_responses.read(), "response_id", "anti")
-        newest = latest(usable, _RANGE, ["fetched_at", "response_id"])
-        superseded = checkpointed(usable.select("response_id").join(newest, "response_id", "anti"))
-        return self.readings.read().join(broadcast_if_small(superseded), "response_id", "anti")
-
 
-def _land(bronze: Table, downloads: DataFrame, key: str) -> None:
-    """Store the downloads that are not held yet as the next batch."""
+def _batches(bronze: Table, downloads: DataFrame, key: str) -> Iterator[str]:
+    """The last batch, which a stop may have left unfinished, and then one of the new downloads."""
     if bronze.exists():
+        yield bronze.labels[-1]
         downloads = only_new(downloads, bronze.read(), key)
         if downloads.isEmpty():
             return
-    bronze.append(downloads, f"batch-{len(bronze.labels) + 1}")
+    bronze.append(downloads, f"batch-{bronze.version + 1}")
+    yield bronze.labels[-1]
+
+
+def _days_of_responses(decoded: DataFrame) -> DataFrame:
+    """Each usable response with the settlement ``days`` that it has readings of."""
+    days = F.array_compact(F.transform(F.collect_set("settlement_date"), parse_date))
+    return accepted(decoded).groupBy("response_id", *_RANGE, "fetched_at").agg(days.alias("days"))
+
+
+def _without_superseded(readings: DataFrame, usable: DataFrame) -> DataFrame:
+    """The readings of the last usable response for each publish range."""
+    newest = latest(usable.drop("days"), _RANGE, ["fetched_at", "response_id"])
+    superseded = checkpointed(usable.select("response_id").join(newest, "response_id", "anti"))
+    return readings.join(broadcast_if_small(superseded), "response_id", "anti")
 
 
 def _rebuild(gold: Table, inputs: str, build: Callable[[], DataFrame]) -> None:

@@ -1,18 +1,19 @@
-"""Stored tables that follow the register extract by extract, in whatever order those arrive."""
+"""Stored tables that follow the register extract by extract, in whatever order those arrive.
+
+An extract changes a few records all over the register, so it is appended and nothing is rewritten.
+"""
 
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridmix.operators.ranking import latest
 from gridmix.sites.history import record_versions, status_periods
 from gridmix.sites.register import register_columns
 from gridmix.sources.tables import REGISTER_COLUMNS
-from gridmix.storage.table import Table, by_hash
-
-_BASE = "base-register"
+from gridmix.storage.table import KeyedTable
 
 # A record without an extract date is from the base register, and older than any change.
 newest_records = partial(latest, keys=["ref_id"], order=["extract_date"])
@@ -22,41 +23,47 @@ class RegisterStore:
     """Every register record once, in its newest form."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = Table(spark, folder, slice_by=by_hash("ref_id"))
+        self.table = KeyedTable(spark, folder, "ref_id", newest_records)
 
     def start_from(self, register: DataFrame) -> None:
         """Store the base register, unless that has been done."""
-        base = register_columns(register).withColumn("extract_date", F.lit(None).cast("date"))
-        self.table.merge(base, newest_records, _BASE)
+        if not self.table.exists():
+            undated = F.lit(None).cast("date")
+            self.table.append(register_columns(register).withColumn("extract_date", undated))
 
     def merge(self, changes: DataFrame) -> None:
         """Let each change replace its whole record, unless a newer one is already stored."""
-        updates = newest_records(changes.select(*REGISTER_COLUMNS, "extract_date"))
-        self.table.merge(updates, newest_records)
+        self.table.append(newest_records(changes.select(*REGISTER_COLUMNS, "extract_date")))
 
     def read(self) -> DataFrame:
         """The records, with the date of the extract that each came from."""
-        return self.table.read()
+        return self.table.current()
+
+
+def _last_revision(periods: DataFrame) -> DataFrame:
+    rank = F.rank().over(Window.partitionBy("ref_id").orderBy(F.desc("revision")))
+    return periods.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
 
 
 class StatusHistoryStore:
     """The periods for which each record had a status and capacity.
 
     Unchanged versions are kept as well, since a late extract can make one the start of a period.
+    A record that an extract names gets a new revision of all its periods.
     """
 
     def __init__(self, spark: SparkSession, folder: str, base_date: date):
-        self.versions = Table(spark, f"{folder}/versions", slice_by=by_hash("ref_id"))
-        self.periods = Table(spark, f"{folder}/periods", slice_by=by_hash("ref_id"))
+        self.versions = KeyedTable(spark, f"{folder}/versions", "ref_id", lambda it: it.distinct())
+        self.periods = KeyedTable(spark, f"{folder}/periods", "ref_id", _last_revision)
         self._base_date = base_date
 
     def apply(self, changes: DataFrame, register: DataFrame | None = None) -> None:
         """Add the changes dated after the base register, and that register if it is given."""
         arrived = record_versions(changes, register, self._base_date)
-        self.versions.append_new(arrived, ["ref_id", "extract_date"])
-        touched = self.versions.slices_of(arrived)
-        self.periods.replace(touched, status_periods(self.versions.read(touched)))
+        self.versions.append(arrived)
+        periods = status_periods(self.versions.lookup(arrived))
+        self.periods.append(periods.withColumn("revision", F.lit(self.periods.version)))
 
     def read(self) -> DataFrame:
         """The periods. ``valid_to`` is exclusive, and null for the one that is still open."""
-        return self.periods.read()
+        return self.periods.current().drop("revision")

@@ -1,11 +1,12 @@
-"""Writing each row as a file of its own, which Spark's writers cannot name."""
+"""Files as rows: listing them, reading even empty ones, and writing each under its own name."""
 
 from collections.abc import Iterator
 from functools import partial
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmix.operators.shipping import ship_with_tasks
@@ -14,6 +15,34 @@ from gridmix.storage.folder import Folder
 ship_with_tasks(__name__)
 
 
+def file_edition() -> Column:
+    """The ``file`` that a scanned row is from. Its size and time tell a replaced file apart."""
+    fields = ("file_path", "file_size", "file_modification_time")
+    return F.struct(*[f"_metadata.{name}" for name in fields]).alias("file")
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_edition`` of each file of a table, without opening any."""
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).select(file_edition())
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A short name for a set of distinct rows, whatever their order."""
+    return rows.agg(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64(*rows.columns))))).first()[0]
+
+
+def read_files(spark: SparkSession, folder: str, pattern: str, nested: bool = False) -> DataFrame:
+    """The ``path`` and ``content`` of a folder's files whose names match a glob pattern.
+
+    Spark lists empty files but gives them no row, so those are added from its listing.
+    """
+    scan = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=nested)
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in scan.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    empty = listed.join(scan.select("path"), "path", "anti").withColumn("content", F.lit(b""))
+    return scan.select("path", "content").union(empty)
+
+
 def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path behind a Hadoop address, for use inside a task."""
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

@@ -23,6 +23,14 @@ class Folder:
         """Whether the path turns out to be a single file."""
         return self._files.isFile(self._root)
 
+    def has(self, name: str) -> bool:
+        """Whether an entry exists, without listing the folder."""
+        return self._files.exists(self._path_of(self._root, name))
+
+    def size(self) -> int:
+        """The bytes of all files under the folder."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
         found = self._files.globStatus(self._path_of(self._root, pattern)) or []

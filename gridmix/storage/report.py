@@ -46,6 +46,10 @@ class Report:
             examples = [row.asDict() for row in self[name].drop("body").take(_EXAMPLES)]
             raise RefusedInput(f"{name}: {count} listed in {self.folder}, such as {examples}")
 
+    def enclose(self, name: str, rows: DataFrame) -> None:
+        """Record a side result, in the order that its rows have."""
+        _LOG.info("%s: kept in %s", name, self._write(name, rows))
+
     def note(self, name: str, figures: DataFrame) -> None:
         """Record a one-row summary, such as a model's test error."""
         path = self._write(name, figures)

@@ -4,26 +4,34 @@ Spark's own overwrite deletes before it writes, so a stop in between loses the t
 write goes to a new folder, and counts only once a small version file lists it::
 
     data/write=3f9c.../part-....parquet
-    versions/00000002-delivery-7.json
+    versions/00000002.json
 
-Nothing is ever changed or removed. A table has one writer at a time.
+Nothing is ever changed or removed. A table has one writer at a time. Small writes are folded
+together now and then, so a version lists a bounded number of them however long the table lives.
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
-from urllib.parse import quote, unquote
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridmix.functions.times import parse_date
 from gridmix.operators.joins import attach
 from gridmix.storage.folder import Folder
 from gridmix.storage.workspace import cached
 
-HASH_SLICES = 256
+LIVE_WRITES = 32
+REMEMBERED_LABELS = 100
+LISTED_KEYS = 1000
+
+# Text that is no date is hashed into so many slices, numbered below those of all days.
+_UNDATED_SLICES, _FIRST_UNDATED = 256, -1_000_000
 
 _SLICE = "_slice"
 _WRITE = "write"
@@ -39,9 +47,37 @@ def day_slice(day: date) -> int:
     return (day - date(1970, 1, 1)).days
 
 
-def by_hash(key: Column | str) -> Column:
-    """A fixed number of slices, for keys that have no useful order or may be malformed."""
-    return F.pmod(F.xxhash64(key), HASH_SLICES).cast("int")
+def by_date_text(name: str) -> Column:
+    """The slices of ``by_day`` for a date written as text, and a few more for malformed text."""
+    undated = _FIRST_UNDATED + F.pmod(F.xxhash64(name), _UNDATED_SLICES).cast("int")
+    return F.coalesce(by_day(parse_date(F.col(name))), undated)
+
+
+def _version_name(number: int) -> str:
+    return f"{number:08d}.json"
+
+
+def _newest_version(versions: Folder) -> int:
+    """Versions are numbered from 1 without gaps, so the last is found without listing them."""
+
+    def is_missing(number: int) -> bool:
+        return not versions.has(_version_name(number))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, key=is_missing)
+
+
+def _worth_folding(writes: list[dict]) -> list[dict]:
+    """The smallest writes, up to the last that the smaller ones outweigh together.
+
+    Folding then at least doubles the write that a row is in, so it is rewritten only a few times.
+    """
+    by_size = sorted(writes, key=lambda write: write["bytes"])
+    sizes = [write["bytes"] for write in by_size]
+    outweighed = [n for n, total in enumerate(accumulate(sizes), 1) if 2 * sizes[n - 1] <= total]
+    return by_size[: max([2, *outweighed])]
 
 
 def _narrowed(writes: list[dict], keep: Callable[[int], bool]) -> list[dict]:
@@ -66,8 +102,9 @@ class Table:
     that an update costs what it touches. Small slices share files and a large one spans many.
     ``partition_by`` also gives each value of those columns a folder of its own.
 
-    A write may carry a label, such as the name of a delivery. Repeating a labelled write does
-    nothing, which is what lets a stopped job simply be run again.
+    A write may carry a label, such as the name of a delivery. Repeating one of the last
+    ``REMEMBERED_LABELS`` writes under its label does nothing, which is what lets a stopped job
+    simply be run again. ``version`` counts all writes.
     """
 
     def __init__(
@@ -82,15 +119,16 @@ class Table:
         self._slice_by = slice_by
         self._partition_by = list(partition_by)
         self._versions = Folder(spark, f"{path}/versions")
-        names = self._versions.names("*.json")
-        self.labels = [unquote(name.removesuffix(".json").partition("-")[2]) for name in names]
-        version = json.loads(self._versions.read_text(names[-1])) if names else {}
+        self.version = _newest_version(self._versions)
+        text = self._versions.read_text(_version_name(self.version)) if self.version else "{}"
+        version = json.loads(text)
+        self.labels = version.get("labels", [])
         self._schema = version.get("schema")
         self._writes = version.get("writes", [])
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.labels)
+        return self.version > 0
 
     def is_at(self, label: str) -> bool:
         """Whether the newest write carries this label."""
@@ -103,11 +141,11 @@ class Table:
         return sorted({f"{self.path}/data/{name}" for name in names} - used)
 
     def slices_of(self, rows: DataFrame) -> list[int]:
-        """The slices that some rows fall in: at most one per calendar day, or ``HASH_SLICES``."""
+        """The slices that some rows fall in, which the calendar keeps few."""
         return sorted(rows.agg(F.collect_set(self._slice_by)).first()[0])
 
     def slices_from(self, label: str) -> list[int]:
-        """The slices in which a labelled write's rows are current."""
+        """The slices in which a labelled write's rows are current, until it has been folded."""
         return [n for write in self._writes if write["label"] == label for n in write["slices"]]
 
     def read(self, slices: Collection[int] | None = None, label: str | None = None) -> DataFrame:
@@ -189,6 +227,18 @@ class Table:
     def _write(
         self, rows: DataFrame, label: str, kept: list[dict], slices: list[int] | None = None
     ) -> None:
+        kept = [write for write in kept if write["slices"]]
+        if len(kept) >= LIVE_WRITES:
+            small = _worth_folding(kept)
+            folded = self._store(self._fold(self._scan(small)), label="")
+            kept = [*(write for write in kept if write not in small), folded]
+        self._publish(rows.schema, [*kept, self._store(rows, label, slices)])
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        """What is worth keeping of the rows of several writes."""
+        return rows
+
+    def _store(self, rows: DataFrame, label: str, slices: list[int] | None = None) -> dict:
         write = {"id": uuid.uuid4().hex, "label": label, "whole": True}
         folder = self._folder(write["id"])
         if self._slice_by is None:
@@ -204,13 +254,47 @@ class Table:
         if slices is None:
             written = self._spark.read.schema(f"{_SLICE} int").parquet(folder)
             slices = sorted(written.agg(F.collect_set(_SLICE)).first()[0])
-        self._publish(rows.schema, [*kept, write | {"slices": slices}])
+        return write | {"slices": slices, "bytes": Folder(self._spark, folder).size()}
 
     def _publish(self, schema: StructType, writes: list[dict]) -> None:
-        number, label = f"{len(self.labels) + 1:08d}", writes[-1]["label"]
-        if self._versions.names(f"{number}-*"):
+        name = _version_name(self.version + 1)
+        if self._versions.has(name):
             raise FileExistsError(f"{self.path} has been changed by another writer")
-        version = {"schema": schema.jsonValue(), "writes": writes}
-        self._versions.publish_text(f"{number}-{quote(label, safe='')}.json", json.dumps(version))
-        self._schema, self._writes = version["schema"], writes
-        self.labels.append(label)
+        labels = [*self.labels, writes[-1]["label"]][-REMEMBERED_LABELS:]
+        version = {"schema": schema.jsonValue(), "labels": labels, "writes": writes}
+        self._versions.publish_text(name, json.dumps(version))
+        self._schema, self._writes, self.labels = version["schema"], writes, labels
+        self.version += 1
+
+
+class KeyedTable(Table):
+    """A table whose updates are scattered over its keys, so that slices would not confine them.
+
+    Changes are only appended, in the order of the integer column ``key``. ``resolve`` reduces each
+    key's rows to those that count. It is applied on reading, and for good when writes are folded.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: str, resolve: Callable[[DataFrame], DataFrame]
+    ):
+        super().__init__(spark, path)
+        self._key = key
+        self._resolve = resolve
+
+    def current(self) -> DataFrame:
+        """The rows that count."""
+        return self._resolve(self.read())
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows that count for the keys of ``wanted``. Few keys let the reader skip files."""
+        keys = wanted.select(self._key).dropna().distinct()
+        listed = [str(key) for (key,) in keys.take(LISTED_KEYS + 1)]
+        if len(listed) > LISTED_KEYS:
+            return self._resolve(self.read().join(keys, self._key, "semi"))
+        return self._resolve(self.read().where(f"{self._key} IN ({', '.join(listed) or 'NULL'})"))
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        return self._resolve(rows)
+
+    def _store(self, rows: DataFrame, label: str, slices: list[int] | None = None) -> dict:
+        return super()._store(rows.orderBy(self._key), label, slices)

@@ -6,56 +6,78 @@ reads and rewrites only the slices that it touches.
 """
 
 import math
-import uuid
 from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gridmix.sources.tables import SCHEMAS, read_table, table_path
+from gridmix.storage.files import fingerprint, list_files
 from gridmix.storage.folder import Folder
 from gridmix.storage.table import Table
+from gridmix.storage.workspace import checkpointed
 
 DELIVERIES = 3
-
-_FINISHED_COPY = "finished.txt"
+DELIVERY_BYTES = 1 << 32
 
 
 def read_inbox(
-    spark: SparkSession, inbox: str, table: str, files_per_delivery: int | None = None
+    spark: SparkSession,
+    inbox: str,
+    table: str,
+    files_per_delivery: int | None = None,
+    delivery_bytes: int = DELIVERY_BYTES,
 ) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, with the schema of an input table."""
+    """Stream the Parquet files that arrive in a folder, with the schema of an input table.
+
+    A delivery has the given number of files, or else as many as fit in ``delivery_bytes`` and at
+    least one.
+    """
     reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_delivery is not None:
+    if files_per_delivery is None:
+        reader = reader.option("maxBytesPerTrigger", delivery_bytes)
+    else:
         reader = reader.option("maxFilesPerTrigger", files_per_delivery)
     # By default Spark would pass over a file whose timestamp is a week older than the newest.
     return reader.option("maxFileAge", "36500d").parquet(inbox)
 
 
 def replay(
-    spark: SparkSession, data_dir: str, table: str, folder: str, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    folder: str,
+    deliveries: int = DELIVERIES,
+    delivery_bytes: int = DELIVERY_BYTES,
 ) -> DataFrame:
-    """Stream a stored input table in about that many deliveries.
+    """Stream a stored input table: a small one in that many deliveries, a large one by bytes.
 
     A folder of files is read where it lies. A single file is first cut into pieces in ``folder``.
     """
     rows, inbox = read_table(spark, data_dir, table), table_path(data_dir, table)
     if Folder(spark, inbox).is_file():
         pieces = deliveries * spark.sparkContext.defaultParallelism
-        inbox = _cut_into_files(rows, pieces, f"{folder}/inbox/{table}")
+        edition, inbox = fingerprint(list_files(spark, inbox)), f"{folder}/inbox/{table}"
+        _cut_into_files(rows, edition, pieces, inbox)
+    if Folder(spark, inbox).size() > delivery_bytes:
+        return read_inbox(spark, inbox, table, delivery_bytes=delivery_bytes)
     files = len(spark.read.schema(rows.schema).parquet(inbox).inputFiles())
     return read_inbox(spark, inbox, table, max(math.ceil(files / deliveries), 1))
 
 
-def _cut_into_files(rows: DataFrame, pieces: int, folder: str) -> str:
-    """Copy rows into files of equal size, unless an earlier run finished doing so."""
-    place = Folder(rows.sparkSession, folder)
-    if not place.names(_FINISHED_COPY):
-        name = uuid.uuid4().hex
-        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces))
-        writer.parquet(f"{folder}/{name}")
-        place.publish_text(_FINISHED_COPY, name)
-    return f"{folder}/{place.read_text(_FINISHED_COPY)}"
+def _cut_into_files(rows: DataFrame, edition: str, pieces: int, folder: str) -> None:
+    """Copy rows into files of equal size. Of a file's later edition, only added rows are copied."""
+    place, receipt = Folder(rows.sparkSession, folder), f"_copied-{edition}"
+    if place.has(receipt):
+        return
+    if place.names("part-*"):
+        copied = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+        if not copied.exceptAll(rows).isEmpty():
+            raise ValueError(f"the input has lost rows that {folder} has already streamed")
+        rows = checkpointed(rows.exceptAll(copied))
+    writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces))
+    writer.mode("append").parquet(folder)
+    place.publish_text(receipt, "")
 
 
 class LiveView(ABC):

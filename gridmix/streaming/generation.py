@@ -12,7 +12,7 @@ from gridmix.generation.shares import SNAPSHOT, combine_snapshot_totals, snapsho
 from gridmix.operators.columns import keep_valid
 from gridmix.operators.ranking import latest
 from gridmix.sources import feed
-from gridmix.storage.table import by_day, by_hash
+from gridmix.storage.table import by_date_text, by_day
 from gridmix.storage.workspace import cached
 from gridmix.streaming.base import LiveView
 
@@ -22,7 +22,7 @@ class DistinctReadings(LiveView):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.readings = self._table("readings", by_hash("settlement_date"))
+        self.readings = self._table("readings", by_date_text("settlement_date"))
         self.refused = self._table("refused_responses")
 
     def apply(self, delivery: DataFrame, label: str) -> None:
@@ -41,7 +41,7 @@ class SnapshotShares(LiveView):
     def __init__(self, spark: SparkSession, folder: str, fuels: DataFrame):
         super().__init__(spark, folder)
         self.fuels = fuels
-        self.snapshots = self._table("snapshots", by_hash("settlement_date"))
+        self.snapshots = self._table("snapshots", by_date_text("settlement_date"))
 
     def apply(self, delivery: DataFrame, label: str) -> None:
         totals = snapshot_totals(with_fuel_names(delivery, self.fuels))
@@ -71,7 +71,7 @@ class LowWindFlags(LiveView):
         super().__init__(spark, folder)
         self.threshold = threshold
         self.shares = SnapshotShares(spark, folder, domestic_only(fuels))
-        self.days = self._table("days", by_hash(F.col("settlement_date").cast("string")))
+        self.days = self._table("days", by_day("settlement_date"))
 
     def apply(self, delivery: DataFrame, label: str) -> None:
         self.shares.apply(delivery, label)

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from gridmix.sites.register import is_wind_site, zero_missing_capacity
 from gridmix.sites.stores import newest_records
+from gridmix.storage.table import KeyedTable
 from gridmix.storage.workspace import cached
 from gridmix.streaming.base import LiveView
 
-_BASE = "base-register"
-
 # Capacity is added and taken back in decimals, so no rounding error builds up over the deliveries.
 _EXACT = "decimal(38, 12)"
 
@@ -39,26 +38,27 @@ def _by_region(rows: DataFrame) -> DataFrame:
 class RegionalCapacity(LiveView):
     """From register changes, the wind sites and capacity of each region.
 
-    A narrow log of the records' versions tells what a changed record added before.
+    A narrow table in the order of the records' ids tells what a changed record added before.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.versions = self._table("versions")
+        self.versions = KeyedTable(spark, f"{folder}/versions", "ref_id", newest_records)
         self.totals = self._table("totals")
 
     def start_from(self, register: DataFrame) -> None:
         """Store the base register and its totals, unless that has been done."""
         base = _contributions(register.withColumn("extract_date", F.lit(None).cast("date")))
-        self.versions.append(base, _BASE)
-        self.totals.append(_by_region(base), _BASE)
+        for table, rows in ((self.versions, base), (self.totals, _by_region(base))):
+            if not table.exists():
+                table.append(rows)
 
     def apply(self, delivery: DataFrame, label: str) -> None:
         with cached(newest_records(_contributions(delivery))) as changes:
-            before = newest_records(self.versions.read().join(changes, "ref_id", "semi"))
+            before = self.versions.lookup(changes)
             after = newest_records(before.unionByName(changes))
             moves = _signed(after).union(_signed(before, taken_back=True))
-            # The totals are written first, because they need the log as it was.
+            # The totals are written first, because they need the versions as they were.
             self.totals.overwrite(_by_region(self.totals.read().union(moves)), label)
             self.versions.append(changes, label)
 

@@ -4,19 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmix.functions.times import HOUR, utc_date
+from gridmix.operators.joins import HotKeys
 from gridmix.operators.runs import find_runs
 from gridmix.sources import weather
 from gridmix.sources.verdicts import without_accepted_bodies
 from gridmix.storage.table import by_day
 from gridmix.storage.workspace import cached
 from gridmix.streaming.base import LiveView
-from gridmix.weather.observations import POINT_HOUR, HourlyWeatherStore
-
-# Below this speed, in m/s, a turbine does not turn.
-CUT_IN_SPEED = 3.5
+from gridmix.weather.observations import CUT_IN_SPEED, POINT_HOUR, HourlyWeatherStore
 
 MISS_SPEED = 2.0
 MAX_LEAD_HOURS = 48
+FORECASTS_PER_TASK = 1000
 
 _BAND_WIDTH = 0.25
 
@@ -97,11 +96,12 @@ def reported_speeds(forecast_responses: DataFrame, weather_responses: DataFrame)
     )
 
 
-def find_misses(forecasts: DataFrame, observed: DataFrame) -> DataFrame:
+def find_misses(forecasts: DataFrame, observed: DataFrame, hot: HotKeys) -> DataFrame:
     """Pair forecasts with the observations of their point and hour that are ``MISS_SPEED`` away.
 
     Observations are put into narrow bands of speed, and a forecast meets only the bands that can
-    hold a miss. So a much-reported hour costs its misses rather than all of its pairs.
+    hold a miss. So a much-reported hour costs its misses rather than all of its pairs, and
+    the forecasts of a ``hot`` point and hour are dealt across tasks.
     """
     banded = observed.select(
         *POINT_HOUR,
@@ -112,10 +112,10 @@ def find_misses(forecasts: DataFrame, observed: DataFrame) -> DataFrame:
     bands = banded.select(*POINT_HOUR, "band").distinct()
     to_band_middle = F.abs(F.col("wind_speed") - (F.col("band") + 0.5) * _BAND_WIDTH)
     error = F.round(F.col("wind_speed") - F.col("observed_speed"), 6)
+    far = hot.join(forecasts, bands, POINT_HOUR, F.col("response_id"))
+    far = far.where(to_band_middle >= MISS_SPEED - _BAND_WIDTH)
     return (
-        forecasts.join(bands, list(POINT_HOUR))
-        .where(to_band_middle >= MISS_SPEED - _BAND_WIDTH)
-        .join(banded, [*POINT_HOUR, "band"])
+        hot.join(far, banded, [*POINT_HOUR, "band"], F.col("response_id"))
         .where(F.abs(error) >= MISS_SPEED)
         .select(
             F.col("response_id").alias("forecast_id"),
@@ -148,8 +148,9 @@ class ForecastMisses(LiveView):
         speeds = self.speeds.read(self.speeds.slices_from(label))
         forecasts, observed = speeds.dropna(subset="lead_hours"), speeds.where("lead_hours IS NULL")
         new = F.col("delivery") == label
-        by_new_forecasts = find_misses(forecasts.where(new), observed)
-        by_new_observations = find_misses(forecasts.where(~new), observed.where(new))
+        hot = HotKeys(forecasts, POINT_HOUR, FORECASTS_PER_TASK)
+        by_new_forecasts = find_misses(forecasts.where(new), observed, hot)
+        by_new_observations = find_misses(forecasts.where(~new), observed.where(new), hot)
         self.misses.append(by_new_forecasts.union(by_new_observations), label)
 
     def read(self) -> DataFrame:

@@ -55,12 +55,12 @@ def write_tables(folder: Path, **tables: list) -> str:
     return str(folder)
 
 
-def deliver(folder: Path | str, name: str, rows: list) -> None:
-    """Add one more file to a table that is a folder of files."""
+def deliver(folder: Path | str, name: str, rows: list, file: str = "") -> None:
+    """Add one more file to a table that is a folder of files, or replace the one named ``file``."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     pq.write_table(_arrow(name, rows), table / "_arriving")
-    (table / "_arriving").rename(table / f"{uuid.uuid4().hex}.parquet")
+    (table / "_arriving").rename(table / f"{file or uuid.uuid4().hex}.parquet")
 
 
 def snapshot(start: str, published: str | None = None, **generation: int | None) -> list[dict]:

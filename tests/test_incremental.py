@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from gridmix import catalog
 from gridmix.generation.stores import CurrentReadingStore, DailyStatsStore
-from gridmix.plans.jobs import lake_refresh
 from gridmix.plans.lake import Lake
 from gridmix.sites.stores import RegisterStore, StatusHistoryStore
 from gridmix.sources.jobs import register_workbook_scan
 from gridmix.sources.tables import read_table
 from gridmix.storage.table import Table
+from gridmix.study import lake_refresh
 from tests import builders
 from tests.awkward import awkward_tables
 from tests.builders import FUELS, at, deliver, feed_response, frame, site, snapshot, write_tables
 from tests.compare import assert_same, rows, run_sql
 
-JOBS = catalog.jobs()
+JOBS = catalog.study_jobs()
 DEFINITIONS = catalog.sql_definitions()
 
 
@@ -81,6 +81,33 @@ def test_untouched_days_stay_in_the_files_they_were_written_to(spark, fuels, tmp
     assert rows(store.table.read(label="first"), "settlement_date") == [(date(2024, 1, 1),)]
 
 
+def files_by_day(table: Table) -> dict[int, str]:
+    placed = table.read().select(F.day("settlement_date"), F.input_file_name())
+    return dict(rows(placed))
+
+
+def test_only_the_days_of_new_replaced_and_removed_files_are_redone(spark, tmp_path, stop_at_write):
+    data, folder = write_tables(tmp_path / "data"), f"{tmp_path}/stats"
+
+    def refreshed() -> list[tuple]:
+        stats = JOBS["daily_stats_refresh"](spark, data, folder=folder)
+        return rows(stats.select(F.day("settlement_date"), "max_generation", "refreshed"))
+
+    deliver(data, "fuel_readings", snapshot("2024-01-01", WIND=1) + snapshot("2024-01-02", WIND=2))
+    deliver(data, "fuel_readings", snapshot("2024-01-02", "2025-01-05", WIND=5))
+    assert refreshed() == [(1, 1, False), (2, 5, True)]
+    before = files_by_day(DailyStatsStore(spark, folder).table)
+
+    deliver(data, "fuel_readings", snapshot("2024-01-03", WIND=3), "third")
+    assert refreshed() == [(1, 1, False), (2, 5, False), (3, 3, True)]
+
+    deliver(data, "fuel_readings", snapshot("2024-01-04", WIND=4), "third")
+    with stop_at_write(2):
+        refreshed()
+    assert refreshed() == [(1, 1, False), (2, 5, False), (4, 4, True)]
+    assert before.items() < files_by_day(DailyStatsStore(spark, folder).table).items()
+
+
 def extract(spark, month: int, status: str | None):
     record = site(1, development_status=status, extract_date=date(2025, month, 28))
     return frame(spark, "register_changes", [record])
@@ -106,6 +133,21 @@ def test_extracts_may_arrive_late_and_twice(spark, tmp_path):
     ]
 
 
+def test_a_small_extract_writes_only_its_own_records(spark, tmp_path):
+    base = frame(spark, "site_register", [site(n) for n in range(500)])
+    register = RegisterStore(spark, f"{tmp_path}/register")
+    history = StatusHistoryStore(spark, f"{tmp_path}/history", date(2025, 1, 31))
+    register.start_from(base)
+    history.apply(extract(spark, 2, "Operational"), base)
+    before = set(tmp_path.rglob("*.parquet"))
+
+    register.merge(extract(spark, 3, "Decommissioned"))
+    history.apply(extract(spark, 3, "Decommissioned"))
+    written = spark.read.parquet(*map(str, set(tmp_path.rglob("*.parquet")) - before))
+    assert set(rows(written, "ref_id")) == {(1,)}
+    assert (register.read().count(), history.read().count()) == (500, 501)
+
+
 def versions(spark, folder) -> dict[str, list[str]]:
     tables = vars(Lake(spark, str(folder)))
     return {name: table.labels for name, table in tables.items() if isinstance(table, Table)}
@@ -140,7 +182,7 @@ def test_the_lake_resumes_without_redoing_a_stage(spark, medium_data, tmp_path,
     expected = expected_wind_view(spark, medium_data, tmp_path / "picked")
     for _ in range(2):
         assert_same(lake_refresh(spark, medium_data, folder=str(folder)), expected)
-        assert [len(labels) for labels in versions(spark, folder).values()] == [1] * 9
+        assert [len(labels) for labels in versions(spark, folder).values()] == [1] * 10
 
     lake = Lake(spark, str(folder))
     assert_same(lake.responses.read(), read_table(spark, medium_data, "feed_responses"))
@@ -166,3 +208,18 @@ def test_a_new_download_supersedes_its_range_and_leaves_the_register_alone(spark
         assert rows(view, "max_generation", "row_count") == [(peak, 1)]
     written = versions(spark, folder)
     assert written["readings"] == ["batch-1", "batch-2"] and len(written["capacity_curve"]) == 1
+
+
+def test_the_lake_redoes_only_the_days_of_new_and_superseded_responses(spark, tmp_path):
+    def response(number: int, asked_range: int, day: int) -> dict:
+        body = builders.feed_body(snapshot(f"2025-01-0{day}", WIND=number))
+        return feed_response(asked_range, body) | {"response_id": number}
+
+    data = write_tables(tmp_path / "data", register_workbooks=[])
+    folder, files = tmp_path / "lake", []
+    for delivery in ([response(1, 1, day=1), response(2, 2, day=2)], [response(3, 2, day=3)]):
+        deliver(data, "feed_responses", delivery)
+        view = lake_refresh(spark, data, folder=str(folder))
+        files.append(files_by_day(Lake(spark, str(folder)).daily_stats))
+    assert rows(view.select(F.day("settlement_date"), "max_generation")) == [(1, 1), (3, 3)]
+    assert files[0][1] == files[1][1] != files[1][3]

@@ -5,11 +5,12 @@ from types import SimpleNamespace
 import pytest
 
 from gridmix.operators.ranking import latest
+from gridmix.storage import table as tables
 from gridmix.storage.files import write_files
-from gridmix.storage.table import Table, by_day, day_slice
+from gridmix.storage.table import KeyedTable, Table, by_day, day_slice
 from gridmix.storage.workspace import SHARED_FOLDER_SETTING, shared_folder
 from tests.builders import frame
-from tests.compare import rows
+from tests.compare import physical_plan, rows
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (1, 2, 3))
 highest = partial(latest, keys=["day"], order=["value"])
@@ -64,6 +65,34 @@ def test_a_stopped_write_is_invisible_and_nothing_is_removed(days, reopen, stop_
     assert rows(earlier) == [(MONDAY, 1)] and len(reopen().unused_folders()) == 3
 
 
+def test_many_small_deliveries_leave_few_live_writes(days, reopen, monkeypatch):
+    monkeypatch.setattr(tables, "LIVE_WRITES", 4)
+    monkeypatch.setattr(tables, "REMEMBERED_LABELS", 3)
+    reopen().append(days(*[(MONDAY, value) for value in range(20_000)]), "history")
+    delivered = [(date(2024, 2, day), day) for day in range(1, 12)]
+    for row in delivered:
+        reopen().append(days(row), f"delivery-{row[1]}")
+        assert len({file.rpartition("/")[0] for file in reopen().read().inputFiles()}) <= 4
+    table = reopen()
+    assert table.version == 12 and table.labels == ["delivery-9", "delivery-10", "delivery-11"]
+    assert rows(table.read())[20_000:] == delivered
+    assert table.read(label="history").count() == 20_000
+
+
+def test_keyed_changes_are_appended_and_superseded_ones_folded_away(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "LIVE_WRITES", 3)
+    table = KeyedTable(spark, str(tmp_path), "id", partial(latest, keys=["id"], order=["value"]))
+    for value in (1, 5, 2, 3):
+        table.append(frame(spark, "id bigint, value int", [(0, value), (value, 0)]))
+    assert rows(table.current()) == [(0, 5), (1, 0), (2, 0), (3, 0), (5, 0)]
+    assert rows(table.read().where("id = 0")) == [(0, 3), (0, 5)]
+
+    few = table.lookup(spark.range(2))
+    assert rows(few) == [(0, 5), (1, 0)] and "PushedFilters: [In(id" in physical_plan(few)
+    monkeypatch.setattr(tables, "LISTED_KEYS", 1)
+    assert rows(table.lookup(spark.range(2))) == rows(few)
+
+
 def test_a_second_writer_is_refused(days, reopen):
     first, second = reopen(), reopen()
     first.append(days((MONDAY, 1)), "first")

@@ -6,13 +6,24 @@ from datetime import date, timedelta
 import pytest
 
 from gridmix import catalog
+from gridmix.operators.joins import HotKeys
 from gridmix.streaming import jobs
-from gridmix.streaming.base import read_inbox
-from gridmix.streaming.generation import DistinctReadings
-from gridmix.streaming.weather import CalmSpells, LatestForecast
+from gridmix.streaming.base import read_inbox, replay
+from gridmix.streaming.generation import DistinctReadings, LowWindFlags, SnapshotShares
+from gridmix.streaming.weather import CalmSpells, LatestForecast, find_misses
 from tests.awkward import awkward_tables
-from tests.builders import at, deliver, hour, site, snapshot, weather_response, write_tables
-from tests.compare import assert_same, rows, run_sql
+from tests.builders import (
+    FUELS,
+    at,
+    deliver,
+    frame,
+    hour,
+    site,
+    snapshot,
+    weather_response,
+    write_tables,
+)
+from tests.compare import assert_same, largest_task, rows, run_sql
 
 STREAMS = [name for name in catalog.jobs() if name.startswith("stream_")]
 
@@ -55,6 +66,51 @@ def test_a_late_reading_raises_and_withdraws_the_low_wind_flag(spark, tmp_path):
     assert flags == [(1.0, False), (0.05, True), (0.1, False)]
 
 
+def test_a_late_reading_leaves_all_other_days_in_their_files(spark, tmp_path):
+    data, folder = write_tables(tmp_path / "data"), f"{tmp_path}/view"
+    days = [date(2020, 1, 1) + timedelta(n) for n in range(1000)]
+    for delivery in (days[:500], days[500:], days[7:8]):
+        deliver(data, "fuel_readings", [snapshot(str(day), WIND=1)[0] for day in delivery])
+        flags = jobs.stream_low_wind_days(spark, data, folder=folder)
+    assert rows(flags.where("wind_readings > 1"), "settlement_date") == [(days[7],)]
+    view = LowWindFlags(spark, folder, frame(spark, "fuel_types", []))
+    for table in (view.days, view.shares.snapshots):
+        assert [table.read(label=label).count() for label in table.labels] == [499, 500, 1]
+
+
+def test_a_large_table_is_streamed_by_bytes_and_no_file_is_left_out(spark, tmp_path):
+    for day in range(1, 6):
+        deliver(tmp_path, "fuel_readings", snapshot(f"2025-01-0{day}", WIND=day))
+    view = SnapshotShares(spark, f"{tmp_path}/view", frame(spark, "fuel_types", FUELS))
+    stream = replay(spark, str(tmp_path), "fuel_readings", view.folder, delivery_bytes=1)
+    assert view.catch_up(stream).count() == view.snapshots.version == 5
+
+
+def test_a_single_file_may_grow_but_not_lose_rows(spark, tmp_path):
+    def streamed(*values: int) -> list[tuple]:
+        readings = [snapshot("2025-01-01", WIND=mw)[0] for mw in values]
+        data = write_tables(tmp_path / "data", fuel_readings=readings)
+        shares = jobs.stream_snapshot_shares(spark, data, folder=f"{tmp_path}/view")
+        return rows(shares, "wind_generation")
+
+    assert streamed(1) == [(1,)] and streamed(1, 1, 5) == [(7,)]
+    with pytest.raises(ValueError, match="lost rows"):
+        streamed(5)
+
+
+def test_the_forecasts_of_a_hot_hour_are_dealt_across_tasks(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    schema = "response_id int, point_id int, hour_time timestamp, lead_hours int, wind_speed double"
+    noon = at("2025-01-01T12")
+    forecasts = frame(spark, schema, [(n, max(n - 399, 0), noon, 1, 9.0) for n in range(402)])
+    observed = [(1, 0, noon, None, 7.0), (2, 0, noon, None, 7.1), (3, 1, noon, None, 12.0)]
+    hot = HotKeys(forecasts, ["point_id", "hour_time"], rows_per_task=10)
+    misses = find_misses(forecasts, frame(spark, schema, observed), hot)
+    pairs = rows(misses, "forecast_id", "observation_id")
+    assert pairs == [*((n, 1) for n in range(400)), (400, 3)]
+    assert largest_task(misses) < 150
+
+
 def test_a_region_that_loses_its_last_site_disappears(spark, tmp_path):
     data = write_tables(tmp_path / "data", site_register=[site(1, region="Fens"), site(2)])
     moved = site(1, installed_capacity_mw=0.1, extract_date=date(2025, 3, 31))
