@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmix.functions.times import DAY, parse_date, utc_date, utc_midnight
-from gridmix.generation.fuels import domestic_only, only_fuels, with_fuel_names
+from gridmix.generation.fuels import domestic_only, with_fuel_names
 from gridmix.generation.shares import Snapshots, snapshot_totals
+from gridmix.operators import quantiles
 from gridmix.operators.columns import keep_valid
 from gridmix.operators.quantiles import with_quantile_inputs
 from gridmix.operators.runs import find_runs
+from gridmix.storage.workspace import stored
 
 LOW_WIND_SHARE = 0.1
 
@@ -35,11 +37,14 @@ def daily_stats(snapshots: Snapshots, names: Sequence[str] = ()) -> DataFrame:
     ``names`` narrows the result to some fuels, but not the totals that they are shares of.
     """
     share = "percentage_of_total_generation"
-    rows = snapshots.shares().dropna(subset="settlement_date")
-    if names:
-        rows = only_fuels(rows, *names)
     inputs = _MEDIAN_OUTPUT | {"for_median_share": share}
-    rows = with_quantile_inputs(rows, _DAY_AND_FUEL, inputs, [0.5], snapshots.most_in_a_day())
+    wanted = F.col("fuel_name").isin(*names) if names else F.lit(True)
+    rows = snapshots.shares().dropna(subset="settlement_date").where(wanted)
+    if days := snapshots.crowded_days(wanted, quantiles.PLAIN_GROUP_ROWS):
+        hot = snapshots.shares(days).where(wanted).select(*_DAY_AND_FUEL, *inputs.values())
+        rows = with_quantile_inputs(rows, _DAY_AND_FUEL, inputs, [0.5], stored(hot, "hot-days"))
+    else:
+        rows = rows.withColumns({new: F.col(old) for new, old in inputs.items()})
     return rows.groupBy(*_DAY_AND_FUEL).agg(
         *_output_statistics(),
         F.min(share).alias("min_percentage_of_total_generation"),
@@ -57,14 +62,17 @@ def daily_output(readings: DataFrame, fuels: DataFrame) -> DataFrame:
     return keep_valid(days, settlement_date=parse_date(F.col("settlement_date")))
 
 
-def peaks_of_snapshots(totals: DataFrame) -> DataFrame:
-    """Reduce ``snapshot_totals`` to each day's count of wind readings, peak share and output."""
+def peaks_of_snapshots(totals: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Reduce ``snapshot_totals`` to each day's count of wind readings, peak share and output.
+
+    ``within`` names further columns whose values keep snapshots apart.
+    """
     # Under a negative total it is the lowest reading that has the highest share.
     best_share = F.greatest(
         F.try_divide("highest_wind", "domestic_generation"),
         F.try_divide("lowest_wind", "domestic_generation"),
     )
-    days = totals.groupBy("settlement_date").agg(
+    days = totals.groupBy(*within, "settlement_date").agg(
         F.sum("wind_readings").alias("wind_readings"),
         F.max(best_share).alias("peak_share"),
         F.max("highest_wind").alias("max_generation"),

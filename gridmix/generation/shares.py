@@ -5,7 +5,8 @@ rows add to their snapshot's total, and a republication is a snapshot of its own
 fractions, never clamped, and null where the total is 0.
 """
 
-from datetime import datetime
+from collections.abc import Iterable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from gridmix.storage.workspace import checkpointed
 
 SNAPSHOT = ("publish_time", "start_time", "settlement_date", "settlement_period")
 BASES = ("all", "domestic")
+LISTED_FUELS = 256
 
 
 def has_invalid_date() -> Column:
@@ -27,6 +29,12 @@ def has_invalid_date() -> Column:
     return text.isNotNull() & parse_date(text).isNull()
 
 
+def on_days(days: Iterable[date]) -> Column:
+    """Whether the settlement date's text is one of some days. This reaches the Parquet reader."""
+    texts = ", ".join(f"'{day.isoformat()}'" for day in days)
+    return F.expr(f"settlement_date IN ({texts or 'NULL'})")
+
+
 def _totals() -> list[Column]:
     return [
         total("generation").alias("total_generation"),
@@ -61,18 +69,32 @@ def _share_columns(basis: str) -> tuple[str, Column]:
     return f"{basis}_generation", share.alias(f"percentage_of_{basis}_generation")
 
 
-def shares_within_responses(named: DataFrame) -> DataFrame:
-    """The domestic readings, each with its share of all supply in its own response.
+def named_readings(snapshots: DataFrame, fuels: DataFrame) -> DataFrame:
+    """The readings of known fuels, from rows that each hold a snapshot's ``readings``."""
+    return with_fuel_names(snapshots.select("*", F.inline("readings")).drop("readings"), fuels)
+
 
-    ``settlement_date`` becomes a date, and rows in which it is invalid text are left out.
+def shares_within_responses(snapshots: DataFrame, fuels: DataFrame) -> DataFrame:
+    """The domestic readings of decoded snapshots, each with its share of all supply in its own.
+
+    ``settlement_date`` becomes a date, and rows in which it is invalid text are left out. Totals
+    are taken before a snapshot is unpacked, so nothing is shuffled unless the fuel table is too
+    long to write into the plan.
     """
-    # A window is safe here, because no group is larger than the one body that it came from.
-    snapshot = Window.partitionBy("response_id", *SNAPSHOT)
-    return (
-        named.withColumn("total_generation", F.zeroifnull(F.sum("generation").over(snapshot)))
-        .where(is_domestic() & ~has_invalid_date())
-        .withColumn("settlement_date", parse_date(F.col("settlement_date")))
-        .select(*named.columns, *_share_columns("total"))
+    dated = snapshots.where(~has_invalid_date())
+    dated = dated.withColumn("settlement_date", parse_date(F.col("settlement_date")))
+    codes = [row.fuel_type for row in fuels.take(LISTED_FUELS + 1)]
+    if len(codes) <= LISTED_FUELS:
+        known = F.filter("readings", lambda reading: reading["fuel_type"].isin(codes))["generation"]
+        supply = F.aggregate(F.array_compact(known), F.lit(0).cast("bigint"), lambda a, b: a + b)
+        named = named_readings(dated.withColumn("total_generation", supply), fuels)
+    else:
+        # A window is safe here, because no group is larger than the one body that it came from.
+        supply = F.sum("generation").over(Window.partitionBy("response_id", *SNAPSHOT))
+        named = named_readings(dated, fuels).withColumn("total_generation", F.zeroifnull(supply))
+    return domestic_only(named).select(
+        *("response_id", "item_index", *SNAPSHOT, "fuel_type", "generation"),
+        *("fuel_group", "fuel_name", *_share_columns("total")),
     )
 
 
@@ -109,23 +131,34 @@ class Snapshots:
         totals = computed_once(totals, day=parse_date(F.col("settlement_date")), in_range=in_range)
         self._totals = checkpointed(totals.where(F.col("in_range") & (F.col("row_count") > 0)))
 
-    def shares(self) -> DataFrame:
+    def shares(self, days: Sequence[date] | None = None) -> DataFrame:
         """The domestic readings, each with its share of the total and of domestic generation.
 
         ``settlement_date`` becomes a date, and rows in which it is invalid text are left out.
+        ``days`` narrows the scan to some settlement dates.
         """
+        chosen = F.lit(True) if days is None else on_days(days)
+        readings, totals = domestic_only(self._named).where(chosen), self._totals.where(chosen)
         return (
-            attach_totals(domestic_only(self._named), self._totals, SNAPSHOT, "row_count")
+            attach_totals(readings, totals, SNAPSHOT, "row_count")
             .where(F.col("day").isNotNull() | F.col("settlement_date").isNull())
             .withColumn("settlement_date", F.col("day"))
             .select(*self._named.columns, *_share_columns("total"), *_share_columns("domestic"))
         )
 
-    def most_in_a_day(self) -> int:
-        """The largest number of domestic readings on one valid settlement date."""
-        dated = self._totals.dropna(subset="day")
-        days = dated.groupBy("day").agg(F.sum("row_count").alias("rows"))
-        return days.agg(F.max("rows")).first()[0] or 0
+    def crowded_days(self, fuels: Column, limit: int) -> list[date]:
+        """The days on which one of some domestic fuels has more than ``limit`` readings.
+
+        The totals rule out most days, and only the readings of the others are counted.
+        """
+        sizes = self._totals.groupBy("day").agg(F.sum("row_count").alias("rows"))
+        days = sizes.where(F.col("rows") > limit).agg(F.collect_list("day")).first()[0]
+        if not days:
+            return []
+        readings = domestic_only(self._named).where(on_days(days) & fuels)
+        groups = readings.groupBy("settlement_date", "fuel_name").count()
+        crowded = groups.where(F.col("count") > limit)
+        return crowded.agg(F.collect_set(F.col("settlement_date").cast("date"))).first()[0]
 
     def undated(self) -> DataFrame:
         """The snapshots without a valid settlement date, and their number of domestic readings."""

@@ -52,24 +52,21 @@ def with_quantile_inputs(
     keys: Sequence[str],
     columns: dict[str, str],
     fractions: Sequence[float],
-    most_rows: int | None = None,
+    suspects: DataFrame | None = None,
 ) -> DataFrame:
     """Add stand-in columns that have the same exact quantiles per key but few distinct values.
 
     ``columns`` maps each new column to the one it stands for, and only those and the keys are kept.
-    In small groups the stand-ins are plain copies. If ``most_rows``, a known bound on the size of a
-    group, says that all are small, nothing needs to be computed.
+    In small groups the stand-ins are plain copies. Finding and bracketing the large groups takes
+    two passes, over ``suspects`` if the caller knows a part of the rows that holds them all.
     """
     rows = rows.select(*keys, *columns.values())
-    copies = {new: F.col(old) for new, old in columns.items()}
-    if most_rows is not None and most_rows <= PLAIN_GROUP_ROWS:
-        return rows.withColumns(copies)
-    rows = checkpointed(rows)
-    large = checkpointed(rows.groupBy(*keys).count().where(F.col("count") > PLAIN_GROUP_ROWS))
-    if large.isEmpty():
-        return rows.withColumns(copies)
-
+    suspects = rows if suspects is None else suspects
+    large = checkpointed(suspects.groupBy(*keys).count().where(F.col("count") > PLAIN_GROUP_ROWS))
     large_groups, largest = large.agg(F.count("*"), F.max("count")).first()
+    if not large_groups:
+        return rows.withColumns({new: F.col(old) for new, old in columns.items()})
+
     accuracy = min(math.isqrt(largest * len(fractions)), PLAIN_GROUP_ROWS)
     # One part for the sketch's error, and two for the neighbouring ranks that are interpolated.
     edges = _bracket_edges(fractions, margin=3 / accuracy)
@@ -80,7 +77,7 @@ def with_quantile_inputs(
         for old in columns.values()
     }
     brackets = (
-        attach(rows, broadcast_if_small(large, large_groups), keys, "semi")
+        attach(suspects, broadcast_if_small(large, large_groups), keys, "semi")
         .groupBy(*keys)
         .agg(*[sketch.alias(name) for name, sketch in sketches.items()])
     )

@@ -11,6 +11,7 @@ from gridmix.functions.times import parse_date, parse_feed_time
 from gridmix.operators.columns import computed_once
 from gridmix.sources.verdicts import (
     OK,
+    accepted,
     if_accepted,
     refused,
     was_downloaded,
@@ -28,6 +29,9 @@ READING_FIELDS = (
 )
 READING_COLUMNS = tuple(name for _, name, _ in READING_FIELDS)
 
+# So many of the fields, from the first, tell the snapshot.
+_KEY_FIELDS = 4
+
 # Text is read as variant, because a string field would quietly take a number or an object too.
 _TEXT_FIELDS = [field for field, _, data_type in READING_FIELDS if data_type == "string"]
 _BODY_SCHEMA = "array<struct<{}>>".format(
@@ -77,6 +81,42 @@ def decode_feed(responses: DataFrame) -> DataFrame:
     return screened.select(*about, items).select(*about, "item_index", *fields)
 
 
+def decode_snapshots(responses: DataFrame) -> DataFrame:
+    """One row per snapshot of a response, and one for each response that has none.
+
+    A snapshot has its four key columns and its ``readings``: ``item_index``, ``fuel_type`` and
+    ``generation``. Each body is sorted and cut within its own row, so nothing is shuffled.
+    """
+
+    def typed(item: Column, index: Column) -> Column:
+        fields = [item[field].cast(kind).alias(name) for field, name, kind in READING_FIELDS]
+        reading = F.struct(index.alias("item_index"), *fields[_KEY_FIELDS:])
+        return F.struct(F.struct(*fields[:_KEY_FIELDS]).alias("key"), reading.alias("reading"))
+
+    def opening(item: Column, place: Column) -> Column:
+        return F.when(~item["key"].eqNullSafe(F.get("items", place - 1)["key"]), place)
+
+    def snapshot(start: Column, number: Column) -> Column:
+        end = F.coalesce(F.get("starts", number + 1), F.size("items"))
+        readings = F.slice("items", start + 1, end - start)["reading"]
+        return F.struct(F.get("items", start)["key"].alias("key"), readings.alias("readings"))
+
+    about = [*responses.columns, "verdict"]
+    by_snapshot = F.sort_array(F.transform(if_accepted(F.col("items")), typed))
+    return (
+        without_accepted_bodies(screen_feed(responses))
+        .transform(computed_once, items=by_snapshot)
+        .transform(computed_once, starts=F.array_compact(F.transform("items", opening)))
+        .select(*about, F.inline_outer(F.transform("starts", snapshot)))
+        .select(*about, "key.*", "readings")
+    )
+
+
+def feed_snapshots(decoded: DataFrame) -> DataFrame:
+    """The snapshots of the accepted responses, from ``decode_snapshots``."""
+    return accepted(decoded).select("response_id", *READING_COLUMNS[:_KEY_FIELDS], "readings")
+
+
 def feed_readings(decoded: DataFrame) -> DataFrame:
     """The readings of the accepted responses, each with its place in its response."""
     return decoded.dropna(subset="item_index").select("response_id", "item_index", *READING_COLUMNS)
@@ -84,7 +124,7 @@ def feed_readings(decoded: DataFrame) -> DataFrame:
 
 def refused_responses(decoded: DataFrame) -> DataFrame:
     """The responses that cannot be used, unchanged, with their ``verdict``."""
-    return refused(decoded).drop("item_index", *READING_COLUMNS)
+    return refused(decoded).drop("item_index", "readings", *READING_COLUMNS)
 
 
 def with_typed_times(readings: DataFrame) -> DataFrame:

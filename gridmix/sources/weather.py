@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from gridmix.functions.strict_json import is_json, is_number_or_null, parse_whole
 from gridmix.functions.times import HOUR, instant_or_now, parse_weather_time
 from gridmix.operators.columns import computed_once
-from gridmix.sources.verdicts import OK, if_accepted, refused, was_downloaded
+from gridmix.sources.verdicts import (
+    OK,
+    accepted,
+    if_accepted,
+    refused,
+    was_downloaded,
+    without_accepted_bodies,
+)
 
 # The metrics that are asked for, by their name at the service and their column name.
 HISTORY_METRICS = {
@@ -90,21 +97,39 @@ def screen_weather(responses: DataFrame, metrics: Metrics) -> DataFrame:
 
 def refused_weather(screened: DataFrame) -> DataFrame:
     """The refused responses, unchanged, with their ``verdict`` and missing ``metric``."""
-    return refused(screened).drop("hours", "hour_count")
+    parsed = ["hours", "hour_count", "hour_index", "hour_time", *FORECAST_METRICS.values()]
+    return refused(screened).drop(*parsed)
+
+
+def decode_hours(screened: DataFrame, metrics: Metrics) -> DataFrame:
+    """One row per accepted hour, and one for each response that gives none.
+
+    Take the two kinds of row apart with ``accepted_hours`` and ``refused_weather``.
+    """
+    about, hour = screened.drop("hours", "hour_count").columns, F.col("hour")
+    hours = F.posexplode_outer(if_accepted(F.col("hours"))).alias("hour_index", "hour")
+    return (
+        without_accepted_bodies(screened)
+        .select(*about, hours)
+        .select(
+            *about,
+            "hour_index",
+            hour["time"].cast("timestamp_ltz").alias("hour_time"),
+            *[hour[metric][PROVIDER].alias(name) for metric, name in metrics.items()],
+        )
+    )
+
+
+def accepted_hours(decoded: DataFrame, metrics: Metrics) -> DataFrame:
+    """The hours among decoded rows, each with its point and a column for each metric."""
+    place = ["point_id", "latitude", "longitude", "fetched_at"]
+    hours = accepted(decoded).dropna(subset="hour_index")
+    return hours.select("response_id", "hour_index", *place, "hour_time", *metrics.values())
 
 
 def unpack_hours(screened: DataFrame, metrics: Metrics) -> DataFrame:
     """One row per hour of the accepted responses, with a column for each metric."""
-    place, hour = ["point_id", "latitude", "longitude", "fetched_at"], F.col("hour")
-    return screened.select(
-        "response_id", *place, F.posexplode(if_accepted(F.col("hours"))).alias("hour_index", "hour")
-    ).select(
-        "response_id",
-        "hour_index",
-        *place,
-        hour["time"].cast("timestamp_ltz").alias("hour_time"),
-        *[hour[metric][PROVIDER].alias(name) for metric, name in metrics.items()],
-    )
+    return accepted_hours(decode_hours(screened, metrics), metrics)
 
 
 def with_ingest_time(hours: DataFrame, now: datetime | None = None) -> DataFrame:
