@@ -1,10 +1,13 @@
 """JSON parsing that takes a body whole or not at all.
 
 Left to itself, ``from_json`` keeps the readable part of a damaged document and ignores whatever
-follows the first value. Here the body is parsed inside a frame, ``{"values": [BODY], "closed":
-true}``, which comes out intact only if the body is exactly one complete value.
+follows the first value. Here the body is parsed inside a frame, ``{KEY: {"values": [BODY], KEY:
+[]}}``. The key is random, so a body that closes the frame itself cannot supply the second entry,
+and one that reopens it adds a third. The frame comes out intact only around exactly one value.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,20 +16,23 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
 }
+_KEY = f"k{secrets.token_hex(16)}"
 
 
 def _intact_frames(body: Column, schema: str) -> Column:
-    framed = F.concat(F.lit('{"values":['), body, F.lit('],"closed":true}'))
-    frame = F.from_json(framed, f"values array<{schema}>, closed boolean, damaged string", _OPTIONS)
-    return F.filter(
-        F.array(frame),
-        lambda it: it["closed"] & it["damaged"].isNull() & (F.size(it["values"]) == 1),
-    )
+    def is_intact(frame: Column) -> Column:
+        entries = frame[_KEY]
+        closed = (F.size(entries) == 2) & entries[_KEY].isNotNull()
+        return frame["damaged"].isNull() & closed & (F.size(entries["values"]) == 1)
+
+    framed = F.concat(F.lit(f'{{"{_KEY}":{{"values":['), body, F.lit(f'],"{_KEY}":[]}}}}'))
+    frame = F.from_json(framed, f"{_KEY} map<string, array<{schema}>>, damaged string", _OPTIONS)
+    return F.filter(F.array(frame), is_intact)
 
 
 def parse_whole(body: Column, schema: str) -> Column:
     """The body as a value of the given DDL type, or null unless all of it fits that type."""
-    return F.get(F.get(_intact_frames(body, schema), 0)["values"], 0)
+    return F.get(F.get(_intact_frames(body, schema), 0)[_KEY]["values"], 0)
 
 
 def is_json(body: Column) -> Column:

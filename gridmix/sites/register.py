@@ -10,16 +10,10 @@ from gridmix.functions.numbers import total
 from gridmix.functions.text import name_key
 from gridmix.operators.columns import require_columns
 from gridmix.operators.joins import attach_totals
-from gridmix.sources.tables import REGISTER_COLUMNS, REGISTER_FIELDS, read_register
+from gridmix.sources.tables import REGISTER_COLUMNS, read_register
 from gridmix.storage.workspace import checkpointed
 
 
-def from_published_headers(sheet: DataFrame) -> DataFrame:
-    """Pick and rename the wanted columns of a register that still has its published headers."""
-    require_columns(sheet, [header for header, _, _ in REGISTER_FIELDS], "the register")
-    return sheet.select(*[F.col(f"`{header}`").alias(name) for header, name, _ in REGISTER_FIELDS])
-
-
 def register_columns(register: DataFrame) -> DataFrame:
     """Keep the wanted columns of a register, failing with the names of any that it lacks."""
     require_columns(register, REGISTER_COLUMNS, "the register")

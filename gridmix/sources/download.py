@@ -14,16 +14,13 @@ from gridmix.sources.fetching import OUTCOME, Service
 from gridmix.sources.verdicts import was_downloaded
 from gridmix.storage.report import Report
 from gridmix.storage.table import Table
-from gridmix.storage.workspace import checkpointed
+from gridmix.storage.workspace import checkpointed, stored
 
 WAVE_SIZE = 100_000
 
-# Each wave scans the pending requests, so beyond this many the waves grow instead.
-_MAX_WAVES = 100
-
 
 def fetch(requests: DataFrame, service: Service) -> DataFrame:
-    """Add ``attempt_count``, the last ``http_status`` and the binary ``body`` to each request.
+    """Add ``attempt_count``, the last ``http_status`` and the ``body`` or ``service_message``.
 
     Every action on the result makes the calls again, so store it first, as ``ingest`` does.
     """
@@ -49,11 +46,12 @@ def ingest(
     if store.exists():
         pending = attach(wanted, store.read().where(was_downloaded()).select(*keys), keys, "anti")
     pending = checkpointed(pending)
-    waves = min(math.ceil(pending.count() / wave_size), _MAX_WAVES)
-    if not store.exists():
-        waves = max(waves, 1)
+    waves = max(math.ceil(pending.count() / wave_size), 0 if store.exists() else 1)
+    pending = pending.withColumn("_wave", F.pmod(F.xxhash64(*keys), max(waves, 1)))
+    if waves > 1:
+        pending = stored(pending.repartition("_wave"), "pending-calls", split_by=["_wave"])
     for wave in range(waves):
-        calls = fetch(pending.where(F.pmod(F.xxhash64(*keys), waves) == wave), service)
+        calls = fetch(pending.where(F.col("_wave") == wave).drop("_wave"), service)
         store.append(_with_receipt(calls, keys))
     outcomes = attach(store.read().drop("body"), wanted, keys, "semi")
     outcomes = outcomes.withColumn("succeeded", was_downloaded())
@@ -64,7 +62,7 @@ def ingest(
 
 
 def report_failures(outcomes: DataFrame, report: Report) -> None:
-    """Report the requests that have not succeeded, with their last status."""
+    """Report the requests that have not succeeded, with their last status and message."""
     report.refuse("failed_requests", outcomes.where(~F.col("succeeded")))
 
 

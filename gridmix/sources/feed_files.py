@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridmix.operators.joins import only_new
 from gridmix.sources.feed import decode_feed, feed_readings, refused_responses, with_typed_times
 from gridmix.sources.verdicts import HTTP_OK, was_downloaded
-from gridmix.storage.files import write_files
+from gridmix.storage.files import read_files, write_files
 from gridmix.storage.table import Table
 from gridmix.storage.workspace import cached
 
@@ -20,8 +20,8 @@ def export_feed_files(responses: DataFrame, folder: str) -> int:
 
 def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Present a folder of feed files as rows of ``file_name``, ``response_id`` and ``body``."""
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.json")
-    name = F.col("_metadata.file_name")
+    files = read_files(spark, folder, "*.json")
+    name = F.substring_index("path", "/", -1)
     return files.select(
         name.alias("file_name"),
         F.regexp_extract(name, r"\A(-?\d+)\.json\z", 1).try_cast("bigint").alias("response_id"),

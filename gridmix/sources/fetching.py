@@ -6,6 +6,8 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
+from email.utils import parsedate_to_datetime
 from time import sleep
 
 import pyarrow as pa
@@ -23,25 +25,54 @@ Answer = tuple[int | None, bytes | None]
 Source = Callable[[dict, int, str | None], Answer | None]
 
 OUTCOME = pa.schema(
-    [("attempt_count", pa.int64()), ("http_status", pa.int32()), ("body", pa.binary())]
+    [
+        ("attempt_count", pa.int64()),
+        ("http_status", pa.int32()),
+        ("body", pa.binary()),
+        ("service_message", pa.string()),
+    ]
 )
 
+# Statuses which say that the same request would fail again.
+FINAL_STATUSES = (400, 401, 403, 404, 410)
+
 _TIMEOUT_SECONDS = 60
+_LONGEST_WAIT_SECONDS = 900
 _BYTES_PER_BATCH = 16 * 2**20
 
 
+def _retry_after(header: str | None) -> float:
+    """The seconds that a ``Retry-After`` header asks for, as a number or as a date."""
+    if header and header.strip().isdecimal():
+        return int(header)
+    try:
+        return max((parsedate_to_datetime(header) - datetime.now(UTC)).total_seconds(), 0)
+    except (TypeError, ValueError):
+        return 0
+
+
+def _get(call: urllib.request.Request) -> Answer:
+    try:
+        with urllib.request.urlopen(call, timeout=_TIMEOUT_SECONDS) as response:
+            return response.status, response.read()
+    except urllib.error.HTTPError as refusal:
+        if pause := _retry_after(refusal.headers.get("Retry-After")):
+            sleep(min(pause, _LONGEST_WAIT_SECONDS))
+        return refusal.code, refusal.read()
+
+
 def http_source(request: dict, attempt: int, credential: str | None) -> Answer:
-    """GET the request's ``url``, pausing for longer before each further attempt."""
+    """GET the request's ``url``, pausing for longer before each further attempt.
+
+    If a refusal asks for a pause, the task makes no call for that long, up to a quarter of an hour.
+    """
     if attempt > 1:
         sleep(min(2 ** (attempt - 2), _TIMEOUT_SECONDS))
     call = urllib.request.Request(request["url"])
     if credential is not None:
         call.add_unredirected_header("Authorization", credential)
     try:
-        with urllib.request.urlopen(call, timeout=_TIMEOUT_SECONDS) as response:
-            return response.status, response.read()
-    except urllib.error.HTTPError as error:
-        return error.code, None
+        return _get(call)
     except (OSError, http.client.HTTPException):
         return None, None
 
@@ -50,22 +81,26 @@ def http_source(request: dict, attempt: int, credential: str | None) -> Answer:
 class Service:
     """Where requests are answered, and how hard it may be pressed.
 
-    ``max_attempts=None`` retries until the source itself gives up. ``connections`` is the number
-    of calls in flight at once, by default one per core.
+    ``max_attempts=None`` retries until the source itself gives up or answers with one of the
+    ``final_statuses``. ``connections`` is the number of calls in flight, by default one per core.
     """
 
     source: Source = http_source
     credential: str | None = field(default=None, repr=False)
     max_attempts: int | None = 4
     connections: int | None = None
+    final_statuses: tuple[int, ...] = FINAL_STATUSES
 
     def fetch_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add the columns of ``OUTCOME`` to requests. A failed call keeps no body."""
+        """Add the columns of ``OUTCOME`` to requests.
+
+        A failed call has no body. What the service said is its message, less the credential.
+        """
         for batch in batches:
             outcomes, size = [], 0
             for done, request in enumerate(batch.to_pylist(), start=1):
                 outcomes.append(self._fetch(request))
-                size += len(outcomes[-1].get("body") or b"")
+                size += len(outcomes[-1].get("body") or outcomes[-1].get("service_message") or "")
                 if size >= _BYTES_PER_BATCH or done == len(batch):
                     requests = batch.slice(done - len(outcomes), len(outcomes))
                     yield pa.RecordBatch.from_arrays(
@@ -84,6 +119,11 @@ class Service:
             outcome = {"attempt_count": attempt, "http_status": status}
             if status == HTTP_OK:
                 return outcome | {"body": body}
+            if body is not None:
+                message = body.decode(errors="replace")
+                outcome["service_message"] = message.replace(self.credential or "", "")
+            if status in self.final_statuses:
+                break
         return outcome
 
     def _ask(self, request: dict, attempt: int) -> Answer | None:

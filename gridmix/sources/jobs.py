@@ -5,17 +5,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmix import study
 from gridmix.sources import planning, weather, workbooks
 from gridmix.sources.download import report_failures
+from gridmix.sources.failures import failed_calls
 from gridmix.sources.feed import screen_feed
 from gridmix.sources.feed_files import FeedArchive, export_feed_files, read_feed_files
 from gridmix.sources.fetching import Service
-from gridmix.sources.live import Endpoints, download_all
+from gridmix.sources.live import Endpoints, download_all, read_downloads
 from gridmix.sources.tables import read_payloads, read_table
 from gridmix.sources.verdicts import refused, without_accepted_bodies
 from gridmix.storage.report import Report
-from gridmix.storage.workspace import checkpointed, new_folder
+from gridmix.storage.workspace import new_folder, stored
 
 
 def _reported(plan: planning.RequestPlan, report: Report | None) -> DataFrame:
@@ -30,7 +30,7 @@ def _requests_and_points(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def _quarantined(verdicts: DataFrame, report: Report | None) -> DataFrame:
     """Set the refused responses aside with their bodies, in the same pass that checks them."""
-    verdicts = checkpointed(without_accepted_bodies(verdicts))
+    verdicts = stored(without_accepted_bodies(verdicts), "verdicts")
     (report or Report()).refuse("quarantine", refused(verdicts))
     return verdicts
 
@@ -72,13 +72,13 @@ def weather_horizon_request_plan(
     spark: SparkSession,
     data_dir: str,
     *,
-    now: datetime | None = study.CLOCK,
+    now: datetime | None = None,
     report: Report | None = None,
 ) -> DataFrame:
     """Calls for the forecast at a point a given number of hours ahead.
 
-    ``now=None`` counts from the current time. Requests without a horizon or a known point are
-    reported.
+    Hours count from ``now``, by default the current time. Requests without a horizon or a known
+    point are reported.
     """
     requests, points = _requests_and_points(spark, data_dir)
     return _reported(planning.plan_horizon_requests(requests, points, now), report)
@@ -107,6 +107,26 @@ def live_source_download(
     return outcomes
 
 
+def download_failure_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    downloads: str | None = None,
+    credential: str | None = None,
+) -> DataFrame:
+    """Every failed call with the service's own message, and the call that made a feed range good.
+
+    ``downloads`` names the folder of a download run to read in place of the stored tables. A
+    ``credential`` is removed from every message that quotes it.
+    """
+    names = ("feed_responses", "register_workbooks", "weather_responses", "forecast_responses")
+    if downloads is None:
+        tables = [read_payloads(spark, data_dir, name) for name in names]
+    else:
+        tables = [read_downloads(spark, downloads, name) for name in names]
+    return failed_calls(*tables, credential)
+
+
 def generation_feed_load(
     spark: SparkSession, data_dir: str, *, inbox: str | None = None, folder: str | None = None
 ) -> DataFrame:

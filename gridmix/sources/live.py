@@ -15,7 +15,15 @@ from gridmix.sources.tables import SCHEMAS
 from gridmix.storage.report import Report
 from gridmix.storage.table import Table
 
-_OUTCOME_COLUMNS = ("url", "attempt_count", "http_status", "succeeded", "body_bytes", "body_sha256")
+_OUTCOME_COLUMNS = (
+    "url",
+    "attempt_count",
+    "http_status",
+    "succeeded",
+    "body_bytes",
+    "body_sha256",
+    "service_message",
+)
 
 
 @dataclass(frozen=True)
@@ -98,7 +106,12 @@ def download_all(
 
 
 def read_downloads(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """What ``download_all`` has stored, in the shape of the input table called ``name``."""
-    stored = Table(spark, f"{folder}/{name}").read().withColumn("workbook_id", F.col("response_id"))
+    """What ``download_all`` has stored, in the shape of the input table called ``name``.
+
+    As in those tables, the body of a failed call is the service's message.
+    """
+    body = F.coalesce("body", F.col("service_message").cast("binary"))
+    stored = Table(spark, f"{folder}/{name}").read()
+    stored = stored.withColumns({"workbook_id": F.col("response_id"), "body": body})
     fields = StructType.fromDDL(SCHEMAS[name])
     return stored.select(*[F.col(field.name).cast(field.dataType) for field in fields])

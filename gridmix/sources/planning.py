@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from gridmix.functions import times
 from gridmix.operators.columns import computed_once
+from gridmix.operators.joins import attach_totals
 from gridmix.sources.weather import FORECAST_METRICS, HISTORY_METRICS, PROVIDER, Metrics
+from gridmix.storage.workspace import checkpointed
 
 
 class RequestPlan(NamedTuple):
@@ -72,7 +74,9 @@ def metric_list(metrics: Metrics) -> Column:
 def _plan_weather(
     requests: DataFrame, bounded: DataFrame, points: DataFrame, fault: Column, metrics: Metrics
 ) -> RequestPlan:
-    located = bounded.join(points, "point_id", "left")
+    asked = bounded.groupBy("point_id").agg(F.count("*").alias("request_count"))
+    places = checkpointed(asked.join(points, "point_id", "left"))
+    located = attach_totals(bounded, places, ["point_id"], "request_count")
     sound, refused = _split(located, fault.when(F.isnull("latitude"), "unknown_point"), requests)
     calls = sound.select(
         "request_id",

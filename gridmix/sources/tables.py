@@ -1,8 +1,9 @@
 """The input tables, each stored as ``<name>.parquet`` in one folder, and their declared schemas."""
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gridmix.operators.columns import require_columns
 
 # The register columns that are kept: their header in the published workbook, name and type.
 REGISTER_FIELDS = (
@@ -73,12 +74,19 @@ def read_readings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return read_table(spark, data_dir, "fuel_readings"), read_table(spark, data_dir, "fuel_types")
 
 
+def from_published_headers(sheet: DataFrame) -> DataFrame:
+    """Pick and rename the wanted columns of a register that still has its published headers."""
+    require_columns(sheet, REGISTER_HEADERS, "the register")
+    return sheet.select(*[F.col(f"`{header}`").alias(name) for header, name, _ in REGISTER_FIELDS])
+
+
 def read_register(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored register with the columns it really has.
+    """The stored register with the columns it really has, under our names or the published ones.
 
     Its layout changes between editions, and a declared schema would turn a lost column into nulls.
     """
-    return spark.read.parquet(table_path(data_dir, "site_register"))
+    register = spark.read.parquet(table_path(data_dir, "site_register"))
+    return from_published_headers(register) if REGISTER_HEADERS[0] in register.columns else register
 
 
 def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,11 +94,6 @@ def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return across_all_cores(read_table(spark, data_dir, name))
 
 
-def files_fingerprint(table: DataFrame) -> str:
-    """A short name for a table's present set of files, which changes when a file is added."""
-    return hashlib.sha256("\n".join(sorted(table.inputFiles())).encode()).hexdigest()[:16]
-
-
 def across_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out a scan by its first column if it has too few splits to keep every core busy.
 

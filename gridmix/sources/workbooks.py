@@ -11,11 +11,17 @@ from pyspark.sql.types import StructType
 
 from gridmix.functions.times import parse_date
 from gridmix.sources import xlsx
-from gridmix.sources.tables import REGISTER_FIELDS, REGISTER_HEADERS, read_payloads
+from gridmix.sources.tables import (
+    REGISTER_COLUMNS,
+    REGISTER_FIELDS,
+    REGISTER_HEADERS,
+    read_payloads,
+)
 from gridmix.sources.verdicts import HTTP_OK, refused, was_downloaded
+from gridmix.storage.files import read_files
 from gridmix.storage.folder import Folder
 from gridmix.storage.report import Report
-from gridmix.storage.workspace import checkpointed
+from gridmix.storage.workspace import stored
 
 REGISTER_SHEET = "REPD"
 WORKBOOK_COLUMNS = ("workbook_id", "source_file", "extract_date")
@@ -31,7 +37,7 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     ``source_file`` is the path below the folder and ``workbook_id`` a hash of it. The extract date
     is the first date in that path, as in ``2025-01-31/north.xlsx``.
     """
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True)
+    files = read_files(spark, folder, "*.xlsx", nested=True)
     root = unquote(urlsplit(Folder(spark, folder).uri).path).rstrip("/")
     below_root = rf"\A[^/]*(?://[^/]*)?{re.escape(root)}/(.*)"
     source_file = F.regexp_extract("path", below_root, 1)
@@ -57,10 +63,26 @@ def latest_extract(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
     return rows.where(F.col("extract_date").eqNullSafe(newest))
 
 
+def _typed_cell(position: int, data_type: str) -> Column:
+    text, is_number = F.col("texts")[position], F.col("is_number")[position]
+    number = F.when(is_number | text.rlike(_PLAIN_DECIMAL), text)
+    if data_type == "string":
+        return text
+    if data_type == "double":
+        return number.try_cast("double")
+    if data_type == "date":
+        serial = F.floor(text.try_cast("double"))
+        is_day = is_number & serial.between(_FIRST_SERIAL, _LAST_SERIAL)
+        return F.when(is_day, F.date_from_unix_date((serial - _EPOCH_SERIAL).cast("int")))
+    exact = number.try_cast("decimal(38, 18)")
+    return F.when(exact == F.floor(exact), exact.try_cast(data_type))
+
+
 def decode_workbooks(workbooks: DataFrame) -> DataFrame:
-    """Open every workbook, giving one row with its ``verdict`` and one untyped row per record.
+    """Open every workbook, giving one row with its ``verdict`` and one row per record.
 
-    Take the two kinds of row apart with ``workbook_verdicts`` and ``register_records``.
+    A cell that does not fit its column's type is null. Take the two kinds of row apart with
+    ``workbook_verdicts`` and ``register_records``.
     """
     carried = workbooks.select(*WORKBOOK_COLUMNS, "http_status")
     body = F.when(was_downloaded(), F.col("body")).alias("body")
@@ -69,7 +91,11 @@ def decode_workbooks(workbooks: DataFrame) -> DataFrame:
         StructType([*carried.schema, *from_arrow_schema(xlsx.DECODED)]),
     )
     verdict = F.when(was_downloaded(), F.col("verdict")).otherwise("bad_status")
-    return decoded.withColumn("verdict", verdict)
+    typed = {
+        name: _typed_cell(position, data_type)
+        for position, (_, name, data_type) in enumerate(REGISTER_FIELDS)
+    }
+    return decoded.withColumns({"verdict": verdict} | typed).drop("texts", "is_number")
 
 
 def workbook_verdicts(decoded: DataFrame) -> DataFrame:
@@ -90,33 +116,19 @@ def refused_workbooks(decoded: DataFrame) -> DataFrame:
     return verdicts.drop("record_count").withColumn("missing_sheet", missing_sheet)
 
 
-def _typed_cell(position: int, data_type: str) -> Column:
-    text, is_number = F.col("texts")[position], F.col("is_number")[position]
-    number = F.when(is_number | text.rlike(_PLAIN_DECIMAL), text)
-    if data_type == "string":
-        return text
-    if data_type == "double":
-        return number.try_cast("double")
-    if data_type == "date":
-        serial = F.floor(text.try_cast("double"))
-        is_day = is_number & serial.between(_FIRST_SERIAL, _LAST_SERIAL)
-        return F.when(is_day, F.date_from_unix_date((serial - _EPOCH_SERIAL).cast("int")))
-    exact = number.try_cast("decimal(38, 18)")
-    return F.when(exact == F.floor(exact), exact.try_cast(data_type))
-
-
 def register_records(decoded: DataFrame) -> DataFrame:
-    """The records of the accepted workbooks in typed columns. A cell that does not fit is null."""
-    typed = [
-        _typed_cell(position, data_type).alias(name)
-        for position, (_, name, data_type) in enumerate(REGISTER_FIELDS)
-    ]
+    """The records of the accepted workbooks, each with its workbook and sheet row."""
     records = decoded.where(F.col("sheet_row").isNotNull())
-    return records.select(*WORKBOOK_COLUMNS, "sheet_row", *typed)
+    return records.select(*WORKBOOK_COLUMNS, "sheet_row", *REGISTER_COLUMNS)
 
 
-def read_records(workbooks: DataFrame, report: Report) -> DataFrame:
-    """The typed records of all usable workbooks. Each is opened once, and the rest are reported."""
-    decoded = checkpointed(decode_workbooks(workbooks))
+def open_workbooks(workbooks: DataFrame, report: Report) -> DataFrame:
+    """``decode_workbooks`` done once and stored, with the refused workbooks reported."""
+    decoded = stored(decode_workbooks(workbooks), "decoded-workbooks", split_by=["verdict"])
     report.refuse("refused_workbooks", refused_workbooks(decoded))
-    return register_records(decoded)
+    return decoded
+
+
+def read_records(workbooks: DataFrame, report: Report) -> DataFrame:
+    """The typed records of all usable workbooks. The others are reported."""
+    return register_records(open_workbooks(workbooks, report))

@@ -112,6 +112,45 @@ def test_requests_are_retried_stored_once_and_reported(spark, tmp_path):
     assert len(stored) == 2 and KEY not in str(stored)
 
 
+def test_a_final_refusal_is_not_retried_and_its_message_loses_the_key(spark, data, tmp_path):
+    service = Service(lambda call, attempt, key: (403, f"unknown key '{key or ''}'".encode()), KEY)
+    report, folder = Report(), f"{tmp_path}/downloads"
+    jobs.live_source_download(spark, data, folder=folder, service=service, report=report)
+    failed = rows(report["failed_requests"], "attempt_count", "body_bytes", "service_message")
+    assert failed == [(1, None, "unknown key ''")] * 6
+    listed = jobs.download_failure_report(spark, data, downloads=folder)
+    assert rows(listed, "http_status", "service_message") == [(403, "unknown key ''")] * 6
+
+
+def test_failures_are_listed_with_the_first_later_success_of_their_range(spark, tmp_path):
+    def call(number: int, time: str, status: int | None, body: str | None) -> dict:
+        known = {"http_status": status, "fetched_at": builders.at(f"2025-02-01T{time}")}
+        return builders.feed_response(0, body, **known) | {"response_id": number}
+
+    feed = [
+        call(1, "01:00", None, None),
+        call(2, "02:00", 200, "["),
+        call(3, "03:00", 200, f'{{"error": "{KEY}"}}'),
+        call(4, "03:00", 200, "[]"),
+        call(5, "03:30", 200, "[]"),
+        call(6, "03:40", 503, " busy "),
+    ]
+    data = write_tables(
+        tmp_path,
+        feed_responses=feed,
+        register_workbooks=[builders.workbook_row(1, b"\xff", http_status=500)],
+        weather_responses=[builders.weather_response(1, body="{}")],
+        forecast_responses=[builders.weather_response(1, [])],
+    )
+    assert rows(jobs.download_failure_report(spark, data, credential=KEY)) == [
+        ("generation", 1, None, "bad_status", None, 4),
+        ("generation", 3, 200, "not_array", '{"error": ""}', 4),
+        ("generation", 6, 503, "bad_status", " busy ", None),
+        ("history", 1, 200, "no_hours", "{}", None),
+        ("register", 1, 500, "bad_status", None, None),
+    ]
+
+
 def test_a_stopped_download_keeps_its_finished_waves(spark, tmp_path, stop_at_write):
     requests = frame(spark, "script string", [(f"[200, {n}]",) for n in range(30)])
     store = f"{tmp_path}/store"
@@ -144,7 +183,8 @@ def test_http_answers_become_statuses(monkeypatch):
     class Response(io.BytesIO):
         status = 200
 
-    answers = [TimeoutError(), urllib.error.HTTPError("", 429, "", {}, None), Response(b"[]")]
+    refusal = urllib.error.HTTPError("", 429, "", {"Retry-After": "30"}, io.BytesIO(b"slow down"))
+    answers = [TimeoutError(), refusal, Response(b"[]")]
     sent, pauses = [], []
 
     def urlopen(request, timeout):
@@ -156,7 +196,7 @@ def test_http_answers_become_statuses(monkeypatch):
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     monkeypatch.setattr(fetching, "sleep", pauses.append)
     found = [fetching.http_source({"url": "https://feed.invalid/"}, n, KEY) for n in (1, 2, 3)]
-    assert found == [(None, None), (429, None), (200, b"[]")] and pauses == [1, 2]
+    assert found == [(None, None), (429, b"slow down"), (200, b"[]")] and pauses == [1, 30, 2]
     assert sent == [("https://feed.invalid/", {"Authorization": KEY})] * 3
 
 

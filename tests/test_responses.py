@@ -30,6 +30,11 @@ FEED_VERDICTS = {
     '[{"generation": "x"}, {"gener': ("bad_json", None),
     '[{"generation": 1}] trailing': ("bad_json", None),
     '[{"extra": "line\nbreak"}]': ("bad_json", None),
+    '[{"generation": 1}]],"x":[1': ("bad_json", None),
+    '[{"generation": 1}]],"x":[[]': ("bad_json", None),
+    '[{"generation": 1}]],"closed":true} junk': ("bad_json", None),
+    '[{"generation": 1}]],"values":[[]': ("bad_json", None),
+    '[{"generation": 1}]],"x":[]}} junk': ("bad_json", None),
     "null": ("not_array", None),
     '"[]"': ("not_array", None),
     '{"generation": 1}': ("not_array", None),
@@ -67,6 +72,7 @@ WEATHER_VERDICTS = {
     body({"pressure": {"other": [{}], "sg": 1e300}}): ("ok", None, 1),
     body({})[:-1]: ("bad_json", None, None),
     body({}) * 2: ("bad_json", None, None),
+    '{"hours":[]}],"x":[1': ("bad_json", None, None),
     f"[{body({})}]": ("no_hours", None, None),
     '{"Hours": []}': ("no_hours", None, None),
     '{"hours": {}}': ("no_hours", None, None),
@@ -116,6 +122,32 @@ def test_the_generation_job_reports_what_it_leaves_out(spark, mixed):
     assert rows(report["invalid_dates"], "item_index", "settlement_date") == [(2, "1/1/25")]
 
 
+def test_snapshots_are_totalled_within_a_body_without_a_shuffle(spark, tmp_path):
+    first = snapshot("2025-01-01", WIND=1, CCGT=3, X=9)
+    second = snapshot("2025-01-02", WIND=2, PS=3)
+    keyless = [{"fuel_type": "WIND", "generation": mw} for mw in (4, None, 6)]
+    shuffled = [keyless[0], second[0], *first, *keyless[1:], second[1]]
+    data = write_tables(tmp_path, feed_responses=[feed_response(1, feed_body(shuffled))])
+    mix = generation_mix(spark, data)
+    totals = rows(mix, "item_index", "total_generation")
+    assert totals == [(0, 10), (1, 5), (2, 4), (3, 4), (5, 10), (6, 10)]
+    assert "Exchange hashpartitioning" not in physical_plan(mix)
+
+
+@pytest.mark.parametrize(
+    ("job", "wanted", "unread"),
+    [
+        (generation_mix, "generation", "publish_time"),
+        (weather_history, "wind_speed", "pressure"),
+        (weather_forecast, "wind_speed", "wave_height"),
+    ],
+)
+def test_a_choice_of_columns_reaches_the_decoded_table(spark, mixed, settings, job, wanted, unread):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = physical_plan(job(spark, mixed).select(wanted))
+    assert "PartitionFilters: [isnotnull(verdict" in plan and unread not in plan
+
+
 def test_the_weather_jobs_name_the_missing_metric(spark, mixed):
     report = Report()
     history = weather_history(spark, mixed, now=at("2030-01-01"), report=report)
@@ -137,7 +169,8 @@ def test_feed_files_load_once_and_by_day(spark, tmp_path):
     inbox, archive = tmp_path / "in box", tmp_path / "archive"
     inbox.mkdir()
     first, second = (feed_body(snapshot(day, WIND=1)) for day in ("2025-01-01", "2025-01-02"))
-    for name, text in {"1": first.replace(",", ",\n"), "2": second[:-1], "notes": second}.items():
+    files = {"1": first.replace(",", ",\n"), "2": second[:-1], "3": "", "notes": second}
+    for name, text in files.items():
         (inbox / f"{name}.json").write_text(text)
 
     def load():
@@ -147,6 +180,7 @@ def test_feed_files_load_once_and_by_day(spark, tmp_path):
     refused = FeedArchive(spark, str(archive)).refused_files.read()
     assert rows(refused) == [
         ("2.json", 2, "bad_json", second[:-1]),
+        ("3.json", 3, "bad_json", ""),
         ("notes.json", None, "bad_name", second),
     ]
 

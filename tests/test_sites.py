@@ -5,9 +5,8 @@ from datetime import UTC, date, datetime
 import numpy as np
 import pytest
 
-from gridmix.sites import jobs, register
-from gridmix.sites.capacity import installed_capacity
-from gridmix.sources.tables import REGISTER_COLUMNS, REGISTER_HEADERS
+from gridmix.sites import jobs
+from gridmix.sources.tables import REGISTER_COLUMNS, REGISTER_HEADERS, from_published_headers
 from tests import brute_force
 from tests.builders import frame, site, write_tables
 from tests.compare import physical_plan, rows
@@ -42,11 +41,12 @@ def test_a_missing_column_is_named(spark, tmp_path):
         jobs.wind_sites(spark, str(tmp_path))
 
 
-def test_published_headers_are_renamed(spark):
+def test_a_register_may_still_have_its_published_headers(spark, tmp_path):
     sheet = frame(spark, "site_register", [site(1)]).toDF(*REGISTER_HEADERS, "Notes")
-    assert register.from_published_headers(sheet).columns == list(REGISTER_COLUMNS)
+    sheet.write.parquet(f"{tmp_path}/site_register.parquet")
+    assert rows(jobs.wind_sites(spark, str(tmp_path)), "ref_id", "site_name") == [(1, "Site 1")]
     with pytest.raises(ValueError, match="No. of Turbines"):
-        register.from_published_headers(sheet.drop("No. of Turbines"))
+        from_published_headers(sheet.drop("No. of Turbines"))
 
 
 def test_the_curve_repeats_its_last_value_up_to_the_given_day(spark, data):
@@ -57,7 +57,7 @@ def test_the_curve_repeats_its_last_value_up_to_the_given_day(spark, data):
 
 def test_the_curve_runs_to_today_by_default(spark, data):
     before = datetime.now(UTC).date()
-    last_day, _ = rows(installed_capacity(register.read_wind_sites(spark, data)))[-1]
+    last_day, _ = rows(jobs.capacity_curve(spark, data))[-1]
     assert before <= last_day <= datetime.now(UTC).date()
 
 

@@ -9,7 +9,7 @@ from xml.etree import ElementTree
 
 import pytest
 
-from gridmix.sites.jobs import wind_sites_from_workbooks
+from gridmix.sites.jobs import register_extract_changes, wind_sites_from_workbooks
 from gridmix.sources import jobs
 from gridmix.sources.tables import REGISTER_COLUMNS, REGISTER_FIELDS, read_table
 from gridmix.storage.report import RefusedInput, Report
@@ -124,6 +124,55 @@ def test_sites_come_from_the_newest_extract_and_the_rest_is_reported(spark, mixe
         wind_sites_from_workbooks(spark, mixed)
 
 
+def test_a_refused_workbook_of_an_older_extract_is_reported_too(spark, tmp_path):
+    good = workbook(sheet_rows(site(1), site(2, x_coordinate=5.0)))
+    files = [workbook_row(0, good), workbook_row(1, good[:-30], extract_date=date(2024, 10, 31))]
+    report, data = Report(), write_tables(tmp_path, register_workbooks=files)
+    assert wind_sites_from_workbooks(spark, data, cluster_count=2, report=report).count() == 2
+    assert rows(report["refused_workbooks"], "workbook_id", "verdict") == [(1, "unreadable")]
+
+
+def test_an_empty_file_is_refused(spark, tmp_path):
+    (tmp_path / "100% east+west.xlsx").write_bytes(b"")
+    (tmp_path / "100% north.xlsx").write_bytes(workbook(sheet_rows(site(7))))
+    report = Report(strict=True)
+    with pytest.raises(RefusedInput):
+        jobs.register_workbook_scan(spark, "", inbox=str(tmp_path), report=report)
+    refused = rows(report["refused_workbooks"], "source_file", "verdict")
+    assert refused == [("100% east+west.xlsx", "unreadable")]
+
+
+def test_two_extracts_are_compared_record_by_record(spark, tmp_path):
+    def filed(number: int, day: date, office: str, *records: dict) -> dict:
+        body = workbook(sheet_rows(*records)) if records else None
+        return workbook_row(number, body, extract_date=day, source_file=f"{day}/{office}.xlsx")
+
+    oldest, old, new = date(2024, 7, 31), date(2024, 10, 31), date(2025, 1, 31)
+    grown = site(2, installed_capacity_mw=12.5, county="Fife")
+    files = [
+        filed(0, oldest, "north", site(9)),
+        filed(1, old, "north", site(1), site(1), site(2), site(3), site(5), site(None)),
+        filed(2, old, "south", site(6)),
+        filed(3, new, "north", site(1), grown, site(4), site(5), site(5, county="Fife")),
+        filed(4, new, "south"),
+    ]
+    report, data = Report(), write_tables(tmp_path, register_workbooks=files)
+    running = "Operational"
+    assert rows(register_extract_changes(spark, data, report=report)) == [
+        (2, "changed", 1, 1, "installed_capacity_mw,county", running, running, 10, 12.5),
+        (3, "dropped", 1, 0, None, running, None, 10, None),
+        (4, "added", 0, 1, None, None, running, None, 10),
+        (5, "conflict", 1, 2, None, None, None, None, None),
+        (6, "unverified", 1, 0, None, running, None, 10, None),
+        (None, "no_id", 1, 0, None, None, None, None, None),
+    ]
+    assert rows(report["refused_workbooks"], "workbook_id") == [(4,)]
+    places = rows(report["unmatchable_rows"], "workbook_id", "sheet_row")
+    assert places == [(1, 6), (1, 7), (3, 5), (3, 6)]
+    first = register_extract_changes(spark, data, new=oldest)
+    assert rows(first, "ref_id", "change_type") == [(9, "added")]
+
+
 @pytest.mark.parametrize("spelling", ["{}", "file://{}/", "{}/../in box"])
 def test_a_folder_of_files_reads_like_the_table(spark, tmp_path, spelling):
     inbox = tmp_path / "in box"
