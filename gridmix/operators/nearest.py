@@ -9,12 +9,13 @@ Distances are compared as chords between unit vectors, which order like great-ci
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmix.operators.joins import broadcast_if_small
+from gridmix.operators.joins import attach_totals, broadcast_if_small
 from gridmix.storage.workspace import checkpointed
 
 EARTH_RADIUS_KM = 6371.0
 
 _AXES = ("x", "y", "z")
+_POSITION = ("latitude", "longitude")
 
 # Level 0 is one cell of 512 degrees, which holds everything, and level 15 has cells of 5 cm.
 _ROOT_DEGREES = 512
@@ -81,14 +82,9 @@ def _cells(spots: DataFrame, level: int, parent_level: int) -> DataFrame:
     return cells.agg(*corners)
 
 
-def nearest_point(places: DataFrame, points: DataFrame, key: str) -> DataFrame:
-    """Give each place the ``point_id`` of its nearest point, and ``distance_km`` to it.
-
-    Both tables have ``latitude`` and ``longitude``, which the result drops, and ``key`` is unique
-    among the places. Of points at one position the lowest id is chosen. With no points at all,
-    both new columns are null.
-    """
-    carried = [name for name in places.columns if name not in ("latitude", "longitude")]
+def _descend(places: DataFrame, points: DataFrame) -> DataFrame:
+    """Add ``point_id`` and ``distance_km`` to places that all have different positions."""
+    carried = places.columns
     positions = points.groupBy("latitude", "longitude").agg(F.min("point_id").alias("point_id"))
     spots = checkpointed(positions.withColumns(_unit_vector("point_")))
     levels, spot_count = _plan_descent(spots)
@@ -99,7 +95,7 @@ def nearest_point(places: DataFrame, points: DataFrame, key: str) -> DataFrame:
     # While the cells can be broadcast, this is the only shuffle. Its size is fixed because it moves
     # few bytes for the work that follows, and adaptive execution would merge its partitions.
     tasks = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    candidates, parent_level = places.repartition(tasks, key).withColumns(start), 0
+    candidates, parent_level = places.repartition(tasks, *_POSITION).withColumns(start), 0
     for level, cell_count in levels.items():
         cells = broadcast_if_small(_cells(spots, level, parent_level), cell_count)
         candidates = (
@@ -107,7 +103,7 @@ def nearest_point(places: DataFrame, points: DataFrame, key: str) -> DataFrame:
             .withColumns({"box": to_box, "best": F.least("best", to_point)})
             .select(*carried, *_AXES, "child", "box", "best")
             .where(F.col("box") <= F.col("best"))
-            .withColumn("best", F.min("best").over(Window.partitionBy(key)))
+            .withColumn("best", F.min("best").over(Window.partitionBy(*_POSITION)))
             .where(F.col("box") <= F.col("best"))
             .withColumnRenamed("child", "cell")
         )
@@ -122,3 +118,15 @@ def nearest_point(places: DataFrame, points: DataFrame, key: str) -> DataFrame:
         .groupBy(*carried)
         .agg(winner["point_id"].alias("point_id"), (EARTH_RADIUS_KM * angle).alias("distance_km"))
     )
+
+
+def nearest_point(places: DataFrame, points: DataFrame) -> DataFrame:
+    """Give each place the ``point_id`` of its nearest point, and ``distance_km`` to it.
+
+    Both tables have ``latitude`` and ``longitude``, which the result drops. A position is searched
+    once, however many places share it. Of points at one position the lowest id is chosen. With no
+    points at all, both new columns are null.
+    """
+    positions = places.groupBy(*_POSITION).agg(F.count("*").alias("_places"))
+    found = checkpointed(_descend(positions, points))
+    return attach_totals(places, found, _POSITION, "_places").drop("_places", *_POSITION)

@@ -13,7 +13,7 @@ from gridmix.sources.tables import read_table
 from gridmix.weather.observations import read_observations
 from tests import brute_force
 from tests.builders import frame
-from tests.compare import assert_rows, physical_plan, rows
+from tests.compare import assert_rows, largest_task, physical_plan, rows
 
 PLACES = "place_id bigint, latitude double, longitude double"
 
@@ -45,9 +45,7 @@ def test_nearest_point_is_exact(spark, name):
         scatter(5, 200, *GLOBE) + scatter(6, 200, *BRITAIN) + scatter(7, 50, *YARD) + extremes
     )
     points = numbered(POINT_SETS[name])
-    found = nearest_point(
-        frame(spark, PLACES, places), frame(spark, "weather_points", points), "place_id"
-    )
+    found = nearest_point(frame(spark, PLACES, places), frame(spark, "weather_points", points))
     assert_rows(rows(found), brute_force.nearest(places, points))
     assert "NestedLoop" not in physical_plan(found) and "Cartesian" not in physical_plan(found)
 
@@ -56,16 +54,26 @@ def test_nearest_point_needs_no_broadcast(spark, settings, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     places, points = numbered(scatter(8, 300, *BRITAIN)), numbered(scatter(9, 3000, *BRITAIN))
-    found = nearest_point(
-        frame(spark, PLACES, places), frame(spark, "weather_points", points), "place_id"
-    )
+    found = nearest_point(frame(spark, PLACES, places), frame(spark, "weather_points", points))
     assert_rows(rows(found), brute_force.nearest(places, points))
     assert "Broadcast" not in physical_plan(found)
 
 
+def test_the_places_of_a_crowded_position_stay_spread(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    monkeypatch.setattr(joins, "HOT_GROUP_ROWS", 10)
+    places = numbered([(55.0, -3.0)] * 300 + scatter(1, 600, (50, 59), (-6, 2)))
+    points = numbered(scatter(2, 50, (50, 59), (-6, 2)))
+    spread = frame(spark, PLACES, places).repartition(8)
+    found = nearest_point(spread, frame(spark, "weather_points", points))
+    assert_rows(rows(found), brute_force.nearest(places, points))
+    assert largest_task(found) < 150
+
+
 def test_places_stay_when_there_are_no_points(spark):
     places, points = frame(spark, PLACES, [(1, 50.0, 0.0)]), frame(spark, "weather_points", [])
-    assert rows(nearest_point(places, points, "place_id")) == [(1, None, None)]
+    assert rows(nearest_point(places, points)) == [(1, None, None)]
 
 
 def slanted_lines(gap: float) -> list[tuple]:
