@@ -16,19 +16,27 @@ from pyspark.sql import DataFrame
 AREAS = ("plans", "generation", "sites", "weather", "sources", "models", "streaming")
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job. Each takes a session and the folder of the input tables, then options."""
-    modules = [import_module(f"gridmix.{area}.jobs") for area in AREAS]
+def _public_functions(*module_names: str) -> dict[str, Callable[..., DataFrame]]:
     return {
         name: member
-        for module in modules
+        for module in map(import_module, module_names)
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }
 
 
+def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job. Each takes a session and the folder of the input tables, then options."""
+    return _public_functions(*[f"gridmix.{area}.jobs" for area in AREAS])
+
+
+def study_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job, with the dates of ``gridmix.study`` in the place of the current time."""
+    return jobs() | _public_functions("gridmix.study")
+
+
 def sql_definitions() -> dict[str, str]:
-    """A self-contained DuckDB query for each job that has one."""
+    """A self-contained DuckDB query for each of the ``study_jobs`` that has one."""
     texts = {
         path.stem: path.read_text(encoding="utf-8")
         for path in Path(__file__).parent.glob("*/sql/*.sql")

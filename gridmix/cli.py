@@ -51,10 +51,12 @@ def _add_job(commands, name: str, job: Callable) -> None:
         command.add_argument("--strict", action="store_true", help="fail on any refused input")
     for option in parameters.values():
         if option.kind is option.KEYWORD_ONLY and option.annotation in _OPTION_FORMS:
+            required = option.default is option.empty
             command.add_argument(
                 "--" + option.name.replace("_", "-"),
+                required=required,
                 default=option.default,
-                help="default: %(default)s",
+                help="required" if required else "default: %(default)s",
                 **_OPTION_FORMS[option.annotation],
             )
 
@@ -71,6 +73,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, data_dir, out = jobs[options.pop("job")], options.pop("data"), options.pop("out")
     if "report" in options:
         options["report"] = Report(options["report"], options.pop("strict"))
+    if "credential" in options:
+        options["credential"] = options["credential"] or os.environ.get(WEATHER_KEY_VARIABLE)
     if "service" in inspect.signature(job).parameters:
         options["service"] = Service(credential=os.environ.get(WEATHER_KEY_VARIABLE))
 

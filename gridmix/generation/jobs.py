@@ -1,13 +1,12 @@
 """Jobs over the generation feed."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmix import study
-from gridmix.functions.times import HOUR, format_feed_time, is_feed_time, require_instant
+from gridmix.functions.times import HOUR, instant_or_now, require_instant
 from gridmix.generation import (
     adequacy,
     charts,
@@ -30,9 +29,14 @@ from gridmix.generation.fuels import (
 )
 from gridmix.generation.stores import CurrentReadingStore, DailyStatsStore
 from gridmix.sources import feed
-from gridmix.sources.tables import files_fingerprint, read_payloads, read_readings, read_table
+from gridmix.sources.tables import read_payloads, read_readings, read_table, table_path
 from gridmix.storage.report import Report
-from gridmix.storage.workspace import checkpointed, new_folder
+from gridmix.storage.workspace import checkpointed, new_folder, stored
+
+LOOKBACK_DAYS = 90
+
+# The feed holds nothing from before this, so an earlier time is a placeholder such as 1970.
+EARLIEST_PUBLICATION = datetime(2000, 1, 1, tzinfo=UTC)
 
 
 def _current_domestic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,26 +53,32 @@ def generation_mix(
     up to 1. Refused responses and readings with an invalid settlement date are reported.
     """
     report = report or Report()
-    decoded = checkpointed(feed.decode_feed(read_payloads(spark, data_dir, "feed_responses")))
+    decoded = feed.decode_snapshots(read_payloads(spark, data_dir, "feed_responses"))
+    decoded = stored(decoded, "decoded-feed", split_by=["verdict"])
     report.refuse("refused_responses", feed.refused_responses(decoded))
-    named = with_fuel_names(feed.feed_readings(decoded), read_table(spark, data_dir, "fuel_types"))
-    report.set_aside("invalid_dates", domestic_only(named).where(shares.has_invalid_date()))
-    return shares.shares_within_responses(named)
+    snapshots, fuels = feed.feed_snapshots(decoded), read_table(spark, data_dir, "fuel_types")
+    undated = shares.named_readings(snapshots.where(shares.has_invalid_date()), fuels)
+    report.set_aside("invalid_dates", domestic_only(undated))
+    return shares.shares_within_responses(snapshots, fuels)
 
 
 def generation_mix_lookback(
     spark: SparkSession,
     data_dir: str,
     *,
-    start: datetime = study.LOOKBACK_START,
-    end: datetime = study.LOOKBACK_END,
+    days: int = LOOKBACK_DAYS,
+    start: datetime | None = None,
+    end: datetime | None = None,
     report: Report | None = None,
 ) -> DataFrame:
     """Domestic readings published in a range, with shares of all supply and of domestic output.
 
+    The range ends at ``end``, by default now, and begins at ``start``, by default ``days`` earlier.
     Both bounds are included and must have a time zone. Readings with an invalid settlement date
     are left out and reported; those with none at all stay.
     """
+    end = instant_or_now(end, "end")
+    start = end - timedelta(days=days) if start is None else start
     snapshots = shares.Snapshots(*read_readings(spark, data_dir), "all", (start, end))
     invalid = snapshots.undated().dropna(subset="settlement_date")
     (report or Report()).set_aside("invalid_dates", invalid)
@@ -240,9 +250,23 @@ def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.outages(*read_readings(spark, data_dir))
 
 
-def feed_backfill_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calls that would fill the feed's outages: at most one per UTC day, for all fuels."""
-    return quality.refetch_calls(feed_gaps(spark, data_dir))
+def feed_backfill_request_plan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: datetime = EARLIEST_PUBLICATION,
+    end: datetime | None = None,
+    report: Report | None = None,
+) -> DataFrame:
+    """The calls that would fill the feed's outages: at most one per UTC day, for all fuels.
+
+    Only outages between ``start`` and ``end``, by default now, are filled. One that reaches beyond
+    them most likely hangs on a misdated reading, and is reported instead.
+    """
+    gaps = checkpointed(feed_gaps(spark, data_dir))
+    wanted = quality.lies_between(require_instant(start, "start"), instant_or_now(end, "end"))
+    (report or Report()).set_aside("gaps_out_of_range", gaps.where(~wanted))
+    return quality.refetch_calls(gaps.where(wanted))
 
 
 def reading_spikes(spark: SparkSession, data_dir: str, *, jump_mw: int = 3000) -> DataFrame:
@@ -270,7 +294,8 @@ def generation_upsert(
     """
     readings, fuels = read_readings(spark, data_dir)
     store = CurrentReadingStore(spark, folder or new_folder(spark, "current-readings"))
-    store.merge(readings, fuels, label="stored-feed")
+    if not store.table.exists():
+        store.merge(readings, fuels)
     decoded = feed.decode_feed(read_payloads(spark, data_dir, "feed_responses"))
     store.merge(feed.feed_readings(decoded), fuels)
     return store.read()
@@ -281,18 +306,15 @@ def daily_stats_refresh(
     data_dir: str,
     *,
     folder: str | None = None,
-    cutover: datetime = study.CUTOVER,
+    cutover: datetime | None = None,
 ) -> DataFrame:
-    """Store the daily fuel statistics, then bring them up to date by redoing only touched days.
+    """Store the daily fuel statistics, or bring them up to date by redoing only touched days.
 
-    Readings published before ``cutover`` are the first delivery, and all others the second.
+    A day is touched if a file of readings that is new, changed or gone since the last run has or
+    had a domestic reading of it. With a ``cutover``, a new ``folder`` is filled in two deliveries:
+    the readings published before it, and then all others.
     """
-    readings, fuels = read_readings(spark, data_dir)
-    published, limit = F.col("publish_time"), F.lit(require_instant(cutover, "cutover"))
-    early = (published < format_feed_time(limit)) & is_feed_time(published)
     store = DailyStatsStore(spark, folder or new_folder(spark, "daily-stats"))
-    first, second = readings.where(early), readings.where(~early)
-    split = f"{cutover.isoformat()}-of-{files_fingerprint(readings)}"
-    store.refresh(f"before-{split}", first, first, fuels)
-    store.refresh(f"from-{split}", second, readings, fuels)
+    fuels = read_table(spark, data_dir, "fuel_types")
+    store.follow(table_path(data_dir, "fuel_readings"), fuels, cutover)
     return store.read()

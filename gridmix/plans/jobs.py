@@ -3,21 +3,24 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridmix import study
 from gridmix.functions.national_grid import with_lat_lon
+from gridmix.functions.times import instant_or_now, is_feed_time, parse_date
 from gridmix.generation.current import hourly_levels
 from gridmix.generation.daily import LOW_WIND_SHARE, is_low, wind_peaks
-from gridmix.generation.fuels import WIND, only_fuels
-from gridmix.generation.shares import Snapshots
-from gridmix.plans import wind_capacity, wind_weather
+from gridmix.generation.fuels import WIND, domestic_only, only_fuels, with_fuel_names
+from gridmix.generation.jobs import LOOKBACK_DAYS
+from gridmix.generation.shares import SNAPSHOT, Snapshots, snapshot_totals
+from gridmix.plans import lookback, wind_capacity, wind_weather
 from gridmix.plans.lake import Lake
-from gridmix.sites.clusters import CLUSTER_COUNT
+from gridmix.sites.clusters import CLUSTER_COUNT, MAX_ITERATIONS
 from gridmix.sites.jobs import capacity_curve, cluster_centres
 from gridmix.sites.register import read_wind_sites
-from gridmix.sources.tables import read_readings, read_table
+from gridmix.sources.tables import read_payloads, read_readings, read_table
+from gridmix.sources.weather import forecast_hours
 from gridmix.storage.report import Report
-from gridmix.storage.workspace import new_folder
+from gridmix.storage.workspace import checkpointed, new_folder
 from gridmix.weather.observations import read_observations
 
 
@@ -30,14 +33,14 @@ def wind_vs_capacity(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date | None = study.AS_OF,
+    as_of: date | None = None,
     start: datetime | None = None,
     end: datetime | None = None,
     report: Report | None = None,
 ) -> DataFrame:
     """The main job: wind's daily output, its domestic share and its peak against capacity.
 
-    Capacity is known up to ``as_of``; ``None`` is today. ``start`` and ``end``, given together,
+    Capacity is known up to ``as_of``, by default today. ``start`` and ``end``, given together,
     narrow the readings to a publish range. Readings that belong to no day are reported.
     """
     published = (start, end) if start or end else None
@@ -46,12 +49,39 @@ def wind_vs_capacity(
     return wind_capacity.daily_wind(snapshots, read_wind_sites(spark, data_dir), as_of)
 
 
+def wind_lookback_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: int = LOOKBACK_DAYS,
+    now: datetime | None = None,
+    threshold: float = LOW_WIND_SHARE,
+    report: Report | None = None,
+) -> DataFrame:
+    """How wind did in the ``days`` up to ``now``, beside every earlier period of that length.
+
+    The report gets the latest period's daily ``wind_view``, and the snapshots that were left out
+    for lack of a valid publish time or settlement date.
+    """
+    report, periods = report or Report(), lookback.Periods(instant_or_now(now, "now"), days)
+    (readings, fuels), today = read_readings(spark, data_dir), periods.now.date()
+    latest = Snapshots(readings, fuels, published=periods.latest)
+    view = wind_capacity.daily_wind(latest, read_wind_sites(spark, data_dir), today)
+    report.enclose("wind_view", view)
+
+    totals = checkpointed(snapshot_totals(with_fuel_names(readings, domestic_only(fuels))))
+    placed = is_feed_time(F.col("publish_time")) & parse_date(F.col("settlement_date")).isNotNull()
+    report.set_aside("unplaced_readings", totals.where(~placed).select(*SNAPSHOT, "reading_count"))
+    curve = capacity_curve(spark, data_dir, as_of=today)
+    return lookback.findings(totals, curve, periods, threshold)
+
+
 def lake_refresh(
     spark: SparkSession,
     data_dir: str,
     *,
     folder: str | None = None,
-    as_of: date | None = study.AS_OF,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Carry the raw downloads through the lake at ``folder``, and return its daily wind view.
 
@@ -64,7 +94,7 @@ def lake_refresh(
 
 
 def monthly_load_factor(
-    spark: SparkSession, data_dir: str, *, as_of: date | None = study.AS_OF
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None
 ) -> DataFrame:
     """How much of its possible energy the wind fleet made each month, over the hours with data."""
     curve = capacity_curve(spark, data_dir, as_of=as_of)
@@ -84,6 +114,22 @@ def fleet_power_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return wind_weather.power_curve(hours)
 
 
+def wind_curtailment_hours(
+    spark: SparkSession, data_dir: str, *, threshold: float = 0.7
+) -> DataFrame:
+    """Hours in which wind output fell far below the fleet's power curve: curtailment or outages."""
+    observations = read_observations(spark, data_dir)
+    hours = wind_weather.hours_with_weather(_wind_levels(spark, data_dir), observations)
+    return wind_weather.hours_below_curve(hours, threshold)
+
+
+def day_ahead_wind_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's wind output as it could be expected the day before, beside what was delivered."""
+    forecasts = forecast_hours(read_payloads(spark, data_dir, "forecast_responses"))
+    levels = checkpointed(_wind_levels(spark, data_dir))
+    return wind_weather.day_ahead_output(forecasts, levels, read_observations(spark, data_dir))
+
+
 def low_wind_day_weather(
     spark: SparkSession, data_dir: str, *, threshold: float = LOW_WIND_SHARE
 ) -> DataFrame:
@@ -104,8 +150,14 @@ def capacity_weighted_wind_speed(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def cluster_weather_request_plan(
-    spark: SparkSession, data_dir: str, *, cluster_count: int = CLUSTER_COUNT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cluster_count: int = CLUSTER_COUNT,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Monthly calls for past weather at the cluster centres, covering the months of the feed."""
-    centres = cluster_centres(spark, data_dir, cluster_count=cluster_count)
+    centres = cluster_centres(
+        spark, data_dir, cluster_count=cluster_count, max_iterations=max_iterations
+    )
     return wind_weather.monthly_weather_calls(centres, read_table(spark, data_dir, "fuel_readings"))

@@ -1,6 +1,6 @@
 """Wind output and the wind fleet against the weather."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmix.functions import times
@@ -9,10 +9,13 @@ from gridmix.operators.columns import keep_valid
 from gridmix.operators.nearest import nearest_point
 from gridmix.sources.planning import metric_list
 from gridmix.sources.weather import HISTORY_METRICS
-from gridmix.weather.observations import prevailing_weather
+from gridmix.weather.observations import newest_hours, prevailing_weather
 
 POWER_CURVE_QUANTILES = {"p10_wind_mw": 0.1, "median_wind_mw": 0.5, "p90_wind_mw": 0.9}
 
+# A shortfall smaller than this is rounding error.
+_NEGLIGIBLE_MW = 1e-6
+
 
 def hours_with_weather(levels: DataFrame, observations: DataFrame) -> DataFrame:
     """Wind output and total supply beside the mean weather at the start of the same hour."""
@@ -20,20 +23,78 @@ def hours_with_weather(levels: DataFrame, observations: DataFrame) -> DataFrame:
     return wind_hours(levels).join(weather, "hour_start")
 
 
+def _speed_bin(speed: str) -> Column:
+    # Rounding first keeps a mean of 6.9999999999 in the bin where it belongs.
+    return F.floor(F.round(speed, 6)).cast("int").alias("speed_bin")
+
+
 def power_curve(hours: DataFrame) -> DataFrame:
     """Exact quantiles of wind output per whole m/s, from ``hours_with_weather``.
 
     There is one input row per hour, so a bin's size does not depend on the size of the feed.
     """
-    # Rounding first keeps a mean of 6.9999999999 in the bin where it belongs.
-    speed_bin = F.floor(F.round("mean_wind_speed", 6)).cast("int").alias("speed_bin")
     quantiles = F.percentile("wind_mw", list(POWER_CURVE_QUANTILES.values()))
-    return hours.groupBy(speed_bin).agg(
+    return hours.groupBy(_speed_bin("mean_wind_speed")).agg(
         F.count("*").alias("hour_count"),
         *[quantiles[position].alias(name) for position, name in enumerate(POWER_CURVE_QUANTILES)],
     )
 
 
+def hours_below_curve(hours: DataFrame, threshold: float) -> DataFrame:
+    """The ``hours_with_weather`` whose output is under ``threshold`` times their bin's median."""
+    same_bin = Window.partitionBy("speed_bin")
+    output, expected = F.col("wind_mw"), F.col("expected_wind_mw")
+    return (
+        hours.select("*", _speed_bin("mean_wind_speed"))
+        .select(
+            "hour_start",
+            "mean_wind_speed",
+            "speed_bin",
+            F.count("*").over(same_bin).alias("bin_hour_count"),
+            output,
+            F.median(output).over(same_bin).alias("expected_wind_mw"),
+        )
+        .where((expected > 0) & (threshold * expected - output > _NEGLIGIBLE_MW))
+        .withColumns({"shortfall_mw": expected - output, "output_ratio": output / expected})
+    )
+
+
+def day_ahead_output(forecasts: DataFrame, levels: DataFrame, observations: DataFrame) -> DataFrame:
+    """Per forecast hour, the output that the power curve of all earlier days leads one to expect.
+
+    Only forecasts issued before the hour's UTC day count. The window holds one row per hour.
+    """
+    in_time = F.col("fetched_at") < times.utc_midnight(times.utc_date("hour_time"))
+    speeds = prevailing_weather(newest_hours(forecasts.where(in_time)))
+    speeds = speeds.select("hour_time", "point_count", "mean_wind_speed")
+    past = hours_with_weather(levels, observations).select(
+        F.col("hour_start").alias("hour_time"), "mean_wind_speed", "wind_mw"
+    )
+    earlier_days = (
+        Window.partitionBy("speed_bin")
+        .orderBy(times.period_number("hour_time", times.DAY))
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
+    quantiles = F.percentile("wind_mw", list(POWER_CURVE_QUANTILES.values())).over(earlier_days)
+    names = ("low_wind_mw", "expected_wind_mw", "high_wind_mw")
+    expected = (
+        speeds.unionByName(past, allowMissingColumns=True)
+        .select("*", _speed_bin("mean_wind_speed"))
+        .withColumns({"history_hours": F.count("wind_mw").over(earlier_days), "range": quantiles})
+        .dropna(subset="point_count")
+        .select(
+            "hour_time",
+            "point_count",
+            F.col("mean_wind_speed").alias("forecast_wind_speed"),
+            "history_hours",
+            *[F.col("range")[position].alias(name) for position, name in enumerate(names)],
+        )
+    )
+    delivered = wind_hours(levels).select(F.col("hour_start").alias("hour_time"), "wind_mw")
+    compared = expected.join(delivered, "hour_time", "left")
+    return compared.withColumn("error_mw", F.col("expected_wind_mw") - F.col("wind_mw"))
+
+
 def weather_on_days(days: DataFrame, observations: DataFrame) -> DataFrame:
     """Add the weather seen on each settlement day. A day without observations stays."""
     weather = observations.groupBy(times.settlement_day("hour_time").alias("settlement_date")).agg(
@@ -50,11 +111,9 @@ def weather_on_days(days: DataFrame, observations: DataFrame) -> DataFrame:
 
 def fleet_wind_speed(located: DataFrame, points: DataFrame, observations: DataFrame) -> DataFrame:
     """Hourly wind speed, weighting each point by the capacity built nearest to it by then."""
-    sites = located.select(
-        "ref_id", "date_operational", "installed_capacity_mw", "latitude", "longitude"
-    )
+    sites = located.select("date_operational", "installed_capacity_mw", "latitude", "longitude")
     additions = (
-        nearest_point(sites, points, "ref_id")
+        nearest_point(sites, points)
         .groupBy("point_id", times.utc_midnight("date_operational").alias("hour_time"))
         .agg(F.sum("installed_capacity_mw").alias("added_mw"))
     )

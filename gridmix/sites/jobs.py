@@ -9,11 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmix import study
 from gridmix.functions.national_grid import with_lat_lon
 from gridmix.operators.nearest import nearest_point
-from gridmix.sites import capacity, clusters, geography, history, register
-from gridmix.sites.clusters import CLUSTER_COUNT, SiteClusters
+from gridmix.sites import capacity, clusters, extracts, geography, history, register
+from gridmix.sites.clusters import CLUSTER_COUNT, MAX_ITERATIONS, SiteClusters
 from gridmix.sites.features import FeatureSpace
 from gridmix.sites.register import read_wind_sites
 from gridmix.sites.stores import RegisterStore, StatusHistoryStore
@@ -41,18 +40,19 @@ def wind_sites_from_workbooks(
     data_dir: str,
     *,
     cluster_count: int = CLUSTER_COUNT,
+    max_iterations: int = MAX_ITERATIONS,
     inbox: str | None = None,
     report: Report | None = None,
 ) -> DataFrame:
     """From the raw workbooks of the newest extract to clean, located and clustered wind sites.
 
     ``inbox`` names a folder of XLSX files to read in place of the stored workbooks. Refused
-    workbooks are reported.
+    workbooks are reported, whichever extract they belong to.
     """
     files = workbooks.read_workbooks(spark, data_dir, inbox)
-    records = workbooks.read_records(workbooks.latest_extract(files, files), report or Report())
+    records = workbooks.latest_extract(workbooks.read_records(files, report or Report()), files)
     sites = register.keep_wind_sites(records.drop("source_file", "extract_date"))
-    return clusters.with_clusters(with_lat_lon(sites), cluster_count)
+    return clusters.with_clusters(with_lat_lon(sites), cluster_count, max_iterations)
 
 
 def grid_to_lat_lon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,15 +71,13 @@ def duplicate_site_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return register.duplicates(read_wind_sites(spark, data_dir))
 
 
-def capacity_curve(
-    spark: SparkSession, data_dir: str, *, as_of: date | None = study.AS_OF
-) -> DataFrame:
-    """Installed wind capacity on every day from the first site to ``as_of``; ``None`` is today."""
+def capacity_curve(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
+    """Installed wind capacity on every day from the first site to ``as_of``, by default today."""
     return capacity.installed_capacity(read_wind_sites(spark, data_dir), as_of)
 
 
 def regional_capacity_curves(
-    spark: SparkSession, data_dir: str, *, as_of: date | None = study.AS_OF
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None
 ) -> DataFrame:
     """How wind capacity grew in each region and technology, with a row for every month."""
     return capacity.regional_curves(read_wind_sites(spark, data_dir), as_of)
@@ -113,7 +111,7 @@ def capacity_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_nearest_weather_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wind site's closest weather point, whose weather can stand for the site's."""
     sites = _positions(spark, data_dir).drop("technology_type")
-    return nearest_point(sites, read_table(spark, data_dir, "weather_points"), "ref_id")
+    return nearest_point(sites, read_table(spark, data_dir, "weather_points"))
 
 
 def wind_farm_complexes(
@@ -130,25 +128,38 @@ def site_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_clusters(
-    spark: SparkSession, data_dir: str, *, cluster_count: int = CLUSTER_COUNT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cluster_count: int = CLUSTER_COUNT,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Each wind site's cluster by position and technology. The same sites give the same labels."""
-    labelled = clusters.with_clusters(_positions(spark, data_dir), cluster_count)
+    labelled = clusters.with_clusters(_positions(spark, data_dir), cluster_count, max_iterations)
     return labelled.select("ref_id", "technology_type_int", "cluster")
 
 
 def cluster_centres(
-    spark: SparkSession, data_dir: str, *, cluster_count: int = CLUSTER_COUNT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cluster_count: int = CLUSTER_COUNT,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """The middle and size of each site cluster: the places worth asking the weather for."""
-    return clusters.centres(clusters.with_clusters(_positions(spark, data_dir), cluster_count))
+    labelled = clusters.with_clusters(_positions(spark, data_dir), cluster_count, max_iterations)
+    return clusters.centres(labelled)
 
 
 def cluster_count_sweep(
-    spark: SparkSession, data_dir: str, *, cluster_counts: Sequence[int] = (10, 20, 40, 80)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cluster_counts: Sequence[int] = (10, 20, 40, 80),
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """The wind sites clustered at several sizes, to see where more weather points stop paying."""
-    return clusters.sweep(_positions(spark, data_dir), cluster_counts)
+    return clusters.sweep(_positions(spark, data_dir), cluster_counts, max_iterations)
 
 
 def planned_site_clusters(
@@ -156,6 +167,7 @@ def planned_site_clusters(
     data_dir: str,
     *,
     cluster_count: int = CLUSTER_COUNT,
+    max_iterations: int = MAX_ITERATIONS,
     model_folder: str | None = None,
 ) -> DataFrame:
     """Running and planned wind sites in one set of clusters, which the running ones alone shape.
@@ -169,11 +181,34 @@ def planned_site_clusters(
     sites = checkpointed(located.select(*_POSITION, "planned", "installed_capacity_mw"))
 
     model_folder = model_folder or new_folder(spark, "site-clusters")
-    SiteClusters.fit(sites.where(~F.col("planned")), cluster_count).save(model_folder)
+    running = sites.where(~F.col("planned"))
+    SiteClusters.fit(running, cluster_count, max_iterations=max_iterations).save(model_folder)
     labelled = SiteClusters.load(spark, model_folder).assign(sites)
     return labelled.select("ref_id", "planned", "installed_capacity_mw", "cluster")
 
 
+def register_extract_changes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    old: date | None = None,
+    new: date | None = None,
+    report: Report | None = None,
+) -> DataFrame:
+    """The records added, dropped and changed between two extracts, by default the newest two.
+
+    Refused workbooks of both are reported, and so are rows without an id or with a conflicting one.
+    """
+    report = report or Report()
+    files = workbooks.read_workbooks(spark, data_dir)
+    old, new = extracts.extract_dates(files, old, new)
+    decoded = workbooks.open_workbooks(files.where(F.col("extract_date").isin(old, new)), report)
+    records, refused = workbooks.register_records(decoded), workbooks.refused_workbooks(decoded)
+    changes = checkpointed(extracts.record_changes(records, refused, new))
+    report.set_aside("unmatchable_rows", extracts.unmatchable_rows(records, changes))
+    return changes
+
+
 def register_upsert(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Merge the monthly extracts into a stored register that holds each record's newest form."""
     store = RegisterStore(spark, folder or new_folder(spark, "register"))
@@ -183,7 +218,7 @@ def register_upsert(spark: SparkSession, data_dir: str, *, folder: str | None =
 
 
 def register_status_history(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None, base_date: date = study.AS_OF
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, base_date: date
 ) -> DataFrame:
     """Store when each record had which status and capacity, which no single extract tells.
 
@@ -196,9 +231,12 @@ def register_status_history(
 
 
 def register_status_transitions(
-    spark: SparkSession, data_dir: str, *, base_date: date = study.AS_OF
+    spark: SparkSession, data_dir: str, *, base_date: date
 ) -> DataFrame:
-    """How projects move through planning: what each extract saw approved, built or given up."""
+    """How projects move through planning: what each extract saw approved, built or given up.
+
+    ``base_date`` is the day on which the stored register was extracted.
+    """
     changes = read_table(spark, data_dir, "register_changes")
     versions = history.record_versions(changes, read_register(spark, data_dir), base_date)
     return history.status_transitions(versions)

@@ -1,19 +1,89 @@
-"""The dates of the standard study, which the jobs use unless they are given others.
+"""The study of the winter of 2024/25: the jobs that depend on a date, with their dates fixed.
 
-Fixed dates make a job's output repeatable. The DataFrame functions under the jobs take the same
-arguments and default to the current time instead.
+Jobs go by the current time unless they are given another, so their results move from day to day.
+These give the same rows whenever they are run, and are what the SQL definitions state.
 """
 
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime
 
-# The day the stored register was extracted, and so the last day whose capacity is known.
+from pyspark.sql import DataFrame, SparkSession
+
+from gridmix.generation import jobs as generation
+from gridmix.plans import jobs as plans
+from gridmix.sites import jobs as sites
+from gridmix.sources import jobs as sources
+from gridmix.weather import jobs as weather
+
+NEW_YEAR = datetime(2025, 1, 1, tzinfo=UTC)
+
+# The day the register was extracted, and so the last day whose capacity is known.
 AS_OF = date(2025, 1, 31)
+FEED_END = datetime(2025, 2, 1, tzinfo=UTC)
 
 # The moment at which the study counts as being run.
 CLOCK = datetime(2025, 2, 3, tzinfo=UTC)
 
-LOOKBACK_END = datetime(2025, 2, 1, tzinfo=UTC)
-LOOKBACK_START = LOOKBACK_END - timedelta(days=90)
 
-# Incremental jobs load what came before this instant first, then apply the rest as a delivery.
-CUTOVER = datetime(2025, 1, 1, tzinfo=UTC)
+def wind_vs_capacity(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The daily wind view, with capacity known up to the register's day."""
+    return plans.wind_vs_capacity(spark, data_dir, as_of=AS_OF, **options)
+
+
+def wind_lookback_report(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The look-back from the end of the feed, beside the earlier periods."""
+    return plans.wind_lookback_report(spark, data_dir, now=FEED_END, **options)
+
+
+def lake_refresh(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The lake's wind view, with capacity known up to the register's day."""
+    return plans.lake_refresh(spark, data_dir, as_of=AS_OF, **options)
+
+
+def monthly_load_factor(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Load factors up to the register's day."""
+    return plans.monthly_load_factor(spark, data_dir, as_of=AS_OF, **options)
+
+
+def generation_mix_lookback(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The shares of the look-back from the end of the feed."""
+    return generation.generation_mix_lookback(spark, data_dir, end=FEED_END, **options)
+
+
+def daily_stats_refresh(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The daily statistics of the old year, refreshed with the readings of the new."""
+    return generation.daily_stats_refresh(spark, data_dir, cutover=NEW_YEAR, **options)
+
+
+def capacity_curve(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Installed capacity up to the register's day."""
+    return sites.capacity_curve(spark, data_dir, as_of=AS_OF, **options)
+
+
+def regional_capacity_curves(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Regional capacity up to the register's day."""
+    return sites.regional_capacity_curves(spark, data_dir, as_of=AS_OF, **options)
+
+
+def register_status_history(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The records' periods from the register's day on."""
+    return sites.register_status_history(spark, data_dir, base_date=AS_OF, **options)
+
+
+def register_status_transitions(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Changes of status after the register's day."""
+    return sites.register_status_transitions(spark, data_dir, base_date=AS_OF, **options)
+
+
+def weather_history(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Hourly weather, stamped with the time of the study."""
+    return weather.weather_history(spark, data_dir, now=CLOCK, **options)
+
+
+def weather_history_upsert(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The observations of the old year, merged with the responses of the new."""
+    return weather.weather_history_upsert(spark, data_dir, cutover=NEW_YEAR, **options)
+
+
+def weather_horizon_request_plan(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Forecast calls that count their hours from the time of the study."""
+    return sources.weather_horizon_request_plan(spark, data_dir, now=CLOCK, **options)

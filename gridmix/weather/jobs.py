@@ -8,35 +8,35 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmix import study
 from gridmix.functions.times import require_instant
 from gridmix.sources import weather
 from gridmix.sources.planning import history_ranges
 from gridmix.sources.tables import read_payloads, read_table
-from gridmix.sources.verdicts import without_accepted_bodies
 from gridmix.storage.report import Report
-from gridmix.storage.workspace import checkpointed, new_folder
-from gridmix.weather import gaps, summaries
+from gridmix.storage.workspace import checkpointed, new_folder, stored
+from gridmix.weather import areas, gaps, summaries
 from gridmix.weather.observations import POINT_HOUR, HourlyWeatherStore, read_observations
 from gridmix.weather.weibull import weibull_by_point
 
 
 def _checked_hours(responses: DataFrame, metrics: weather.Metrics, report: Report) -> DataFrame:
-    screened = checkpointed(without_accepted_bodies(weather.screen_weather(responses, metrics)))
-    report.refuse("refused_responses", weather.refused_weather(screened))
-    return weather.unpack_hours(screened, metrics)
+    decoded = weather.decode_hours(weather.screen_weather(responses, metrics), metrics)
+    decoded = stored(decoded, "decoded-weather", split_by=["verdict"])
+    report.refuse("refused_responses", weather.refused_weather(decoded))
+    return weather.accepted_hours(decoded, metrics)
 
 
 def weather_history(
     spark: SparkSession,
     data_dir: str,
     *,
-    now: datetime | None = study.CLOCK,
+    now: datetime | None = None,
     report: Report | None = None,
 ) -> DataFrame:
     """From raw responses about past weather to a flat table of hours, stamped with ``now``.
 
-    One bad hour refuses its whole response, which is reported with the metric that it lacks.
+    That is the current time by default. One bad hour refuses its whole response, which is reported
+    with the metric that it lacks.
     """
     responses = read_payloads(spark, data_dir, "weather_responses")
     hours = _checked_hours(responses, weather.HISTORY_METRICS, report or Report())
@@ -60,17 +60,19 @@ def weather_history_upsert(
     data_dir: str,
     *,
     folder: str | None = None,
-    cutover: datetime = study.CUTOVER,
+    cutover: datetime | None = None,
 ) -> DataFrame:
     """Merge overlapping and revised responses into a stored table of observations.
 
-    Responses fetched before ``cutover`` are the first delivery, and all others the second.
+    With a ``cutover``, responses fetched before it are a first delivery and all others a second.
     """
     responses = read_payloads(spark, data_dir, "weather_responses")
-    early = F.col("fetched_at") < require_instant(cutover, "cutover")
     store = HourlyWeatherStore(spark, folder or new_folder(spark, "observations"))
-    for delivery in (early, ~early):
-        store.merge(weather.observed_hours(responses.where(delivery)))
+    if cutover is not None:
+        early = F.col("fetched_at") < require_instant(cutover, "cutover")
+        store.merge(weather.observed_hours(responses.where(early)))
+        responses = responses.where(~early)
+    store.merge(weather.observed_hours(responses))
     return store.read()
 
 
@@ -102,6 +104,12 @@ def wind_speed_weibull_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return weibull_by_point(read_observations(spark, data_dir))
 
 
+def area_wind_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How alike the wind is in every two areas, to show if spreading sites would cover lulls."""
+    hours = weather.observed_hours(read_payloads(spark, data_dir, "weather_responses"))
+    return areas.area_pairs(checkpointed(areas.area_speeds(hours)))
+
+
 def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """How wrong wind forecasts turn out, by how far ahead they were made."""
     forecasts = weather.forecast_hours(read_payloads(spark, data_dir, "forecast_responses"))

@@ -1,5 +1,7 @@
 """One observation per point and hour, out of responses that overlap and revise each other."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +13,15 @@ from gridmix.storage.table import Table, by_day
 
 POINT_HOUR = ("point_id", "hour_time")
 
+# Below this speed, in m/s, a turbine does not turn.
+CUT_IN_SPEED = 3.5
+
 
-def newest_hours(hours: DataFrame) -> DataFrame:
+def newest_hours(hours: DataFrame, alongside: Sequence[str] = ()) -> DataFrame:
     """Keep, per point and hour, the row fetched last. It wins whole, even with its nulls."""
     metrics = [name for name in FORECAST_METRICS.values() if name in hours.columns]
-    rows = hours.select(*POINT_HOUR, "response_id", "fetched_at", "hour_index", *metrics)
+    origin = ["response_id", "fetched_at", "hour_index"]
+    rows = hours.select(*POINT_HOUR, *origin, *metrics, *alongside)
     return latest(rows, POINT_HOUR, ["fetched_at", "response_id", "hour_index"])
 
 

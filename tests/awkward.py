@@ -124,6 +124,7 @@ def _weather(rng: random.Random) -> list[dict]:
             hours.append(rng.choice((7, None, *(hour(start) | fault for fault in faults))))
         ahead = timedelta(seconds=rng.choice((-40, 0, 0, 1, 21600, 40 * 3600)))
         row = weather_response(number, hours, point_id=rng.randint(0, 2), fetched_at=start - ahead)
+        row["longitude"] += 3.1 * row["point_id"]
         damage = [{"body": text} for text in (None, "[]", row["body"] + "}")]
         rows.append(row | rng.choice([{"http_status": None}, *damage] + [{}] * 30))
     return rows

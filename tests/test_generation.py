@@ -1,15 +1,15 @@
 """Generation jobs on cases worked out by hand."""
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 import numpy as np
 import pytest
 
 from gridmix import catalog
-from gridmix.generation import jobs
+from gridmix.generation import daily, jobs
 from gridmix.generation.fuels import domestic_only, standard_fuel_types
 from gridmix.operators import joins, quantiles
-from gridmix.plans.jobs import wind_vs_capacity
+from gridmix.plans.jobs import monthly_load_factor, wind_vs_capacity
 from gridmix.storage.report import Report
 from tests.awkward import awkward_tables
 from tests.builders import FUELS, at, plain, site, snapshot, write_tables
@@ -56,6 +56,21 @@ def test_the_wind_view_is_in_date_order_and_reports_undated_readings(spark, data
     assert undated == [("2024-02-30", 1), (None, 1)]
 
 
+def test_capacity_is_known_up_to_today_by_default(spark, tmp_path):
+    readings = snapshot("2025-03-10", WIND=4)
+    data = write_tables(tmp_path, fuel_readings=readings, site_register=[site(1)])
+    assert rows(wind_vs_capacity(spark, data))[0][-2:] == (10, 0.4)
+    assert rows(monthly_load_factor(spark, data)) == [(date(2025, 3, 1), 1, 4, 10, 0.4)]
+
+
+def test_the_look_back_counts_days_from_now(spark, tmp_path):
+    starts = {age: datetime.now(UTC) - timedelta(days=age) for age in (-1, 6, 8, 89, 91)}
+    readings = [snapshot(f"{start:%Y-%m-%dT%H:%M}", WIND=age)[0] for age, start in starts.items()]
+    data = write_tables(tmp_path, fuel_readings=readings)
+    assert rows(jobs.generation_mix_lookback(spark, data), "generation") == [(6,), (8,), (89,)]
+    assert rows(jobs.generation_mix_lookback(spark, data, days=7), "generation") == [(6,)]
+
+
 def test_links_and_storage_count_in_supply_but_not_in_domestic_generation(spark, data):
     report = Report()
     start, end = datetime.fromisoformat("2023-12-30T01:05+01:00"), at("2024-01-05T00:05")
@@ -141,7 +156,55 @@ def test_the_paths_for_hot_groups_give_the_same_result(spark, tmp_path, monkeypa
         tables["fuel_readings"] += snapshot("2024-12-19", WIND=n * n % 1009, CCGT=n)
         tables["site_register"].append(site(1000 + n, site_name="Copied"))
     data = write_tables(tmp_path, **tables)
-    assert_same(catalog.jobs()[name](spark, data), run_sql(catalog.sql_definitions()[name], data))
+    expected = run_sql(catalog.sql_definitions()[name], data)
+    assert_same(catalog.study_jobs()[name](spark, data), expected)
+
+
+def test_only_the_days_on_which_one_fuel_is_crowded_are_stored(spark, tmp_path, monkeypatch):
+    copies = []
+    monkeypatch.setattr(quantiles, "PLAIN_GROUP_ROWS", 30)
+    monkeypatch.setattr(daily, "stored", lambda hot, purpose: copies.append(hot) or hot)
+    readings = [snapshot("2024-01-01", WIND=n, CCGT=1) for n in range(30)]
+    readings += [snapshot("2024-01-02", WIND=n * n) for n in range(40)]
+    stats = jobs.daily_fuel_stats(spark, write_tables(tmp_path, fuel_readings=sum(readings, [])))
+    assert rows(stats, "row_count", "median_generation") == [(30, 1), (30, 14.5), (40, 380.5)]
+    assert [set(rows(copy, "settlement_date")) for copy in copies] == [{(date(2024, 1, 2),)}]
+
+
+@pytest.mark.parametrize("name", ["monthly_load_factor", "fleet_power_curve"])
+def test_a_job_about_wind_reads_only_wind(spark, small_data, name):
+    plan = physical_plan(catalog.study_jobs()[name](spark, small_data))
+    assert "EqualTo(fuel_type,WIND)" in plan
+
+
+@pytest.fixture(scope="module")
+def many_fuels(spark, tmp_path_factory) -> str:
+    fuels = [*FUELS, *[(f"F{n}", "Other", f"Fuel {n}") for n in range(580)]]
+    tables = awkward_tables(seed=3)
+    for n in range(0, 580, 7):
+        for start, published in (("00:00", "00:05"), ("00:00", "09:00"), ("03:00", "03:05")):
+            values = {f"F{n}": n + int(published[:2])}
+            times = f"2024-05-01T{start}", f"2024-05-01T{published}"
+            tables["fuel_readings"] += snapshot(*times, **values)
+    return write_tables(tmp_path_factory.mktemp("many-fuels"), fuel_types=fuels, **tables)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "generation_mix",
+        "stacked_generation_mix",
+        "settlement_period_energy",
+        "hourly_fuel_matrix",
+        "fuel_record_days",
+        "incomplete_snapshots",
+        "feed_gaps",
+        "reading_revisions",
+    ],
+)
+def test_a_long_fuel_table_gives_the_same_results(spark, many_fuels, name):
+    expected = run_sql(catalog.sql_definitions()[name], many_fuels)
+    assert_same(catalog.study_jobs()[name](spark, many_fuels), expected)
 
 
 VALID_READINGS = r"""
