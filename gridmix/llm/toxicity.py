@@ -10,6 +10,7 @@ first and numbers are averaged instead of vectors, which gives the same scores a
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridmix.llm.batches import (
-    byte_view,
-    run_numbers,
-    run_positions,
-    run_sums,
-    text_pieces,
-)
+from gridmix.llm.batches import byte_view, run_positions, run_sums, text_pieces
 from gridmix.llm.boosting import logistic
 from gridmix.llm.labels import training_sample
-from gridmix.llm.words import mixed, split_words, without_punctuation
+from gridmix.llm.words import Shingles, distinct, mixed, split_words, without_punctuation
 from gridmix.operators.shipping import ship_with_tasks
 from gridmix.storage.workspace import stored
 
@@ -37,10 +32,10 @@ TRAINING_BYTES = 1 << 24
 THRESHOLD = 0.3
 
 _BUCKET_BITS = 20
-_GRAM_LENGTHS = (3, 4, 5, 6)
+_GRAM_LENGTHS = (4, 5, 6, 7, 8)
 
 # Shorter texts are padded with zero vectors, so that one unlucky word cannot decide them.
-_LEAST_WORDS = 64
+_LEAST_WORDS = 100
 
 
 def _gram_buckets(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,34 +54,60 @@ def _gram_buckets(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack(buckets)[inside], counts
 
 
-class _Bags:
-    """Some texts as a sparse linear map from values per bucket to their mean per text."""
+class _Mean(NamedTuple):
+    """A sparse linear map: each output is the sum of a run of ``members`` over its ``divisor``."""
 
-    def __init__(self, texts: pa.Array):
-        words = split_words(without_punctuation(pc.utf8_lower(texts)))
-        self._codes, self._counts = words.codes, words.counts
-        self.buckets, self._grams = _gram_buckets(words.vocabulary)
+    members: np.ndarray
+    counts: np.ndarray
+    divisors: np.ndarray
+    inputs: int
 
-    def __len__(self) -> int:
-        return len(self._counts)
+    def forward(self, values: np.ndarray) -> np.ndarray:
+        return run_sums(values[self.members], self.counts) / self.divisors
+
+    def backward(self, gradients: np.ndarray) -> np.ndarray:
+        per_member = np.repeat(gradients / self.divisors, self.counts)
+        return np.bincount(self.members, per_member, self.inputs)
+
+    def from_only(self, inputs: np.ndarray) -> "_Mean":
+        """The same map for values that are zero but for some inputs, which are numbered anew."""
+        kept = inputs[self.members]
+        members = (np.cumsum(inputs) - 1)[self.members[kept]]
+        return _Mean(members, run_sums(kept, self.counts), self.divisors, int(inputs.sum()))
+
+
+class _Bags(NamedTuple):
+    """Some texts as means of their words, and those words as means of their n-grams' buckets."""
+
+    texts: _Mean
+    words: _Mean
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "_Bags":
+        vocabulary, codes, counts = split_words(without_punctuation(pc.utf8_lower(texts)))
+        buckets, grams = _gram_buckets(vocabulary)
+        by_word = _Mean(codes, counts, np.maximum(counts, _LEAST_WORDS), len(vocabulary))
+        return cls(by_word, _Mean(buckets, grams, np.maximum(grams, 1), 1 << _BUCKET_BITS))
 
     def average(self, per_bucket: np.ndarray) -> np.ndarray:
-        """Each text's mean over its words of the mean over a word's n-grams."""
-        per_word = run_sums(per_bucket[self.buckets], self._grams) / self._grams
-        return run_sums(per_word[self._codes], self._counts) / np.maximum(self._counts, _LEAST_WORDS)
+        return self.texts.forward(self.words.forward(per_bucket))
 
-    def spread(self, per_text: np.ndarray, buckets: int) -> np.ndarray:
-        """The transpose of ``average``, which carries gradients back to the buckets."""
-        per_use = np.repeat(per_text / np.maximum(self._counts, _LEAST_WORDS), self._counts)
-        per_word = np.bincount(self._codes, per_use, len(self._grams)) / self._grams
-        return np.bincount(self.buckets, np.repeat(per_word, self._grams), buckets)
+    def backward(self, per_text: np.ndarray) -> np.ndarray:
+        return self.words.backward(self.texts.backward(per_text))
 
-    def uses(self, chosen: np.ndarray, buckets: int) -> np.ndarray:
+    def uses(self, chosen: np.ndarray) -> np.ndarray:
         """How often the chosen texts use each bucket, counting a word once per text."""
-        words = len(self._grams)
-        pairs = (run_numbers(self._counts) * words + self._codes)[np.repeat(chosen, self._counts)]
-        per_word = np.bincount(np.unique(pairs) % max(words, 1), minlength=words)
-        return np.bincount(self.buckets, np.repeat(per_word, self._grams), buckets)
+        codes, counts, _, words = self.texts
+        codes, counts = distinct(Shingles(codes, counts))
+        per_word = np.bincount(codes[np.repeat(chosen, counts)], minlength=words)
+        return self.words.backward(per_word * self.words.divisors)
+
+    def from_only(self, buckets: np.ndarray) -> "_Bags":
+        """The same bags without the buckets that are left out, or the words that have no other."""
+        members, counts, divisors, inputs = self.words.from_only(buckets)
+        used = counts > 0
+        words = _Mean(members, counts[used], divisors[used], inputs)
+        return _Bags(self.texts.from_only(used), words)
 
 
 @dataclass(frozen=True)
@@ -94,14 +115,14 @@ class Training:
     """How the embeddings and the output layer are learnt, by full passes of Adam."""
 
     dimensions: int = 8
-    passes: int = 60
+    passes: int = 200
     learning_rate: float = 0.3
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class SubwordModel:
-    """The ``embeddings`` of some ``buckets``, all others being zero, and a two-class output layer."""
+    """The ``embeddings`` of some ``buckets``, the others being zero, and a two-class softmax."""
 
     buckets: np.ndarray
     embeddings: np.ndarray
@@ -122,7 +143,7 @@ def _relevance(bags: list[_Bags], labels: list[np.ndarray]) -> np.ndarray:
     part. It scales the bucket's steps, which keeps rare n-grams from memorising their texts.
     """
     toxic, clean = (
-        sum(bag.uses(known == label, 1 << _BUCKET_BITS) for bag, known in zip(bags, labels))
+        sum(bag.uses(known == label) for bag, known in zip(bags, labels))
         for label in (1, 0)
     )
     uses, z = np.maximum(toxic + clean, 1), 3.0
@@ -135,10 +156,10 @@ def train(texts: pa.Array, labels: np.ndarray, options: Training = Training()) -
     """Fit embeddings and output layer together, by the cross-entropy of labels of 0 and 1."""
     # One empty clean text gives the model something to go by if there are no others.
     texts, labels = pa.concat_arrays([texts, pa.array([""], texts.type)]), np.r_[labels, 0]
-    bags = [_Bags(piece) for piece in text_pieces(texts, 1 << 22)]
-    known = np.split(labels, np.cumsum([len(bag) for bag in bags])[:-1])
+    bags = [_Bags.of(piece) for piece in text_pieces(texts)]
+    known = np.split(labels, np.cumsum([len(bag.texts.counts) for bag in bags])[:-1])
     relevance = _relevance(bags, known)
-    buckets = np.flatnonzero(relevance)
+    buckets, bags = np.flatnonzero(relevance), [bag.from_only(relevance > 0) for bag in bags]
     model = SubwordModel(
         buckets,
         embeddings=np.zeros((len(buckets), options.dimensions)),
@@ -147,19 +168,19 @@ def train(texts: pa.Array, labels: np.ndarray, options: Training = Training()) -
     )
     weights = model.embeddings, model.output, model.bias
     scales = relevance[buckets, None] / relevance.max(initial=1e-12), 1.0, 1.0
-    means, squares = ([np.zeros_like(weight) for weight in weights] for _ in range(2))
+    moments = [np.zeros((2, *weight.shape)) for weight in weights]
     sides = np.array([-1.0, 1.0])
 
     for step in range(1, options.passes + 1):
-        table, bias = model.log_odds()
+        table, bias = model.embeddings @ model.output @ sides, model.bias @ sides
         errors = [logistic(bag.average(table) + bias) - wanted for bag, wanted in zip(bags, known)]
-        back = sum(bag.spread(error, len(table))[buckets] for bag, error in zip(bags, errors))
+        back = sum(bag.backward(error) for bag, error in zip(bags, errors))
         gradients = (
             np.outer(back, model.output @ sides),
             np.outer(back @ model.embeddings, sides),
             np.concatenate(errors).sum() * sides,
         )
-        for weight, gradient, mean, square, scale in zip(weights, gradients, means, squares, scales):
+        for weight, gradient, (mean, square), scale in zip(weights, gradients, moments, scales):
             mean += 0.2 * (gradient - mean)
             square += 0.1 * (gradient**2 - square)
             direction = mean / (1 - 0.8**step) / (np.sqrt(square / (1 - 0.9**step)) + 1e-12)
@@ -189,7 +210,7 @@ def fit_toxicity(
 
 
 def _score(texts: pa.Array, table: np.ndarray, bias: float) -> np.ndarray:
-    means = [_Bags(piece).average(table) for piece in text_pieces(texts)]
+    means = [_Bags.of(piece).average(table) for piece in text_pieces(texts)]
     return logistic(np.concatenate([np.zeros(0), *means]) + bias)
 
 
