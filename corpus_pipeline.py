@@ -49,7 +49,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all stages on ``documents``. Each one's result is kept as Parquet in the shared folder."""
+    """Run all stages on ``documents``, keeping each result as Parquet in the shared folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)

@@ -1 +1 @@
-"""Operators that turn raw text, web pages and conversations into training data for language models."""
+"""Operators that turn text, web pages and conversations into language-model training data."""

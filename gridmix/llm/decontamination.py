@@ -41,7 +41,7 @@ from gridmix.llm.words import (
     split_words,
     without_punctuation,
 )
-from gridmix.operators.joins import attach, broadcast_if_small, salted_join
+from gridmix.operators.joins import HotKeys, attach, broadcast_if_small
 from gridmix.operators.shipping import ship_with_tasks
 from gridmix.storage.workspace import stored
 
@@ -164,12 +164,13 @@ def find_leaks(
     probes = stored(probes.withColumn("probe", F.monotonically_increasing_id()), "probes")
     index = items.select("item", F.explode("keys").alias("key"))
     lookups = probes.select("probe", F.explode("keys").alias("key"))
-    pairs = salted_join(lookups, index, ["key"], F.col("probe")).select("probe", "item")
-    pairs = stored(pairs.distinct(), "leak-candidates")
+    pairs = HotKeys(lookups, ["key"]).join(lookups, index, ["key"], F.col("probe"))
+    pairs = stored(pairs.select("probe", "item").distinct(), "leak-candidates")
 
     held = pairs.join(probes.select("probe", *IDENTITY, "held"), "probe")
     wanted = items.select("item", "item_id", "wanted")
-    compared = salted_join(held, wanted, ["item"], F.col("probe"), pairs, _PAIRS_PER_TASK)
+    hot = HotKeys(pairs, ["item"], _PAIRS_PER_TASK)
+    compared = hot.join(held, wanted, ["item"], F.col("probe"))
     share = F.size(F.array_intersect("wanted", "held")) / F.size("wanted")
     leaks = compared.groupBy(*IDENTITY, "item_id").agg(F.max(share).alias("containment"))
     return stored(leaks.where(F.col("containment") >= containment), "leaks")

@@ -141,11 +141,10 @@ def find_exact_duplicates(
     ``bucket_keys`` and ``page_rows`` are raised for a large corpus, so that the directory and the
     list of crowded keys stay small enough to broadcast. No size changes the result.
     """
-    entries = (
-        identified(docs)
-        .select(*IDENTITY, F.length("text").alias("length"), _squeezed(F.col("text")).alias("content"))
-        .withColumn("key", F.shiftrightunsigned(F.xxhash64("content"), 64 - key_bits))
+    entries = identified(docs).select(
+        *IDENTITY, F.length("text").alias("length"), _squeezed(F.col("text")).alias("content")
     )
+    entries = entries.withColumn("key", F.shiftrightunsigned(F.xxhash64("content"), 64 - key_bits))
     keys = stored(entries.groupBy("key").agg(F.count("*").alias("rows")), "text-keys")
     key_count, row_count = keys.agg(F.count("*"), F.coalesce(F.sum("rows"), F.lit(0))).first()
     bucket_keys = max(bucket_keys, key_count // _BUCKETS_AIMED_AT)

@@ -8,7 +8,9 @@ from gridmix.operators.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 # HTML elements by the part that they play in a page's text.
-_CONTAINERS = frozenset("article aside body center div footer form header main nav section td".split())
+_CONTAINERS = frozenset(
+    "article aside body center div footer form header main nav section td".split()
+)
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _LISTS = frozenset("dl ol ul".split())
 _BLOCKS = (_CONTAINERS | _HEADINGS | _LISTS).union(

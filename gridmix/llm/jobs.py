@@ -99,8 +99,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score and verdict, and whether its label was held out."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    model = toxicity.fit_toxicity(docs, _training_labels(spark, data_dir, "toxic", TOXICITY_HOLDOUT))
-    score = toxicity.toxicity_score(spark, model)
+    labels = _training_labels(spark, data_dir, "toxic", TOXICITY_HOLDOUT)
+    score = toxicity.toxicity_score(spark, toxicity.fit_toxicity(docs, labels))
     return _predictions(docs, score, toxicity.THRESHOLD, TOXICITY_HOLDOUT)
 
 

@@ -37,7 +37,7 @@ from gridmix.llm.words import (
     shingles,
     split_words,
 )
-from gridmix.operators.joins import attach, attach_totals, broadcast_if_small, salted_join
+from gridmix.operators.joins import HotKeys, attach, attach_totals, broadcast_if_small
 from gridmix.operators.shipping import ship_with_tasks
 from gridmix.storage.workspace import stored
 
@@ -132,17 +132,17 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, stars: DataFrame, width: int)
     involved = stars.select(F.explode(F.array("node", "partner")).alias("node")).distinct()
     wanted = stored(nodes.join(involved, "node").select(*IDENTITY, "node"), "candidates")
     texts = attach(identified(docs), broadcast_if_small(wanted), IDENTITY)
-    sets = texts.select("node", "text").distinct()
-    sets = sets.mapInArrow(partial(_list_shingles, width=width), "node bigint, shingles array<bigint>")
+    sets = texts.select("node", "text").distinct().mapInArrow(
+        partial(_list_shingles, width=width), "node bigint, shingles array<bigint>"
+    )
     return stored(sets, "shingle-sets")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of ``node`` and ``partner`` whose full sets are similar enough."""
     theirs = sets.toDF("partner", "theirs")
-    both = salted_join(
-        pairs.join(sets, "node"), theirs, ["partner"], F.col("node"), pairs, _PAIRS_PER_TASK
-    )
+    hot = HotKeys(pairs, ["partner"], _PAIRS_PER_TASK)
+    both = hot.join(pairs.join(sets, "node"), theirs, ["partner"], F.col("node"))
     common = F.size(F.array_intersect("shingles", "theirs")).cast("bigint")
     sizes = F.size("shingles").cast("bigint"), F.size("theirs").cast("bigint")
     linked = _enough(F.least(*sizes), *sizes, percent) & _enough(common, *sizes, percent)
@@ -195,7 +195,8 @@ def _bridges(prefixes: DataFrame, percent: int) -> DataFrame:
     postings = attach_totals(prefixes, contested, ["shingle"], "rows")
     outsiders = postings.where(F.col("root") != F.col("main_root"))
     outsiders = outsiders.select("shingle", F.struct("node", "root", "size", "left").alias("other"))
-    met = salted_join(postings, outsiders, ["shingle"], F.col("node"), None, _PAIRS_PER_TASK)
+    hot = HotKeys(postings, ["shingle"], _PAIRS_PER_TASK)
+    met = hot.join(postings, outsiders, ["shingle"], F.col("node"))
     once = (F.col("root") == F.col("main_root")) | (F.col("root") < F.col("other.root"))
     in_reach = _enough(F.least("left", "other.left"), F.col("size"), F.col("other.size"), percent)
     pairs = met.where(once & in_reach).select("node", F.col("other.node").alias("partner"))

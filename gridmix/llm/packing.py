@@ -73,7 +73,8 @@ def _cut(examples: Iterable[_Example], limits: Limits) -> Iterator[_Piece]:
             bearing = np.flatnonzero(loss_mask[start : start + limits.tokens])
             too_many = len(bearing) > limits.loss_tokens
             end = start + (int(bearing[limits.loss_tokens]) if too_many else limits.tokens)
-            yield _Piece(doc_id, start, len(ids), ids[start:end].copy(), loss_mask[start:end].copy())
+            span = slice(start, end)
+            yield _Piece(doc_id, start, len(ids), ids[span].copy(), loss_mask[span].copy())
             start = end
 
 
@@ -120,8 +121,8 @@ def _pack_batches(
     pool_size: int,
 ) -> Iterator[pa.RecordBatch]:
     sequences = _sequences(_cut(read(batches), limits), limits, pool_size)
-    rows = []
-    for number, pieces in enumerate(sequences, TaskContext.get().partitionId() * _SEQUENCES_PER_TASK):
+    first_number, rows = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK, []
+    for number, pieces in enumerate(sequences, first_number):
         offset = 0
         for doc_id, start, doc_tokens, ids, mask in pieces:
             place = doc_id, start, len(ids), doc_tokens, np.count_nonzero(mask), number, offset

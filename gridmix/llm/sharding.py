@@ -11,7 +11,7 @@ themselves are shuffled once.
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from gridmix.operators.joins import attach_totals
 from gridmix.storage.workspace import stored
@@ -26,7 +26,8 @@ def _fingerprint(docs: DataFrame) -> Column:
     parts = []
     for field in docs.schema:
         value = F.col("`" + field.name.replace("`", "``") + "`")
-        parts += [value.isNull(), value if isinstance(field.dataType, AtomicType) else F.to_json(value)]
+        is_nested = isinstance(field.dataType, ArrayType | MapType | StructType | VariantType)
+        parts += [value.isNull(), F.to_json(value) if is_nested else value]
     return F.struct(*[F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low")])
 
 
