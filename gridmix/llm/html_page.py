@@ -66,10 +66,9 @@ _DEEPEST = 256
 class Element:
     """An element, with totals over the text below it and its range of the page's blocks."""
 
-    role = step = ""
-    unseen = furniture = is_header = is_main = holds_title = holds_main = in_link = False
+    unseen = in_link = in_main = False
     characters = linked = headed = links = first = end = 0
-    score = 0.0
+    score, weight = 0.0, 1
 
     def __init__(self, tag: str, attributes: str, parent: "Element | None"):
         self.tag = self.step = tag
@@ -149,8 +148,7 @@ class Page:
         for outer in [e for e in best.lineage()[1:] if e.tag in _CONTAINERS]:
             if chosen.tag == "article":
                 break
-            gains_title = outer.holds_title and not chosen.holds_title
-            if outer.tag == "article" or gains_title and self._adds_little(outer, chosen):
+            if outer.tag == "article" or not chosen.holds_title and self._completes(outer, chosen):
                 chosen = outer
         return chosen
 
@@ -171,10 +169,16 @@ class Page:
                 lines.append(text)
         return "\n".join(lines)
 
-    def _adds_little(self, outer: Element, inner: Element) -> bool:
-        """Whether a container holds hardly more than a title besides one inside it."""
+    def _completes(self, outer: Element, inner: Element) -> bool:
+        """Whether a container adds to one inside it more of the same class, or just a title."""
+        if outer is self._body:
+            return False
+        parts = [e for e in self.containers if e.parent is outer and e.score]
+        alike = [part for part in parts if part.step == inner.step]
+        if "." in inner.step and inner in alike and len(alike) > 1:
+            return True
         extra = len(self.text(outer)) - len(self.text(inner)) - (outer.headed - inner.headed)
-        return outer is not self._body and extra <= 0.1 * inner.characters + 2
+        return outer.holds_title and extra <= 0.1 * inner.characters + 2
 
     def _add_text(self, text: str) -> None:
         holder = self._open[-1]
@@ -251,19 +255,18 @@ class Page:
         """A container scores its unlinked text, and half the score of the containers in it.
 
         Sections are chapters of one text, and count in full. Furniture passes nothing on, and
-        nothing inside it scores. Marks of a main text, and the page's title, raise the score.
+        nothing inside it scores. Marks of a main text raise the score, and so does lying in the
+        smallest element that has both the title and a fair part of the prose.
         """
         for element in reversed(self._elements[1:]):
             if not element.furniture:
                 halved = element.tag in _CONTAINERS and element.tag != "section"
                 element.parent.score += element.score / 2 if halved else element.score
-        excluded, within_main = set(), set()
+        titled = [e for e in self._elements if e.holds_title and 10 * e.prose > self._body.prose]
+        innermost = set(titled) - {element.parent for element in titled}
         for element in self._elements[1:]:
-            if element.furniture or element.parent in excluded:
-                excluded.add(element)
-                element.score = 0.0
-            if element.is_main or element.parent in within_main:
-                within_main.add(element)
-                element.score *= 2
-            if element.holds_title:
-                element.score *= 3
+            parent = element.parent
+            element.in_main = parent.in_main or element.is_main
+            element.weight = 0 if element.furniture else parent.weight
+            element.weight *= 3 if element in innermost else 1
+            element.score *= element.weight * (2 if element.in_main else 1)

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmix.llm.batches import row_pieces, with_columns
@@ -51,10 +51,10 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield with_columns(rows, paths=pa.array(votes, pa.list_(pa.int64())))
 
 
-def _article(html: str, winners: list[int]) -> str:
+def _article(html: str, winners: list[int] | None) -> str:
     page = Page(html)
-    keyed = [(container, _path_keys(container)) for container in page.containers] if winners else []
-    for winner in winners:
+    keyed = [(container, _path_keys(container)) for container in page.containers]
+    for winner in winners or []:
         if matches := [container for container, keys in keyed if winner in keys]:
             return page.text(max(matches, key=lambda container: container.score))
     best = page.best_container()
@@ -68,27 +68,29 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _winning_paths(pages: DataFrame, least_votes: int, least_share: float) -> DataFrame:
-    """Per host, its number of ``pages`` and its ``winners``: exact paths first, then by votes.
+    """Per host, its number of ``pages`` and its ``winners`` in the order in which to try them.
 
-    A winner needs ``least_share`` of the votes, so a host has at most 2 / ``least_share`` of them.
+    Generalised paths are ordered by votes, and each comes after those of its exact forms that win
+    too. A winner needs ``least_share`` of the votes, so a host has only a few.
     """
     ballots = pages.select("host", "text").mapInArrow(_vote, "host string, paths array<bigint>")
-    votes = ballots.select("host", F.posexplode_outer("paths").alias("level", "path"))
-    votes = stored(votes.groupBy("host", "level", "path").agg(F.count("*").alias("votes")), "votes")
-    level = F.col("level")
+    votes = ballots.select(
+        "host", F.get("paths", 1).alias("general"), F.explode_outer("paths").alias("path")
+    )
+    votes = stored(votes.groupBy(*votes.columns).agg(F.count("*").alias("votes")), "votes")
+    is_general = F.col("path") == F.col("general")
     turnout = votes.groupBy("host").agg(
         F.count("*").alias("paths"),
-        F.sum(F.when(level == 0, F.col("votes"))).alias("voters"),
-        F.sum(F.when(level.isNull() | (level == 0), F.col("votes"))).alias("pages"),
+        F.sum(F.when(is_general, F.col("votes"))).alias("voters"),
+        F.sum(F.when(F.isnull("path") | is_general, F.col("votes"))).alias("pages"),
     )
-    counted = attach_totals(votes, stored(turnout, "turnout"), ["host"], "paths")
+    turnout = stored(turnout, "turnout")
     needed = F.greatest(F.lit(least_votes), least_share * F.col("voters"))
-    wins = F.col("host").isNotNull() & (F.col("votes") >= needed)
-    ranked = F.sort_array(
-        F.collect_list(F.when(wins & level.isNotNull(), F.struct(level, -F.col("votes"), "path")))
-    )
-    hosts = counted.groupBy("host", "pages").agg(ranked["path"].alias("winners"))
-    return stored(hosts, "winning-paths")
+    won = attach_totals(votes.dropna(), turnout, ["host"], "paths").where(F.col("votes") >= needed)
+    won = won.withColumn("support", F.max("votes").over(Window.partitionBy("host", "general")))
+    order = F.struct(-F.col("support"), "general", is_general, -F.col("votes"), "path")
+    winners = won.groupBy("host").agg(F.sort_array(F.collect_list(order))["path"].alias("winners"))
+    return stored(turnout.select("host", "pages").join(winners, "host", "left"), "winning-paths")
 
 
 def extract_main_text(
