@@ -21,11 +21,15 @@ BLOCK_ROWS = 256
 _MOST_BLOCKS = 50_000
 
 
+def _named(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _fingerprint(docs: DataFrame) -> Column:
     """128 bits that tell different rows apart, over all their columns."""
     parts = []
     for field in docs.schema:
-        value = F.col("`" + field.name.replace("`", "``") + "`")
+        value = _named(field.name)
         is_nested = isinstance(field.dataType, ArrayType | MapType | StructType | VariantType)
         parts += [value.isNull(), F.to_json(value) if is_nested else value]
     return F.struct(*[F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low")])
@@ -80,8 +84,7 @@ def assign_shards(
         .withColumn("slot", F.expr(f"rank - (shard * size + {shards - 1}) div {shards}"))
     )
     # Repeated rows travel once, and the join gives each of their places a copy.
-    kept = docs.drop("shard", "slot")
-    row = F.struct(*[kept[index] for index in range(len(kept.columns))])
+    row = F.struct(*map(_named, docs.drop("shard", "slot").columns))
     content = docs.select(fingerprint, row.alias("row")).dropDuplicates(["fingerprint"])
     return content.join(places, "fingerprint").select("row.*", "shard", "slot")
 
