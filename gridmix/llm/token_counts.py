@@ -81,7 +81,8 @@ def _encode_chunks(
 
 def _chunks(texts: DataFrame, stride: int, overlap: int) -> DataFrame:
     """Each distinct text as chunks that reach ``overlap`` characters into the next, dealt out."""
-    strides = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{stride}}}"), 0)
+    # The repeat is possessive, because a greedy one recurses at every emoji and can overflow.
+    strides = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{stride}}}+"), 0)
     following = F.slice("strides", 2, F.size("strides"))
     extended = F.zip_with(
         "strides", following, lambda own, then: F.concat_ws("", own, F.left(then, F.lit(overlap)))

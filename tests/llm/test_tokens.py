@@ -86,7 +86,7 @@ def test_overlaps_widen_only_for_texts_without_a_seam(spark, monkeypatch):
 
 def test_every_odd_row_gets_its_count(spark):
     path = tokenizer_path(jobs.COUNTING_TOKENIZER)
-    long_again = [ODD_ROWS[3], (None, *ODD_ROWS[3][1:])]
+    long_again = [ODD_ROWS[3], (None, *ODD_ROWS[3][1:]), (7, "\U0001f600 " * 20_000, None)]
     expected = [(n, len((t or "").encode()), len(ids(t))) for n, t, _ in ODD_ROWS + long_again]
     assert Counter(rows(count_tokens(odd_documents(spark, long_again), path))) == Counter(expected)
     assert rows(count_tokens(documents(spark, []), path)) == []
