@@ -127,6 +127,21 @@ def _probe_documents(
         yield with_columns(rows, keys=_as_sets(keys), held=held).filter(keys.counts > 0)
 
 
+def _candidates(probes: DataFrame, items: DataFrame, containment: float) -> DataFrame:
+    """Each ``probe`` with every ``item`` that shares a minhash and is not too large for it.
+
+    A document first meets only the smallest item under a minhash. So a stock phrase that many
+    items and many documents share does not pair them all up.
+    """
+    index = items.select("item", F.size("wanted").alias("size"), F.explode("keys").alias("key"))
+    lookups = probes.select("probe", F.size("held").alias("holds"), F.explode("keys").alias("key"))
+    in_reach = F.col("holds") / F.col("size") >= containment
+    hot, smallest = HotKeys(lookups, ["key"]), index.groupBy("key").agg(F.min("size").alias("size"))
+    hopeful = hot.join(lookups, smallest, ["key"], F.col("probe")).where(in_reach).drop("size")
+    pairs = hot.join(hopeful, index, ["key"], F.col("probe")).where(in_reach)
+    return stored(pairs.select("probe", "item").distinct(), "leak-candidates")
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -162,11 +177,7 @@ def find_leaks(
         "doc_id bigint, text_hash bigint, keys array<bigint>, held array<bigint>",
     )
     probes = stored(probes.withColumn("probe", F.monotonically_increasing_id()), "probes")
-    index = items.select("item", F.explode("keys").alias("key"))
-    lookups = probes.select("probe", F.explode("keys").alias("key"))
-    pairs = HotKeys(lookups, ["key"]).join(lookups, index, ["key"], F.col("probe"))
-    pairs = stored(pairs.select("probe", "item").distinct(), "leak-candidates")
-
+    pairs = _candidates(probes, items, containment)
     held = pairs.join(probes.select("probe", *IDENTITY, "held"), "probe")
     wanted = items.select("item", "item_id", "wanted")
     hot = HotKeys(pairs, ["item"], _PAIRS_PER_TASK)

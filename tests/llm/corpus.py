@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridmix.storage.workspace import stored
 from tests.builders import frame
 
 DOCUMENTS = "doc_id bigint, text string, source string"
@@ -57,3 +58,16 @@ def run_on_documents(sql: str, docs: DataFrame) -> pa.Table:
     with duckdb.connect() as connection:
         connection.register("documents", docs.select("doc_id", "text").toArrow())
         return connection.sql(sql).to_arrow_table()
+
+
+def stored_sizes(module, monkeypatch) -> dict[str, int]:
+    """From now on, the row count of each intermediate result that a module stores, by purpose."""
+    sizes = {}
+
+    def counted(step: DataFrame, purpose: str) -> DataFrame:
+        kept = stored(step, purpose)
+        sizes[purpose] = kept.count()
+        return kept
+
+    monkeypatch.setattr(module, "stored", counted)
+    return sizes

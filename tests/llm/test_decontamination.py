@@ -6,12 +6,19 @@ import re
 import numpy as np
 import pyarrow as pa
 
-from gridmix.llm import jobs
+from gridmix.llm import decontamination, jobs
 from gridmix.llm.bloom import bloom_filter, possible_members
 from gridmix.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from tests.builders import frame
 from tests.compare import assert_rows, rows
-from tests.llm.corpus import documents, odd_documents, prose, with_clashing_columns, words
+from tests.llm.corpus import (
+    documents,
+    odd_documents,
+    prose,
+    stored_sizes,
+    with_clashing_columns,
+    words,
+)
 
 BENCHMARK = "item_id bigint, text string"
 
@@ -52,6 +59,14 @@ def test_stored_documents_are_flagged_as_brute_force_flags_them(spark, medium_da
     assert leaking and found == [(doc_id, doc_id in leaking) for (doc_id,) in rows(docs, "doc_id")]
 
 
+def test_a_stock_phrase_pairs_no_documents_with_items(spark, monkeypatch):
+    sizes, phrase = stored_sizes(decontamination, monkeypatch), prose("which of the following", 12)
+    items = [(number, f"{phrase} {prose(number, 20)}") for number in range(200)] + [(200, "yes")]
+    texts = [f"{prose(('page', number))} {phrase}" for number in range(200)] + [items[7][1]]
+    found = find_leaks(documents(spark, texts), frame(spark, BENCHMARK, items))
+    assert rows(found, "doc_id", "item_id") == [(200, 7)] and sizes["leak-candidates"] <= 200
+
+
 def test_only_the_leaking_ones_of_odd_rows_go(spark):
     items = [(None, prose("no id", 20)), (1, None), (2, "?!"), *[(3, prose("first of an id"))] * 2]
     docs, benchmark = odd_documents(spark), with_clashing_columns(frame(spark, BENCHMARK, items))

@@ -1,7 +1,6 @@
 import hashlib
 
 import pytest
-from pyspark.sql import functions as F
 
 from gridmix.llm import exact_duplicates, jobs
 from gridmix.llm.definitions import sql_definition
