@@ -6,7 +6,16 @@ All of it is made up for the tests, the deliberately corrupted parts included.
 import random
 from datetime import date, timedelta
 
-from tests.builders import at, feed_body, feed_response, feed_time, hour, site, weather_response
+from tests.builders import (
+    at,
+    feed_body,
+    feed_response,
+    feed_time,
+    hour,
+    site,
+    weather_response,
+    workbook_row,
+)
 
 BAD_TIMES = (
     None,
@@ -159,6 +168,10 @@ def awkward_tables(seed: int) -> dict[str, list]:
         "feed_responses": _feed_responses(rng, readings),
         "site_register": register,
         "register_changes": _changes(rng, register),
+        "register_workbooks": [
+            workbook_row(number, body, http_status=status)
+            for number, (status, body) in enumerate([(200, b""), (404, b"gone"), (None, b"\xff")])
+        ],
         "weather_points": [(0, 50.0, -5.0), (1, 56.0, -3.5), (2, 56.0, -3.5)],
         "weather_responses": _weather(rng),
         "forecast_responses": _weather(rng),
