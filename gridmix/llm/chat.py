@@ -19,15 +19,15 @@ _ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"))
 
 def escaped(text: Column) -> Column:
     """A text in which nothing looks like a marker."""
-    for plain, reference in _ESCAPES:
-        text = F.replace(text, F.lit(plain), F.lit(reference))
+    for plain, entity in _ESCAPES:
+        text = F.replace(text, F.lit(plain), F.lit(entity))
     return text
 
 
 def unescaped(text: Column) -> Column:
     """The inverse of ``escaped``."""
-    for plain, reference in reversed(_ESCAPES):
-        text = F.replace(text, F.lit(reference), F.lit(plain))
+    for plain, entity in reversed(_ESCAPES):
+        text = F.replace(text, F.lit(entity), F.lit(plain))
     return text
 
 
