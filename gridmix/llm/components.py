@@ -1,8 +1,8 @@
 """Connected components of any graph, without gathering a component anywhere.
 
 Large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond",
-2014) rewire the graph until every component is a star around its lowest node. Between steps each
-task contracts the edges that it happens to hold, which settles short chains at once.
+2014) rewire the graph until every component is a star around its lowest node. Before each pass the
+edges are dealt into blocks of bounded size, and each task contracts its own block.
 """
 
 from collections.abc import Iterator
@@ -18,26 +18,18 @@ from gridmix.storage.workspace import stored
 
 ship_with_tasks(__name__)
 
-_CONTRACTED_EDGES = 500_000
+BLOCK_EDGES = 250_000
 
 
-def _contract(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= most:
-            yield from lowest_connected(pa.Table.from_batches(held)).to_batches()
-            held = []
-    if held:
-        yield from lowest_connected(pa.Table.from_batches(held)).to_batches()
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if block := list(batches):
+        yield from lowest_connected(pa.Table.from_batches(block)).to_batches()
 
 
-def _contracted(edges: DataFrame) -> DataFrame:
-    """Edges from ``node`` down to ``root`` that connect the same nodes."""
-    ends = edges.toDF("from_node", "to_node").distinct()
-    most = _CONTRACTED_EDGES
-    stars = ends.mapInArrow(lambda batches: _contract(batches, most), "node bigint, root bigint")
-    return stored(stars, "components")
+def _contracted(edges: DataFrame, blocks: int) -> DataFrame:
+    """Edges from ``node`` down to ``root`` that connect the same nodes, and are no more."""
+    dealt = edges.toDF("from_node", "to_node").repartition(blocks)
+    return stored(dealt.mapInArrow(_contract, "node bigint, root bigint"), "components")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -51,14 +43,16 @@ def _neighbourhoods(edges: DataFrame) -> DataFrame:
     return stored(found, "neighbourhoods")
 
 
-def connected_roots(edges: DataFrame) -> DataFrame:
+def connected_roots(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Map ``node`` to ``root``, the lowest node of its component, for two columns of edges' ends.
 
     Every node with an edge to another has one row, the roots too.
     """
     node, root, lowest = F.col("node"), F.col("root"), F.col("lowest")
+    edges = stored(edges, "links")
+    blocks = edges.count() // block_edges + 1
     while True:
-        edges = _contracted(edges)
+        edges = _contracted(edges, blocks)
         around = _neighbourhoods(_both_ways(edges))
         # In a star, a node is either below all its neighbours or has just one.
         if around.where((lowest < node) & (lowest != F.col("highest"))).isEmpty():

@@ -12,6 +12,9 @@ No bucket is expanded into all its pairs, and none is capped:
    copies of any size in linear work.
 3. If a pivot's members then still lie in several components, as texts do that share only a
    passage, an exact prefix filter finds the pairs among them that could still link two components.
+
+Before its full sets are brought together, a pair must pass an exact bound from their parity bitmaps
+(Sandes et al., "Bitmap Filter", 2020), which never rejects a true link.
 """
 
 from collections.abc import Iterator
@@ -22,10 +25,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmix.llm.batches import as_lists, row_pieces, run_starts, with_columns
+from gridmix.llm.batches import as_lists, row_pieces, run_numbers, run_starts, with_columns
 from gridmix.llm.components import connected_roots
 from gridmix.llm.documents import IDENTITY, identified, only_kept
 from gridmix.llm.words import (
@@ -37,6 +40,7 @@ from gridmix.llm.words import (
     shingles,
     split_words,
 )
+from gridmix.operators.groups import with_group_figures
 from gridmix.operators.joins import HotKeys, attach, attach_totals, broadcast_if_small
 from gridmix.operators.shipping import ship_with_tasks
 from gridmix.storage.workspace import stored
@@ -46,6 +50,7 @@ ship_with_tasks(__name__)
 SIMILARITY_PERCENT = 75
 
 _PAIRS_PER_TASK = 512
+_BITMAP_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -93,17 +98,26 @@ def _sign(
         )
 
 
+def _bitmaps(sets: Shingles) -> pa.ListArray:
+    """Per set, a bitmap in which each shingle has flipped one bit."""
+    words = np.zeros(len(sets.counts) * _BITMAP_WORDS, np.uint64)
+    word, bit = np.divmod(sets.hashes % np.uint64(64 * _BITMAP_WORDS), np.uint64(64))
+    places = run_numbers(sets.counts) * _BITMAP_WORDS + word.view(np.int64)
+    np.bitwise_xor.at(words, places, np.uint64(1) << bit)
+    return as_lists(words.view(np.int64), np.full(len(sets.counts), _BITMAP_WORDS))
+
+
 def _list_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for rows, texts in row_pieces(batches):
-        hashes, counts = _shingle_sets(texts, width)
-        yield with_columns(rows, shingles=as_lists(hashes.view(np.int64), counts))
+        sets = _shingle_sets(texts, width)
+        listed = as_lists(sets.hashes.view(np.int64), sets.counts)
+        yield with_columns(rows, size=sets.counts, bitmap=_bitmaps(sets), shingles=listed)
 
 
-def _shared(rows: DataFrame, key: str, *summaries: Column) -> DataFrame:
-    """The rows whose key another row has too, with the key's number of ``holders``."""
-    counts = rows.groupBy(key).agg(F.count("*").alias("holders"), *summaries)
-    counts = stored(counts.where(F.col("holders") > 1), f"shared-{key}")
-    return attach_totals(rows, counts, [key], "holders")
+def _shared(rows: DataFrame, key: str, **figures: Column) -> DataFrame:
+    """The rows whose key another node has too, with the key's number of ``holders``."""
+    counted = with_group_figures(rows, key, "node", figures | {"holders": F.count("*")})
+    return counted.where(F.col("holders") > 1)
 
 
 def _stars(nodes: DataFrame) -> DataFrame:
@@ -122,9 +136,9 @@ def _stars(nodes: DataFrame) -> DataFrame:
         .select("node", F.xxhash64("first", "second").alias("bucket"))
     )
     # All buckets choose by the same random order, so a node meets only a few different pivots.
-    pivot = F.min_by("node", F.xxhash64("node")).alias("partner")
-    stars = _shared(members, "bucket", pivot).where(F.col("node") != F.col("partner"))
-    return stored(stars.select("node", "partner").distinct(), "stars")
+    stars = _shared(members, "bucket", partner=F.min_by("node", F.xxhash64("node")))
+    stars = stars.select("node", "partner").where(F.col("node") != F.col("partner"))
+    return stored(stars.distinct(), "stars")
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, stars: DataFrame, width: int) -> DataFrame:
@@ -132,26 +146,37 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, stars: DataFrame, width: int)
     involved = stars.select(F.explode(F.array("node", "partner")).alias("node")).distinct()
     wanted = stored(nodes.join(involved, "node").select(*IDENTITY, "node"), "candidates")
     texts = attach(identified(docs), broadcast_if_small(wanted), IDENTITY)
-    sets = texts.select("node", "text").distinct().mapInArrow(
-        partial(_list_shingles, width=width), "node bigint, shingles array<bigint>"
-    )
-    return stored(sets, "shingle-sets")
+    texts = texts.select("node", "text").distinct()
+    schema = "node bigint, size bigint, bitmap array<bigint>, shingles array<bigint>"
+    return stored(texts.mapInArrow(partial(_list_shingles, width=width), schema), "shingle-sets")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of ``node`` and ``partner`` whose full sets are similar enough."""
-    theirs = sets.toDF("partner", "theirs")
+def _enough(common: Column, percent: int) -> Column:
+    """Whether so many common shingles are ``percent`` of the union of a set and its ``other``."""
+    return 100 * common >= percent * (F.col("size") + F.col("other.size") - common)
+
+
+def _could_link(percent: int) -> Column:
+    """Whether two sets might be linked, given that each differing bit is an unshared shingle."""
+    mine, theirs = F.col("bitmap"), F.col("other.bitmap")
+    differing = sum(F.bit_count(mine[n].bitwiseXOR(theirs[n])) for n in range(_BITMAP_WORDS))
+    most_common = F.shiftright(F.col("size") + F.col("other.size") - differing, 1)
+    return _enough(F.least("size", "other.size", most_common), percent)
+
+
+def _passing(pairs: DataFrame, sets: DataFrame, column: str, condition: Column) -> DataFrame:
+    """The pairs that meet a condition on a column of their sets; the partner's is in ``other``."""
+    own = pairs.join(sets.select("node", "size", column), "node")
+    others = sets.select(F.col("node").alias("partner"), F.struct("size", column).alias("other"))
     hot = HotKeys(pairs, ["partner"], _PAIRS_PER_TASK)
-    both = hot.join(pairs.join(sets, "node"), theirs, ["partner"], F.col("node"))
-    common = F.size(F.array_intersect("shingles", "theirs")).cast("bigint")
-    sizes = F.size("shingles").cast("bigint"), F.size("theirs").cast("bigint")
-    linked = _enough(F.least(*sizes), *sizes, percent) & _enough(common, *sizes, percent)
-    return both.where(linked).select("node", "partner")
+    both = hot.join(own, others, ["partner"], F.col("node"))
+    return both.where(condition).select("node", "partner")
 
 
-def _enough(common: Column, size: Column, other_size: Column, percent: int) -> Column:
-    """Whether so many common shingles are ``percent`` of the union of two sets."""
-    return 100 * common >= percent * (size + other_size - common)
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs of ``node`` and ``partner`` whose full sets are similar enough."""
+    common = F.size(F.array_intersect("shingles", "other.shingles")).cast("bigint")
+    return _passing(pairs, sets, "shingles", _enough(common, percent))
 
 
 def _unsettled(stars: DataFrame, roots: DataFrame) -> DataFrame:
@@ -172,12 +197,15 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     it in both (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
     A common passage sorts last, and so makes no candidates by itself.
     """
-    held = sets.select("node", "root", F.size("shingles").cast("bigint").alias("size"), "shingles")
-    held = held.select("node", "root", "size", F.explode("shingles").alias("shingle"))
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
-    left = F.row_number().over(commonest_first).cast("bigint")
-    ranked = _shared(held, "shingle").withColumn("left", left).drop("holders")
-    return stored(ranked.where(100 * F.col("left") >= percent * F.col("size")), "prefixes")
+    held = sets.select("node", F.explode("shingles").alias("shingle"))
+    commonest_first = F.sort_array(F.collect_list(F.struct(-F.col("holders"), "shingle")))
+    lists = _shared(held, "shingle").groupBy("node").agg(commonest_first["shingle"].alias("shared"))
+    fewest = F.expr(f"({percent} * size + 99) div 100")
+    prefix = F.slice("shared", fewest.cast("int"), F.size("shared")).alias("prefix")
+    listed = sets.join(lists, "node").where(F.size("shared") >= fewest)
+    listed = stored(listed.select("node", "root", "size", "bitmap", prefix), "prefixes")
+    placed = listed.select("*", F.posexplode("prefix").alias("place", "shingle"))
+    return placed.withColumn("left", fewest + F.col("place")).drop("prefix", "place")
 
 
 def _bridges(prefixes: DataFrame, percent: int) -> DataFrame:
@@ -194,11 +222,11 @@ def _bridges(prefixes: DataFrame, percent: int) -> DataFrame:
     contested = stored(holders.where(F.col("roots") > 1), "contested-shingles")
     postings = attach_totals(prefixes, contested, ["shingle"], "rows")
     outsiders = postings.where(F.col("root") != F.col("main_root"))
-    outsiders = outsiders.select("shingle", F.struct("node", "root", "size", "left").alias("other"))
+    other = F.struct("node", "root", "size", "bitmap", "left").alias("other")
     hot = HotKeys(postings, ["shingle"], _PAIRS_PER_TASK)
-    met = hot.join(postings, outsiders, ["shingle"], F.col("node"))
+    met = hot.join(postings, outsiders.select("shingle", other), ["shingle"], F.col("node"))
     once = (F.col("root") == F.col("main_root")) | (F.col("root") < F.col("other.root"))
-    in_reach = _enough(F.least("left", "other.left"), F.col("size"), F.col("other.size"), percent)
+    in_reach = _enough(F.least("left", "other.left"), percent) & _could_link(percent)
     pairs = met.where(once & in_reach).select("node", F.col("other.node").alias("partner"))
     return stored(pairs.distinct(), "bridges")
 
@@ -207,12 +235,16 @@ def _linked_roots(docs: DataFrame, nodes: DataFrame, percent: int, width: int) -
     """The ``root`` of every node that is linked to another."""
     stars = _stars(nodes)
     sets = _full_sets(docs, nodes, stars, width)
-    roots = connected_roots(_verified(stars, sets, percent))
+    likely = stored(_passing(stars, sets, "bitmap", _could_link(percent)), "likely-links")
+    roots = connected_roots(_verified(likely, sets, percent))
     unsettled = _unsettled(stars, roots)
     if unsettled.isEmpty():
         return roots
     prefixes = _prefixes(sets.join(broadcast_if_small(unsettled), "node"), percent)
-    return connected_roots(roots.union(_verified(_bridges(prefixes, percent), sets, percent)))
+    bridges = _bridges(prefixes, percent)
+    if bridges.isEmpty():
+        return roots
+    return connected_roots(roots.union(_verified(bridges, sets, percent)))
 
 
 def find_near_duplicates(
