@@ -8,8 +8,8 @@ defaults, 64 minhashes serve 256 tables that would otherwise take 1,024.
 No bucket is expanded into all its pairs, and none is capped:
 
 1. Documents with the same shingle set become one node.
-2. Each bucket's members are verified against one of them, its pivot. That unites a group of near
-   copies of any size in linear work.
+2. Each bucket's members are verified against two pivots, in linear work. A random one unites a
+   group of near copies, and the smallest one the texts that add little to a common passage.
 3. If a pivot's members then still lie in several components, as texts do that share only a
    passage, an exact prefix filter finds the pairs among them that could still link two components.
 
@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmix.llm.batches import as_lists, row_pieces, run_numbers, run_starts, with_columns
@@ -40,8 +40,13 @@ from gridmix.llm.words import (
     shingles,
     split_words,
 )
-from gridmix.operators.groups import with_group_figures
-from gridmix.operators.joins import HotKeys, attach, attach_totals, broadcast_if_small
+from gridmix.operators.joins import (
+    BROADCAST_ROWS,
+    HotKeys,
+    attach,
+    attach_totals,
+    broadcast_if_small,
+)
 from gridmix.operators.shipping import ship_with_tasks
 from gridmix.storage.workspace import stored
 
@@ -50,6 +55,8 @@ ship_with_tasks(__name__)
 SIMILARITY_PERCENT = 75
 
 _PAIRS_PER_TASK = 512
+_WINDOW_ROWS = 1024
+_SCOUTED_PART = 64
 _BITMAP_WORDS = 16
 
 
@@ -114,31 +121,48 @@ def _list_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa
         yield with_columns(rows, size=sets.counts, bitmap=_bitmaps(sets), shingles=listed)
 
 
-def _shared(rows: DataFrame, key: str, **figures: Column) -> DataFrame:
-    """The rows whose key another node has too, with the key's number of ``holders``."""
-    counted = with_group_figures(rows, key, "node", figures | {"holders": F.count("*")})
-    return counted.where(F.col("holders") > 1)
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """Exactly the rows whose key another node has too, with the key's ``commonness``.
+
+    That is its number of nodes, counted in one shuffle. A key that a small part of the nodes shows
+    to be hot is shared beyond doubt, so its rows are scattered and keep that part's estimate.
+    """
+    scouts = rows.where(F.pmod(F.xxhash64("node"), _SCOUTED_PART) == 0)
+    estimates = scouts.groupBy(key).agg((F.count("*") * _SCOUTED_PART).alias("estimate"))
+    hot = estimates.where(F.col("estimate") > _WINDOW_ROWS).orderBy(F.desc("estimate"), key)
+    marked = rows.join(F.broadcast(hot.limit(BROADCAST_ROWS)), key, "left")
+    marked = marked.withColumn("salt", F.when(F.col("estimate").isNotNull(), F.col("node")))
+    counted = F.coalesce("estimate", F.count("*").over(Window.partitionBy(key, "salt")))
+    return marked.withColumn("commonness", counted).where(F.col("commonness") > 1)
 
 
 def _stars(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` with the ``partner`` that is the pivot of one of its buckets."""
+    """Each ``node`` with every ``partner`` that is a pivot of one of its buckets."""
     # A table key can be shared only if both its halves are, which rules out most keys unformed.
-    halves = _shared(nodes.select("node", F.explode("halves").alias("half")), "half")
+    halves = _shared(nodes.select("node", "size", F.explode("halves").alias("half")), "half")
     is_first = F.col("half").bitwiseAND(1) == 0
-    collections = halves.groupBy("node").agg(
+    collections = halves.groupBy("node", "size").agg(
         F.collect_list(F.when(is_first, F.col("half"))).alias("firsts"),
         F.collect_list(F.when(~is_first, F.col("half"))).alias("seconds"),
     )
     members = (
         stored(collections, "half-keys")
-        .select("node", "seconds", F.explode("firsts").alias("first"))
-        .select("node", "first", F.explode("seconds").alias("second"))
-        .select("node", F.xxhash64("first", "second").alias("bucket"))
+        .select("node", "size", "seconds", F.explode("firsts").alias("first"))
+        .select("node", "size", "first", F.explode("seconds").alias("second"))
+        .select("node", "size", F.xxhash64("first", "second").alias("bucket"))
     )
-    # All buckets choose by the same random order, so a node meets only a few different pivots.
-    stars = _shared(members, "bucket", partner=F.min_by("node", F.xxhash64("node")))
-    stars = stars.select("node", "partner").where(F.col("node") != F.col("partner"))
-    return stored(stars.distinct(), "stars")
+    # All buckets choose by the same orders, so a node meets only a few different pivots.
+    draw = F.xxhash64("node")
+    smallness = F.shiftleft("size", 32) + F.shiftrightunsigned(draw, 32)
+    buckets = members.groupBy("bucket").agg(
+        F.count("*").alias("members"),
+        F.min_by("node", smallness).alias("smallest"),
+        F.when(F.count("*") > 2, F.min_by("node", draw)).alias("drawn"),
+    )
+    buckets = stored(buckets.where(F.col("members") > 1), "buckets")
+    pivots = F.explode(F.array("smallest", "drawn")).alias("partner")
+    stars = attach_totals(members, buckets, ["bucket"], "members").select("node", pivots)
+    return stored(stars.where(F.col("node") != F.col("partner")).distinct(), "stars")
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, stars: DataFrame, width: int) -> DataFrame:
@@ -198,7 +222,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     A common passage sorts last, and so makes no candidates by itself.
     """
     held = sets.select("node", F.explode("shingles").alias("shingle"))
-    commonest_first = F.sort_array(F.collect_list(F.struct(-F.col("holders"), "shingle")))
+    commonest_first = F.sort_array(F.collect_list(F.struct(-F.col("commonness"), "shingle")))
     lists = _shared(held, "shingle").groupBy("node").agg(commonest_first["shingle"].alias("shared"))
     fewest = F.expr(f"({percent} * size + 99) div 100")
     prefix = F.slice("shared", fewest.cast("int"), F.size("shared")).alias("prefix")
@@ -212,15 +236,20 @@ def _bridges(prefixes: DataFrame, percent: int) -> DataFrame:
     """The pairs from different components that a shared prefix shingle shows might be linked.
 
     The component that holds a shingle most often is never paired with itself, not even in passing.
+    Nor is a set that could not even reach the shingle's smallest holder.
     """
-    per_root = prefixes.groupBy("shingle", "root").agg(F.count("*").alias("rows"))
+    per_root = prefixes.groupBy("shingle", "root").agg(
+        F.count("*").alias("rows"), F.min("size").alias("size")
+    )
     holders = per_root.groupBy("shingle").agg(
         F.count("*").alias("roots"),
         F.sum("rows").alias("rows"),
         F.max_by("root", "rows").alias("main_root"),
+        F.struct(F.min("size").alias("size")).alias("other"),
     )
     contested = stored(holders.where(F.col("roots") > 1), "contested-shingles")
     postings = attach_totals(prefixes, contested, ["shingle"], "rows")
+    postings = stored(postings.where(_enough(F.col("left"), percent)).drop("other"), "postings")
     outsiders = postings.where(F.col("root") != F.col("main_root"))
     other = F.struct("node", "root", "size", "bitmap", "left").alias("other")
     hot = HotKeys(postings, ["shingle"], _PAIRS_PER_TASK)
@@ -272,11 +301,11 @@ def find_near_duplicates(
     signed = stored(signed, "signatures")
     rank = F.struct(F.col("doc_id").isNull(), *IDENTITY)
     worded = signed.where(F.col("size") > 0)
-    nodes = worded.groupBy("digest").agg(
+    nodes = worded.groupBy("digest", "size").agg(
         F.min(rank).alias("best"), F.count("*").alias("rows"), F.first("halves").alias("halves")
     )
     nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
-    named = nodes.select("node", "halves", *[f"best.{name}" for name in IDENTITY])
+    named = nodes.select("node", "size", "halves", *[f"best.{name}" for name in IDENTITY])
 
     linked = nodes.join(_linked_roots(docs, named, percent, width), "node")
     leaders = linked.groupBy("root").agg(F.min("best").alias("leader"), F.count("*").alias("nodes"))

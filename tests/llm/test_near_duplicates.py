@@ -64,11 +64,13 @@ def test_links_at_the_threshold_in_chains_and_under_a_common_passage_are_all_fou
 def test_large_groups_cost_a_few_candidates_per_document(spark, monkeypatch):
     sizes = stored_sizes(near_duplicates, monkeypatch)
     copies = [f"{prose('original', 80)} {prose(number, 2)}" for number in range(2000)]
-    sharers = [f"{prose('passage', 60)} {prose(number, 30)}" for number in range(2000)]
-    found = find_near_duplicates(documents(spark, copies + sharers + sharers[:1] * 2000))
-    expected = [0] * 2000 + list(range(2000, 4000)) + [2000] * 2000
+    # Sharers are all just too far apart. Each extended text is linked to the shortest at least.
+    sharers = [f"{prose('passage', 64)} {prose(number, 12 + number % 9)}" for number in range(2000)]
+    extended = [f"{prose('notice', 64)} {prose(number, 1 + number % 19)}" for number in range(2000)]
+    found = find_near_duplicates(documents(spark, copies + sharers + sharers[:1] * 2000 + extended))
+    expected = [0] * 2000 + list(range(2000, 4000)) + [2000] * 2000 + [6000] * 2000
     assert [component for _, component in rows(found, "doc_id", "component_id")] == expected
-    assert sizes["stars"] < 20 * 4000 and sizes["likely-links"] + sizes["bridges"] < 5 * 2000
+    assert sizes["stars"] < 30 * 6000 and sizes["bridges"] < 2000
 
 
 def test_odd_rows_each_get_a_verdict_and_one_of_each_component_stays(spark):
