@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from gridmix.functions.times import DAY, HOUR
 from gridmix.operators import joins, quantiles
-from gridmix.operators.groups import with_group_figures
 from gridmix.operators.ranking import latest, top_ranked
 from gridmix.operators.runs import find_runs
 from gridmix.operators.timeline import as_of_join, trailing_sums, with_neighbours
@@ -147,11 +146,12 @@ def test_hot_groups_get_their_totals_without_meeting_in_one_task(spark, settings
     assert max(count for _, count in rows(per_task)) < 15_000
 
 
-def test_group_figures_are_exact_while_a_hot_key_stays_spread(spark, settings):
-    settings({"spark.sql.adaptive.enabled": "false"})
+def test_a_salted_join_spreads_a_hot_key_and_keeps_every_pair(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     table = skewed_rows(spark).fillna(-1)
-    found = with_group_figures(table, "key", "id", {"count": F.count("*")})
-    assert rows(found) == rows(table.join(table.groupBy("key").count(), "key"))
+    others = frame(spark, "key bigint, name string", [(-1, "a"), (-1, "b"), (5, "c"), (-9, "d")])
+    found = joins.HotKeys(table, ["key"], 300).join(table, others, ["key"], F.col("id"))
+    assert rows(found) == rows(table.join(others, "key"))
     assert largest_task(found) < 15_000
 
 
