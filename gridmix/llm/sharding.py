@@ -32,7 +32,9 @@ def _fingerprint(docs: DataFrame) -> Column:
         value = _named(field.name)
         is_nested = isinstance(field.dataType, ArrayType | MapType | StructType | VariantType)
         parts += [value.isNull(), F.to_json(value) if is_nested else value]
-    return F.struct(*[F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low")])
+    # Not a struct, whose stored copy would differ in type and so cost the join another shuffle.
+    halves = [F.lpad(F.hex(F.xxhash64(F.lit(half), *parts)), 16, "0") for half in range(2)]
+    return F.unhex(F.concat(*halves))
 
 
 def _ranked(rows: DataFrame, group: list[str], blocks: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridmix.llm import jobs
 from gridmix.llm.sharding import assign_shards, write_shards
 from tests.builders import frame
-from tests.compare import rows
+from tests.compare import physical_plan, rows
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, odd_documents
 
 
@@ -34,6 +34,13 @@ def test_every_shard_and_its_first_slots_match_the_mixture_whatever_the_partitio
     assert len(set(reseeded) & set(placed)) < 20
 
 
+def test_the_rows_themselves_are_shuffled_once(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = physical_plan(assign_shards(documents(spark, ["a", "b"]), 2))
+    # One exchange brings the rows to the join and one their places. The third ranks the places.
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
 def test_odd_rows_keep_their_columns_and_each_get_a_slot(spark):
     docs = odd_documents(spark)
     placed = assign_shards(docs.withColumn("shard", F.lit("old")), 12)
