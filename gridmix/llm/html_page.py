@@ -46,8 +46,8 @@ _FURNITURE_WORDS = frozenset(
     "promo recommended related replies reply share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar topbar widget".split()
 )
-# A class that begins like this tells of an element's state or topic, not of what it is.
-_STATE_PREFIXES = ("category-", "has-", "is-", "no-", "tag-", "with-")
+# A class with one of these words tells of an element's state or topic, not of what it is.
+_STATE_CLASS = re.compile(r"(?<![a-z])(?:and|category|has|is|no|tag|with|without)[-_]")
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _TOKEN = re.compile(
@@ -66,7 +66,7 @@ _DEEPEST = 256
 class Element:
     """An element, with totals over the text below it and its range of the page's blocks."""
 
-    unseen = in_link = in_main = False
+    unseen = in_link = in_main = in_article = False
     characters = linked = headed = links = first = end = 0
     score, weight = 0.0, 1
 
@@ -80,13 +80,16 @@ class Element:
         if parent is not None:
             self.unseen = parent.unseen or tag in _UNSEEN
             self.in_link = parent.in_link
+            # An article within an article is a comment on it.
+            self.in_article = parent.in_article or parent.tag == "article"
+            self.furniture |= self.in_article and tag == "article"
         if attributes:
             self._read(attributes)
 
     def _read(self, attributes: str) -> None:
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         classes, own_id = sorted(values.get("class", "").split()), values.get("id", "")
-        classes = [name for name in classes if not name.startswith(_STATE_PREFIXES)]
+        classes = [name for name in classes if not _STATE_CLASS.search(name)]
         self.step = ".".join([self.tag, *(classes or own_id.split())])
         words = {word.lower() for word in _NAME_WORD.findall(" ".join([*classes, own_id]))}
         marks = set() if self.tag in _HEADINGS else words & _FURNITURE_WORDS

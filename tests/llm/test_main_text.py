@@ -55,6 +55,10 @@ ARTICLES = {
         f"<section><p><a href=x>source</a><p>{TWO}</section></div></div></form>",
         f"Title\n{ONE}\nsource\n{TWO}",
     ),
+    "replies within the article, under a class that tells a state": (
+        f"<div class=page-with-sidebar><article><p>{ONE}<article>{NOISE}</article></article></div>",
+        ONE,
+    ),
     "nothing but furniture": (f"<nav>{LINKS}</nav><footer>{NOISE}</footer>", ""),
     "endless nesting": ("<article>" + "<div><b>x" * 5000, "\n".join("x" * 5000)),
 }
