@@ -20,7 +20,7 @@ ship_with_tasks(__name__)
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 ENCODE_BYTES = 1 << 22
 
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_BYTES = 48 << 20
 _WORDS_PER_CALL = 256
 
 # Tokenizer steps that treat the two sides of a space independently.
@@ -75,7 +75,7 @@ class Encoder:
     """A tokenizer without added special tokens, truncation or padding.
 
     If its definition shows that no token depends on text beyond a space, each distinct word is
-    encoded once and remembered, up to a fixed number of words. Otherwise texts are encoded whole.
+    encoded once and remembered, up to a fixed number of bytes. Otherwise texts are encoded whole.
     """
 
     def __init__(self, definition: str):
@@ -118,7 +118,7 @@ class Encoder:
         new = words.dictionary.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         ids = pa.concat_arrays([self._ids, *self._encode_words(new)])
-        if len(self._words) < _REMEMBERED_WORDS:
+        if self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, new]), ids
         return ids, places[words.indices.to_numpy()], np.diff(np.searchsorted(cuts, bounds))
 

@@ -49,7 +49,7 @@ def test_encoding_word_by_word_changes_no_id(name, texts):
 
 
 def test_a_full_memory_of_words_changes_no_id(monkeypatch):
-    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 0)
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 0)
     texts = [prose(1), prose(1) + prose(2)]
     for text in texts:
         assert encoder(jobs.COUNTING_TOKENIZER).encode(pa.array([text])).to_pylist() == [ids(text)]
