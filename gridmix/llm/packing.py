@@ -13,11 +13,12 @@ leaves only its last sequences partly filled.
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -120,8 +121,10 @@ def _pack_batches(
     limits: Limits,
     pool_size: int,
 ) -> Iterator[pa.RecordBatch]:
-    sequences = _sequences(_cut(read(batches), limits), limits, pool_size)
-    first_number, rows = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK, []
+    if (first := next(filter(len, batches), None)) is None:
+        return
+    first_number, rows = first["task"][0].as_py() * _SEQUENCES_PER_TASK, []
+    sequences = _sequences(_cut(read(chain([first], batches)), limits), limits, pool_size)
     for number, pieces in enumerate(sequences, first_number):
         offset = 0
         for doc_id, start, doc_tokens, ids, mask in pieces:
@@ -141,13 +144,14 @@ def _pack(rows: DataFrame, read: Callable, limits: Limits, pool_size: int) -> Da
     estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     merged = rows.coalesce(min(max(estimate // _LEAST_TASK_BYTES, 1), 1 << 30))
     ordered = merged.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
+    numbered = ordered.withColumn("task", F.spark_partition_id())
     pack = partial(_pack_batches, read=read, limits=limits, pool_size=pool_size)
-    return ordered.mapInArrow(pack, from_arrow_schema(_PLACED))
+    return numbered.mapInArrow(pack, from_arrow_schema(_PLACED))
 
 
 def _read_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[_Example]:
     for batch in batches:
-        for doc_id, ids, mask in zip(*batch.columns):
+        for doc_id, ids, mask in zip(batch["doc_id"], batch["ids"], batch["loss_mask"]):
             yield doc_id.as_py(), ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False)
 
 

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
-from gridmix.llm import jobs
+from gridmix.llm import jobs, packing
 from gridmix.llm.packing import Limits, fill_sequences, pack_documents, pack_examples
 from gridmix.llm.tokenizing import tokenizer_path
 from tests.builders import frame
@@ -62,6 +62,16 @@ def test_instruction_examples_come_back_whole_under_each_limit(spark, limits):
     assert pieces.sequence_id.nunique() <= 1.12 * fewest
 
 
+def test_sequences_of_different_tasks_stay_apart_when_the_result_is_coalesced(spark, monkeypatch):
+    monkeypatch.setattr(packing, "_LEAST_TASK_BYTES", 1)
+    examples = spark.range(40, numPartitions=4).selectExpr(
+        "id AS doc_id", "array(1, 2, 3) AS ids", "array(true) AS loss_mask"
+    )
+    pieces = pack_examples(examples, Limits(tokens=6)).coalesce(1).toPandas()
+    assert_valid(pieces, Limits(tokens=6))
+    assert pieces.sequence_id.nunique() == 20
+
+
 def test_null_and_short_masks_bear_no_loss(spark):
     examples = [(1, [7, 8], None), (2, [7, None, 9], [True, True]), (3, None, [True]), (4, [], [])]
     examples += [(None, [5], [None, True])] * 2
