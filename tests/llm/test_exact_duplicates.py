@@ -1,3 +1,5 @@
+"""Exact duplicates against their definition. The texts written here are made up for the tests."""
+
 import hashlib
 
 import pytest

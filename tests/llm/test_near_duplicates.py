@@ -1,3 +1,5 @@
+"""Near duplicates against brute force. The texts written here are made up for the tests."""
+
 import random
 
 import numpy as np

@@ -1,3 +1,5 @@
+"""Shards and their mixture. The texts written here are made up for the tests."""
+
 import zlib
 from collections import Counter
 
