@@ -9,7 +9,7 @@ from gridmix.storage.workspace import checkpointed
 
 BROADCAST_ROWS = 100_000
 
-# A group is hot if it has more rows than this, and over one part in BROADCAST_ROWS of all rows.
+# A group is hot if it has more rows than this, and so many that at most BROADCAST_ROWS groups can.
 HOT_GROUP_ROWS = 100_000
 
 
@@ -49,7 +49,7 @@ def attach_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], size:
     groups, all_rows, largest = totals.agg(F.count("*"), F.sum(size), F.max(size)).first()
     if groups <= BROADCAST_ROWS:
         return attach(rows, F.broadcast(totals), keys)
-    hot_above = max(HOT_GROUP_ROWS, all_rows // BROADCAST_ROWS)
+    hot_above = max(HOT_GROUP_ROWS, all_rows // (BROADCAST_ROWS + 1))
     if largest <= hot_above:
         return attach(rows, totals, keys)
     hot = F.broadcast(totals.where(F.col(size) > hot_above))
