@@ -87,7 +87,7 @@ def files_by_day(table: Table) -> dict[int, str]:
 
 
 def test_only_the_days_of_new_replaced_and_removed_files_are_redone(spark, tmp_path, stop_at_write):
-    data, folder = write_tables(tmp_path / "data"), f"{tmp_path}/stats"
+    data, folder = write_tables(tmp_path / "100% data"), f"{tmp_path}/stats"
 
     def refreshed() -> list[tuple]:
         stats = JOBS["daily_stats_refresh"](spark, data, folder=folder)
