@@ -13,21 +13,21 @@ ship_with_tasks(__name__)
 PIECE_BYTES = 1 << 21
 
 
-def text_pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[pa.Array]:
-    """Consecutive runs of about ``piece_bytes``, with null as empty. No text is ever cut."""
+def text_pieces(texts: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive runs of about ``PIECE_BYTES``, with null as empty. No text is ever cut."""
     starts = run_starts(pc.binary_length(texts).fill_null(0).to_numpy())
-    cuts = np.flatnonzero(np.diff(starts // piece_bytes, prepend=-1)).tolist()
+    cuts = np.flatnonzero(np.diff(starts // PIECE_BYTES, prepend=-1)).tolist()
     for first, end in zip(cuts, [*cuts[1:], len(texts)]):
         yield texts[first:end].fill_null("")
+        # Workers outlive their tasks, and Arrow would keep for good what the largest piece needed.
+        pa.default_memory_pool().release_unused()
 
 
-def row_pieces(
-    batches: Iterable[pa.RecordBatch], piece_bytes: int = PIECE_BYTES
-) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+def row_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """The pieces of the column ``text``, each after the other columns of its rows."""
     for batch in batches:
         others, first = batch.drop_columns("text"), 0
-        for texts in text_pieces(batch["text"], piece_bytes):
+        for texts in text_pieces(batch["text"]):
             yield others.slice(first, len(texts)), texts
             first += len(texts)
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridmix.llm.batches import row_pieces
-from gridmix.llm.tokenizing import ENCODE_BYTES, shared_encoder
+from gridmix.llm.tokenizing import shared_encoder
 from gridmix.operators.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -32,6 +32,7 @@ ship_with_tasks(__name__)
 POOL_PIECES = 2048
 
 _LEAST_TASK_BYTES = 1 << 20
+_PIECES_PER_BATCH = 256
 _SEQUENCES_PER_TASK = 1 << 32
 _PLACED = pa.schema(
     [
@@ -131,7 +132,7 @@ def _pack_batches(
             place = doc_id, start, len(ids), doc_tokens, np.count_nonzero(mask), number, offset
             rows.append((*place, ids.astype("<u4").tobytes(), mask.tobytes()))
             offset += len(ids)
-        if len(rows) >= pool_size:
+        if len(rows) >= _PIECES_PER_BATCH:
             yield pa.record_batch(list(zip(*rows)), schema=_PLACED)
             rows = []
     if rows:
@@ -158,7 +159,7 @@ def _read_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[_Example]:
 def _read_documents(
     batches: Iterator[pa.RecordBatch], encoder: Broadcast, end_id: int
 ) -> Iterator[_Example]:
-    for rows, texts in row_pieces(batches, ENCODE_BYTES):
+    for rows, texts in row_pieces(batches):
         for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoder.value.encode(texts)):
             ended = np.append(ids.values.to_numpy(), np.int32(end_id))
             yield doc_id, ended, np.ones(len(ended), bool)

@@ -23,7 +23,7 @@ from tokenizers import Encoding
 
 from gridmix.llm.batches import row_pieces, with_columns
 from gridmix.llm.documents import whole_text
-from gridmix.llm.tokenizing import ENCODE_BYTES, shared_encoder
+from gridmix.llm.tokenizing import shared_encoder
 from gridmix.operators.joins import attach_totals, broadcast_if_small
 from gridmix.operators.shipping import ship_with_tasks
 from gridmix.storage.workspace import stored
@@ -38,7 +38,7 @@ _SEAMS = pa.map_(pa.string(), pa.int64())
 
 
 def _count_whole(batches: Iterator[pa.RecordBatch], encoder: Broadcast) -> Iterator[pa.RecordBatch]:
-    for rows, texts in row_pieces(batches, ENCODE_BYTES):
+    for rows, texts in row_pieces(batches):
         yield with_columns(rows, n_tokens=encoder.value.count(texts))
 
 

@@ -2,6 +2,8 @@
 
 import json
 import os
+import string
+from collections.abc import Iterable
 from functools import cached_property
 from pathlib import Path
 
@@ -18,12 +20,12 @@ from gridmix.operators.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-ENCODE_BYTES = 1 << 22
 
-_REMEMBERED_BYTES = 48 << 20
+_ID_LISTS = pa.list_(pa.int32())
+_REMEMBERED_BYTES = 40 << 20
 _WORDS_PER_CALL = 256
 
-# Tokenizer steps that treat the two sides of a space independently.
+# Tokenizer steps that treat a word independently of its neighbours.
 _WORD_SPLIT = {
     "type": "Split",
     "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -47,8 +49,8 @@ def _steps(part: dict | None, sequence: str) -> list[dict]:
     return [] if part is None else part.get(sequence, [part])
 
 
-def _breaks_at_spaces(definition: dict) -> bool:
-    """Whether text may be cut before a space that follows a visible character."""
+def _breaks_at_words(definition: dict) -> bool:
+    """Whether a tokenizer is known to begin afresh at every one of the ``_word_bounds``."""
     splitters = _steps(definition["pre_tokenizer"], "pretokenizers")
     return (
         bool(splitters)
@@ -56,17 +58,28 @@ def _breaks_at_spaces(definition: dict) -> bool:
         and all(step["type"] == "ByteLevel" for step in splitters[1:])
         and all(s in _LOCAL_NORMALIZERS for s in _steps(definition["normalizer"], "normalizers"))
         and not any(
-            " " in added["content"] or added["rstrip"] for added in definition["added_tokens"]
+            " " in added["content"] or added["rstrip"] or added["single_word"]
+            for added in definition["added_tokens"]
         )
     )
 
 
-def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The texts' bounds, and every space after visible ASCII or a character of U+00C0 to U+07FF."""
+def _byte_table(characters: Iterable[str]) -> np.ndarray:
+    return np.isin(np.arange(256), list(map(ord, characters)))
+
+
+def _word_bounds(data: np.ndarray, bounds: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """The places at which texts can be cut without changing a token, their own bounds included.
+
+    These are before a space that follows visible ASCII or a character of U+00C0 to U+07FF, and
+    between an ASCII letter and one of the ``marks``.
+    """
     visible = (data > 0x20) & (data < 0x7F)
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = visible[:-1] & (data[1:] == 0x20)
+    marked = np.flatnonzero(marks[data])
+    cut[marked] = _byte_table(string.ascii_letters)[data[marked - 1]]
     cut[bounds] = True
     return np.flatnonzero(cut)
 
@@ -74,15 +87,18 @@ def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 class Encoder:
     """A tokenizer without added special tokens, truncation or padding.
 
-    If its definition shows that no token depends on text beyond a space, each distinct word is
+    If its definition shows that no token depends on text beyond its word, each distinct word is
     encoded once and remembered, up to a fixed number of bytes. Otherwise texts are encoded whole.
     """
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._by_word = _breaks_at_spaces(json.loads(definition))
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        parsed = json.loads(definition)
+        self._by_word = _breaks_at_words(parsed)
+        special = "".join(added["content"] for added in parsed["added_tokens"])
+        self._marks = _byte_table(set(string.punctuation) - set(special))
+        self._words, self._ids = [pa.array([], pa.large_string())], [pa.array([], _ID_LISTS)]
+        self._remembered = 0
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -107,29 +123,33 @@ class Encoder:
         """Lists of ids, the list that each part of the texts has, and the parts per text."""
         if not self._by_word:
             whole = [self.tokenizer.encode(t.as_py(), add_special_tokens=False).ids for t in texts]
-            return pa.array(whole, self._ids.type), np.arange(len(texts)), np.ones(len(texts), int)
+            return pa.array(whole, _ID_LISTS), np.arange(len(texts)), np.ones(len(texts), int)
         data, bounds = byte_view(texts)
-        cuts = _word_bounds(data, bounds)
+        cuts = _word_bounds(data, bounds, self._marks)
         words = as_texts(data, cuts).dictionary_encode()
         # The piece's words are the smaller side, so they make the hash table.
-        met = pc.index_in(self._words, words.dictionary).fill_null(-1).to_numpy()
-        places = np.full(len(words.dictionary), -1)
-        places[met[met >= 0]] = np.flatnonzero(met >= 0)
-        new = words.dictionary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, *self._encode_words(new)])
-        if self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        met = pc.index_in(pa.chunked_array(self._words), words.dictionary)
+        known = met.drop_null().to_numpy()
+        unknown = np.setdiff1d(np.arange(len(words.dictionary)), known, assume_unique=True)
+        new_words = words.dictionary.take(unknown)
+        new_ids = self._encode_words(new_words)
+        known_ids = pa.chunked_array(self._ids).filter(met.is_valid())
+        ids = pa.concat_arrays([*known_ids.chunks, new_ids])
+        if len(new_words) and self._remembered < _REMEMBERED_BYTES:
+            self._words.append(new_words)
+            self._ids.append(new_ids)
+            self._remembered += new_words.nbytes + new_ids.nbytes
+        places = np.argsort(np.r_[known, unknown])
         return ids, places[words.indices.to_numpy()], np.diff(np.searchsorted(cuts, bounds))
 
-    def _encode_words(self, words: pa.Array) -> list[pa.ListArray]:
-        spellings, found = words.to_numpy(zero_copy_only=False).tolist(), []
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        spellings, found = words.to_numpy(zero_copy_only=False).tolist(), [pa.array([], _ID_LISTS)]
         for first in range(0, len(spellings), _WORDS_PER_CALL):
             some = spellings[first : first + _WORDS_PER_CALL]
             encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             lengths = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
             found.append(as_lists(np.array(encoding.ids, np.int32), lengths))
-        return found
+        return pa.concat_arrays(found)
 
 
 class _WithItsCode:
