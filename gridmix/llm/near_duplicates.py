@@ -136,7 +136,7 @@ def _shared(rows: DataFrame, key: str) -> DataFrame:
     return marked.withColumn("commonness", counted).where(F.col("commonness") > 1)
 
 
-def _stars(nodes: DataFrame) -> DataFrame:
+def _stars(nodes: DataFrame, banding: Banding) -> DataFrame:
     """Each ``node`` with every ``partner`` that is a pivot of one of its buckets."""
     # A table key can be shared only if both its halves are, which rules out most keys unformed.
     halves = _shared(nodes.select("node", "size", F.explode("halves").alias("half")), "half")
@@ -145,11 +145,14 @@ def _stars(nodes: DataFrame) -> DataFrame:
         F.collect_list(F.when(is_first, F.col("half"))).alias("firsts"),
         F.collect_list(F.when(~is_first, F.col("half"))).alias("seconds"),
     )
+    # One pivot per bucket is enough to miss nothing, so only likely copies meet the second.
+    is_alike = F.size("firsts") + F.size("seconds") >= banding.halves
+    carried = ["node", "size", "is_alike"]
     members = (
-        stored(collections, "half-keys")
-        .select("node", "size", "seconds", F.explode("firsts").alias("first"))
-        .select("node", "size", "first", F.explode("seconds").alias("second"))
-        .select("node", "size", F.xxhash64("first", "second").alias("bucket"))
+        stored(collections.withColumn("is_alike", is_alike), "half-keys")
+        .select(*carried, "seconds", F.explode("firsts").alias("first"))
+        .select(*carried, "first", F.explode("seconds").alias("second"))
+        .select(*carried, F.xxhash64("first", "second").alias("bucket"))
     )
     # All buckets choose by the same orders, so a node meets only a few different pivots.
     draw = F.xxhash64("node")
@@ -160,8 +163,9 @@ def _stars(nodes: DataFrame) -> DataFrame:
         F.when(F.count("*") > 2, F.min_by("node", draw)).alias("drawn"),
     )
     buckets = stored(buckets.where(F.col("members") > 1), "buckets")
-    pivots = F.explode(F.array("smallest", "drawn")).alias("partner")
-    stars = attach_totals(members, buckets, ["bucket"], "members").select("node", pivots)
+    pivots = F.array("smallest", F.when(F.col("is_alike"), F.col("drawn")))
+    stars = attach_totals(members, buckets, ["bucket"], "members")
+    stars = stars.select("node", F.explode(pivots).alias("partner"))
     return stored(stars.where(F.col("node") != F.col("partner")).distinct(), "stars")
 
 
@@ -260,10 +264,8 @@ def _bridges(prefixes: DataFrame, percent: int) -> DataFrame:
     return stored(pairs.distinct(), "bridges")
 
 
-def _linked_roots(docs: DataFrame, nodes: DataFrame, percent: int, width: int) -> DataFrame:
+def _linked_roots(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``root`` of every node that is linked to another."""
-    stars = _stars(nodes)
-    sets = _full_sets(docs, nodes, stars, width)
     likely = stored(_passing(stars, sets, "bitmap", _could_link(percent)), "likely-links")
     roots = connected_roots(_verified(likely, sets, percent))
     unsettled = _unsettled(stars, roots)
@@ -306,8 +308,10 @@ def find_near_duplicates(
     )
     nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
     named = nodes.select("node", "size", "halves", *[f"best.{name}" for name in IDENTITY])
+    stars = _stars(named, banding)
+    roots = _linked_roots(stars, _full_sets(docs, named, stars, width), percent)
 
-    linked = nodes.join(_linked_roots(docs, named, percent, width), "node")
+    linked = nodes.join(roots, "node")
     leaders = linked.groupBy("root").agg(F.min("best").alias("leader"), F.count("*").alias("nodes"))
     led = attach_totals(linked, stored(leaders, "leaders"), ["root"], "nodes")
     groups = nodes.join(led.select("node", "leader"), "node", "left")
