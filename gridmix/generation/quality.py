@@ -12,6 +12,7 @@ from gridmix.generation.current import packed_versions
 from gridmix.generation.shares import SNAPSHOT
 from gridmix.generation.slots import FuelSlots
 from gridmix.operators.columns import keep_valid
+from gridmix.operators.copies import count_copies
 from gridmix.operators.joins import attach
 from gridmix.operators.runs import find_runs
 from gridmix.operators.timeline import with_neighbours
@@ -33,8 +34,7 @@ def profile_by_code(readings: DataFrame, fuels: DataFrame) -> DataFrame:
         "bad_time_rows": ~timed,
     }
     codes = (
-        readings.groupBy(*READING_COLUMNS)
-        .agg(F.count("*").alias("copies"))
+        count_copies(readings.select(*READING_COLUMNS), "copies")
         .groupBy("fuel_type")
         .agg(
             F.sum("copies").alias("row_count"),

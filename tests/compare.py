@@ -1,6 +1,7 @@
 """Comparing results, with each other and with their definitions in SQL."""
 
 import math
+import uuid
 from collections import Counter
 from pathlib import Path
 
@@ -67,3 +68,22 @@ def physical_plan(result: DataFrame) -> str:
 def largest_task(result: DataFrame) -> int:
     """The most rows of a result that come out of one task."""
     return max(Counter(rows(result.withColumn("task", F.spark_partition_id()), "task")).values())
+
+
+def rows_shuffled_to_tasks(result: DataFrame) -> list[int]:
+    """Compute a result for the first time, and tell how many rows each task read from shuffles."""
+    context, tag = result.sparkSession.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        result.collect()
+    finally:
+        context.removeJobTag(tag)
+    scala = context._jsc.sc()
+    scala.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scala.statusTracker().getJobIdsForTag(tag))
+    counts = []
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        tasks = scala.statusStore().taskList(stage, 0, 10_000)
+        metrics = [tasks.apply(index).taskMetrics().get() for index in range(tasks.size())]
+        counts += [task.shuffleReadMetrics().recordsRead() for task in metrics]
+    return counts

@@ -8,12 +8,19 @@ import pytest
 from gridmix import catalog
 from gridmix.generation import daily, jobs
 from gridmix.generation.fuels import domestic_only, standard_fuel_types
-from gridmix.operators import joins, quantiles
+from gridmix.operators import copies, joins, quantiles
 from gridmix.plans.jobs import monthly_load_factor, wind_vs_capacity
 from gridmix.storage.report import Report
 from tests.awkward import awkward_tables
 from tests.builders import FUELS, at, plain, site, snapshot, write_tables
-from tests.compare import assert_rows, assert_same, physical_plan, rows, run_sql
+from tests.compare import (
+    assert_rows,
+    assert_same,
+    physical_plan,
+    rows,
+    rows_shuffled_to_tasks,
+    run_sql,
+)
 
 SHARE = "percentage_of_total_generation"
 
@@ -246,3 +253,13 @@ def test_estimated_coverage_is_within_five_percent(spark, large_data):
 def test_an_empty_feed_covers_nothing(spark, tmp_path):
     found = jobs.approx_feed_coverage(spark, write_tables(tmp_path, fuel_readings=[]))
     assert rows(found) == [("all", 0, 0, 0)]
+
+
+@pytest.mark.parametrize("count", [4000, 16_000])
+def test_tasks_of_the_quality_report_do_not_grow_with_the_feed(spark, tmp_path, monkeypatch, count):
+    monkeypatch.setattr(copies, "ROWS_PER_TASK", 500)
+    readings = [snapshot("2024-01-01", WIND=mw)[0] for mw in range(-1, count - 1)]
+    feed = write_tables(tmp_path, fuel_readings=readings + readings[:10])
+    report = jobs.reading_quality_report(spark, feed)
+    assert 0 < max(rows_shuffled_to_tasks(report)) < 600
+    assert rows(report) == [("WIND", True, count + 10, 10, 0, 2, 0, 0)]

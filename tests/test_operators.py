@@ -1,5 +1,6 @@
 """The general operators against brute force, including the paths that only large data takes."""
 
+from collections import Counter
 from datetime import UTC, datetime
 
 import numpy as np
@@ -10,13 +11,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gridmix.functions.times import DAY, HOUR
-from gridmix.operators import joins, quantiles
+from gridmix.operators import copies, joins, quantiles
 from gridmix.operators.ranking import latest, top_ranked
 from gridmix.operators.runs import find_runs
 from gridmix.operators.timeline import as_of_join, trailing_sums, with_neighbours
 from gridmix.storage.workspace import checkpointed
 from tests.builders import frame
-from tests.compare import largest_task, physical_plan, rows
+from tests.compare import largest_task, physical_plan, rows, rows_shuffled_to_tasks
 
 few_examples = hypothesis_settings(max_examples=10, deadline=None, derandomize=True, database=None)
 
@@ -155,6 +156,20 @@ def test_a_salted_join_spreads_a_hot_key_and_keeps_every_pair(spark, settings):
     assert largest_task(found) < 15_000
 
 
+def test_copies_of_a_hot_row_are_counted_without_meeting_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(copies, "ROWS_PER_TASK", 500)
+    # A hash passes over nulls, so each (n, null) shares its bucket with (null, n).
+    values = [(1, None)] * 6000 + [(None, None)] * 3000 + [(None, n % 2000) for n in range(3000)]
+    counted = copies.count_copies(frame(spark, "first int, second int", values), "copies")
+    assert max(rows_shuffled_to_tasks(counted)) <= 500
+    assert set(rows(counted)) == {(*row, count) for row, count in Counter(values).items()}
+    assert counted.count() == 2002
+
+
+def test_an_empty_table_has_no_copies(spark):
+    assert rows(copies.count_copies(spark.range(0), "copies")) == []
+
+
 def test_only_small_lookups_are_broadcast(spark, settings, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
