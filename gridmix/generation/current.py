Stop reshuffling single readings to store them

Symptom: generation_upsert wrote and read 700 MB of shuffle for 33 MB of input (9.6 million readings).
Evidence: Three shuffles of single readings made up 557 MB: 157 to lay out the first write, 225 to merge, and 175 to lay out the merged rows.
Fix: The store hands the table rows that are already laid out. The first load is dealt out by day while each start time is still one row; a merge shuffles once, by hour, and writes from that shuffle. Results and the stored format are unchanged.
Effect: at 1 GB of input CPU 1387 -> 1241 s, shuffle 7.77 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.18 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 772 -> 570 MB; at 6 GB of input CPU 5928 -> 4789 s, shuffle 47.41 -> 18.26 GB, spill 6.00 -> 0.00 GB, read 10.42 -> 6.98 GB, longest task 86 -> 61 s, peak JVM execution memory of a task 2919 -> 638 MB; with hot keys, at 1 GB of input CPU 1339 -> 1268 s, shuffle 7.61 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.17 GB, longest task 12 -> 20 s, peak JVM execution memory of a task 738 -> 537 MB.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from gridmix.functions.times import parse_date, parse_feed_time, utc_hour
+from gridmix.functions.times import parse_date, parse_feed_time, utc_date, utc_hour
 from gridmix.generation.fuels import is_domestic, is_wind
 from gridmix.generation.slots import FuelSlots
 from gridmix.operators.columns import keep_valid
@@ -29,13 +29,19 @@ def _packed_current(readings: DataFrame, slots: FuelSlots, within: Sequence[str]
     )
 
 
-def current_readings(readings: DataFrame, fuels: DataFrame) -> DataFrame:
+def current_readings(readings: DataFrame, fuels: DataFrame, arranged: bool = False) -> DataFrame:
     """The last published value of each known fuel at each start time, the highest on a tie.
 
     Readings without a value or with a malformed time take no part. Both times become instants.
+    If ``arranged``, the readings of a UTC day come out together and in time order, ready to store.
     """
     slots = FuelSlots(fuels)
-    return slots.unpack(_packed_current(readings, slots), "generation", "publish_time")
+    current = _packed_current(readings, slots)
+    if arranged:
+        # Moved while still packed. A rebalance spreads one oversized day over many tasks.
+        days = current.withColumn("day", utc_date("start_time")).hint("rebalance", "day")
+        current = days.drop("day").sortWithinPartitions("start_time")
+    return slots.unpack(current, "generation", "publish_time")
 
 
 def _levels(spans: GroupedData, slots: FuelSlots) -> DataFrame:

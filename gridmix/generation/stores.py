@@ -11,6 +11,7 @@ from gridmix.functions.times import (
     parse_date,
     require_instant,
     utc_date,
+    utc_hour,
 )
 from gridmix.generation.current import current_readings
 from gridmix.generation.daily import daily_stats
@@ -26,24 +27,35 @@ _VALUE = ("publish_time", "generation")
 
 
 def _newest_versions(rows: DataFrame) -> DataFrame:
+    """The winning version of each reading, arranged for storing by the shuffle that finds it.
+
+    No hour can be hot: it has 3,600 start times, each with at most one stored and one new version
+    of a fuel's reading. Whole days would fill the tasks less evenly.
+    """
+    hour = utc_hour("start_time")
+    # The shuffle compresses better with the columns that a snapshot's rows share side by side.
+    shared = ("start_time", "publish_time", "changed_in", "inserted_in")
+    versions = rows.select(*shared, "generation", "fuel_type").repartition(hour)
     # Of equal versions the one stored first stays, so a repeat leaves no trace.
     winner = F.max(F.struct(*_VALUE, -F.col("changed_in"), "changed_in"))
-    return rows.groupBy(*_READING).agg(
+    newest = versions.groupBy(hour.alias("hour"), *_READING).agg(
         *[winner[name].alias(name) for name in (*_VALUE, "changed_in")],
         F.min("inserted_in").alias("inserted_in"),
     )
+    return newest.sortWithinPartitions("hour").drop("hour")
 
 
 class CurrentReadingStore:
     """The latest value of every reading, with the merges that inserted and last changed it."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = Table(spark, folder, slice_by=by_day(utc_date("start_time")))
+        self.table = Table(spark, folder, slice_by=by_day(utc_date("start_time")), arranged=True)
 
     def merge(self, readings: DataFrame, fuels: DataFrame, label: str = "") -> None:
         """Take in new and restated readings. Their order does not matter, and nothing is lost."""
         number = F.lit(self.table.version + 1)
-        updates = current_readings(readings, fuels).select(
+        # The first delivery is stored as it is. Later ones are arranged as they are merged.
+        updates = current_readings(readings, fuels, arranged=not self.table.exists()).select(
             *_READING, *_VALUE, number.alias("changed_in"), number.alias("inserted_in")
         )
         self.table.merge(updates, _newest_versions, label)

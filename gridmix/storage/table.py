@@ -100,7 +100,9 @@ class Table:
 
     ``slice_by`` sorts the rows into slices, the units in which they are read back and replaced, so
     that an update costs what it touches. Small slices share files and a large one spans many.
-    ``partition_by`` also gives each value of those columns a folder of its own.
+    ``partition_by`` also gives each value of those columns a folder of its own. Laying rows out
+    like this takes a shuffle. A writer can save it by promising that its rows come ``arranged``:
+    each slice in few tasks, and each task in the order of the slices. Only speed depends on that.
 
     A write may carry a label, such as the name of a delivery. Repeating one of the last
     ``REMEMBERED_LABELS`` writes under its label does nothing, which is what lets a stopped job
@@ -113,11 +115,13 @@ class Table:
         path: str,
         slice_by: Column | None = None,
         partition_by: Sequence[str] = (),
+        arranged: bool = False,
     ):
         self.path = path
         self._spark = spark
         self._slice_by = slice_by
         self._partition_by = list(partition_by)
+        self._arranged = arranged
         self._versions = Folder(spark, f"{path}/versions")
         self.version = _newest_version(self._versions)
         text = self._versions.read_text(_version_name(self.version)) if self.version else "{}"
@@ -232,13 +236,15 @@ class Table:
             small = _worth_folding(kept)
             folded = self._store(self._fold(self._scan(small)), label="")
             kept = [*(write for write in kept if write not in small), folded]
-        self._publish(rows.schema, [*kept, self._store(rows, label, slices)])
+        self._publish(rows.schema, [*kept, self._store(rows, label, slices, self._arranged)])
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         """What is worth keeping of the rows of several writes."""
         return rows
 
-    def _store(self, rows: DataFrame, label: str, slices: list[int] | None = None) -> dict:
+    def _store(
+        self, rows: DataFrame, label: str, slices: list[int] | None = None, arranged: bool = False
+    ) -> dict:
         write = {"id": uuid.uuid4().hex, "label": label, "whole": True}
         folder = self._folder(write["id"])
         if self._slice_by is None:
@@ -247,7 +253,7 @@ class Table:
             stored, layout = rows.withColumn(_SLICE, self._slice_by), [*self._partition_by, _SLICE]
         if slices is not None:
             stored = stored.where(_in_slices(slices))
-        if layout:
+        if layout and not arranged:
             # Unlike a repartition, a rebalance spreads one oversized day over many tasks.
             stored = stored.hint("rebalance", *layout).sortWithinPartitions(*layout)
         stored.write.partitionBy(*self._partition_by).parquet(folder)
@@ -296,5 +302,7 @@ class KeyedTable(Table):
     def _fold(self, rows: DataFrame) -> DataFrame:
         return self._resolve(rows)
 
-    def _store(self, rows: DataFrame, label: str, slices: list[int] | None = None) -> dict:
-        return super()._store(rows.orderBy(self._key), label, slices)
+    def _store(
+        self, rows: DataFrame, label: str, slices: list[int] | None = None, arranged: bool = False
+    ) -> dict:
+        return super()._store(rows.orderBy(self._key), label, slices, arranged)

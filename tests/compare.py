@@ -3,11 +3,12 @@
 import math
 import uuid
 from collections import Counter
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmix.sources.tables import SCHEMAS, table_path
@@ -70,20 +71,29 @@ def largest_task(result: DataFrame) -> int:
     return max(Counter(rows(result.withColumn("task", F.spark_partition_id()), "task")).values())
 
 
-def rows_shuffled_to_tasks(result: DataFrame) -> list[int]:
-    """Compute a result for the first time, and tell how many rows each task read from shuffles."""
-    context, tag = result.sparkSession.sparkContext, uuid.uuid4().hex
+def task_metrics(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Run an action, and give Spark's metrics of every task that it took."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
-        result.collect()
+        action()
     finally:
         context.removeJobTag(tag)
     scala = context._jsc.sc()
     scala.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, scala.statusTracker().getJobIdsForTag(tag))
-    counts = []
+    metrics = []
     for stage in {stage for job in jobs for stage in job.stageIds}:
         tasks = scala.statusStore().taskList(stage, 0, 10_000)
-        metrics = [tasks.apply(index).taskMetrics().get() for index in range(tasks.size())]
-        counts += [task.shuffleReadMetrics().recordsRead() for task in metrics]
-    return counts
+        metrics += [tasks.apply(index).taskMetrics().get() for index in range(tasks.size())]
+    return metrics
+
+
+def rows_shuffled_by(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """Run an action, and tell how many rows each of its tasks read from shuffles."""
+    return [task.shuffleReadMetrics().recordsRead() for task in task_metrics(spark, action)]
+
+
+def rows_shuffled_to_tasks(result: DataFrame) -> list[int]:
+    """Compute a result for the first time, and tell how many rows each task read from shuffles."""
+    return rows_shuffled_by(result.sparkSession, result.collect)

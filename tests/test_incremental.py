@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from gridmix.study import lake_refresh
 from tests import builders
 from tests.awkward import awkward_tables
 from tests.builders import FUELS, at, deliver, feed_response, frame, site, snapshot, write_tables
-from tests.compare import assert_same, rows, run_sql
+from tests.compare import assert_same, rows, rows_shuffled_by, run_sql
 
 JOBS = catalog.study_jobs()
 DEFINITIONS = catalog.sql_definitions()
@@ -70,6 +71,58 @@ def test_a_merge_says_what_it_did_to_each_reading(spark, fuels, tmp_path):
     assert {action for _, _, action in merge(*later)} == {"kept"}
 
 
+def every_minute(spark, day: str, mw: int):
+    values = {fuel["fuel_type"]: mw for fuel in FUELS}
+    starts = [f"{day}T{minute // 60:02d}:{minute % 60:02d}" for minute in range(24 * 60)]
+    return frame(spark, "fuel_readings", [row for it in starts for row in snapshot(it, **values)])
+
+
+def test_only_a_merge_shuffles_single_readings_and_only_once(spark, fuels, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    store = CurrentReadingStore(spark, str(tmp_path))
+    first, second = (every_minute(spark, "2024-01-01", mw) for mw in (1, 2))
+    count = first.count()
+    assert sum(rows_shuffled_by(spark, lambda: store.merge(first, fuels))) < count / 4
+
+    shuffled = rows_shuffled_by(spark, lambda: store.merge(second, fuels))
+    assert sum(shuffled) < 2.25 * count and max(shuffled) < count
+    assert rows(store.read(), "generation", "merge_action") == [(2, "updated")] * count
+
+
+def test_stored_readings_lie_together_and_in_time_order(spark, fuels, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    store = CurrentReadingStore(spark, str(tmp_path))
+    readings = every_minute(spark, "2024-01-01", 1).union(every_minute(spark, "2024-01-03", 1))
+    for span, span_count in (("%F", 2), ("%F %H", 48)):
+        store.merge(readings, fuels)
+        files = store.table.read().inputFiles()
+        starts = [pq.read_table(file)["start_time"].to_pylist() for file in files]
+        assert all(times == sorted(times) for times in starts)
+        assert sum(len({time.strftime(span) for time in times}) for times in starts) == span_count
+
+
+@pytest.mark.parametrize("more_fuels", [0, 40])
+def test_a_merge_passes_over_odd_readings_and_deletes_nothing(spark, tmp_path, more_fuels):
+    store = CurrentReadingStore(spark, str(tmp_path))
+
+    def merge(readings: list[dict], known: list = FUELS) -> list[tuple]:
+        fuels = [*known, *[(f"F{n}", "Other", f"Fuel {n}") for n in range(more_fuels)]]
+        store.merge(frame(spark, "fuel_readings", readings), frame(spark, "fuel_types", fuels))
+        return rows(store.read(), "fuel_type", "generation", "merge_action")
+
+    # These damaged readings are made up for the test.
+    wind = snapshot("2024-01-01", WIND=99)[0]
+    needed = ("start_time", "publish_time", "fuel_type", "generation")
+    odd = [wind | {name: None} for name in needed]
+    odd += [wind | {"start_time": "2024-02-30T00:00:00Z"}, wind | {"fuel_type": "wind"}]
+
+    twice = 2 * (snapshot("2024-01-01", WIND=1) + snapshot("1969-12-31T23:59", OIL=2))
+    assert merge(odd + twice) == [("OIL", 2, "inserted"), ("WIND", 1, "inserted")]
+    assert merge([]) == merge(odd + twice) == [("OIL", 2, "kept"), ("WIND", 1, "kept")]
+    only_gas = merge(snapshot("2024-01-01", CCGT=3, WIND=4), [("CCGT", "Fossil Fuel", "CCGT")])
+    assert only_gas == [("CCGT", 3, "inserted"), ("OIL", 2, "kept"), ("WIND", 1, "kept")]
+
+
 def test_untouched_days_stay_in_the_files_they_were_written_to(spark, fuels, tmp_path):
     first = snapshot("2024-01-01", WIND=1) + snapshot("2024-01-02", WIND=1)
     second = snapshot("2024-01-01T01", INTFR=9) + snapshot("2024-01-02T01", WIND=4)
