@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -31,16 +30,22 @@ def fingerprint(rows: DataFrame) -> str:
     return rows.agg(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64(*rows.columns))))).first()[0]
 
 
+def _empty_files(scan: DataFrame) -> list[str]:
+    """The paths of a scan's empty files, from the listing that Spark made to plan it."""
+    # ``inputFiles`` gives the same listing, but without the sizes.
+    listing = scan._jdf.queryExecution().analyzed().relation().location().allFiles()
+    files = scan.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava(listing)
+    return [file.getPath().toString() for file in files if file.getLen() == 0]
+
+
 def read_files(spark: SparkSession, folder: str, pattern: str, nested: bool = False) -> DataFrame:
     """The ``path`` and ``content`` of a folder's files whose names match a glob pattern.
 
     Spark lists empty files but gives them no row, so those are added from its listing.
     """
     scan = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=nested)
-    paths = [unquote(uri).replace(":///", ":/", 1) for uri in scan.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    empty = listed.join(scan.select("path"), "path", "anti").withColumn("content", F.lit(b""))
-    return scan.select("path", "content").union(empty)
+    empty = spark.createDataFrame(pa.table({"path": pa.array(_empty_files(scan), pa.string())}))
+    return scan.select("path", "content").union(empty.withColumn("content", F.lit(b"")))
 
 
 def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:

@@ -165,6 +165,15 @@ def test_a_strict_report_fails_the_job_with_the_reason(spark, mixed, job, reason
         job(spark, mixed, report=Report(strict=True))
 
 
+def test_a_feed_load_keeps_repeated_and_blank_readings(spark, tmp_path):
+    bodies = [feed_body(2 * snapshot("2025-01-01", WIND=1)), "[{}]", "[]", "", None]
+    responses = [feed_response(number, body) for number, body in enumerate(bodies)]
+    data, archive = write_tables(tmp_path, feed_responses=responses), f"{tmp_path}/archive"
+    loaded = jobs.generation_feed_load(spark, data, folder=archive)
+    assert rows(loaded, "response_id", "generation") == [(0, 1), (0, 1), (1, None)]
+    assert rows(FeedArchive(spark, archive).refused_files.read()) == [("3.json", 3, "bad_json", "")]
+
+
 def test_feed_files_load_once_and_by_day(spark, tmp_path):
     inbox, archive = tmp_path / "in box", tmp_path / "archive"
     inbox.mkdir()

@@ -6,11 +6,11 @@ import pytest
 
 from gridmix.operators.ranking import latest
 from gridmix.storage import table as tables
-from gridmix.storage.files import write_files
+from gridmix.storage.files import read_files, write_files
 from gridmix.storage.table import KeyedTable, Table, by_day, day_slice
 from gridmix.storage.workspace import SHARED_FOLDER_SETTING, shared_folder
 from tests.builders import frame
-from tests.compare import physical_plan, rows
+from tests.compare import physical_plan, rows, task_metrics
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (1, 2, 3))
 highest = partial(latest, keys=["day"], order=["value"])
@@ -109,6 +109,29 @@ def test_files_are_never_written_over(spark, tmp_path):
         write_files(files, str(folder))
 
 
+def test_a_folder_is_scanned_once(spark, tmp_path):
+    for number in range(5):
+        (tmp_path / f"{number}.json").write_text(number * "1")
+    files = read_files(spark, str(tmp_path), "*.json")
+    tasks = task_metrics(spark, files.collect)
+    assert sum(task.inputMetrics().recordsRead() for task in tasks) == 4
+    assert rows(files, "content") == [(number * b"1",) for number in range(5)]
+
+
+@pytest.mark.parametrize("nested", [False, True])
+def test_empty_files_are_picked_and_named_like_all_others(spark, tmp_path, nested):
+    folder = tmp_path / "100% in+box"
+    (folder / "below").mkdir(parents=True)
+    assert rows(read_files(spark, str(folder), "*.json", nested)) == []
+
+    wanted = ["a b%20c.json", "below/a.json"] if nested else ["a b%20c.json"]
+    for content in (b"[]", b""):
+        for name in ("a b%20c.json", "below/a.json", "_draft.json", ".hidden.json", "a.txt"):
+            (folder / name).write_bytes(content)
+        files = read_files(spark, str(folder), "*.json", nested)
+        assert rows(files) == [(f"file:{folder}/{name}", content) for name in wanted]
+
+
 def session_on(master: str, settings: dict) -> SimpleNamespace:
     chosen = []
     context = SimpleNamespace(
