Shuffle small days once for shares and medians

Symptom: daily_fuel_stats wrote and read 175 MB of shuffle for 22 MB of input (9.6 million readings).
Evidence: Joining the readings to their snapshot totals moved 103 MB and scattered each day over all tasks, so gathering the values for the exact medians moved 58 MB more.
Fix: Deal small days out whole, so that one task adds up their snapshots and takes their medians. Large days keep the join and the bracketed medians, as do feeds whose totals can be broadcast. Results are unchanged.
Effect: at 1 GB of input CPU 639 -> 566 s, shuffle 1.85 -> 1.03 GB, spill 0.01 -> 0.00 GB, read 0.53 -> 0.61 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 512 -> 144 MB; at 6 GB of input CPU 2526 -> 2214 s, shuffle 11.23 -> 6.18 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 3.66 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 445 -> 478 MB; with hot keys, at 1 GB of input CPU 548 -> 591 s, shuffle 1.88 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.59 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 478 -> 144 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridmix.functions.times import DAY, parse_date, utc_date, utc_midnight
 from gridmix.generation.fuels import domestic_only, with_fuel_names
-from gridmix.generation.shares import Snapshots, snapshot_totals
+from gridmix.generation.shares import Snapshots, day_number, snapshot_totals
 from gridmix.operators import quantiles
 from gridmix.operators.columns import keep_valid
 from gridmix.operators.quantiles import with_quantile_inputs
@@ -20,7 +20,9 @@ from gridmix.storage.workspace import stored
 LOW_WIND_SHARE = 0.1
 
 _DAY_AND_FUEL = ("settlement_date", "fuel_group", "fuel_name")
+_SHARE = "percentage_of_total_generation"
 _MEDIAN_OUTPUT = {"for_median_generation": "generation"}
+_MEDIANS = _MEDIAN_OUTPUT | {"for_median_share": _SHARE}
 
 
 def _output_statistics() -> list[Column]:
@@ -31,27 +33,44 @@ def _output_statistics() -> list[Column]:
     ]
 
 
+def _all_statistics() -> list[Column]:
+    return [
+        *_output_statistics(),
+        F.min(_SHARE).alias("min_percentage_of_total_generation"),
+        F.max(_SHARE).alias("max_percentage_of_total_generation"),
+        F.median("for_median_share").alias("median_percentage_of_total_generation"),
+        F.count("*").alias("row_count"),
+    ]
+
+
 def daily_stats(snapshots: Snapshots, names: Sequence[str] = ()) -> DataFrame:
     """Minimum, exact median and maximum of each domestic fuel's output and share per day.
 
     ``names`` narrows the result to some fuels, but not the totals that they are shares of.
+
+    A small day goes whole to one task, so one shuffle serves both its shares and its statistics.
+    Other days are spread over all tasks for the shares, and gathered by a second shuffle.
     """
-    share = "percentage_of_total_generation"
-    inputs = _MEDIAN_OUTPUT | {"for_median_share": share}
     wanted = F.col("fuel_name").isin(*names) if names else F.lit(True)
-    rows = snapshots.shares().dropna(subset="settlement_date").where(wanted)
-    if days := snapshots.crowded_days(wanted, quantiles.PLAIN_GROUP_ROWS):
-        hot = snapshots.shares(days).where(wanted).select(*_DAY_AND_FUEL, *inputs.values())
-        rows = with_quantile_inputs(rows, _DAY_AND_FUEL, inputs, [0.5], stored(hot, "hot-days"))
+    plain_inputs = {new: F.col(old) for new, old in _MEDIANS.items()}
+    crowded = snapshots.crowded_days(wanted, quantiles.PLAIN_GROUP_ROWS)
+    # Whole days bring every fuel along, which does not pay when only some are wanted.
+    small = set() if names else snapshots.small_days() - set(crowded)
+    others = sorted(snapshots.day_sizes.keys() - small) if small else None
+
+    rows = snapshots.shares(others).dropna(subset="settlement_date").where(wanted)
+    if crowded:
+        hot = snapshots.shares(crowded).where(wanted).select(*_DAY_AND_FUEL, *_MEDIANS.values())
+        rows = with_quantile_inputs(rows, _DAY_AND_FUEL, _MEDIANS, [0.5], stored(hot, "hot-days"))
     else:
-        rows = rows.withColumns({new: F.col(old) for new, old in inputs.items()})
-    return rows.groupBy(*_DAY_AND_FUEL).agg(
-        *_output_statistics(),
-        F.min(share).alias("min_percentage_of_total_generation"),
-        F.max(share).alias("max_percentage_of_total_generation"),
-        F.median("for_median_share").alias("median_percentage_of_total_generation"),
-        F.count("*").alias("row_count"),
-    )
+        rows = rows.withColumns(plain_inputs)
+    stats = rows.groupBy(*_DAY_AND_FUEL).agg(*_all_statistics())
+    if not small:
+        return stats
+
+    whole = snapshots.shares(sorted(small), whole_days=True).withColumns(plain_inputs)
+    small_stats = whole.groupBy(day_number(), *_DAY_AND_FUEL).agg(*_all_statistics())
+    return stats.union(small_stats.select(*stats.columns))
 
 
 def daily_output(readings: DataFrame, fuels: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ fractions, never clamped, and null where the total is 0.
 
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,13 +16,16 @@ from gridmix.functions.numbers import total
 from gridmix.functions.times import format_feed_time, parse_date, parse_feed_time, require_instant
 from gridmix.generation.fuels import domestic_only, is_domestic, is_wind, with_fuel_names
 from gridmix.operators.columns import computed_once
-from gridmix.operators.joins import attach_totals
+from gridmix.operators.joins import BROADCAST_ROWS, HOT_GROUP_ROWS, attach_totals
 from gridmix.storage.workspace import checkpointed
 
 SNAPSHOT = ("publish_time", "start_time", "settlement_date", "settlement_period")
 BASES = ("all", "domestic")
 LISTED_FUELS = 256
 
+# A day is small if so many of its size fit in a task's part of the rows, which keeps tasks even.
+_DAYS_PER_TASK = 4
+
 
 def has_invalid_date() -> Column:
     """Whether the settlement date holds text that is not a date. Null is merely unknown."""
@@ -35,6 +39,11 @@ def on_days(days: Iterable[date]) -> Column:
     return F.expr(f"settlement_date IN ({texts or 'NULL'})")
 
 
+def day_number() -> Column:
+    """The number by which whole days are dealt out. Grouping them by it takes no shuffle."""
+    return F.unix_date("settlement_date")
+
+
 def _totals() -> list[Column]:
     return [
         total("generation").alias("total_generation"),
@@ -124,6 +133,8 @@ class Snapshots:
             readings = readings.where(text.between(format_feed_time(first), format_feed_time(last)))
             in_range = parse_feed_time(text).between(first, last)
 
+        self._all_counted = basis == "domestic" and published is None
+        self._partitions = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self._named = with_fuel_names(readings, fuels if basis == "all" else domestic_only(fuels))
         totals = self._named.groupBy(*SNAPSHOT).agg(
             F.count_if(is_domestic()).alias("row_count"), *_totals()
@@ -131,28 +142,58 @@ class Snapshots:
         totals = computed_once(totals, day=parse_date(F.col("settlement_date")), in_range=in_range)
         self._totals = checkpointed(totals.where(F.col("in_range") & (F.col("row_count") > 0)))
 
-    def shares(self, days: Sequence[date] | None = None) -> DataFrame:
+    @cached_property
+    def day_sizes(self) -> dict[date, int]:
+        """The number of domestic readings on each valid date, which the calendar keeps few."""
+        return dict(self._totals.dropna(subset="day").groupBy("day").sum("row_count").collect())
+
+    def small_days(self) -> set[date]:
+        """The days that are best given whole to a task.
+
+        There are none with all supply or a publish range, where a day has readings that its size
+        leaves out. Nor are there any if the totals can be broadcast, as no reading moves then.
+        """
+        if not self._all_counted or self._totals.count() <= BROADCAST_ROWS:
+            return set()
+        task_rows = sum(self.day_sizes.values()) // self._partitions
+        limit = max(HOT_GROUP_ROWS, task_rows // _DAYS_PER_TASK)
+        return {day for day, size in self.day_sizes.items() if size <= limit}
+
+    def shares(self, days: Sequence[date] | None = None, whole_days: bool = False) -> DataFrame:
         """The domestic readings, each with its share of the total and of domestic generation.
 
         ``settlement_date`` becomes a date, and rows in which it is invalid text are left out.
-        ``days`` narrows the scan to some settlement dates.
+        ``days`` narrows the scan to some settlement dates. If those are all ``small_days``,
+        ``whole_days`` keeps each in one task.
         """
         chosen = F.lit(True) if days is None else on_days(days)
         readings, totals = domestic_only(self._named).where(chosen), self._totals.where(chosen)
-        return (
-            attach_totals(readings, totals, SNAPSHOT, "row_count")
-            .where(F.col("day").isNotNull() | F.col("settlement_date").isNull())
-            .withColumn("settlement_date", F.col("day"))
-            .select(*self._named.columns, *_share_columns("total"), *_share_columns("domestic"))
-        )
+        if whole_days:
+            rows = self._totals_within_days(readings)
+        else:
+            rows = (
+                attach_totals(readings, totals, SNAPSHOT, "row_count")
+                .where(F.col("day").isNotNull() | F.col("settlement_date").isNull())
+                .withColumn("settlement_date", F.col("day"))
+            )
+        shares = (*_share_columns("total"), *_share_columns("domestic"))
+        return rows.select(*self._named.columns, *shares)
+
+    def _totals_within_days(self, readings: DataFrame) -> DataFrame:
+        """A snapshot lies within one day, so the task that has the day can add it up."""
+        dated = readings.withColumn("settlement_date", F.col("settlement_date").try_cast("date"))
+        tasks = min(self._partitions, 1 + sum(self.day_sizes.values()) // HOT_GROUP_ROWS)
+        # Days go to the tasks in turn, because a hash of so few keys would fill them unevenly.
+        dealt = dated.repartitionById(tasks, day_number())
+        supply = F.zeroifnull(F.sum("generation").over(Window.partitionBy(day_number(), *SNAPSHOT)))
+        return dealt.withColumns({"total_generation": supply, "domestic_generation": supply})
 
     def crowded_days(self, fuels: Column, limit: int) -> list[date]:
         """The days on which one of some domestic fuels has more than ``limit`` readings.
 
         The totals rule out most days, and only the readings of the others are counted.
         """
-        sizes = self._totals.groupBy("day").agg(F.sum("row_count").alias("rows"))
-        days = sizes.where(F.col("rows") > limit).agg(F.collect_list("day")).first()[0]
+        days = [day for day, size in self.day_sizes.items() if size > limit]
         if not days:
             return []
         readings = domestic_only(self._named).where(on_days(days) & fuels)

@@ -6,13 +6,13 @@ import numpy as np
 import pytest
 
 from gridmix import catalog
-from gridmix.generation import daily, jobs
+from gridmix.generation import daily, jobs, shares
 from gridmix.generation.fuels import domestic_only, standard_fuel_types
 from gridmix.operators import copies, joins, quantiles
 from gridmix.plans.jobs import monthly_load_factor, wind_vs_capacity
 from gridmix.storage.report import Report
 from tests.awkward import awkward_tables
-from tests.builders import FUELS, at, plain, site, snapshot, write_tables
+from tests.builders import FUELS, at, frame, plain, site, snapshot, write_tables
 from tests.compare import (
     assert_rows,
     assert_same,
@@ -178,6 +178,74 @@ def test_only_the_days_on_which_one_fuel_is_crowded_are_stored(spark, tmp_path,
     assert [set(rows(copy, "settlement_date")) for copy in copies] == [{(date(2024, 1, 2),)}]
 
 
+def every_minute(day: str, count: int) -> list[dict]:
+    starts = [f"{day}T{minute // 60:02d}:{minute % 60:02d}" for minute in range(count)]
+    return [row for n, start in enumerate(starts) for row in snapshot(start, WIND=n, CCGT=7)]
+
+
+@pytest.fixture
+def long_feed(monkeypatch):
+    """Treat any feed as one whose totals are too many to broadcast."""
+    for module in (joins, shares):
+        monkeypatch.setattr(module, "BROADCAST_ROWS", 0)
+
+
+@pytest.mark.usefixtures("long_feed")
+def test_small_days_are_shuffled_once_and_evenly(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(shares, "HOT_GROUP_ROWS", 1)
+    readings = [every_minute(f"{date(2024, 1, 1) + timedelta(n)}", 10) for n in range(40)]
+    stats = jobs.daily_fuel_stats(spark, write_tables(tmp_path, fuel_readings=sum(readings, [])))
+    assert [count for count in rows_shuffled_to_tasks(stats) if count] == [100] * 8
+
+
+def test_a_short_feed_shuffles_no_readings(spark, tmp_path):
+    data = write_tables(tmp_path, fuel_readings=every_minute("2024-01-01", 100))
+    assert sum(rows_shuffled_to_tasks(jobs.daily_fuel_stats(spark, data))) == 2
+
+
+@pytest.mark.usefixtures("long_feed")
+def test_no_task_takes_a_large_day_whole(spark, tmp_path, monkeypatch, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(shares, "HOT_GROUP_ROWS", 100)
+    readings = every_minute("2024-01-01", 1000) + every_minute("2024-01-02", 10)
+    data = write_tables(tmp_path, fuel_readings=readings)
+    stats = jobs.daily_fuel_stats(spark, data)
+    assert max(rows_shuffled_to_tasks(stats)) < 500
+    assert_same(stats, run_sql(catalog.sql_definitions()["daily_fuel_stats"], data))
+
+
+@pytest.mark.usefixtures("long_feed")
+@pytest.mark.parametrize("small_day_rows", [0, 3, 100])
+def test_odd_readings_count_alike_on_days_of_any_size(spark, tmp_path, monkeypatch, small_day_rows):
+    monkeypatch.setattr(shares, "HOT_GROUP_ROWS", small_day_rows)
+    # These damaged readings are made up for the test.
+    no_key = dict.fromkeys(("publish_time", "start_time", "settlement_period"))
+    readings = [
+        *[row | no_key for row in 2 * snapshot("2024-01-01", WIND=1, CCGT=3)],
+        snapshot("2024-01-01", WIND=5)[0] | no_key | {"start_time": ""},
+        *snapshot("1969-12-31", WIND=2, CCGT=-2, OIL=None),
+        *[snapshot("2024-01-01", WIND=9)[0] | {"settlement_date": it} for it in (None, "2024-1-1")],
+    ]
+    stats = jobs.daily_fuel_stats(spark, write_tables(tmp_path, fuel_readings=readings))
+    assert rows(stats.drop("fuel_group")) == [
+        (date(1969, 12, 31), "CCGT", -2, -2, -2, None, None, None, 1),
+        (date(1969, 12, 31), "Oil", None, None, None, None, None, None, 1),
+        (date(1969, 12, 31), "Wind", 2, 2, 2, None, None, None, 1),
+        (date(2024, 1, 1), "CCGT", 3, 3, 3, 0.375, 0.375, 0.375, 2),
+        (date(2024, 1, 1), "Wind", 5, 1, 1, 0.125, 1, 0.125, 3),
+    ]
+
+
+@pytest.mark.usefixtures("long_feed")
+def test_statistics_of_a_publish_range_leave_out_malformed_times(spark):
+    # This damaged reading is made up for the test.
+    odd = snapshot("2024-01-01", WIND=9)[0] | {"publish_time": "2024-01-01T25:00:00Z"}
+    readings = frame(spark, "fuel_readings", [odd, *snapshot("2024-01-01", WIND=1)])
+    published = at("2024-01-01"), at("2024-01-03")
+    snapshots = shares.Snapshots(readings, frame(spark, "fuel_types", FUELS), published=published)
+    assert rows(daily.daily_stats(snapshots), "max_generation", "row_count") == [(1, 1)]
+
+
 @pytest.mark.parametrize("name", ["monthly_load_factor", "fleet_power_curve"])
 def test_a_job_about_wind_reads_only_wind(spark, small_data, name):
     plan = physical_plan(catalog.study_jobs()[name](spark, small_data))
